@@ -25,6 +25,8 @@ from strata.operators.relational import pick_per_key
 
 S = T.StringType()
 RAW_LIST = T.ArrayType(S)
+# Entity rows are keyed by snapshot run and id, so one pass can shred many runs at once.
+RUN_KEY = ["snapshot_date", "id"]
 
 
 def _text(*names: str) -> list[T.StructField]:
@@ -183,7 +185,7 @@ def extract_plans(chosen: DataFrame) -> DataFrame:
 
 
 def _first_implementations(plans: DataFrame) -> DataFrame:
-    return (plans.select("plan_id", F.try_element_at("_impls", F.lit(1)).alias("_i"))
+    return (plans.select("snapshot_date", "plan_id", F.try_element_at("_impls", F.lit(1)).alias("_i"))
             .where(F.col("_i").isNotNull()))
 
 
@@ -197,8 +199,10 @@ def extract_implementations(plans: DataFrame) -> DataFrame:
     i = F.col("_i")
     first = _first_implementations(plans)
     rows = first.select(
-        "plan_id", "_i", F.explode_outer(F.when(F.size(i.field_of_study) > 0, i.field_of_study)).alias("_f"))
+        "snapshot_date", "plan_id", "_i",
+        F.explode_outer(F.when(F.size(i.field_of_study) > 0, i.field_of_study)).alias("_f"))
     return rows.select(
+        "snapshot_date",
         to_long(i.id).alias("id"),
         to_int(i.year).alias("year"),
         i.qualification.alias("qualification"),
@@ -217,33 +221,33 @@ def extract_implementations(plans: DataFrame) -> DataFrame:
 
 def extract_fields_of_study(plans: DataFrame) -> DataFrame:
     first = _first_implementations(plans)
-    rows = first.select("plan_id", F.posexplode(F.col("_i.field_of_study")).alias("_pos", "_f"))
+    rows = first.select("snapshot_date", "plan_id", F.posexplode(F.col("_i.field_of_study")).alias("_pos", "_f"))
     f = F.col("_f")
     typed = rows.where(f.isNotNull()).select(
-        to_long(f.id).alias("id"), f.number.alias("number"), f.title.alias("title"),
+        "snapshot_date", to_long(f.id).alias("id"), f.number.alias("number"), f.title.alias("title"),
         f.qualification.alias("qualification"), to_long(f.faculty).alias("faculty"),
         F.array(F.col("plan_id"), F.col("_pos").cast("bigint")).alias("_ord")).where(F.col("id").isNotNull())
-    return pick_per_key(typed, ["id"], [F.col("_ord")], latest=False).drop("_ord")
+    return pick_per_key(typed, RUN_KEY, [F.col("_ord")], latest=False).drop("_ord")
 
 
 def extract_structural_units(plans: DataFrame) -> DataFrame:
     first = _first_implementations(plans)
     u = F.col("_i.structural_unit")
     typed = first.where(u.isNotNull()).select(
-        to_long(u.id).alias("id"), u.title.alias("title"), to_long(u.isu_id).alias("isu_id"),
+        "snapshot_date", to_long(u.id).alias("id"), u.title.alias("title"), to_long(u.isu_id).alias("isu_id"),
         u.short_name.alias("short_name"), F.array(F.col("plan_id")).alias("_ord")).where(F.col("id").isNotNull())
-    return pick_per_key(typed, ["id"], [F.col("_ord")], latest=False).drop("_ord")
+    return pick_per_key(typed, RUN_KEY, [F.col("_ord")], latest=False).drop("_ord")
 
 
 def extract_editors(plans: DataFrame) -> DataFrame:
     first = _first_implementations(plans)
-    rows = first.select("plan_id", F.posexplode(F.col("_i.editors")).alias("_pos", "_e"))
+    rows = first.select("snapshot_date", "plan_id", F.posexplode(F.col("_i.editors")).alias("_pos", "_e"))
     e = F.col("_e")
     typed = rows.where(e.isNotNull()).select(
-        to_long(e.id).alias("id"), e.username.alias("username"), e.first_name.alias("first_name"),
+        "snapshot_date", to_long(e.id).alias("id"), e.username.alias("username"), e.first_name.alias("first_name"),
         e.last_name.alias("last_name"), e.email.alias("email"), e.isu_number.alias("isu_number"),
         F.array(F.col("plan_id"), F.col("_pos").cast("bigint")).alias("_ord")).where(F.col("id").isNotNull())
-    return pick_per_key(typed, ["id"], [F.col("_ord")], latest=False).drop("_ord")
+    return pick_per_key(typed, RUN_KEY, [F.col("_ord")], latest=False).drop("_ord")
 
 
 # ------------------------------------------------------------------ blocks and the module tree
@@ -251,15 +255,15 @@ def extract_editors(plans: DataFrame) -> DataFrame:
 
 def block_rows(plans: DataFrame) -> DataFrame:
     """Kept blocks (first copy per id), with their raw module lists and order."""
-    rows = plans.select("plan_id", F.posexplode("_blocks").alias("_pos", "_b"))
+    rows = plans.select("snapshot_date", "plan_id", F.posexplode("_blocks").alias("_pos", "_b"))
     b = F.col("_b")
     typed = rows.where(b.isNotNull()).select(
-        to_long(b.id).alias("id"), b.getField("name").alias("name"), to_int(b.laboriousness).alias("laboriousness"),
+        "snapshot_date", to_long(b.id).alias("id"), b.getField("name").alias("name"), to_int(b.laboriousness).alias("laboriousness"),
         raw_ids_of(b.modules_in_discipline_block).alias("modules_in_discipline_block_id"),
         "plan_id", F.col("_pos").cast("int").alias("block_pos"),
         b.modules_in_discipline_block.alias("_modules"),
         F.array(F.col("plan_id"), F.col("_pos").cast("bigint")).alias("_ord")).where(F.col("id").isNotNull())
-    return pick_per_key(typed, ["id"], [F.col("_ord")], latest=False)
+    return pick_per_key(typed, RUN_KEY, [F.col("_ord")], latest=False)
 
 
 def extract_blocks(plans: DataFrame) -> DataFrame:
@@ -276,9 +280,10 @@ def module_occurrences(blocks: DataFrame, schema: T.StructType = MODULE, max_dep
     def is_object(raw: Column) -> Column:
         return raw.startswith("{")
 
-    roots = (blocks.select("plan_id", "block_id", "block_pos", F.posexplode("_modules").alias("_pos", "_raw"))
+    roots = (blocks.select("snapshot_date", "plan_id", "block_id", "block_pos",
+                           F.posexplode("_modules").alias("_pos", "_raw"))
              .where(F.col("_raw").isNotNull() & is_object(F.col("_raw")))
-             .select("plan_id", "block_id", F.lit(0).alias("depth"),
+             .select("snapshot_date", "plan_id", "block_id", F.lit(0).alias("depth"),
                      F.array(F.col("block_pos").cast("int"), F.col("_pos").cast("int")).alias("position"),
                      F.lit(None).cast("bigint").alias("parent_id"),
                      F.from_json("_raw", schema).alias("_m"))
@@ -286,6 +291,7 @@ def module_occurrences(blocks: DataFrame, schema: T.StructType = MODULE, max_dep
 
     def child_columns(child: Column, pos: Column) -> dict[str, Column]:
         return {
+            "snapshot_date": F.col("snapshot_date"),
             "plan_id": F.col("plan_id"),
             "block_id": F.col("block_id"),
             "depth": F.col("depth") + 1,
@@ -301,11 +307,11 @@ def module_occurrences(blocks: DataFrame, schema: T.StructType = MODULE, max_dep
 
 def module_rows(blocks_kept: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Kept modules: the shallowest, then first (plan_id, positions) copy of every module id."""
-    src = blocks_kept.select("plan_id", F.col("id").alias("block_id"), "block_pos", "_modules")
+    src = blocks_kept.select("snapshot_date", "plan_id", F.col("id").alias("block_id"), "block_pos", "_modules")
     occ = module_occurrences(src, MODULE, max_depth=max_depth).where(F.col("module_id").isNotNull())
     m = F.col("_m")
     typed = occ.select(
-        F.col("module_id").alias("id"), m.getField("name").alias("name"), m.type.alias("type"),
+        "snapshot_date", F.col("module_id").alias("id"), m.getField("name").alias("name"), m.type.alias("type"),
         m.selection_rule.alias("selection_rule"), to_int(m.selection_parametr).alias("selection_parametr"),
         to_int(m.laboriousness).alias("laboriousness"), raw_ids_of(m.childs).alias("childs_id"),
         raw_ids_of(m.change_blocks_of_work_programs_in_modules)
@@ -313,7 +319,7 @@ def module_rows(blocks_kept: DataFrame, max_depth: int | None = None) -> DataFra
         m.change_blocks_of_work_programs_in_modules.alias("_cbs"),
         F.concat(F.array(F.col("depth").cast("bigint"), F.col("plan_id")),
                  F.transform("position", lambda x: x.cast("bigint"))).alias("_ord"))
-    return pick_per_key(typed, ["id"], [F.col("_ord")], latest=False)
+    return pick_per_key(typed, RUN_KEY, [F.col("_ord")], latest=False)
 
 
 MODULE_COLUMNS = ["id", "name", "type", "selection_rule", "selection_parametr", "laboriousness", "childs_id",
@@ -321,19 +327,19 @@ MODULE_COLUMNS = ["id", "name", "type", "selection_rule", "selection_parametr",
 
 
 def change_block_rows(modules_kept: DataFrame) -> DataFrame:
-    rows = modules_kept.select("_ord", F.posexplode("_cbs").alias("_pos", "_raw"))
+    rows = modules_kept.select("snapshot_date", "_ord", F.posexplode("_cbs").alias("_pos", "_raw"))
     rows = rows.where(F.col("_raw").isNotNull()).select(
-        _ord_append().alias("_ord"), F.from_json("_raw", CHANGE_BLOCK).alias("_c"))
+        "snapshot_date", _ord_append().alias("_ord"), F.from_json("_raw", CHANGE_BLOCK).alias("_c"))
     c = F.col("_c")
     typed = rows.select(
-        to_long(c.id).alias("id"), c.change_type.alias("change_type"),
+        "snapshot_date", to_long(c.id).alias("id"), c.change_type.alias("change_type"),
         to_long(c.discipline_block_module).alias("discipline_block_module"),
         F.transform(c.semester_start, lambda x: to_int(x)).alias("semester_start"),
         c.credit_units.alias("credit_units"), ids_of(c.practice).alias("practice_id"),
         ids_of(c.gia).alias("gia_id"), ids_of(c.work_program).alias("work_program_id"),
         c.work_program.alias("_wps"), c.gia.alias("_gias"), c.practice.alias("_practices"), "_ord",
     ).where(F.col("id").isNotNull())
-    return pick_per_key(typed, ["id"], [F.col("_ord")], latest=False)
+    return pick_per_key(typed, RUN_KEY, [F.col("_ord")], latest=False)
 
 
 CHANGE_BLOCK_COLUMNS = ["id", "change_type", "discipline_block_module", "semester_start", "credit_units",
@@ -341,21 +347,21 @@ CHANGE_BLOCK_COLUMNS = ["id", "change_type", "discipline_block_module", "semeste
 
 
 def _children_of(parent: DataFrame, list_col: str, alias: str) -> DataFrame:
-    rows = parent.select("_ord", F.posexplode(list_col).alias("_pos", alias))
-    return rows.where(F.col(alias).isNotNull()).select(_ord_append().alias("_ord"), alias)
+    rows = parent.select("snapshot_date", "_ord", F.posexplode(list_col).alias("_pos", alias))
+    return rows.where(F.col(alias).isNotNull()).select("snapshot_date", _ord_append().alias("_ord"), alias)
 
 
 def work_program_rows(change_blocks_kept: DataFrame) -> DataFrame:
     w = F.col("_w")
     typed = _children_of(change_blocks_kept, "_wps", "_w").select(
-        to_long(w.id).alias("id"), to_long(w.wp_in_fs_id).alias("wp_in_fs_id"),
+        "snapshot_date", to_long(w.id).alias("id"), to_long(w.wp_in_fs_id).alias("wp_in_fs_id"),
         _ts(w.approval_date).alias("approval_date"), w.authors.alias("authors"),
         to_long(w.discipline_code).alias("discipline_code"), w.title.alias("title"),
         w.qualification.alias("qualification"), w.ze_v_sem.alias("ze_v_sem"),
         to_int(w.number_of_semesters).alias("number_of_semesters"), w.wp_status.alias("wp_status"),
         w.description.alias("description"), ids_of(w.zuns_for_wp).alias("zuns_for_wp_id"),
         w.zuns_for_wp.alias("_zfw"), "_ord").where(F.col("id").isNotNull())
-    return pick_per_key(typed, ["id"], [F.col("_ord")], latest=False)
+    return pick_per_key(typed, RUN_KEY, [F.col("_ord")], latest=False)
 
 
 WORK_PROGRAM_COLUMNS = ["id", "wp_in_fs_id", "approval_date", "authors", "discipline_code", "title",
@@ -366,44 +372,68 @@ WORK_PROGRAM_COLUMNS = ["id", "wp_in_fs_id", "approval_date", "authors", "discip
 def extract_gia(change_blocks_kept: DataFrame) -> DataFrame:
     g = F.col("_g")
     typed = _children_of(change_blocks_kept, "_gias", "_g").select(
-        to_long(g.id).alias("id"), to_long(g.discipline_code).alias("discipline_code"), g.title.alias("title"),
+        "snapshot_date", to_long(g.id).alias("id"), to_long(g.discipline_code).alias("discipline_code"), g.title.alias("title"),
         to_int(g.year).alias("year"), g.authors.alias("authors"), g.op_leader.alias("op_leader"),
         g.ze_v_sem.alias("ze_v_sem"), to_int(g.type).alias("type"), to_long(g.gia_base).alias("gia_base"),
         to_long(g.structural_unit).alias("structural_unit"), g.editors.alias("editors"),
         *[to_int(g.getField(m)).alias(m) for m in GIA_MARKS], "_ord").where(F.col("id").isNotNull())
-    return pick_per_key(typed, ["id"], [F.col("_ord")], latest=False).drop("_ord")
+    return pick_per_key(typed, RUN_KEY, [F.col("_ord")], latest=False).drop("_ord")
 
 
 def extract_practice(change_blocks_kept: DataFrame) -> DataFrame:
     p = F.col("_pr")
     typed = _children_of(change_blocks_kept, "_practices", "_pr").select(
-        to_long(p.id).alias("id"), to_long(p.discipline_code).alias("discipline_code"), p.title.alias("title"),
+        "snapshot_date", to_long(p.id).alias("id"), to_long(p.discipline_code).alias("discipline_code"), p.title.alias("title"),
         to_int(p.year).alias("year"), p.authors.alias("authors"), p.language.alias("language"),
         p.qualification.alias("qualification"), p.kind_of_practice.alias("kind_of_practice"),
         p.format_practice.alias("format_practice"), p.ze_v_sem.alias("ze_v_sem"),
         p.evaluation_tools_v_sem.alias("evaluation_tools_v_sem"), "_ord").where(F.col("id").isNotNull())
-    return pick_per_key(typed, ["id"], [F.col("_ord")], latest=False).drop("_ord")
+    return pick_per_key(typed, RUN_KEY, [F.col("_ord")], latest=False).drop("_ord")
 
 
 def zuns_for_wp_rows(work_programs_kept: DataFrame) -> DataFrame:
     z = F.col("_z")
     typed = _children_of(work_programs_kept, "_zfw", "_z").select(
-        to_long(z.id).alias("id"), z.indicator.alias("indicator"), ids_of(z.zun_in_wp).alias("zun_in_wp_id"),
+        "snapshot_date", to_long(z.id).alias("id"), z.indicator.alias("indicator"), ids_of(z.zun_in_wp).alias("zun_in_wp_id"),
         z.zun_in_wp.alias("_ziw"), "_ord").where(F.col("id").isNotNull())
-    return pick_per_key(typed, ["id"], [F.col("_ord")], latest=False)
+    return pick_per_key(typed, RUN_KEY, [F.col("_ord")], latest=False)
 
 
 def extract_zuns_in_wp(zuns_for_wp_kept: DataFrame) -> DataFrame:
     z = F.col("_z")
     typed = _children_of(zuns_for_wp_kept, "_ziw", "_z").select(
-        to_long(z.id).alias("id"), F.transform(z["items"], lambda x: to_long(x)).alias("items"),
+        "snapshot_date", to_long(z.id).alias("id"), F.transform(z["items"], lambda x: to_long(x)).alias("items"),
         to_int(z.masterylevel).alias("masterylevel"), "_ord").where(F.col("id").isNotNull())
-    return pick_per_key(typed, ["id"], [F.col("_ord")], latest=False).drop("_ord")
+    return pick_per_key(typed, RUN_KEY, [F.col("_ord")], latest=False).drop("_ord")
 
 
 # ------------------------------------------------------------------ the whole shred
 
 
+BLOCK_COLUMNS = ["id", "name", "laboriousness", "modules_in_discipline_block_id"]
+GIA_COLUMNS = (["id", "discipline_code", "title", "year", "authors", "op_leader", "ze_v_sem", "type", "gia_base",
+                "structural_unit", "editors"] + list(GIA_MARKS))
+PRACTICE_COLUMNS = ["id", "discipline_code", "title", "year", "authors", "language", "qualification",
+                    "kind_of_practice", "format_practice", "ze_v_sem", "evaluation_tools_v_sem"]
+TABLE_COLUMNS = {
+    "academic_plans": PLAN_COLUMNS,
+    "academic_plans_in_field_of_study": IMPLEMENTATION_COLUMNS,
+    "structural_units": ["id", "title", "isu_id", "short_name"],
+    "fields_of_study": ["id", "number", "title", "qualification", "faculty"],
+    "editors": ["id", "username", "first_name", "last_name", "email", "isu_number"],
+    "blocks": BLOCK_COLUMNS,
+    "modules": MODULE_COLUMNS,
+    "change_blocks_of_work_programs_in_modules": CHANGE_BLOCK_COLUMNS,
+    "work_programs": WORK_PROGRAM_COLUMNS,
+    "gia": GIA_COLUMNS,
+    "practice": PRACTICE_COLUMNS,
+    "zuns_for_wp": ["id", "indicator", "zun_in_wp_id"],
+    "zuns_in_wp": ["id", "items", "masterylevel"],
+}
+# Keys of each table's history: an implementation repeats once per field of study.
+HISTORY_KEYS = {name: ["id"] for name in TABLE_COLUMNS}
+HISTORY_KEYS["academic_plans_in_field_of_study"] = ["id", "field_of_study_id"]
+
 ENTITY_TABLES = ("academic_plans", "academic_plans_in_field_of_study", "structural_units", "fields_of_study",
                  "editors", "blocks", "modules", "change_blocks_of_work_programs_in_modules", "work_programs",
                  "gia", "practice", "zuns_for_wp", "zuns_in_wp")
@@ -453,26 +483,31 @@ class Shredder:
     def zuns_for_wp(self) -> DataFrame:
         return self._get("zuns_for_wp", lambda: zuns_for_wp_rows(self.work_programs))
 
-    def table(self, name: str) -> DataFrame:
+    def _build(self, name: str) -> DataFrame:
         builders = {
-            "academic_plans": lambda: self.plans.select(*PLAN_COLUMNS),
+            "academic_plans": lambda: self.plans,
             "academic_plans_in_field_of_study": lambda: extract_implementations(self.plans),
             "structural_units": lambda: extract_structural_units(self.plans),
             "fields_of_study": lambda: extract_fields_of_study(self.plans),
             "editors": lambda: extract_editors(self.plans),
-            "blocks": lambda: self.blocks.select("id", "name", "laboriousness", "modules_in_discipline_block_id"),
-            "modules": lambda: self.modules.select(*MODULE_COLUMNS),
-            "change_blocks_of_work_programs_in_modules": lambda: self.change_blocks.select(*CHANGE_BLOCK_COLUMNS),
-            "work_programs": lambda: self.work_programs.select(*WORK_PROGRAM_COLUMNS),
+            "blocks": lambda: self.blocks,
+            "modules": lambda: self.modules,
+            "change_blocks_of_work_programs_in_modules": lambda: self.change_blocks,
+            "work_programs": lambda: self.work_programs,
             "gia": lambda: extract_gia(self.change_blocks),
             "practice": lambda: extract_practice(self.change_blocks),
-            "zuns_for_wp": lambda: self.zuns_for_wp.select("id", "indicator", "zun_in_wp_id"),
+            "zuns_for_wp": lambda: self.zuns_for_wp,
             "zuns_in_wp": lambda: extract_zuns_in_wp(self.zuns_for_wp),
         }
         return builders[name]()
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {name: self.table(name) for name in ENTITY_TABLES}
+    def table(self, name: str, with_run: bool = False) -> DataFrame:
+        """One entity table; ``with_run`` keeps the ``snapshot_date`` each row came from."""
+        cols = (["snapshot_date"] if with_run else []) + TABLE_COLUMNS[name]
+        return self._build(name).select(*cols)
+
+    def tables(self, with_run: bool = False) -> dict[str, DataFrame]:
+        return {name: self.table(name, with_run) for name in ENTITY_TABLES}
 
 
 def shred_documents(chosen: DataFrame, max_depth: int | None = None) -> dict[str, DataFrame]:
@@ -482,12 +517,13 @@ def shred_documents(chosen: DataFrame, max_depth: int | None = None) -> dict[str
 
 def module_tree_paths(chosen: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Every module occurrence of the chosen documents with its depth, parent, root and position."""
-    blocks = (chosen.select("plan_id", F.from_json("document", T.StructType([
+    blocks = (chosen.select("snapshot_date", "plan_id", F.from_json("document", T.StructType([
         T.StructField("discipline_blocks_in_academic_plan", T.ArrayType(T.StructType(
             _text("id") + [T.StructField("modules_in_discipline_block", RAW_LIST)])))])).alias("_p"))
-        .select("plan_id", F.posexplode("_p.discipline_blocks_in_academic_plan").alias("block_pos", "_b"))
+        .select("snapshot_date", "plan_id",
+                F.posexplode("_p.discipline_blocks_in_academic_plan").alias("block_pos", "_b"))
         .where(F.col("_b").isNotNull())
-        .select("plan_id", to_long(F.col("_b.id")).alias("block_id"), F.col("block_pos").cast("int"),
+        .select("snapshot_date", "plan_id", to_long(F.col("_b.id")).alias("block_id"), F.col("block_pos").cast("int"),
                 F.col("_b.modules_in_discipline_block").alias("_modules")))
     occ = module_occurrences(blocks, MODULE_LINKS, max_depth=max_depth)
     return occ.select("plan_id", "position", "block_id", "module_id", "parent_id", "root_id",

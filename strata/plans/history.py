@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from strata.operators.relational import pick_per_key
 from strata.operators.scd import scd_as_of, scd_from_snapshots, scd_init, scd_key_history
-from strata.plans.documents import PLAN_COLUMNS, latest_valid_documents, plan_rows
+from strata.plans.documents import (
+    ENTITY_TABLES,
+    HISTORY_KEYS,
+    PLAN_COLUMNS,
+    Shredder,
+    latest_valid_documents,
+    plan_rows,
+)
 
 PAYLOAD = [c for c in PLAN_COLUMNS if c != "id"]
 
@@ -103,3 +110,24 @@ def stability_report(documents: DataFrame) -> DataFrame:
     per_id = long.where(F.col("value").isNotNull()).groupBy("id", "field").agg(F.count_distinct("value").alias("n"))
     out = per_id.groupBy("field").agg(F.sum(F.greatest(F.col("n") - 1, F.lit(0))).cast("bigint").alias("changes"))
     return out.where(F.col("changes") > 0)
+
+
+def entity_histories(documents: DataFrame, match: str = "current") -> dict[str, DataFrame]:
+    """Type-2 history of all thirteen entity tables over every snapshot run, from one shred pass.
+
+    The chosen documents of all runs are shredded together (every entity row
+    keeps its ``snapshot_date``), then each table's runs are merged by key.
+    An implementation is keyed by (id, field of study); should a run still
+    hold two rows for one key, the smallest payload is taken so the result
+    is deterministic.
+    """
+    shredder = Shredder(latest_valid_documents(documents))
+    out = {}
+    for name in ENTITY_TABLES:
+        keys = HISTORY_KEYS[name]
+        runs = shredder.table(name, with_run=True)
+        payload = [c for c in runs.columns if c not in set(keys) | {"snapshot_date"}]
+        if name == "academic_plans_in_field_of_study":
+            runs = pick_per_key(runs, ["snapshot_date", *keys], [F.struct(*payload)], latest=False)
+        out[name] = scd_from_snapshots(runs, keys, "snapshot_date", match=match)
+    return out

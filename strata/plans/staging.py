@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from strata.functions.json import to_long
 from strata.operators.relational import group_collect, pick_per_key
-from strata.sources.files import upsert_by_key
+from strata.sources.files import conform_schema, upsert_by_key
 
 DESCRIPTION_COLUMNS = ["plan_type", "direction_id", "ns_id", "direction_code", "direction_name", "edu_program_id",
                        "edu_program_name", "faculty_id", "faculty_name", "training_period", "university_partner",
@@ -111,6 +111,17 @@ def stage_assessment_tools(assessment_tools: DataFrame, existing: DataFrame | No
     return fresh if existing is None else upsert_by_key(existing, fresh, ["id"])
 
 
+PRACTICE_STAGE = (
+    "id bigint, discipline_code bigint, title string, year int, authors string, language string, "
+    "qualification string, kind_of_practice string, format_practice string, ze_v_sem string, "
+    "evaluation_tools_v_sem string")
+
+
+def stage_practice(practice: DataFrame) -> DataFrame:
+    """The practice list conformed to the staging practice table (declared columns and types)."""
+    return conform_schema(practice, PRACTICE_STAGE)
+
+
 def stage_courses_by_year(year_courses: DataFrame, academic_year: str = "2022/2023") -> DataFrame:
     """Per (implementation, second-system id, title), the list of course texts for one academic year.
 
@@ -127,5 +138,5 @@ def stage_courses_by_year(year_courses: DataFrame, academic_year: str = "2022/20
 __all__ = [
     "stage_course_lists", "stage_unit_courses", "stage_course_detail", "stage_plan_detail",
     "stage_plan_descriptions", "stage_plan_isu", "stage_markup", "stage_assessment_tools",
-    "stage_courses_by_year", "listed_isu_ids", "current_plan_details", "latest_tools", "group_collect",
+    "stage_courses_by_year", "stage_practice", "listed_isu_ids", "current_plan_details", "latest_tools", "group_collect",
 ]

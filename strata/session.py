@@ -9,8 +9,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "strata") -> SparkSession:
-    """A session with the settings every job here assumes (UTC, AQE, no UI)."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "strata",
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A session with the settings every job here assumes (UTC, AQE, no UI).
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir`` when the deployment has
+    not named a shared folder already.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
@@ -21,6 +26,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -154,11 +154,12 @@ def upsert_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
                             allowMissingColumns=True)
 
 
-def conform_schema(df: DataFrame, schema: T.StructType, strict: bool = False) -> DataFrame:
-    """Fit rows to a declared table: cast, order columns, fill absent ones with null.
-
-    ``strict`` uses ANSI casts (fail on bad values); otherwise ``try_cast``.
+def conform_schema(df: DataFrame, schema: T.StructType | str, strict: bool = False) -> DataFrame:
+    """Fit rows to a declared table (a ``StructType`` or DDL text): cast, order columns, fill absent
+    ones with null. ``strict`` uses ANSI casts (fail on bad values); otherwise ``try_cast``.
     """
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
     cols = []
     for f in schema.fields:
         if f.name in df.columns:
