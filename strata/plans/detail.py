@@ -11,12 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.json import json_array_count, to_long
+from strata.functions.json import json_array_count, to_int, to_long
 from strata.functions.labels import status_label
 from strata.operators.relational import null_tokens, pick_per_key, surrogate_keys
 from strata.operators.scd import scd_init, scd_merge
 from strata.plans.documents import EDITOR
-from strata.plans.staging import current_plan_details, stage_markup
+from strata.plans.staging import (
+    CURRENT_PLAN_DETAILS_SQL,
+    current_plan_details,
+    sql_int,
+    sql_json_list,
+    sql_latest,
+    stage_markup,
+)
 from strata.sources.files import upsert_by_key
 
 S = T.StringType()
@@ -80,7 +87,7 @@ def plan_snapshot(plan_details: DataFrame) -> DataFrame:
         to_long(i.id).alias("id"), i.title.alias("title"), i.qualification.alias("qualification"),
         "on_check", "laboriousness",
         F.coalesce(to_long(i.structural_unit.getField("id")), F.lit(-1).cast("bigint")).alias("unit_id"),
-        i.year.try_cast("int").alias("year"), "fetched_at", "plan_id").where(F.col("id").isNotNull())
+        to_int(i.year).alias("year"), "fetched_at", "plan_id").where(F.col("id").isNotNull())
     latest = pick_per_key(rows, ["id"], [F.col("fetched_at"), F.col("plan_id")])
     return latest.select(*PLAN_HISTORY_COLUMNS)
 
@@ -225,3 +232,131 @@ def dim_course_markup(course_markup: DataFrame) -> DataFrame:
     return staged.select("id", "title", "discipline_code", "prerequisites", "outcomes",
                          json_array_count("prerequisites").alias("prerequisites_cnt"),
                          json_array_count("outcomes").alias("outcomes_cnt"))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the landed tables, stating what each load returns.
+
+STATUS_LABEL_SQL = ("CASE {c} WHEN 'AC' THEN 'одобрено' WHEN 'AR' THEN 'архив' WHEN 'EX' THEN 'на экспертизе' "
+                    "WHEN 'RE' THEN 'на доработке' ELSE 'в работе' END")
+
+DETAIL_IMPLEMENTATION_SPEC = ('[{"id":"VARCHAR","title":"VARCHAR","qualification":"VARCHAR","year":"VARCHAR",'
+                              '"structural_unit":{"id":"VARCHAR"},"editors":[{"id":"VARCHAR","username":"VARCHAR",'
+                              '"first_name":"VARCHAR","last_name":"VARCHAR","email":"VARCHAR",'
+                              '"isu_number":"VARCHAR"}]}]')
+
+IMPLEMENTATION_ELEMENTS_SQL = f"""
+SELECT id AS plan_id, on_check, laboriousness, fetched_at, unnest(l) AS i, generate_subscripts(l, 1) AS ipos
+FROM (SELECT *, CASE WHEN json_valid(academic_plan_in_field_of_study)
+                      AND json_type(academic_plan_in_field_of_study) = 'ARRAY'
+                     THEN from_json(academic_plan_in_field_of_study, '{DETAIL_IMPLEMENTATION_SPEC}') END AS l
+      FROM ({CURRENT_PLAN_DETAILS_SQL}))
+"""
+
+DIM_EDITORS_SQL = f"""
+WITH imp AS ({IMPLEMENTATION_ELEMENTS_SQL}),
+ed AS (SELECT plan_id, fetched_at, ipos, unnest(i.editors) AS e, generate_subscripts(i.editors, 1) AS epos
+       FROM imp WHERE i IS NOT NULL),
+rows AS (SELECT {sql_int("e.id")} AS id, e.username, e.first_name, e.last_name, e.email, e.isu_number,
+                fetched_at, plan_id, ipos, epos FROM ed WHERE e IS NOT NULL)
+SELECT id, username, first_name, last_name, email, isu_number FROM rows WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, plan_id DESC, ipos, epos) = 1
+"""
+
+BRIDGE_PLAN_EDITOR_SQL = f"""
+WITH imp AS ({IMPLEMENTATION_ELEMENTS_SQL})
+SELECT plan_id, up_id, {sql_int("e.id")} AS editor_id
+FROM (SELECT plan_id, {sql_int("i.id")} AS up_id, unnest(i.editors) AS e FROM imp WHERE i IS NOT NULL)
+"""
+
+DIM_PLANS_SCD_SQL = f"""
+WITH imp AS ({IMPLEMENTATION_ELEMENTS_SQL}),
+rows AS (SELECT {sql_int("i.id")} AS id, i.title, i.qualification, on_check, laboriousness,
+                coalesce({sql_int("i.structural_unit.id")}, -1) AS unit_id, {sql_int("i.year", "INTEGER")} AS year,
+                fetched_at, plan_id
+         FROM imp WHERE i IS NOT NULL)
+SELECT id, title, qualification, on_check, laboriousness, unit_id, year,
+       (SELECT max(fetched_at) FROM plan_details) AS effective_date, true AS status
+FROM rows WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, plan_id DESC) = 1
+"""
+
+CURRENT_COURSE_LISTS_SQL = sql_latest("plan_courses", "id",
+                                      "update_ts DESC, page DESC, wp_in_academic_plan DESC NULLS LAST",
+                                      "id academic_plan_in_field_of_study wp_in_academic_plan page update_ts")
+
+BRIDGE_COURSE_PLAN_SQL = f"""
+WITH cur AS ({CURRENT_COURSE_LISTS_SQL}),
+c AS (SELECT unnest({sql_json_list("wp_in_academic_plan", "id title description discipline_code status")}) AS c,
+             {sql_json_list("academic_plan_in_field_of_study", "id ap_isu_id")} AS imps FROM cur),
+p AS (SELECT {sql_int("c.id")} AS wp_id, unnest(imps) AS i FROM c)
+SELECT wp_id, {sql_int("i.id")} AS up_id FROM p WHERE wp_id IS NOT NULL AND {sql_int("i.id")} IS NOT NULL
+"""
+
+COURSE_PLAN_PAIRS_SQL = f"""
+WITH cur AS ({CURRENT_COURSE_LISTS_SQL}),
+c AS (SELECT unnest({sql_json_list("wp_in_academic_plan", "id title description discipline_code status")}) AS c,
+             {sql_json_list("academic_plan_in_field_of_study", "id ap_isu_id")} AS imps FROM cur),
+p AS (SELECT {sql_int("c.id")} AS wp_id, unnest(imps) AS i FROM c)
+SELECT wp_id, {sql_int("i.ap_isu_id")} AS up_id FROM p WHERE {sql_int("i.ap_isu_id")} IS NOT NULL
+"""
+
+UNIT_BY_CODE_SQL = f"""
+SELECT w.discipline_code, min(id) AS unit_id
+FROM (SELECT id, unnest({sql_json_list("work_programs", "discipline_code title")}) AS w FROM unit_courses)
+WHERE w.discipline_code IS NOT NULL GROUP BY w.discipline_code
+"""
+
+DIM_COURSES_SCD_SQL = f"""
+WITH e AS (SELECT id AS plan_id, update_ts, unnest(l) AS c, generate_subscripts(l, 1) AS pos
+           FROM (SELECT *, {sql_json_list("wp_in_academic_plan", "id title description discipline_code status")} AS l
+                 FROM plan_courses)),
+rows AS (SELECT {sql_int("c.id")} AS id, c.discipline_code, c.title AS wp_title, c.status AS code,
+                c.description AS wp_description, update_ts, plan_id, pos FROM e WHERE c IS NOT NULL),
+latest AS (SELECT * FROM rows WHERE id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY update_ts DESC, plan_id DESC, pos) = 1),
+u AS ({UNIT_BY_CODE_SQL})
+SELECT l.id, l.discipline_code, l.wp_title, {STATUS_LABEL_SQL.format(c="l.code")} AS wp_status,
+       coalesce(u.unit_id, -1) AS unit_id, l.wp_description,
+       (SELECT max(update_ts) FROM plan_courses) AS effective_date, true AS status
+FROM latest l LEFT JOIN u ON l.discipline_code = u.discipline_code
+"""
+
+DIM_UNITS_SQL = "SELECT DISTINCT id, title AS unit_title, CAST(NULL AS BIGINT) AS faculty_id FROM unit_courses"
+
+
+def _null_token_sql(c: str) -> str:
+    return f"(CASE WHEN {c} IN ('None', '') THEN NULL ELSE {c} END)"
+
+
+DIM_PLAN_DESCRIPTIONS_SQL = f"""
+WITH cur AS ({sql_latest("plan_descriptions", "id", "fetched_at DESC",
+                         "id plan_type direction_id ns_id direction_code direction_name edu_program_id "
+                         "edu_program_name faculty_id faculty_name training_period university_partner up_country "
+                         "lang military_department total_intensity ognp_id ognp_name selection_year "
+                         "disciplines_blocks fetched_at")}),
+t AS (SELECT id, {_null_token_sql("plan_type")} AS plan_type,
+             {sql_int(_null_token_sql("direction_id"))} AS direction_id,
+             {sql_int(_null_token_sql("ns_id"))} AS ns_id,
+             {sql_int(_null_token_sql("edu_program_id"))} AS edu_program_id,
+             {_null_token_sql("edu_program_name")} AS edu_program_name,
+             {sql_int(_null_token_sql("faculty_id"))} AS unit_id,
+             {_null_token_sql("training_period")} AS training_period,
+             {_null_token_sql("university_partner")} AS university_partner,
+             {_null_token_sql("up_country")} AS up_country, {_null_token_sql("lang")} AS lang,
+             military_department, {sql_int(_null_token_sql("selection_year"), "INTEGER")} AS selection_year
+      FROM cur)
+SELECT t.id, plan_type, direction_id, ns_id, edu_program_id, edu_program_name, unit_id, l.id AS level_id,
+       university_partner, up_country, lang, military_department, selection_year
+FROM t LEFT JOIN levels l ON t.training_period = l.training_period
+"""
+
+DIM_COURSE_MARKUP_SQL = """
+SELECT id, title, discipline_code, prerequisites, outcomes,
+       CAST(CASE WHEN json_valid(prerequisites) AND json_type(prerequisites) = 'ARRAY'
+                 THEN json_array_length(prerequisites) END AS INTEGER) AS prerequisites_cnt,
+       CAST(CASE WHEN json_valid(outcomes) AND json_type(outcomes) = 'ARRAY'
+                 THEN json_array_length(outcomes) END AS INTEGER) AS outcomes_cnt
+FROM ({sql})
+""".replace("{sql}", sql_latest("course_markup", "id", "fetched_at DESC",
+                                "id title discipline_code prerequisites outcomes fetched_at"))

@@ -18,6 +18,7 @@ from strata.functions.json import to_long
 from strata.functions.labels import status_label
 from strata.functions.scalar import concat_nulls_as_empty, presence_flag
 from strata.operators.relational import not_in, sort_rows
+from strata.plans import detail
 from strata.plans.detail import (
     bridge_course_plan,
     bridge_plan_editor,
@@ -29,7 +30,14 @@ from strata.plans.detail import (
     dim_plans_scd,
     dim_units,
 )
-from strata.plans.staging import stage_courses_by_year
+from strata.plans.staging import (
+    LISTED_ISU_IDS_SQL,
+    STAGE_ASSESSMENT_TOOLS_SQL,
+    STAGE_COURSES_BY_YEAR_SQL,
+    sql_int,
+    sql_json_list,
+    stage_courses_by_year,
+)
 
 DEFAULT_LINK_PREFIX = "/work-program/"
 
@@ -323,3 +331,140 @@ class MartInputs:
     @property
     def markup(self) -> DataFrame:
         return self._get("markup", lambda: dim_course_markup(self.landed.course_markup))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the landed tables, stating what each mart and worklist returns.
+
+PLANS_SQL = detail.DIM_PLAN_DESCRIPTIONS_SQL
+PAIRS_SQL = detail.COURSE_PLAN_PAIRS_SQL
+COURSES_SQL = detail.DIM_COURSES_SCD_SQL
+MARKUP_SQL = detail.DIM_COURSE_MARKUP_SQL
+
+MART_PLAN_EDITORS_SQL = f"""
+WITH p AS ({detail.DIM_PLANS_SCD_SQL}), b AS ({detail.BRIDGE_PLAN_EDITOR_SQL}), e AS ({detail.DIM_EDITORS_SQL}),
+u AS ({detail.DIM_UNITS_SQL})
+SELECT p.id, p.title, p.qualification, p.on_check, p.laboriousness, p.unit_id, p.year, p.effective_date, p.status,
+       u.unit_title, b.editor_id,
+       coalesce(e.isu_number, '') || ' ' || coalesce(e.first_name, '') || ' ' || coalesce(e.last_name, '')
+         AS editor_fullname
+FROM p LEFT JOIN b ON b.up_id = p.id LEFT JOIN e ON b.editor_id = e.id LEFT JOIN u ON p.unit_id = u.id
+"""
+
+MART_COURSE_PLANS_SQL = f"""
+WITH c AS ({COURSES_SQL}), u AS ({detail.DIM_UNITS_SQL}), b AS ({detail.BRIDGE_COURSE_PLAN_SQL}),
+p AS ({detail.DIM_PLANS_SCD_SQL}),
+cu AS (SELECT c.*, u.unit_title, b.up_id FROM c LEFT JOIN u ON c.unit_id = u.id LEFT JOIN b ON b.wp_id = c.id)
+SELECT cu.id, cu.discipline_code, cu.wp_title, cu.wp_status, cu.unit_id, cu.wp_description, cu.effective_date,
+       cu.status, cu.unit_title, p.title AS up_title, p.qualification, p.on_check AS up_on_check, p.year AS up_year
+FROM cu FULL JOIN p ON cu.up_id = p.id
+"""
+
+MART_PLAN_STATUS_COUNTS_SQL = f"""
+WITH p AS ({PLANS_SQL}), pr AS ({PAIRS_SQL}), c AS ({COURSES_SQL})
+SELECT p.edu_program_name, p.selection_year, uc.title AS unit_title, l.level_name, p.id AS up_id,
+       c.wp_status AS state_name, count(DISTINCT c.discipline_code) AS state_count,
+       count(c.wp_description) AS annotated
+FROM p JOIN levels l ON p.level_id = l.id JOIN pr ON pr.up_id = p.id JOIN c ON pr.wp_id = c.id
+LEFT JOIN unit_courses uc ON uc.id = p.unit_id
+GROUP BY p.edu_program_name, p.selection_year, uc.title, l.level_name, p.id, c.wp_status
+"""
+
+MART_COURSE_STATUS_SQL = f"""
+WITH c AS ({COURSES_SQL}), ed AS (SELECT wp_id, count(editor_id) AS n FROM course_editors GROUP BY wp_id)
+SELECT c.id AS wp_id, c.discipline_code, c.wp_title, c.wp_status AS state_name, uc.title AS unit_title,
+       CAST(CASE WHEN c.wp_description IS NULL THEN 0 ELSE 1 END AS INTEGER) AS description_flag,
+       coalesce(ed.n, 0) AS number_of_editors
+FROM c LEFT JOIN unit_courses uc ON uc.id = c.unit_id LEFT JOIN ed ON ed.wp_id = c.id
+"""
+
+MART_OFFICE_REPORT_SQL = f"""
+WITH p AS ({PLANS_SQL}), pr AS ({PAIRS_SQL}), c AS ({COURSES_SQL}), m AS ({MARKUP_SQL}),
+t AS (SELECT p.id AS up_id, p.edu_program_name, c.discipline_code, c.wp_title, uc.title AS unit_title,
+             c.wp_status AS state_name,
+             CAST(CASE WHEN c.wp_description IS NULL THEN 0 ELSE 1 END AS INTEGER) AS description_flag,
+             m.prerequisites_cnt, m.outcomes_cnt, ce.editor_id,
+             '{DEFAULT_LINK_PREFIX}' || CAST(c.id AS VARCHAR) AS link
+      FROM p LEFT JOIN pr ON pr.up_id = p.id LEFT JOIN c ON c.id = pr.wp_id
+      LEFT JOIN unit_courses uc ON uc.id = c.unit_id LEFT JOIN course_editors ce ON ce.wp_id = c.id
+      LEFT JOIN m ON CAST(m.discipline_code AS VARCHAR) = c.discipline_code
+      WHERE p.selection_year = 2022)
+SELECT up_id, edu_program_name, discipline_code, wp_title, unit_title, state_name, description_flag,
+       prerequisites_cnt, outcomes_cnt, count(editor_id) AS number_of_editors, link
+FROM t GROUP BY up_id, edu_program_name, discipline_code, wp_title, unit_title, state_name, description_flag,
+                prerequisites_cnt, outcomes_cnt, link
+"""
+
+MART_ONLINE_COURSES_SQL = f"""
+WITH p AS ({PLANS_SQL}), pr AS ({PAIRS_SQL}), c AS ({COURSES_SQL})
+SELECT DISTINCT p.id AS up_id, p.edu_program_name, p.selection_year, c.discipline_code, c.wp_title,
+       o.title AS online_course_title, o.institution
+FROM online_courses o JOIN c ON CAST(o.discipline_code AS VARCHAR) = c.discipline_code
+JOIN pr ON pr.wp_id = c.id JOIN p ON p.id = pr.up_id
+ORDER BY up_id, discipline_code
+"""
+
+MART_EVALUATION_TOOLS_SQL = f"""
+WITH p AS ({PLANS_SQL}), pr AS ({PAIRS_SQL}), c AS ({COURSES_SQL}), m AS ({MARKUP_SQL}),
+t AS ({STAGE_ASSESSMENT_TOOLS_SQL}),
+pl AS (SELECT p.*, l.level_name FROM p JOIN levels l ON p.level_id = l.id
+       WHERE (l.level_name = 'бакалавриат' AND p.selection_year > 2018) OR l.level_name = 'специалитет'
+          OR (l.level_name = 'магистратура' AND p.selection_year > 2020))
+SELECT pl.id AS up_id, pl.edu_program_name, pl.level_name, pl.selection_year, u1.title AS up_unit,
+       c.discipline_code, c.wp_title, u2.title AS disc_unit, c.wp_status AS state_name, t.type AS tool_type,
+       t.id AS tool_id
+FROM pl LEFT JOIN pr ON pr.up_id = pl.id LEFT JOIN c ON c.id = pr.wp_id
+LEFT JOIN course_editors ce ON ce.wp_id = c.id LEFT JOIN m ON CAST(m.discipline_code AS VARCHAR) = c.discipline_code
+LEFT JOIN t ON t.wp_id = c.id LEFT JOIN unit_courses u1 ON u1.id = pl.unit_id
+LEFT JOIN unit_courses u2 ON u2.id = c.unit_id
+"""
+
+MART_COURSES_BY_YEAR_SQL = f"""
+WITH s AS ({STAGE_COURSES_BY_YEAR_SQL}),
+w AS (SELECT ap_isu_id, title AS op_title, unnest(work_programs) AS wp FROM s),
+ids AS (SELECT ap_isu_id, op_title,
+               unnest(CASE WHEN NOT json_valid(wp) THEN []
+                           WHEN json_type(wp) = 'ARRAY' THEN list_transform(from_json(wp, '[{{"id":"VARCHAR"}}]'),
+                                                                             lambda x: x.id)
+                           ELSE [json_extract_string(wp, '$.id')] END) AS cid FROM w)
+SELECT ids.ap_isu_id, ids.op_title, d.discipline_code, d.title AS disc_title, d.description,
+       CASE WHEN json_valid(d.structural_unit) THEN json_extract_string(d.structural_unit, '$.title') END AS su_title,
+       d.prerequisites, d.discipline_sections, d.bibliographic_reference, d.outcomes,
+       d.certification_evaluation_tools, {detail.STATUS_LABEL_SQL.format(c="d.expertise_status")} AS state_name
+FROM ids JOIN course_details d ON d.id = {sql_int("ids.cid")}
+ORDER BY ids.ap_isu_id
+"""
+
+LACKING_MARKUP_SQL = f"SELECT * FROM ({MARKUP_SQL}) WHERE prerequisites_cnt = 0 OR outcomes_cnt = 0"
+
+AUDIT_MISSING_MARKUP_SQL = f"""
+WITH p AS ({PLANS_SQL}), pr AS ({PAIRS_SQL})
+SELECT count(DISTINCT discipline_code) AS n FROM ({LACKING_MARKUP_SQL})
+WHERE id IN (SELECT wp_id FROM pr WHERE up_id IN (SELECT id FROM p WHERE selection_year = 2022))
+"""
+
+WORKLIST_MISSING_MARKUP_SQL = f"""
+WITH p AS ({PLANS_SQL}), pr AS ({PAIRS_SQL}), c AS ({COURSES_SQL})
+SELECT DISTINCT discipline_code FROM ({LACKING_MARKUP_SQL})
+WHERE id IN (SELECT wp_id FROM pr WHERE up_id IN (SELECT id FROM p WHERE selection_year = 2022))
+  AND id NOT IN (SELECT id FROM c WHERE wp_status = 'одобрено')
+"""
+
+WORKLIST_MARKUP_REFRESH_SQL = f"""
+WITH p AS ({PLANS_SQL}), pr AS ({PAIRS_SQL}), c AS ({COURSES_SQL})
+SELECT DISTINCT discipline_code FROM ({LACKING_MARKUP_SQL})
+WHERE id IN (SELECT wp_id FROM pr WHERE up_id IN (SELECT id FROM p WHERE selection_year > 2018))
+  AND id NOT IN (SELECT id FROM c WHERE wp_status = 'одобрено')
+ORDER BY discipline_code DESC NULLS FIRST
+"""
+
+WORKLIST_ACTIVE_PLANS_SQL = f"""
+WITH act AS (SELECT DISTINCT id FROM plan_descriptions
+             WHERE (training_period = '2' AND {sql_int("selection_year", "INTEGER")} > 2020)
+                OR (training_period = '4' AND {sql_int("selection_year", "INTEGER")} > 2018)),
+e AS (SELECT id, unnest({sql_json_list("academic_plan_in_field_of_study", "id ap_isu_id")}) AS i
+      FROM plan_courses WHERE id < 7256)
+SELECT id FROM e WHERE {sql_int("i.ap_isu_id")} IN (SELECT id FROM act) ORDER BY id
+"""
+
+WORKLIST_ISU_IDS_SQL = f"SELECT ap_isu_id FROM ({LISTED_ISU_IDS_SQL}) ORDER BY ap_isu_id NULLS LAST"

@@ -140,3 +140,96 @@ __all__ = [
     "stage_plan_descriptions", "stage_plan_isu", "stage_markup", "stage_assessment_tools",
     "stage_courses_by_year", "stage_practice", "listed_isu_ids", "current_plan_details", "latest_tools", "group_collect",
 ]
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the landed tables (registered as views under their names),
+# stating what each load returns; tests compare the loads with them.
+
+
+def sql_int(expr: str, kind: str = "BIGINT") -> str:
+    """SQL for: integer text (after trimming spaces) cast to ``kind``, anything else null."""
+    return f"(CASE WHEN regexp_full_match(trim(CAST({expr} AS VARCHAR)), '[+-]?[0-9]+') " \
+           f"THEN TRY_CAST(trim(CAST({expr} AS VARCHAR)) AS {kind}) END)"
+
+
+def sql_json_list(expr: str, fields: str) -> str:
+    """SQL for: a JSON array text parsed into a list of structs of text fields; junk is null."""
+    spec = "{" + ",".join(f'"{f}":"VARCHAR"' for f in fields.split()) + "}"
+    return f"(CASE WHEN json_valid({expr}) AND json_type({expr}) = 'ARRAY' THEN from_json({expr}, '[{spec}]') END)"
+
+
+def sql_latest(table: str, key: str, order: str, columns: str) -> str:
+    """SQL for: per key, the row with the greatest ``order``, then the greatest whole row."""
+    whole = ", ".join(f"{c} DESC NULLS LAST" for c in columns.split())
+    return (f"SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}, {whole}) = 1")
+
+
+LANDED_DESCRIPTION_COLUMNS = ("id plan_type direction_id ns_id direction_code direction_name edu_program_id "
+                              "edu_program_name faculty_id faculty_name training_period university_partner "
+                              "up_country lang military_department total_intensity ognp_id ognp_name "
+                              "selection_year disciplines_blocks fetched_at")
+LANDED_MARKUP_COLUMNS = "id title discipline_code prerequisites outcomes fetched_at"
+LANDED_TOOL_COLUMNS = ("id type name description check_point deadline semester min max descipline_sections "
+                       "evaluation_criteria wp_id page fetched_at")
+LANDED_DETAIL_COLUMNS = "id ap_isu_id on_check laboriousness academic_plan_in_field_of_study fetched_at"
+
+STAGE_COURSE_LISTS_SQL = "SELECT id, academic_plan_in_field_of_study, wp_in_academic_plan, update_ts FROM plan_courses"
+STAGE_UNIT_COURSES_SQL = "SELECT id, title, work_programs FROM unit_courses"
+STAGE_COURSE_DETAIL_SQL = ("SELECT id, discipline_code, title, description, structural_unit, prerequisites, "
+                           "discipline_sections, bibliographic_reference, outcomes, certification_evaluation_tools, "
+                           "expertise_status FROM course_details")
+
+CURRENT_PLAN_DETAILS_SQL = sql_latest("plan_details", "id",
+                                      "fetched_at DESC, academic_plan_in_field_of_study DESC NULLS LAST",
+                                      LANDED_DETAIL_COLUMNS)
+
+STAGE_PLAN_DETAIL_SQL = f"""
+WITH cur AS ({sql_latest("(SELECT * FROM plan_details WHERE id IN (SELECT id FROM plan_courses WHERE id > 7290))",
+                         "id", "fetched_at DESC, academic_plan_in_field_of_study DESC NULLS LAST",
+                         LANDED_DETAIL_COLUMNS)})
+SELECT id, ap_isu_id, on_check, laboriousness, academic_plan_in_field_of_study FROM cur WHERE ap_isu_id IS NOT NULL
+"""
+
+LISTED_ISU_IDS_SQL = f"""
+SELECT {sql_int("e.ap_isu_id")} AS ap_isu_id
+FROM (SELECT unnest({sql_json_list("academic_plan_in_field_of_study", "id ap_isu_id")}) AS e FROM plan_courses)
+"""
+
+DESCRIPTION_OUT = ("id, plan_type, direction_id, ns_id, direction_code, direction_name, edu_program_id, "
+                   "edu_program_name, faculty_id, faculty_name, training_period, university_partner, up_country, "
+                   "lang, military_department, total_intensity, ognp_id, ognp_name, selection_year")
+
+STAGE_PLAN_DESCRIPTIONS_SQL = f"""
+WITH w AS (SELECT DISTINCT ap_isu_id AS id FROM ({LISTED_ISU_IDS_SQL}) WHERE ap_isu_id IS NOT NULL),
+cur AS ({sql_latest("(SELECT * FROM plan_descriptions WHERE id IN (SELECT id FROM w))", "id", "fetched_at DESC",
+                    LANDED_DESCRIPTION_COLUMNS)})
+SELECT {DESCRIPTION_OUT} FROM cur
+"""
+
+STAGE_PLAN_ISU_SQL = f"""
+WITH w AS (SELECT DISTINCT ap_isu_id AS id FROM ({LISTED_ISU_IDS_SQL}) WHERE ap_isu_id IS NOT NULL)
+SELECT {DESCRIPTION_OUT}, disciplines_blocks FROM plan_descriptions WHERE id IN (SELECT id FROM w)
+"""
+
+STAGE_MARKUP_SQL = f"""
+SELECT id, title, discipline_code, prerequisites, outcomes
+FROM ({sql_latest("course_markup", "id", "fetched_at DESC", LANDED_MARKUP_COLUMNS)})
+"""
+
+STAGE_ASSESSMENT_TOOLS_SQL = f"""
+SELECT id, type, name, description, check_point, deadline, semester, min, max, descipline_sections,
+       evaluation_criteria, wp_id
+FROM ({sql_latest("assessment_tools", "id", "fetched_at DESC, page DESC", LANDED_TOOL_COLUMNS)})
+"""
+
+STAGE_COURSES_BY_YEAR_SQL = f"""
+WITH r AS (
+  SELECT id, ap_isu_id, title, work_programs,
+         {sql_int("(CASE WHEN json_valid(work_programs) THEN json_extract_string(work_programs, '$.id') END)")}
+           AS cid
+  FROM year_courses WHERE academic_year = '2022/2023')
+SELECT id, ap_isu_id, title,
+       list(work_programs ORDER BY (cid IS NULL), cid, work_programs NULLS FIRST) AS work_programs
+FROM r GROUP BY id, ap_isu_id, title
+"""
