@@ -449,3 +449,32 @@ def load_entity_folder(spark, folder, snapshot_date: str = LATEST_RUN, target: s
     absent = [spark.range(1).select(F.lit(n).alias("table_name"), F.lit(False).alias("found"),
                                     F.lit(None).cast("bigint").alias("rows")) for n in missing]
     return union_by_name(*found, *absent)
+
+
+# ------------------------------------------------------------------ streams
+
+
+def _stream_job(spark, name: str):
+    root = scratch_path(spark, name)
+    return root, f"{root}/_checkpoint"
+
+
+def stream_document_landing(spark, folder, max_files_per_trigger: int | None = None):
+    from strata.streaming import jobs as streams
+
+    root, ck = _stream_job(spark, "stream_document_landing")
+    return streams.stream_document_landing(spark, f"{folder}/plan_documents.parquet", root, ck, max_files_per_trigger)
+
+
+def stream_tool_upsert(spark, folder, max_files_per_trigger: int | None = None):
+    from strata.streaming import jobs as streams
+
+    root, ck = _stream_job(spark, "stream_tool_upsert")
+    return streams.stream_tool_upsert(spark, f"{folder}/assessment_tools.parquet", root, ck, max_files_per_trigger)
+
+
+def stream_plan_history(spark, folder, max_files_per_trigger: int | None = None):
+    from strata.streaming import jobs as streams
+
+    root, ck = _stream_job(spark, "stream_plan_history")
+    return streams.stream_plan_history(spark, f"{folder}/plan_documents.parquet", root, ck, max_files_per_trigger)

@@ -53,3 +53,11 @@ def land_plan_documents(documents: DataFrame, target: str, quarantine: str,
 def read_landed_documents(spark, target: str, snapshot_dates: Sequence[str] | None = None) -> DataFrame:
     df = spark.read.parquet(target)
     return _runs(df, snapshot_dates).select(*LANDED_COLUMNS)
+
+
+# DuckDB SQL over the landed tables: the chosen valid document of every (run, plan).
+LAND_PLAN_DOCUMENTS_SQL = """
+SELECT snapshot_date, plan_id, fetched_at, document FROM plan_documents
+WHERE http_status = 200 AND json_valid(document) AND json_type(document) = 'OBJECT'
+QUALIFY row_number() OVER (PARTITION BY snapshot_date, plan_id ORDER BY fetched_at DESC, document DESC) = 1
+"""
