@@ -1,0 +1,53 @@
+"""Each job against the DuckDB SQL that states what it returns, on the real tables and the odd copy."""
+
+import pytest
+
+from conftest import bag, duck_rows
+from strata import jobs
+from strata.plans import detail, landing, marts, staging
+
+CASES = [
+    (jobs.stage_course_lists, staging.STAGE_COURSE_LISTS_SQL),
+    (jobs.stage_unit_courses, staging.STAGE_UNIT_COURSES_SQL),
+    (jobs.stage_course_detail, staging.STAGE_COURSE_DETAIL_SQL),
+    (jobs.stage_plan_detail, staging.STAGE_PLAN_DETAIL_SQL),
+    (jobs.stage_plan_descriptions, staging.STAGE_PLAN_DESCRIPTIONS_SQL),
+    (jobs.stage_plan_isu, staging.STAGE_PLAN_ISU_SQL),
+    (jobs.stage_markup, staging.STAGE_MARKUP_SQL),
+    (jobs.stage_assessment_tools, staging.STAGE_ASSESSMENT_TOOLS_SQL),
+    (jobs.stage_courses_by_year, staging.STAGE_COURSES_BY_YEAR_SQL),
+    (jobs.dim_editors, detail.DIM_EDITORS_SQL),
+    (jobs.dim_units, detail.DIM_UNITS_SQL),
+    (jobs.dim_plans_scd, detail.DIM_PLANS_SCD_SQL),
+    (jobs.dim_courses_scd, detail.DIM_COURSES_SCD_SQL),
+    (jobs.bridge_plan_editor, detail.BRIDGE_PLAN_EDITOR_SQL),
+    (jobs.bridge_course_plan, detail.BRIDGE_COURSE_PLAN_SQL),
+    (jobs.dim_plan_descriptions, detail.DIM_PLAN_DESCRIPTIONS_SQL),
+    (jobs.dim_course_markup, detail.DIM_COURSE_MARKUP_SQL),
+    (jobs.mart_plan_editors, marts.MART_PLAN_EDITORS_SQL),
+    (jobs.mart_course_plans, marts.MART_COURSE_PLANS_SQL),
+    (jobs.mart_plan_status_counts, marts.MART_PLAN_STATUS_COUNTS_SQL),
+    (jobs.mart_course_status, marts.MART_COURSE_STATUS_SQL),
+    (jobs.mart_office_report, marts.MART_OFFICE_REPORT_SQL),
+    (jobs.mart_online_courses, marts.MART_ONLINE_COURSES_SQL),
+    (jobs.mart_evaluation_tools, marts.MART_EVALUATION_TOOLS_SQL),
+    (jobs.mart_courses_by_year, marts.MART_COURSES_BY_YEAR_SQL),
+    (jobs.audit_missing_markup, marts.AUDIT_MISSING_MARKUP_SQL),
+    (jobs.worklist_missing_markup, marts.WORKLIST_MISSING_MARKUP_SQL),
+    (jobs.worklist_markup_refresh, marts.WORKLIST_MARKUP_REFRESH_SQL),
+    (jobs.worklist_active_plans, marts.WORKLIST_ACTIVE_PLANS_SQL),
+    (jobs.worklist_isu_ids, marts.WORKLIST_ISU_IDS_SQL),
+    (jobs.land_plan_documents, landing.LAND_PLAN_DOCUMENTS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+    path = data_root / folder
+    if not path.exists():
+        pytest.skip(f"no {folder} tables")
+    df = job(spark, str(path))
+    cols, rows = duck_rows(path, sql)
+    assert df.columns == cols
+    assert bag(df.collect()) == bag(rows)
