@@ -101,21 +101,18 @@ def profile_columns(df: DataFrame, max_listed: int = 10) -> DataFrame:
 
 
 def approx_profile_columns(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As :func:`profile_columns` in a single aggregate pass, with HyperLogLog distinct estimates."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(df.schema.fields):
-        t = _as_text(df, f.name) if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType)) else _value(df, f.name)
-        aggs.append(F.approx_count_distinct(t, rsd).alias(f"d{i}"))
-    approx = df.agg(*aggs)
-    per_col = [F.struct(F.lit(f.name).alias("column"), F.col(f"d{i}").alias("_d"))
-               for i, f in enumerate(df.schema.fields)]
-    approx = approx.select(F.inline(F.array(*per_col)))
+    """As :func:`profile_columns`, with HyperLogLog estimates instead of exact distinct counts.
+
+    Values are unpivoted to text and sketched per column (one sketch per
+    group, merged map-side), rather than one wide row of sketches per column.
+    """
+    approx = unpivot_text(df).groupBy("column").agg(F.approx_count_distinct("value", rsd).alias("_d"))
     stats = column_stats(df)
     out = stats.join(approx, "column", "left")
     has_null = F.col("notnull") < F.col("count")
     return out.orderBy("pos").select(
         "column", "type", "count", "notnull", ratio_half_up("notnull", "count").alias("fullness"),
-        (F.col("_d") + has_null.cast("long")).cast("double").alias("approx_unique_values"),
+        (F.coalesce(F.col("_d"), F.lit(0)) + has_null.cast("long")).cast("double").alias("approx_unique_values"),
         "min_value", "max_value")
 
 

@@ -67,3 +67,30 @@ def local_dir(path: str) -> str:
 def ensure_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_dir(path), exist_ok=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (data sources, ``mapInPandas``).
+
+    On a cluster the package ships with the application (``--py-files`` or an
+    installed wheel). In local mode it is zipped into the work folder once per
+    session and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.getConf().get("spark.strata.shipped", "") == "1":
+        return
+    import zipfile
+
+    import strata
+
+    pkg = os.path.dirname(os.path.abspath(strata.__file__))
+    target = local_dir(scratch_path(spark, "pyfiles")) + ".zip"
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, names in os.walk(pkg):
+            for n in names:
+                if n.endswith(".py"):
+                    full = os.path.join(folder, n)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    sc._conf.set("spark.strata.shipped", "1")

@@ -1,0 +1,208 @@
+"""REST sources: a paged list endpoint read as a Python Data Source, and keyed detail fetches.
+
+Fetching runs in executor Python workers. A paged scan reads the page count
+once, then gives each partition a range of pages; a keyed fetch spreads the
+distinct keys over partitions and runs a bounded thread pool inside each
+task. Both land every response as a row ``(..., http_status, body)``, so a
+failed request is data to retry later rather than a failed job, and Spark
+may rerun a task without losing anything.
+
+Credentials never travel in options: ``login_url`` is an option, and the
+user name and password are read on the executor from the environment
+variables named by ``user_env`` / ``password_env``.
+
+Transports are chosen by URL scheme: ``http(s)://`` uses ``urllib``;
+``file://`` reads an endpoint laid out as folders (``<root>/page=<n>/`` JSON
+Lines plus a ``<root>/_count`` file for lists, ``<root>/key=<k>/`` for
+details), which serves landed or test data without a server.
+"""
+
+from __future__ import annotations
+
+import glob
+import json
+import math
+import os
+import urllib.error
+import urllib.parse
+import urllib.request
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+from strata.session import ship_package
+
+PAGE_SCHEMA = "page int, position int, http_status int, body string"
+KEYED_SCHEMA = "key bigint, http_status int, body string"
+
+
+# ------------------------------------------------------------------ transports
+
+
+class HttpTransport:
+    def __init__(self, timeout: float = 1000.0):
+        self.timeout = timeout
+
+    def get(self, url: str, params: dict | None = None, token: str | None = None) -> tuple[int, str]:
+        if params:
+            url = f"{url}{'&' if '?' in url else '?'}{urllib.parse.urlencode(params)}"
+        req = urllib.request.Request(url, headers={"Authorization": f"Bearer {token}"} if token else {})
+        try:
+            with urllib.request.urlopen(req, timeout=self.timeout) as resp:
+                return resp.status, resp.read().decode("utf-8")
+        except urllib.error.HTTPError as e:
+            return e.code, e.read().decode("utf-8", "replace")
+
+    def login(self, url: str, user: str, password: str) -> str:
+        data = json.dumps({"username": user, "password": password}).encode("utf-8")
+        req = urllib.request.Request(url, data=data, headers={"Content-Type": "application/json"})
+        with urllib.request.urlopen(req, timeout=self.timeout) as resp:
+            return json.loads(resp.read().decode("utf-8"))["access"]
+
+
+class FileTransport:
+    """Serves an endpoint laid out as folders of JSON Lines files."""
+
+    @staticmethod
+    def _lines(folder: str) -> list[str]:
+        out = []
+        for name in sorted(glob.glob(os.path.join(folder, "*.json"))):
+            with open(name, encoding="utf-8") as fh:
+                out.extend(line.rstrip("\n") for line in fh if line.strip())
+        return out
+
+    def get(self, url: str, params: dict | None = None, token: str | None = None) -> tuple[int, str]:
+        root = urllib.parse.urlparse(url).path
+        if params and "page" in params:
+            folder = os.path.join(root, f"page={int(params['page'])}")
+            if not os.path.isdir(folder):
+                return 404, json.dumps({"detail": "page not found"})
+            count = self._lines(os.path.join(root, "_count"))
+            results = [json.loads(x) for x in self._lines(folder)]
+            return 200, json.dumps({"count": json.loads(count[0])["count"] if count else len(results),
+                                    "results": results}, ensure_ascii=False)
+        if not os.path.isdir(root):
+            return 404, json.dumps({"detail": "not found"})
+        lines = self._lines(root)
+        return (200, lines[0]) if lines else (404, json.dumps({"detail": "not found"}))
+
+    def login(self, url: str, user: str, password: str) -> str:
+        return ""
+
+
+def transport_for(url: str):
+    return FileTransport() if url.startswith("file:") else HttpTransport()
+
+
+def _token(transport, options: dict) -> str | None:
+    login_url = options.get("login_url")
+    if not login_url:
+        return None
+    user = os.environ.get(options.get("user_env", ""), "")
+    password = os.environ.get(options.get("password_env", ""), "")
+    return transport.login(login_url, user, password)
+
+
+# ------------------------------------------------------------------ paged list
+
+
+@dataclass
+class PageRange(InputPartition):
+    first: int
+    last: int
+
+
+def page_count(count: int, page_size: int) -> int:
+    """Pages needed for ``count`` rows: every page, the last partial one included; 0 for none."""
+    return math.ceil(count / page_size) if count > 0 else 0
+
+
+class PagedListReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.options = dict(options)
+        self.url = self.options["url"]
+        self.page_size = int(self.options.get("page_size", "10"))
+        self.pages_per_partition = int(self.options.get("pages_per_partition", "16"))
+
+    def partitions(self):
+        transport = transport_for(self.url)
+        status, body = transport.get(self.url, {"page": 1}, _token(transport, self.options))
+        if status != 200:
+            return [PageRange(1, 1)]
+        pages = page_count(int(json.loads(body).get("count") or 0), self.page_size)
+        step = self.pages_per_partition
+        return [PageRange(p, min(p + step - 1, pages)) for p in range(1, pages + 1, step)] or [PageRange(1, 0)]
+
+    def read(self, partition: PageRange):
+        transport = transport_for(self.url)
+        token = _token(transport, self.options)
+        for page in range(partition.first, partition.last + 1):
+            status, body = transport.get(self.url, {"page": page}, token)
+            if status != 200:
+                yield page, None, status, body
+                continue
+            for pos, item in enumerate(json.loads(body).get("results") or []):
+                yield page, pos, status, json.dumps(item, ensure_ascii=False)
+
+
+class PagedListSource(DataSource):
+    """``spark.read.format("paged_list").option("url", ...).load()``: one row per listed item."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "paged_list"
+
+    def schema(self) -> str:
+        return PAGE_SCHEMA
+
+    def reader(self, schema):
+        return PagedListReader(self.options)
+
+
+def rest_paged_scan(spark, url: str, page_size: int = 10, pages_per_partition: int = 16, **options) -> DataFrame:
+    """Every item of every page of a paged list endpoint, as ``(page, position, http_status, body)``."""
+    ship_package(spark)
+    spark.dataSource.register(PagedListSource)
+    reader = (spark.read.format("paged_list").option("url", url).option("page_size", str(page_size))
+              .option("pages_per_partition", str(pages_per_partition)))
+    for k, v in options.items():
+        reader = reader.option(k, str(v))
+    return reader.load()
+
+
+# ------------------------------------------------------------------ keyed fetch
+
+
+def _fetch_partition(url_template: str, concurrency: int, refresh_every: int, options: dict):
+    def fetch(batches):
+        import pandas as pd
+
+        transport = transport_for(url_template)
+        for batch in batches:
+            keys = [int(k) for k in batch["key"].tolist()]
+            rows = []
+            for start in range(0, len(keys), refresh_every):
+                chunk = keys[start:start + refresh_every]
+                token = _token(transport, options)
+                with ThreadPoolExecutor(max_workers=concurrency) as pool:
+                    got = list(pool.map(lambda k: transport.get(url_template.format(key=k), None, token), chunk))
+                rows.extend((k, s, b) for k, (s, b) in zip(chunk, got))
+            yield pd.DataFrame(rows, columns=["key", "http_status", "body"]).astype({"key": "int64",
+                                                                                     "http_status": "int32"})
+    return fetch
+
+
+def rest_keyed_fetch(keys: DataFrame, key_col: str, url_template: str, partitions: int = 8,
+                     concurrency: int = 8, refresh_every: int = 100, **options) -> DataFrame:
+    """One response per distinct non-null key: ``(key, http_status, body)``.
+
+    At most ``partitions * concurrency`` requests are in flight; a fresh
+    token is taken every ``refresh_every`` keys when ``login_url`` is given.
+    """
+    ship_package(keys.sparkSession)
+    distinct = keys.select(F.col(key_col).cast("bigint").alias("key")).where(F.col("key").isNotNull()).distinct()
+    fetch = _fetch_partition(url_template, concurrency, refresh_every, {k: str(v) for k, v in options.items()})
+    return distinct.repartition(partitions, "key").mapInPandas(fetch, KEYED_SCHEMA)
