@@ -478,3 +478,13 @@ def stream_plan_history(spark, folder, max_files_per_trigger: int | None = None)
 
     root, ck = _stream_job(spark, "stream_plan_history")
     return streams.stream_plan_history(spark, f"{folder}/plan_documents.parquet", root, ck, max_files_per_trigger)
+
+
+# ------------------------------------------------------------------ the daily refresh
+
+
+def warehouse_refresh(spark, folder, root: str | None = None, run_id: str = "daily", as_of=None,
+                      stop_after: str | None = None):
+    from strata.plans.warehouse import warehouse_refresh as refresh
+
+    return refresh(spark, Landed(spark, folder), root or scratch_path(spark, "warehouse"), run_id, as_of, stop_after)
