@@ -107,7 +107,7 @@ def scd_merge(history: DataFrame, snapshot: DataFrame, keys: Sequence[str], as_o
 
 
 def scd_from_snapshots(snapshots: DataFrame, keys: Sequence[str], run_col: str, match: str = "current",
-                       time_col: str = TIME_COL, status_col: str = STATUS_COL) -> DataFrame:
+                       time_col: str = TIME_COL, status_col: str = STATUS_COL, last_run=None) -> DataFrame:
     """History built from many snapshot runs at once, equal to merging them one by one in run order.
 
     ``snapshots`` holds one row per (key, run); ``run_col`` orders the runs
@@ -115,7 +115,8 @@ def scd_from_snapshots(snapshots: DataFrame, keys: Sequence[str], run_col: str,
     when its payload differs from the key's previous row (a window over a
     key's runs - bounded by the number of runs); in ``history`` mode each
     distinct (key, payload) is a version dated by its first run. Status is
-    true on the latest version of keys present in the last run.
+    true on the latest version of keys present in the last run (``last_run``,
+    by default the latest run in ``snapshots``).
     """
     keys = list(keys)
     payload = [c for c in snapshots.columns if c not in set(keys) | {run_col}]
@@ -132,8 +133,9 @@ def scd_from_snapshots(snapshots: DataFrame, keys: Sequence[str], run_col: str,
                     .select(*keys, "_body.*", time_col))
     else:
         raise ValueError("match must be 'current' or 'history'")
-    last_run = snapshots.select(F.max(run_col)).scalar()
-    live = snapshots.where(F.col(run_col) == last_run).select(*keys)
+    if last_run is None:
+        last_run = snapshots.select(F.max(run_col)).scalar()
+    live = snapshots.where(F.col(run_col) == F.lit(last_run).cast(snapshots.schema[run_col].dataType)).select(*keys)
     return scd_mark_current(versions.withColumn(status_col, F.lit(None).cast("boolean")), keys, live,
                             time_col, status_col)
 

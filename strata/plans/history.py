@@ -121,7 +121,9 @@ def entity_histories(documents: DataFrame, match: str = "current") -> dict[str,
     hold two rows for one key, the smallest payload is taken so the result
     is deterministic.
     """
-    shredder = Shredder(latest_valid_documents(documents))
+    chosen = latest_valid_documents(documents).persist()
+    last_run = chosen.select(F.max("snapshot_date")).scalar()
+    shredder = Shredder(chosen)
     out = {}
     for name in ENTITY_TABLES:
         keys = HISTORY_KEYS[name]
@@ -129,5 +131,5 @@ def entity_histories(documents: DataFrame, match: str = "current") -> dict[str,
         payload = [c for c in runs.columns if c not in set(keys) | {"snapshot_date"}]
         if name == "academic_plans_in_field_of_study":
             runs = pick_per_key(runs, ["snapshot_date", *keys], [F.struct(*payload)], latest=False)
-        out[name] = scd_from_snapshots(runs, keys, "snapshot_date", match=match)
+        out[name] = scd_from_snapshots(runs, keys, "snapshot_date", match=match, last_run=last_run)
     return out
