@@ -197,3 +197,59 @@ def data_dictionary(spark, tables: dict[str, DataFrame]) -> DataFrame:
                                 (F.col("count") - F.col("notnull")).alias("null_rows"))
         for name, df in tables.items()])
     return catalog.join(observed, ["table_name", "field"], "left").orderBy("table_name", "position")
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the landed tables, stating what the reports return.
+
+
+def _int_sql(expr: str) -> str:
+    return (f"(CASE WHEN regexp_full_match(trim({expr}), '[+-]?[0-9]+') "
+            f"THEN TRY_CAST(trim({expr}) AS BIGINT) END)")
+
+
+def _rule_sql(table: str, rule: str, condition: str, source: str | None = None) -> str:
+    return (f"SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) FILTER (WHERE {condition}) AS violations "
+            f"FROM {source or table}")
+
+
+CHECK_CONSTRAINTS_SQL = "\nUNION ALL\n".join([
+    "SELECT 'assessment_tools' AS table_name, 'unique_id' AS rule, count(*) - count(DISTINCT id) AS violations "
+    "FROM assessment_tools",
+    "SELECT 'course_markup', 'unique_id', count(*) - count(DISTINCT id) FROM course_markup",
+    "SELECT 'plan_descriptions', 'unique_id', count(*) - count(DISTINCT id) FROM plan_descriptions",
+    _rule_sql("plan_details", "on_check_enum",
+              "on_check IS NULL OR on_check NOT IN ('in_work', 'on_check', 'verified')"),
+    _rule_sql("plan_details", "on_check_length", "length(on_check) > 20"),
+    _rule_sql("course_details", "expertise_status_length", "length(expertise_status) > 3"),
+    _rule_sql("course_details", "discipline_code_length", "length(discipline_code) > 20"),
+    _rule_sql("plan_courses", "status_enum", "c.status IS NULL OR c.status NOT IN ('WK', 'AC', 'RE', 'EX', 'AR')",
+              "(SELECT unnest(CASE WHEN json_valid(wp_in_academic_plan) AND json_type(wp_in_academic_plan) = 'ARRAY' "
+              "THEN from_json(wp_in_academic_plan, '[{\"status\":\"VARCHAR\"}]') END) AS c FROM plan_courses)"),
+    _rule_sql("plan_descriptions", "year_min", f"{_int_sql('selection_year')} < 2018"),
+    _rule_sql("assessment_tools", "min_max", "min > max"),
+])
+
+TOOL_FIELDS = ("id type name description check_point deadline semester min max descipline_sections "
+               "evaluation_criteria wp_id page").split()
+
+COMPLETENESS_MATRIX_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST(fetched_at AS DATE) AS day, '{c}' AS \"column\", count(*) AS rows, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / count(*) AS null_share "
+    f"FROM assessment_tools GROUP BY 1"
+    for c in TOOL_FIELDS)
+
+COURSE_DETAIL_FIELDS = ("id, discipline_code, title, description, structural_unit, prerequisites, discipline_sections, "
+                        "bibliographic_reference, outcomes, certification_evaluation_tools, expertise_status")
+
+DUPLICATE_COURSE_DETAILS_SQL = f"""
+SELECT {COURSE_DETAIL_FIELDS}, count(*) OVER (PARTITION BY {COURSE_DETAIL_FIELDS}) AS copies
+FROM course_details QUALIFY copies > 1
+"""
+
+SAMPLE_COURSE_DETAILS_SQL = f"""
+SELECT {COURSE_DETAIL_FIELDS} FROM course_details
+ORDER BY md5('sample:' || CAST(id AS VARCHAR)) NULLS FIRST,
+         {", ".join(f"{c.strip()} NULLS FIRST" for c in COURSE_DETAIL_FIELDS.split(","))}
+LIMIT 5
+"""
