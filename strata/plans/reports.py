@@ -153,6 +153,7 @@ FIELD_DESCRIPTIONS = {
     "indicator": "Competence indicator.",
     "items": "Identifiers of the knowledge items.",
     "masterylevel": "Required mastery level.",
+    "editors": "Editors of the examination, as JSON text.",
 }
 
 
