@@ -185,3 +185,81 @@ def test_deep_tree_and_repeated_module(spark):
     paths = module_tree_paths(chosen).collect()
     assert max(r.depth for r in paths) == 13 and len(paths) == 16
     assert sum(1 for r in paths if r.module_id is None) == 1
+
+
+def kept_plans(docs):
+    """Per document id, (plan_id, document) of the first plan_id."""
+    return first_by([((pid,), as_long(d.get("id")), (pid, d)) for pid, d in docs.items()])
+
+
+def test_implementation_children_match_brute_force(shredded):
+    folder, sh = shredded
+    plans = kept_plans(chosen_documents(folder))
+    impl_rows, ed_rows, fos_rows, unit_rows = [], [], [], []
+    for _, (pid, d) in plans.items():
+        impls = d.get("academic_plan_in_field_of_study") or []
+        if not impls or not isinstance(impls[0], dict):
+            continue
+        imp = impls[0]
+        fields = imp.get("field_of_study") or [None]
+        for f in fields:
+            impl_rows.append((as_long(imp.get("id")), as_long(f.get("id")) if isinstance(f, dict) else None,
+                              ids(imp.get("editors")),
+                              as_long((imp.get("structural_unit") or {}).get("id"))))
+        for pos, e in enumerate(imp.get("editors") or []):
+            if isinstance(e, dict):
+                ed_rows.append(((pid, pos), as_long(e.get("id")), e.get("username")))
+        for pos, f in enumerate(imp.get("field_of_study") or []):
+            if isinstance(f, dict):
+                fos_rows.append(((pid, pos), as_long(f.get("id")), f.get("title")))
+        u = imp.get("structural_unit")
+        if isinstance(u, dict):
+            unit_rows.append(((pid,), as_long(u.get("id")), u.get("title")))
+    got = sh.table("academic_plans_in_field_of_study").select(
+        "id", "field_of_study_id", "editors_id", "structural_unit_id").collect()
+    assert bag(got) == bag(impl_rows)
+    assert {r.id: r.username for r in sh.table("editors").collect()} == first_by(ed_rows)
+    assert {r.id: r.title for r in sh.table("fields_of_study").collect()} == first_by(fos_rows)
+    assert {r.id: r.title for r in sh.table("structural_units").collect()} == first_by(unit_rows)
+
+
+def test_exam_internship_and_knowledge_tables_match_brute_force(shredded):
+    folder, sh = shredded
+    cb_order = {r.id: tuple(r["_ord"]) for r in sh.change_blocks.select("id", "_ord").collect()}
+    cb_docs = {}
+    _, _, modules, _ = brute_force(chosen_documents(folder))
+    module_order = {r.id: tuple(r["_ord"]) for r in sh.modules.select("id", "_ord").collect()}
+    for mid, (_, m) in modules.items():
+        for cpos, c in enumerate(m.get("change_blocks_of_work_programs_in_modules") or []):
+            if isinstance(c, dict) and as_long(c.get("id")) in cb_order:
+                key = as_long(c.get("id"))
+                if cb_order[key] == module_order[mid] + (cpos,):
+                    cb_docs[key] = c
+    gia, practice, wps = [], [], []
+    for cid, c in cb_docs.items():
+        base = cb_order[cid]
+        for pos, g in enumerate(c.get("gia") or []):
+            if isinstance(g, dict):
+                gia.append((base + (pos,), as_long(g.get("id")), g.get("title")))
+        for pos, p in enumerate(c.get("practice") or []):
+            if isinstance(p, dict):
+                practice.append((base + (pos,), as_long(p.get("id")), p.get("title")))
+        for pos, w in enumerate(c.get("work_program") or []):
+            if isinstance(w, dict):
+                wps.append((base + (pos,), as_long(w.get("id")), (base + (pos,), w)))
+    assert {r.id: r.title for r in sh.table("gia").collect()} == first_by(gia)
+    assert {r.id: r.title for r in sh.table("practice").collect()} == first_by(practice)
+    zfw = []
+    for wid, (base, w) in first_by(wps).items():
+        for pos, z in enumerate(w.get("zuns_for_wp") or []):
+            if isinstance(z, dict):
+                zfw.append((base + (pos,), as_long(z.get("id")), (base + (pos,), z)))
+    kept_zfw = first_by(zfw)
+    assert {r.id: r.zun_in_wp_id for r in sh.table("zuns_for_wp").collect()} == {
+        k: ids(z.get("zun_in_wp")) for k, (_, z) in kept_zfw.items()}
+    ziw = []
+    for zid, (base, z) in kept_zfw.items():
+        for pos, x in enumerate(z.get("zun_in_wp") or []):
+            if isinstance(x, dict):
+                ziw.append((base + (pos,), as_long(x.get("id")), as_long(x.get("masterylevel"))))
+    assert {r.id: r.masterylevel for r in sh.table("zuns_in_wp").collect()} == first_by(ziw)

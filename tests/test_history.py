@@ -84,3 +84,35 @@ def test_snapshot_diff_is_consistent_with_history(spark, data_root):
     hist = jobs.scd_merge_plans_history_mode(spark, folder)
     first = hist.groupBy("id").agg(F.min("effective_date").alias("d"))
     assert hist.count() - first.count() <= changes
+
+
+def test_history_as_of_and_init(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    hist = jobs.scd_merge_plans(spark, folder)
+    at = "2023-10-10 00:00:00"
+    view = {r.id: r for r in jobs.history_as_of(spark, folder, at).collect()}
+    expected = {}
+    for r in hist.where(F.col("effective_date") <= F.lit(at).cast("timestamp")).collect():
+        if r.id not in expected or r.effective_date > expected[r.id].effective_date:
+            expected[r.id] = r
+    assert {k: v.effective_date for k, v in view.items()} == {k: v.effective_date for k, v in expected.items()}
+    members = {r.id for r in jobs.extract_plans(spark, folder, "2023-10-03").collect()}
+    assert {k for k, v in view.items() if v.active} == members & set(view)
+    assert jobs.history_as_of(spark, folder, "2023-01-01 00:00:00").count() == 0
+    init = jobs.scd_init_plans(spark, folder)
+    first = jobs.extract_plans(spark, folder, "2023-09-05")
+    assert bag(init.drop("effective_date", "status").collect()) == bag(first.collect())
+    assert {str(r.effective_date) for r in init.collect()} == {"2023-09-05 00:00:00"}
+
+
+def test_state_ids_stay_stable(spark, data_root):
+    from strata.plans import detail
+    from strata.plans.landed import Landed
+
+    courses = Landed(spark, str(data_root / "sf0.01")).plan_courses
+    existing = spark.createDataFrame([(10, "AC", "одобрено"), (3, "XX", "ушло")], "id bigint, cop_state string, "
+                                     "state_name string")
+    got = {r.state_name: r.id for r in detail.dim_states(courses, existing).collect()}
+    assert got["одобрено"] == 10 and got["ушло"] == 3
+    assert all(v > 10 for k, v in got.items() if k not in ("одобрено", "ушло"))
+    assert len(set(got.values())) == len(got)
