@@ -143,8 +143,8 @@ PLAN_COLUMNS = ["id", "ap_isu_id", "educational_profile", "approval_date", "year
                 "discipline_blocks_in_academic_plan_id"]
 
 
-def plan_rows(chosen: DataFrame) -> DataFrame:
-    """Parse chosen documents into typed plan rows, one per (snapshot_date, document id), first by plan_id.
+def parse_plans(chosen: DataFrame) -> DataFrame:
+    """Typed plan columns of every chosen document (one row per fetch key; ``id`` may be null).
 
     Nested implementations and blocks ride along in ``_impls``/``_blocks`` for
     the child tables.
@@ -173,8 +173,19 @@ def plan_rows(chosen: DataFrame) -> DataFrame:
         ids_of(p.discipline_blocks_in_academic_plan).alias("discipline_blocks_in_academic_plan_id"),
         p.academic_plan_in_field_of_study.alias("_impls"),
         p.discipline_blocks_in_academic_plan.alias("_blocks"),
-    ).where(F.col("id").isNotNull())
-    return pick_per_key(typed, ["snapshot_date", "id"], [F.col("plan_id")], latest=False)
+    )
+    return typed
+
+
+def first_plan_per_id(typed: DataFrame) -> DataFrame:
+    """One row per (snapshot_date, document id): the one with the smallest plan_id."""
+    return pick_per_key(typed.where(F.col("id").isNotNull()), ["snapshot_date", "id"], [F.col("plan_id")],
+                        latest=False)
+
+
+def plan_rows(chosen: DataFrame) -> DataFrame:
+    """Parse chosen documents into typed plan rows, one per (snapshot_date, document id), first by plan_id."""
+    return first_plan_per_id(parse_plans(chosen))
 
 
 def extract_plans(chosen: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from strata.plans.documents import (
     HISTORY_KEYS,
     PLAN_COLUMNS,
     Shredder,
+    first_plan_per_id,
     latest_valid_documents,
     plan_rows,
 )
@@ -49,6 +50,12 @@ def plan_history(documents: DataFrame, match: str = "current") -> DataFrame:
     return scd_from_snapshots(runs, ["id"], "snapshot_date", match=match)
 
 
+def history_from_parsed(parsed: DataFrame, match: str = "current") -> DataFrame:
+    """The plan history from already parsed plan rows of every (run, fetch key)."""
+    runs = first_plan_per_id(parsed).select("snapshot_date", *PLAN_COLUMNS)
+    return scd_from_snapshots(runs, ["id"], "snapshot_date", match=match)
+
+
 def history_as_of(documents: DataFrame, at: str) -> DataFrame:
     """Per plan, the version in force at ``at``; ``active`` when the plan is in the last run dated by then."""
     runs = plan_runs(documents)

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.documents import valid_fetch
-from strata.plans.history import plan_history
+from strata.plans.documents import PLAN_COLUMNS, parse_plans, valid_fetch
+from strata.plans.history import history_from_parsed
 from strata.plans.landed import LANDED_SCHEMAS
 from strata.plans.landing import LANDED_COLUMNS, QUARANTINE_COLUMNS, rejection_reason
 from strata.plans.staging import TOOL_COLUMNS
@@ -83,16 +83,29 @@ def stream_tool_upsert(spark: SparkSession, source: str, root: str, checkpoint:
 
 
 def history_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Land one micro-batch, then rebuild the plan history from everything landed so far.
+    """Land one micro-batch, parse only its winning documents, then rebuild the history from parsed rows.
 
-    The history is a function of the landed documents alone, so rebuilding
-    it is idempotent and places late fetches by their snapshot date; each
-    rebuild is written as a new table version.
+    ``plan_runs`` keeps the parsed plan row of every (run, fetch key),
+    partitioned by run; a batch re-parses only the keys it touched (a late
+    fetch updates its own run). The history is a function of those rows
+    alone, so rebuilding it is idempotent and independent of arrival order;
+    each rebuild is written as a new table version.
     """
+    spark = batch.sparkSession
+    batch = batch.persist()
     land_documents_batch(batch, batch_id, root)
-    landed = batch.sparkSession.read.parquet(f"{root}/documents").select(
-        *LANDED_COLUMNS, F.lit(200).alias("http_status"))
-    TableStore(batch.sparkSession, f"{root}/tables").write("plans_history", plan_history(landed))
+    keys = batch.where(valid_fetch()).select("snapshot_date", "plan_id").distinct()
+    dates = [r[0] for r in keys.select("snapshot_date").distinct().collect()]
+    if dates:
+        winners = (spark.read.parquet(f"{root}/documents").where(F.col("snapshot_date").isin(dates))
+                   .join(keys, ["snapshot_date", "plan_id"], "left_semi"))
+        parsed = parse_plans(winners).select("snapshot_date", "plan_id", *PLAN_COLUMNS,
+                                             F.lit(batch_id).alias("_batch"))
+        merge_partitions(parsed, f"{root}/plan_runs", f"{root}/_staging/plan_runs-{batch_id}",
+                         ["snapshot_date", "plan_id"], [F.col("_batch")], "snapshot_date")
+        rows = spark.read.parquet(f"{root}/plan_runs").drop("_batch")
+        TableStore(spark, f"{root}/tables").write("plans_history", history_from_parsed(rows))
+    batch.unpersist()
 
 
 def stream_plan_history(spark: SparkSession, source: str, root: str, checkpoint: str,

@@ -44,8 +44,9 @@ def test_tool_upsert_in_pieces(spark, data_root):
     assert bag(got.collect()) == bag(expected.collect())
 
 
-def test_plan_history_stream_places_late_fetches(spark, data_root):
-    folder = data_root / "sf0.01"
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_plan_history_stream_places_late_fetches(spark, data_root, name):
+    folder = data_root / name
     src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
     split_into_files(f"{folder}/plan_documents.parquet", src, 3, reverse=True)
     got = streams.stream_plan_history(spark, src, out, f"{out}/_ck", max_files_per_trigger=1)
