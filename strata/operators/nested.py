@@ -50,11 +50,7 @@ def flatten_structs(df: DataFrame, sep: str = ".") -> DataFrame:
 
 
 def entity_id(c: Column, id_field: str = "id") -> Column:
-    """Reference to ids: object -> its id; list -> list of ids.
-
-    A list gives null when it is empty or null, or when any element is null or
-    lacks an id, matching how the shredded tables store child references.
-    """
+    """The id of a nested object (null when the object is null or has no id); see :func:`entity_ids` for lists."""
     return c.getField(id_field)
 
 

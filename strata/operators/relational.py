@@ -120,6 +120,22 @@ def dedupe_keep_first(df: DataFrame, keys: Sequence[str], ordinal: Column | str)
     return pick_per_key(df, keys, [ordc], latest=False)
 
 
+def flag_last_per_key(df: DataFrame, keys: Sequence[str], order: Column | str, flag: str = "is_last") -> DataFrame:
+    """Flag the row with the greatest ``order`` of each key (ties all flagged; null keys form one group).
+
+    The per-key maximum is an aggregate joined back, so a key with many rows
+    is reduced map-side instead of being gathered into one window task.
+    """
+    keys = _names(keys)
+    ordc = F.col(order) if isinstance(order, str) else order
+    tagged = df.withColumn("_o", ordc)
+    top = tagged.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(F.max("_o").alias("_top"))
+    cond = all_true([tagged[k].eqNullSafe(top[f"_k{i}"]) for i, k in enumerate(keys)])
+    out = tagged.join(top, cond, "left")
+    flagged = F.coalesce(F.col("_o") == F.col("_top"), F.lit(False)).alias(flag)
+    return out.select(*[tagged[f"`{c}`"] for c in df.columns], flagged)
+
+
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct rows (or distinct values of ``columns``)."""
     return (df.select(*columns) if columns else df).distinct()

@@ -140,6 +140,30 @@ def sink_overwrite(df: DataFrame, path: str) -> str:
     return path
 
 
+# ------------------------------------------------------------------ JDBC
+
+
+def scan_jdbc(spark: SparkSession, url: str, table: str | None = None, query: str | None = None,
+              partition_column: str | None = None, bounds: tuple[int, int] | None = None, partitions: int = 8,
+              properties: dict | None = None) -> DataFrame:
+    """Read a table or a query result over JDBC; with ``partition_column`` the read is split into
+    ``partitions`` range queries between ``bounds`` so executors read in parallel."""
+    reader = spark.read.format("jdbc").option("url", url).options(**(properties or {}))
+    reader = reader.option("query", query) if query else reader.option("dbtable", table)
+    if partition_column and bounds:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(bounds[0]))
+                  .option("upperBound", str(bounds[1])).option("numPartitions", str(partitions)))
+    return reader.load()
+
+
+def sink_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", batch_size: int = 1000,
+              properties: dict | None = None) -> None:
+    """Append to, or replace (``mode='overwrite'``, truncating rather than dropping), a JDBC table."""
+    writer = (df.write.format("jdbc").option("url", url).option("dbtable", table)
+              .option("batchsize", str(batch_size)).option("truncate", "true").options(**(properties or {})))
+    writer.mode(mode).save()
+
+
 # ------------------------------------------------------------------ upsert
 
 

@@ -12,6 +12,7 @@ from strata.operators.relational import (
     dedupe_keep_first,
     duplicate_rows,
     fill_unknown_key,
+    flag_last_per_key,
     not_in,
     null_tokens,
     pick_per_key,
@@ -144,3 +145,10 @@ def test_completeness_matrix(spark):
     out = completeness_matrix(df, F.col("day"), exclude=["day"])
     got = {(r.bucket, r.column): (r.rows, r.null_share) for r in out.collect()}
     assert got == {("d1", "a"): (2, 0.5), ("d1", "b"): (2, 0.0), ("d2", "a"): (1, 0.0), ("d2", "b"): (1, 1.0)}
+
+
+def test_flag_last_per_key(spark):
+    df = spark.createDataFrame([(1, 1), (1, 3), (2, 2), (None, 5)], "k int, t int")
+    out = flag_last_per_key(df, ["k"], "t")
+    assert sorted((r.k or 0, r.t, r.is_last) for r in out.collect()) == [(0, 5, True), (1, 1, False), (1, 3, True),
+                                                                          (2, 2, True)]

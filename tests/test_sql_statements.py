@@ -1,4 +1,4 @@
-"""Each job against the DuckDB SQL that states what it returns, on the real tables and the odd copy."""
+"""Each job against the DuckDB statement of what it returns, on the real tables and the odd copy."""
 
 import pytest
 
@@ -47,7 +47,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_sql_statement(spark, data_root, folder, job, sql):
     path = data_root / folder
     if not path.exists():
         pytest.skip(f"no {folder} tables")
