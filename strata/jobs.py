@@ -488,3 +488,12 @@ def warehouse_refresh(spark, folder, root: str | None = None, run_id: str = "dai
     from strata.plans.warehouse import warehouse_refresh as refresh
 
     return refresh(spark, Landed(spark, folder), root or scratch_path(spark, "warehouse"), run_id, as_of, stop_after)
+
+
+def entity_history_as_of(spark, folder, table: str = "modules", at: str = "2023-10-15 00:00:00"):
+    """Point-in-time view of one entity table: per key, the version in force at ``at``."""
+    from strata.operators.scd import scd_as_of
+    from strata.plans.documents import HISTORY_KEYS
+
+    hist = history.entity_histories(Landed(spark, folder).plan_documents)[table]
+    return scd_as_of(hist, HISTORY_KEYS[table], at).drop("status")

@@ -116,3 +116,13 @@ def test_state_ids_stay_stable(spark, data_root):
     assert got["одобрено"] == 10 and got["ушло"] == 3
     assert all(v > 10 for k, v in got.items() if k not in ("одобрено", "ушло"))
     assert len(set(got.values())) == len(got)
+
+
+def test_entity_history_as_of_agrees_with_plan_view(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    at = "2023-10-10 00:00:00"
+    plans = jobs.entity_history_as_of(spark, folder, "academic_plans", at)
+    view = jobs.history_as_of(spark, folder, at).drop("active")
+    assert bag(plans.collect()) == bag(view.collect())
+    modules = jobs.entity_history_as_of(spark, folder, "modules", at)
+    assert modules.groupBy("id").count().where("count > 1").count() == 0
