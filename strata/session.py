@@ -10,11 +10,14 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "strata",
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, max_partition_bytes: str = "128m",
+                  advisory_partition_bytes: str = "128m") -> SparkSession:
     """A session with the settings every job here assumes (UTC, AQE, no UI).
 
     ``checkpoint_dir`` sets ``spark.checkpoint.dir`` when the deployment has
-    not named a shared folder already.
+    not named a shared folder already. On a cluster, set ``shuffle_partitions``
+    high (a few times the cores) and let adaptive execution coalesce small
+    partitions to ``advisory_partition_bytes`` and split skewed ones.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -24,6 +27,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
+        .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
         .config("spark.ui.enabled", "false")
     )
     if checkpoint_dir:
