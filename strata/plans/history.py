@@ -140,3 +140,82 @@ def entity_histories(documents: DataFrame, match: str = "current") -> dict[str,
             runs = pick_per_key(runs, ["snapshot_date", *keys], [F.struct(*payload)], latest=False)
         out[name] = scd_from_snapshots(runs, keys, "snapshot_date", match=match, last_run=last_run)
     return out
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the landed tables: plan rows of every run, and the histories built from them.
+
+
+def _int(expr: str, kind: str = "BIGINT") -> str:
+    return (f"(CASE WHEN regexp_full_match(trim(CAST({expr} AS VARCHAR)), '[+-]?[0-9]+') "
+            f"THEN TRY_CAST(trim(CAST({expr} AS VARCHAR)) AS {kind}) END)")
+
+
+def _field(path: str) -> str:
+    return f"json_extract_string(document, '{path}')"
+
+
+def _bool(path: str) -> str:
+    return f"TRY_CAST(lower(trim({_field(path)})) AS BOOLEAN)"
+
+
+_BLOCKS = "from_json(json_extract(document, '$.discipline_blocks_in_academic_plan'), '[{\"id\":\"VARCHAR\"}]')"
+
+PLAN_RUNS_SQL = f"""
+WITH c AS (SELECT * FROM plan_documents
+           WHERE http_status = 200 AND json_valid(document) AND json_type(document) = 'OBJECT'
+           QUALIFY row_number() OVER (PARTITION BY snapshot_date, plan_id
+                                      ORDER BY fetched_at DESC, document DESC) = 1),
+p AS (SELECT snapshot_date, plan_id, {_int(_field('$.id'))} AS id, {_int(_field('$.ap_isu_id'))} AS ap_isu_id,
+             {_field('$.educational_profile[0]')} AS educational_profile,
+             TRY_CAST({_field('$.approval_date')} AS TIMESTAMPTZ) AS approval_date,
+             {_int(_field('$.year'), 'INTEGER')} AS year, {_field('$.education_form')} AS education_form,
+             {_field('$.qualification')} AS qualification, {_int(_field('$.author'))} AS author,
+             {_field('$.on_check')} AS on_check, {_int(_field('$.laboriousness'), 'INTEGER')} AS laboriousness,
+             {_bool('$.can_edit')} AS can_edit, {_bool('$.can_validate')} AS can_validate,
+             {_bool('$.was_send_to_isu')} AS was_send_to_isu, {_bool('$.rating')} AS rating,
+             {_int(_field('$.academic_plan_in_field_of_study[0].id'))} AS academic_plan_in_field_of_study_id,
+             {_BLOCKS} AS blocks
+      FROM c)
+SELECT snapshot_date, id, ap_isu_id, educational_profile, approval_date, year, education_form, qualification,
+       author, on_check, laboriousness, can_edit, can_validate, was_send_to_isu, rating,
+       academic_plan_in_field_of_study_id,
+       CASE WHEN len(blocks) > 0 AND len(list_filter(blocks, lambda x: x IS NULL OR {_int('x.id')} IS NULL)) = 0
+            THEN list_transform(blocks, lambda x: {_int('x.id')}) END AS discipline_blocks_in_academic_plan_id
+FROM p WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY snapshot_date, id ORDER BY plan_id) = 1
+"""
+
+_PAYLOAD_SQL = ", ".join(PAYLOAD)
+
+EXTRACT_PLANS_SQL = (f"SELECT id, {_PAYLOAD_SQL} FROM ({PLAN_RUNS_SQL}) "
+                     f"WHERE snapshot_date = DATE '2023-11-21'")
+
+SCD_INIT_PLANS_SQL = (f"SELECT id, {_PAYLOAD_SQL}, CAST(TIMESTAMPTZ '2023-09-05 00:00:00+00' AS TIMESTAMPTZ) "
+                      f"AS effective_date, true AS status FROM ({PLAN_RUNS_SQL}) "
+                      f"WHERE snapshot_date = DATE '2023-09-05'")
+
+_STATUS_SQL = """
+SELECT v.id, {payload}, v.effective_date,
+       (v.effective_date = max(v.effective_date) OVER (PARTITION BY v.id))
+         AND v.id IN (SELECT id FROM runs WHERE snapshot_date = (SELECT max(snapshot_date) FROM runs)) AS status
+FROM v
+"""
+
+SCD_MERGE_PLANS_SQL = f"""
+WITH runs AS ({PLAN_RUNS_SQL}),
+w AS (SELECT *, struct_pack({_PAYLOAD_SQL}) AS body,
+             lag(struct_pack({_PAYLOAD_SQL})) OVER (PARTITION BY id ORDER BY snapshot_date) AS prev,
+             row_number() OVER (PARTITION BY id ORDER BY snapshot_date) AS n
+      FROM runs),
+v AS (SELECT id, {_PAYLOAD_SQL}, CAST(snapshot_date AS TIMESTAMPTZ) AS effective_date FROM w
+      WHERE n = 1 OR body IS DISTINCT FROM prev)
+{_STATUS_SQL.format(payload=_PAYLOAD_SQL)}
+"""
+
+SCD_MERGE_PLANS_HISTORY_MODE_SQL = f"""
+WITH runs AS ({PLAN_RUNS_SQL}),
+v AS (SELECT id, {_PAYLOAD_SQL}, CAST(min(snapshot_date) AS TIMESTAMPTZ) AS effective_date
+      FROM runs GROUP BY id, {_PAYLOAD_SQL})
+{_STATUS_SQL.format(payload=_PAYLOAD_SQL)}
+"""

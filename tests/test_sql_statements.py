@@ -4,7 +4,7 @@ import pytest
 
 from conftest import bag, duck_rows
 from strata import jobs
-from strata.plans import detail, landing, marts, reports, staging
+from strata.plans import detail, history, landing, marts, reports, staging
 
 CASES = [
     (jobs.stage_course_lists, staging.STAGE_COURSE_LISTS_SQL),
@@ -38,6 +38,10 @@ CASES = [
     (jobs.worklist_active_plans, marts.WORKLIST_ACTIVE_PLANS_SQL),
     (jobs.worklist_isu_ids, marts.WORKLIST_ISU_IDS_SQL),
     (jobs.land_plan_documents, landing.LAND_PLAN_DOCUMENTS_SQL),
+    (jobs.extract_plans, history.EXTRACT_PLANS_SQL),
+    (jobs.scd_init_plans, history.SCD_INIT_PLANS_SQL),
+    (jobs.scd_merge_plans, history.SCD_MERGE_PLANS_SQL),
+    (jobs.scd_merge_plans_history_mode, history.SCD_MERGE_PLANS_HISTORY_MODE_SQL),
     (jobs.check_constraints, reports.CHECK_CONSTRAINTS_SQL),
     (jobs.completeness_matrix, reports.COMPLETENESS_MATRIX_SQL),
     (jobs.duplicate_course_details, reports.DUPLICATE_COURSE_DETAILS_SQL),
