@@ -219,3 +219,47 @@ v AS (SELECT id, {_PAYLOAD_SQL}, CAST(min(snapshot_date) AS TIMESTAMPTZ) AS effe
       FROM runs GROUP BY id, {_PAYLOAD_SQL})
 {_STATUS_SQL.format(payload=_PAYLOAD_SQL)}
 """
+
+HISTORY_AS_OF_SQL = f"""
+WITH h AS ({SCD_MERGE_PLANS_SQL}), runs AS ({PLAN_RUNS_SQL}),
+v AS (SELECT * FROM h WHERE effective_date <= TIMESTAMPTZ '2023-10-15 00:00:00+00'
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY effective_date DESC) = 1)
+SELECT id, {_PAYLOAD_SQL}, effective_date,
+       id IN (SELECT id FROM runs WHERE snapshot_date = (SELECT max(snapshot_date) FROM runs
+                                                          WHERE snapshot_date <= DATE '2023-10-15')) AS active
+FROM v
+"""
+
+SCD_KEY_HISTORY_SQL = f"""
+WITH h AS ({SCD_MERGE_PLANS_SQL})
+SELECT * FROM h WHERE id IN (SELECT id FROM h GROUP BY id HAVING count(*) > 1)
+"""
+
+_DIFF_LIST = "list_filter([" + ", ".join(
+    f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in sorted(PAYLOAD)) + "], lambda x: x IS NOT NULL)"
+
+SNAPSHOT_DIFF_PLANS_SQL = f"""
+WITH runs AS ({PLAN_RUNS_SQL}),
+steps AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS previous_date
+          FROM (SELECT DISTINCT snapshot_date FROM runs)),
+s AS (SELECT * FROM steps WHERE previous_date IS NOT NULL),
+a AS (SELECT s.snapshot_date AS step, s.previous_date AS prior, r.* FROM s JOIN runs r ON r.snapshot_date = s.snapshot_date),
+b AS (SELECT s.snapshot_date AS step, s.previous_date AS prior, r.* FROM s JOIN runs r ON r.snapshot_date = s.previous_date),
+j AS (SELECT coalesce(a.step, b.step) AS snapshot_date, coalesce(a.prior, b.prior) AS previous_date,
+             coalesce(a.id, b.id) AS plan_id, a.id IS NULL AS gone, b.id IS NULL AS new, {_DIFF_LIST} AS diffs
+      FROM a FULL JOIN b ON a.step = b.step AND a.id = b.id)
+SELECT snapshot_date, previous_date, plan_id,
+       CASE WHEN new THEN 'inserted' WHEN gone THEN 'deleted' WHEN len(diffs) > 0 THEN 'changed'
+            ELSE 'unchanged' END AS change,
+       CASE WHEN NOT new AND NOT gone AND len(diffs) > 0 THEN diffs ELSE CAST([] AS VARCHAR[]) END
+         AS changed_columns
+FROM j
+"""
+
+STABILITY_REPORT_SQL = f"""
+WITH runs AS ({PLAN_RUNS_SQL}),
+t AS (SELECT id, {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in PAYLOAD)} FROM runs),
+long AS (UNPIVOT t ON COLUMNS(* EXCLUDE (id)) INTO NAME field VALUE value),
+n AS (SELECT field, id, count(DISTINCT value) AS k FROM long GROUP BY field, id)
+SELECT field, CAST(sum(greatest(k - 1, 0)) AS BIGINT) AS changes FROM n GROUP BY field HAVING sum(greatest(k - 1, 0)) > 0
+"""

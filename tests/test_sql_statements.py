@@ -42,6 +42,10 @@ CASES = [
     (jobs.scd_init_plans, history.SCD_INIT_PLANS_SQL),
     (jobs.scd_merge_plans, history.SCD_MERGE_PLANS_SQL),
     (jobs.scd_merge_plans_history_mode, history.SCD_MERGE_PLANS_HISTORY_MODE_SQL),
+    (jobs.history_as_of, history.HISTORY_AS_OF_SQL),
+    (jobs.scd_key_history, history.SCD_KEY_HISTORY_SQL),
+    (jobs.snapshot_diff_plans, history.SNAPSHOT_DIFF_PLANS_SQL),
+    (jobs.stability_report, history.STABILITY_REPORT_SQL),
     (jobs.check_constraints, reports.CHECK_CONSTRAINTS_SQL),
     (jobs.completeness_matrix, reports.COMPLETENESS_MATRIX_SQL),
     (jobs.duplicate_course_details, reports.DUPLICATE_COURSE_DETAILS_SQL),
