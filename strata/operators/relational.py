@@ -209,6 +209,20 @@ def join_left_null_safe(left: DataFrame, right: DataFrame, left_on: str, right_o
     return left.join(right, left[left_on].eqNullSafe(right[right_on]), "left")
 
 
+def left_join_skew_safe(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """``left LEFT JOIN right ON left_key = right_key`` for a right side with hot keys.
+
+    Written as an inner join (which adaptive execution can split on either
+    side when a key holds a large share of the rows) plus the left rows
+    without a match, found against the distinct right keys only. A plain
+    left outer join could only split its left side.
+    """
+    matched = left.join(right, left[left_key] == right[right_key], "inner")
+    keys = right.select(F.col(right_key).alias("_rk")).where(F.col("_rk").isNotNull()).distinct()
+    unmatched = left.join(keys, left[left_key] == keys["_rk"], "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
 # ------------------------------------------------------------ sort, sample
 
 

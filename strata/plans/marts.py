@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from strata.functions.json import to_long
 from strata.functions.labels import status_label
 from strata.functions.scalar import concat_nulls_as_empty, presence_flag
-from strata.operators.relational import not_in, sort_rows
+from strata.operators.relational import left_join_skew_safe, not_in, sort_rows
 from strata.plans import detail
 from strata.plans.detail import (
     bridge_course_plan,
@@ -188,8 +188,9 @@ def mart_evaluation_tools(plans: DataFrame, levels: DataFrame, pairs: DataFrame,
     j = (p.join(pairs, "up_id", "left")
          .join(c, F.col("wp_id") == F.col("_cid"), "left")
          .join(ed, F.col("_cid") == F.col("_ewp"), "left")
-         .join(m, F.col("discipline_code") == F.col("_mcode"), "left")
-         .join(t, F.col("_cid") == F.col("_twp"), "left")
+         .join(m, F.col("discipline_code") == F.col("_mcode"), "left"))
+    # One course can hold a large share of all tools: keep that join splittable.
+    j = (left_join_skew_safe(j, t, "_cid", "_twp")
          .join(_unit_titles(unit_courses, "_pu", "up_unit"), "_pu", "left")
          .join(_unit_titles(unit_courses, "_cu", "disc_unit"), "_cu", "left"))
     out = j.select("up_id", "edu_program_name", "level_name", "selection_year", "up_unit", "discipline_code",

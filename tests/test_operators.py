@@ -13,6 +13,7 @@ from strata.operators.relational import (
     duplicate_rows,
     fill_unknown_key,
     flag_last_per_key,
+    left_join_skew_safe,
     not_in,
     null_tokens,
     pick_per_key,
@@ -152,3 +153,10 @@ def test_flag_last_per_key(spark):
     out = flag_last_per_key(df, ["k"], "t")
     assert sorted((r.k or 0, r.t, r.is_last) for r in out.collect()) == [(0, 5, True), (1, 1, False), (1, 3, True),
                                                                           (2, 2, True)]
+
+
+def test_left_join_skew_safe_equals_left_join(spark):
+    left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k int, v string")
+    right = spark.createDataFrame([(1, "x")] * 50 + [(3, "y"), (None, "z")], "rk int, w string")
+    plain = left.join(right, left.k == right.rk, "left")
+    assert bag(left_join_skew_safe(left, right, "k", "rk").select(*plain.columns).collect()) == bag(plain.collect())
