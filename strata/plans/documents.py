@@ -539,3 +539,97 @@ def module_tree_paths(chosen: DataFrame, max_depth: int | None = None) -> DataFr
     occ = module_occurrences(blocks, MODULE_LINKS, max_depth=max_depth)
     return occ.select("plan_id", "position", "block_id", "module_id", "parent_id", "root_id",
                       F.col("depth").cast("int").alias("depth"))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over the landed tables: the module tree walked with a recursive query.
+
+
+def _sql_int(expr: str) -> str:
+    return (f"(CASE WHEN regexp_full_match(trim(CAST({expr} AS VARCHAR)), '[+-]?[0-9]+') "
+            f"THEN TRY_CAST(trim(CAST({expr} AS VARCHAR)) AS BIGINT) END)")
+
+
+def _sql_json_list(expr: str) -> str:
+    return f"(CASE WHEN json_type({expr}) = 'ARRAY' THEN CAST({expr} AS JSON[]) END)"
+
+
+MODULE_TREE_PATHS_SQL = f"""
+WITH RECURSIVE
+c AS (SELECT * FROM plan_documents
+      WHERE snapshot_date = DATE '2023-11-21' AND http_status = 200 AND json_valid(document)
+        AND json_type(document) = 'OBJECT'
+      QUALIFY row_number() OVER (PARTITION BY plan_id ORDER BY fetched_at DESC, document DESC) = 1),
+bl AS (SELECT plan_id, {_sql_json_list("json_extract(document, '$.discipline_blocks_in_academic_plan')")} AS l FROM c),
+b AS (SELECT plan_id, unnest(l) AS blk, generate_subscripts(l, 1) - 1 AS bpos FROM bl),
+ml AS (SELECT plan_id, bpos, blk, {_sql_json_list("json_extract(blk, '$.modules_in_discipline_block')")} AS l
+       FROM b WHERE json_type(blk) = 'OBJECT'),
+r AS (SELECT plan_id, bpos, blk, unnest(l) AS m, generate_subscripts(l, 1) - 1 AS mpos FROM ml),
+t(plan_id, position, block_id, m, parent_id, root_id, depth) AS (
+  SELECT plan_id, [CAST(bpos AS INTEGER), CAST(mpos AS INTEGER)], {_sql_int("json_extract_string(blk, '$.id')")}, m,
+         CAST(NULL AS BIGINT), {_sql_int("json_extract_string(m, '$.id')")}, 0
+  FROM r WHERE json_type(m) = 'OBJECT'
+  UNION ALL
+  SELECT plan_id, list_append(position, CAST(cpos AS INTEGER)), block_id, child,
+         {_sql_int("json_extract_string(m, '$.id')")}, root_id, depth + 1
+  FROM (SELECT plan_id, position, block_id, m, root_id, depth, unnest(cl) AS child,
+               generate_subscripts(cl, 1) - 1 AS cpos
+        FROM (SELECT *, {_sql_json_list("json_extract(m, '$.childs')")} AS cl FROM t))
+  WHERE json_type(child) = 'OBJECT')
+SELECT plan_id, position, block_id, {_sql_int("json_extract_string(m, '$.id')")} AS module_id, parent_id, root_id,
+       depth
+FROM t
+"""
+
+
+def _sql_ids(list_expr: str) -> str:
+    one = "json_extract_string(x, '$.id')"
+    return (f"(CASE WHEN len({list_expr}) > 0 AND len(list_filter({list_expr}, lambda x: {_sql_int(one)} IS NULL)) = 0 "
+            f"THEN list_transform({list_expr}, lambda x: {_sql_int(one)}) END)")
+
+
+_KEPT_BLOCKS_SQL = f"""
+c AS (SELECT * FROM plan_documents
+      WHERE snapshot_date = DATE '2023-11-21' AND http_status = 200 AND json_valid(document)
+        AND json_type(document) = 'OBJECT'
+      QUALIFY row_number() OVER (PARTITION BY plan_id ORDER BY fetched_at DESC, document DESC) = 1),
+kp AS (SELECT * FROM (SELECT *, {_sql_int("json_extract_string(document, '$.id')")} AS doc_id FROM c)
+       WHERE doc_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY plan_id) = 1),
+bl AS (SELECT plan_id, {_sql_json_list("json_extract(document, '$.discipline_blocks_in_academic_plan')")} AS l
+       FROM kp),
+b AS (SELECT plan_id, unnest(l) AS blk, generate_subscripts(l, 1) - 1 AS bpos FROM bl),
+kb AS (SELECT *, {_sql_int("json_extract_string(blk, '$.id')")} AS block_id,
+              {_sql_json_list("json_extract(blk, '$.modules_in_discipline_block')")} AS ml
+       FROM b WHERE json_type(blk) = 'OBJECT' AND {_sql_int("json_extract_string(blk, '$.id')")} IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY block_id ORDER BY plan_id, bpos) = 1)"""
+
+EXTRACT_BLOCKS_SQL = f"""
+WITH {_KEPT_BLOCKS_SQL}
+SELECT block_id AS id, json_extract_string(blk, '$.name') AS name,
+       CAST({_sql_int("json_extract_string(blk, '$.laboriousness')")} AS INTEGER) AS laboriousness,
+       {_sql_ids("ml")} AS modules_in_discipline_block_id
+FROM kb
+"""
+
+EXTRACT_MODULES_SQL = f"""
+WITH RECURSIVE {_KEPT_BLOCKS_SQL},
+r AS (SELECT plan_id, bpos, unnest(ml) AS m, generate_subscripts(ml, 1) - 1 AS mpos FROM kb),
+t(plan_id, position, m, depth) AS (
+  SELECT plan_id, [CAST(bpos AS BIGINT), CAST(mpos AS BIGINT)], m, 0 FROM r WHERE json_type(m) = 'OBJECT'
+  UNION ALL
+  SELECT plan_id, list_append(position, CAST(cpos AS BIGINT)), child, depth + 1
+  FROM (SELECT plan_id, position, depth, unnest(cl) AS child, generate_subscripts(cl, 1) - 1 AS cpos
+        FROM (SELECT *, {_sql_json_list("json_extract(m, '$.childs')")} AS cl FROM t))
+  WHERE json_type(child) = 'OBJECT'),
+k AS (SELECT *, {_sql_int("json_extract_string(m, '$.id')")} AS id,
+             {_sql_json_list("json_extract(m, '$.childs')")} AS cl,
+             {_sql_json_list("json_extract(m, '$.change_blocks_of_work_programs_in_modules')")} AS cbl
+      FROM t)
+SELECT id, json_extract_string(m, '$.name') AS name, json_extract_string(m, '$.type') AS type,
+       json_extract_string(m, '$.selection_rule') AS selection_rule,
+       CAST({_sql_int("json_extract_string(m, '$.selection_parametr')")} AS INTEGER) AS selection_parametr,
+       CAST({_sql_int("json_extract_string(m, '$.laboriousness')")} AS INTEGER) AS laboriousness,
+       {_sql_ids("cl")} AS childs_id, {_sql_ids("cbl")} AS change_blocks_of_work_programs_in_modules_id
+FROM k WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY depth, plan_id, position) = 1
+"""

@@ -4,7 +4,7 @@ import pytest
 
 from conftest import bag, duck_rows
 from strata import jobs
-from strata.plans import detail, history, landing, marts, reports, staging
+from strata.plans import detail, documents, history, landing, marts, reports, staging
 
 CASES = [
     (jobs.stage_course_lists, staging.STAGE_COURSE_LISTS_SQL),
@@ -39,6 +39,9 @@ CASES = [
     (jobs.worklist_isu_ids, marts.WORKLIST_ISU_IDS_SQL),
     (jobs.land_plan_documents, landing.LAND_PLAN_DOCUMENTS_SQL),
     (jobs.extract_plans, history.EXTRACT_PLANS_SQL),
+    (jobs.extract_blocks, documents.EXTRACT_BLOCKS_SQL),
+    (jobs.extract_modules, documents.EXTRACT_MODULES_SQL),
+    (jobs.module_tree_paths, documents.MODULE_TREE_PATHS_SQL),
     (jobs.scd_init_plans, history.SCD_INIT_PLANS_SQL),
     (jobs.scd_merge_plans, history.SCD_MERGE_PLANS_SQL),
     (jobs.scd_merge_plans_history_mode, history.SCD_MERGE_PLANS_HISTORY_MODE_SQL),
