@@ -633,3 +633,67 @@ SELECT id, json_extract_string(m, '$.name') AS name, json_extract_string(m, '$.t
 FROM k WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY depth, plan_id, position) = 1
 """
+
+
+def _sql_text(obj: str, key: str) -> str:
+    return f"json_extract_string({obj}, '$.{key}')"
+
+
+def _sql_typed(obj: str, key: str, kind: str = "BIGINT") -> str:
+    return f"CAST({_sql_int(_sql_text(obj, key))} AS {kind})"
+
+
+def _sql_bool(obj: str, key: str) -> str:
+    return f"TRY_CAST(lower(trim({_sql_text(obj, key)})) AS BOOLEAN)"
+
+
+_FIRST_IMPLEMENTATION_SQL = f"""{_KEPT_BLOCKS_SQL},
+fi AS (SELECT plan_id, imp FROM (SELECT plan_id, json_extract(document, '$.academic_plan_in_field_of_study[0]') AS imp
+                                 FROM kp) WHERE json_type(imp) = 'OBJECT')"""
+
+EXTRACT_IMPLEMENTATIONS_SQL = f"""
+WITH {_FIRST_IMPLEMENTATION_SQL},
+f AS (SELECT *, {_sql_json_list("json_extract(imp, '$.field_of_study')")} AS fl FROM fi)
+SELECT {_sql_typed("imp", "id")} AS id, {_sql_typed("imp", "year", "INTEGER")} AS year,
+       {_sql_text("imp", "qualification")} AS qualification, {_sql_text("imp", "title")} AS title,
+       {_sql_text("imp", "plan_type")} AS plan_type,
+       {_sql_typed("imp", "training_period", "INTEGER")} AS training_period,
+       {_sql_typed("imp", "total_intensity", "INTEGER")} AS total_intensity,
+       {_sql_bool("imp", "military_department")} AS military_department,
+       CASE WHEN json_type(json_extract(imp, '$.university_partner')) = 'ARRAY'
+            THEN from_json(json_extract(imp, '$.university_partner'), '["VARCHAR"]') END AS university_partner,
+       {_sql_typed("imp", "ap_isu_id")} AS ap_isu_id, {_sql_typed("fos", "id")} AS field_of_study_id,
+       {_sql_ids(_sql_json_list("json_extract(imp, '$.editors')"))} AS editors_id,
+       {_sql_typed("json_extract(imp, '$.structural_unit')", "id")} AS structural_unit_id
+FROM (SELECT imp, unnest(CASE WHEN len(fl) > 0 THEN fl ELSE [CAST(NULL AS JSON)] END) AS fos FROM f)
+"""
+
+
+def _first_implementation_children(list_key: str, columns: str) -> str:
+    return f"""
+WITH {_FIRST_IMPLEMENTATION_SQL},
+l AS (SELECT plan_id, {_sql_json_list(f"json_extract(imp, '$.{list_key}')")} AS l FROM fi),
+e AS (SELECT plan_id, unnest(l) AS e, generate_subscripts(l, 1) AS pos FROM l)
+SELECT {columns} FROM e WHERE json_type(e) = 'OBJECT' AND {_sql_int(_sql_text("e", "id"))} IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY {_sql_int(_sql_text("e", "id"))} ORDER BY plan_id, pos) = 1
+"""
+
+
+EXTRACT_EDITORS_SQL = _first_implementation_children(
+    "editors", ", ".join([f"{_sql_typed('e', 'id')} AS id"]
+                         + [f"{_sql_text('e', k)} AS {k}" for k in
+                            ("username", "first_name", "last_name", "email", "isu_number")]))
+
+EXTRACT_FIELDS_OF_STUDY_SQL = _first_implementation_children(
+    "field_of_study", f"{_sql_typed('e', 'id')} AS id, {_sql_text('e', 'number')} AS number, "
+                      f"{_sql_text('e', 'title')} AS title, {_sql_text('e', 'qualification')} AS qualification, "
+                      f"{_sql_typed('e', 'faculty')} AS faculty")
+
+EXTRACT_STRUCTURAL_UNITS_SQL = f"""
+WITH {_FIRST_IMPLEMENTATION_SQL},
+u AS (SELECT plan_id, json_extract(imp, '$.structural_unit') AS u FROM fi)
+SELECT {_sql_typed("u", "id")} AS id, {_sql_text("u", "title")} AS title, {_sql_typed("u", "isu_id")} AS isu_id,
+       {_sql_text("u", "short_name")} AS short_name
+FROM u WHERE json_type(u) = 'OBJECT' AND {_sql_int(_sql_text("u", "id"))} IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY {_sql_int(_sql_text("u", "id"))} ORDER BY plan_id) = 1
+"""

@@ -42,6 +42,10 @@ CASES = [
     (jobs.extract_blocks, documents.EXTRACT_BLOCKS_SQL),
     (jobs.extract_modules, documents.EXTRACT_MODULES_SQL),
     (jobs.module_tree_paths, documents.MODULE_TREE_PATHS_SQL),
+    (jobs.extract_implementations, documents.EXTRACT_IMPLEMENTATIONS_SQL),
+    (jobs.extract_editors, documents.EXTRACT_EDITORS_SQL),
+    (jobs.extract_fields_of_study, documents.EXTRACT_FIELDS_OF_STUDY_SQL),
+    (jobs.extract_structural_units, documents.EXTRACT_STRUCTURAL_UNITS_SQL),
     (jobs.scd_init_plans, history.SCD_INIT_PLANS_SQL),
     (jobs.scd_merge_plans, history.SCD_MERGE_PLANS_SQL),
     (jobs.scd_merge_plans_history_mode, history.SCD_MERGE_PLANS_HISTORY_MODE_SQL),
