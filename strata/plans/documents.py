@@ -697,3 +697,94 @@ SELECT {_sql_typed("u", "id")} AS id, {_sql_text("u", "title")} AS title, {_sql_
 FROM u WHERE json_type(u) = 'OBJECT' AND {_sql_int(_sql_text("u", "id"))} IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY {_sql_int(_sql_text("u", "id"))} ORDER BY plan_id) = 1
 """
+
+
+def _sql_children(parent: str, list_key: str, name: str) -> str:
+    """CTEs keeping the first copy (in document order) of every object in ``parent``'s ``list_key`` lists."""
+    one = _sql_int(_sql_text("e", "id"))
+    return f"""{name}_e AS (SELECT ord AS pord, unnest(l) AS e, generate_subscripts(l, 1) - 1 AS pos
+                 FROM (SELECT ord, {_sql_json_list(f"json_extract(obj, '$.{list_key}')")} AS l FROM {parent})),
+{name} AS (SELECT list_append(pord, CAST(pos AS BIGINT)) AS ord, e AS obj, {one} AS id FROM {name}_e
+           WHERE json_type(e) = 'OBJECT' AND {one} IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY {one} ORDER BY list_append(pord, CAST(pos AS BIGINT))) = 1)"""
+
+
+_CHANGE_BLOCK_CHAIN_SQL = f"""
+WITH RECURSIVE {_KEPT_BLOCKS_SQL},
+r AS (SELECT plan_id, bpos, unnest(ml) AS m, generate_subscripts(ml, 1) - 1 AS mpos FROM kb),
+t(plan_id, position, m, depth) AS (
+  SELECT plan_id, [CAST(bpos AS BIGINT), CAST(mpos AS BIGINT)], m, 0 FROM r WHERE json_type(m) = 'OBJECT'
+  UNION ALL
+  SELECT plan_id, list_append(position, CAST(cpos AS BIGINT)), child, depth + 1
+  FROM (SELECT plan_id, position, depth, unnest(cl) AS child, generate_subscripts(cl, 1) - 1 AS cpos
+        FROM (SELECT *, {_sql_json_list("json_extract(m, '$.childs')")} AS cl FROM t))
+  WHERE json_type(child) = 'OBJECT'),
+km AS (SELECT list_concat([CAST(depth AS BIGINT), plan_id], position) AS ord, m AS obj FROM t
+       WHERE {_sql_int(_sql_text("m", "id"))} IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY {_sql_int(_sql_text("m", "id"))}
+                                  ORDER BY depth, plan_id, position) = 1),
+{_sql_children("km", "change_blocks_of_work_programs_in_modules", "kcb")},
+{_sql_children("kcb", "work_program", "kwp")},
+{_sql_children("kcb", "gia", "kg")},
+{_sql_children("kcb", "practice", "kpr")},
+{_sql_children("kwp", "zuns_for_wp", "kzf")},
+{_sql_children("kzf", "zun_in_wp", "kzi")}
+"""
+
+
+def _sql_list_of(obj: str, key: str, kind: str) -> str:
+    lst = _sql_json_list(f"json_extract({obj}, '$.{key}')")
+    return f"list_transform({lst}, lambda x: CAST({_sql_int('json_extract_string(x, ' + chr(39) + '$' + chr(39) + ')')} AS {kind}))"
+
+
+def _sql_ids_of(obj: str, key: str) -> str:
+    return _sql_ids(_sql_json_list(f"json_extract({obj}, '$.{key}')"))
+
+
+EXTRACT_CHANGE_BLOCKS_SQL = _CHANGE_BLOCK_CHAIN_SQL + f"""
+SELECT id, {_sql_text("obj", "change_type")} AS change_type,
+       {_sql_typed("obj", "discipline_block_module")} AS discipline_block_module,
+       {_sql_list_of("obj", "semester_start", "INTEGER")} AS semester_start,
+       {_sql_text("obj", "credit_units")} AS credit_units, {_sql_ids_of("obj", "practice")} AS practice_id,
+       {_sql_ids_of("obj", "gia")} AS gia_id, {_sql_ids_of("obj", "work_program")} AS work_program_id
+FROM kcb
+"""
+
+EXTRACT_WORK_PROGRAMS_SQL = _CHANGE_BLOCK_CHAIN_SQL + f"""
+SELECT id, {_sql_typed("obj", "wp_in_fs_id")} AS wp_in_fs_id,
+       TRY_CAST({_sql_text("obj", "approval_date")} AS TIMESTAMPTZ) AS approval_date,
+       {_sql_text("obj", "authors")} AS authors, {_sql_typed("obj", "discipline_code")} AS discipline_code,
+       {_sql_text("obj", "title")} AS title, {_sql_text("obj", "qualification")} AS qualification,
+       {_sql_text("obj", "ze_v_sem")} AS ze_v_sem,
+       {_sql_typed("obj", "number_of_semesters", "INTEGER")} AS number_of_semesters,
+       {_sql_text("obj", "wp_status")} AS wp_status, {_sql_text("obj", "description")} AS description,
+       {_sql_ids_of("obj", "zuns_for_wp")} AS zuns_for_wp_id
+FROM kwp
+"""
+
+EXTRACT_GIA_SQL = _CHANGE_BLOCK_CHAIN_SQL + f"""
+SELECT id, {_sql_typed("obj", "discipline_code")} AS discipline_code, {_sql_text("obj", "title")} AS title,
+       {_sql_typed("obj", "year", "INTEGER")} AS year, {_sql_text("obj", "authors")} AS authors,
+       {_sql_text("obj", "op_leader")} AS op_leader, {_sql_text("obj", "ze_v_sem")} AS ze_v_sem,
+       {_sql_typed("obj", "type", "INTEGER")} AS type, {_sql_typed("obj", "gia_base")} AS gia_base,
+       {_sql_typed("obj", "structural_unit")} AS structural_unit, {_sql_text("obj", "editors")} AS editors,
+       {", ".join(f"{_sql_typed('obj', m, 'INTEGER')} AS {m}" for m in GIA_MARKS)}
+FROM kg
+"""
+
+EXTRACT_PRACTICE_SQL = _CHANGE_BLOCK_CHAIN_SQL + f"""
+SELECT id, {_sql_typed("obj", "discipline_code")} AS discipline_code, {_sql_text("obj", "title")} AS title,
+       {_sql_typed("obj", "year", "INTEGER")} AS year,
+       {", ".join(f"{_sql_text('obj', k)} AS {k}" for k in PRACTICE_COLUMNS[4:])}
+FROM kpr
+"""
+
+EXTRACT_ZUNS_FOR_WP_SQL = _CHANGE_BLOCK_CHAIN_SQL + f"""
+SELECT id, {_sql_text("obj", "indicator")} AS indicator, {_sql_ids_of("obj", "zun_in_wp")} AS zun_in_wp_id FROM kzf
+"""
+
+EXTRACT_ZUNS_IN_WP_SQL = _CHANGE_BLOCK_CHAIN_SQL + f"""
+SELECT id, {_sql_list_of("obj", "items", "BIGINT")} AS items,
+       {_sql_typed("obj", "masterylevel", "INTEGER")} AS masterylevel
+FROM kzi
+"""

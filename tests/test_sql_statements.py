@@ -46,6 +46,12 @@ CASES = [
     (jobs.extract_editors, documents.EXTRACT_EDITORS_SQL),
     (jobs.extract_fields_of_study, documents.EXTRACT_FIELDS_OF_STUDY_SQL),
     (jobs.extract_structural_units, documents.EXTRACT_STRUCTURAL_UNITS_SQL),
+    (jobs.extract_change_blocks, documents.EXTRACT_CHANGE_BLOCKS_SQL),
+    (jobs.extract_work_programs, documents.EXTRACT_WORK_PROGRAMS_SQL),
+    (jobs.extract_gia, documents.EXTRACT_GIA_SQL),
+    (jobs.extract_practice, documents.EXTRACT_PRACTICE_SQL),
+    (jobs.extract_zuns_for_wp, documents.EXTRACT_ZUNS_FOR_WP_SQL),
+    (jobs.extract_zuns_in_wp, documents.EXTRACT_ZUNS_IN_WP_SQL),
     (jobs.scd_init_plans, history.SCD_INIT_PLANS_SQL),
     (jobs.scd_merge_plans, history.SCD_MERGE_PLANS_SQL),
     (jobs.scd_merge_plans_history_mode, history.SCD_MERGE_PLANS_HISTORY_MODE_SQL),
