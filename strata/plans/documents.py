@@ -788,3 +788,20 @@ SELECT id, {_sql_list_of("obj", "items", "BIGINT")} AS items,
        {_sql_typed("obj", "masterylevel", "INTEGER")} AS masterylevel
 FROM kzi
 """
+
+
+ENTITY_TABLE_SQL = {
+    "academic_plans": None,
+    "academic_plans_in_field_of_study": EXTRACT_IMPLEMENTATIONS_SQL,
+    "structural_units": EXTRACT_STRUCTURAL_UNITS_SQL,
+    "fields_of_study": EXTRACT_FIELDS_OF_STUDY_SQL,
+    "editors": EXTRACT_EDITORS_SQL,
+    "blocks": EXTRACT_BLOCKS_SQL,
+    "modules": EXTRACT_MODULES_SQL,
+    "change_blocks_of_work_programs_in_modules": EXTRACT_CHANGE_BLOCKS_SQL,
+    "work_programs": EXTRACT_WORK_PROGRAMS_SQL,
+    "gia": EXTRACT_GIA_SQL,
+    "practice": EXTRACT_PRACTICE_SQL,
+    "zuns_for_wp": EXTRACT_ZUNS_FOR_WP_SQL,
+    "zuns_in_wp": EXTRACT_ZUNS_IN_WP_SQL,
+}

@@ -263,3 +263,13 @@ long AS (UNPIVOT t ON COLUMNS(* EXCLUDE (id)) INTO NAME field VALUE value),
 n AS (SELECT field, id, count(DISTINCT value) AS k FROM long GROUP BY field, id)
 SELECT field, CAST(sum(greatest(k - 1, 0)) AS BIGINT) AS changes FROM n GROUP BY field HAVING sum(greatest(k - 1, 0)) > 0
 """
+
+
+def _entity_sql(name: str) -> str:
+    from strata.plans.documents import ENTITY_TABLE_SQL
+
+    return ENTITY_TABLE_SQL[name] or EXTRACT_PLANS_SQL
+
+
+SHRED_PLAN_DOCUMENTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows FROM ({_entity_sql(name)})" for name in ENTITY_TABLES)

@@ -254,3 +254,15 @@ ORDER BY md5('sample:' || CAST(id AS VARCHAR)) NULLS FIRST,
          {", ".join(f"{c.strip()} NULLS FIRST" for c in COURSE_DETAIL_FIELDS.split(","))}
 LIMIT 5
 """
+
+
+def _duplicate_sql(name: str) -> str:
+    from strata.plans.documents import TABLE_COLUMNS
+    from strata.plans.history import _entity_sql
+
+    cols = ", ".join(c for c in TABLE_COLUMNS[name] if c != "id")
+    return (f"SELECT '{name}' AS table_name, CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS duplicate_rows "
+            f"FROM (SELECT count(*) AS n FROM ({_entity_sql(name)}) GROUP BY {cols})")
+
+
+DUPLICATE_REPORT_SQL = "\nUNION ALL\n".join(_duplicate_sql(n) for n in DUPLICATE_TABLES)

@@ -59,6 +59,9 @@ CASES = [
     (jobs.scd_key_history, history.SCD_KEY_HISTORY_SQL),
     (jobs.snapshot_diff_plans, history.SNAPSHOT_DIFF_PLANS_SQL),
     (jobs.stability_report, history.STABILITY_REPORT_SQL),
+    (jobs.stage_practice, documents.EXTRACT_PRACTICE_SQL),
+    (jobs.shred_plan_documents, history.SHRED_PLAN_DOCUMENTS_SQL),
+    (jobs.duplicate_report, reports.DUPLICATE_REPORT_SQL),
     (jobs.check_constraints, reports.CHECK_CONSTRAINTS_SQL),
     (jobs.completeness_matrix, reports.COMPLETENESS_MATRIX_SQL),
     (jobs.duplicate_course_details, reports.DUPLICATE_COURSE_DETAILS_SQL),
