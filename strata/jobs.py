@@ -412,6 +412,14 @@ def clear_table(spark, folder, unused_columns: Sequence[str] = ("disciplines_blo
 # ------------------------------------------------------------------ exports
 
 
+# DuckDB SQL over the landed tables: the markup rows as they read back from CSV (empty text reads as null).
+CSV_EXPORT_ROUNDTRIP_SQL = """
+SELECT id, nullif(title, '') AS title, discipline_code, nullif(prerequisites, '') AS prerequisites,
+       nullif(outcomes, '') AS outcomes, fetched_at
+FROM course_markup
+"""
+
+
 def csv_export_roundtrip(spark, folder, target: str | None = None):
     from strata.plans.landed import landed_schema
 

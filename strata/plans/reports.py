@@ -266,3 +266,28 @@ def _duplicate_sql(name: str) -> str:
 
 
 DUPLICATE_REPORT_SQL = "\nUNION ALL\n".join(_duplicate_sql(n) for n in DUPLICATE_TABLES)
+
+
+# Declared Spark SQL types of the landed assessment tools, as the profile reports them.
+TOOL_TYPES = [("id", "bigint"), ("type", "string"), ("name", "string"), ("description", "string"),
+              ("check_point", "boolean"), ("deadline", "int"), ("semester", "int"), ("min", "decimal(18,4)"),
+              ("max", "decimal(18,4)"), ("descipline_sections", "string"), ("evaluation_criteria", "string"),
+              ("wp_id", "bigint"), ("page", "int"), ("fetched_at", "timestamp")]
+
+
+def _profile_sql(col: str, kind: str) -> str:
+    ranged = kind in ("int", "bigint") or kind.startswith("decimal")
+    lo = f"CAST(min({col}) AS VARCHAR)" if ranged else "CAST(NULL AS VARCHAR)"
+    hi = f"CAST(max({col}) AS VARCHAR)" if ranged else "CAST(NULL AS VARCHAR)"
+    full = ("CASE WHEN count(*) = 0 THEN NULL ELSE "
+            f"CAST((20000 * count({col}) + count(*)) // (2 * count(*)) AS DOUBLE) / 10000 END")
+    distinct = f"count(DISTINCT {col}) + max(CASE WHEN {col} IS NULL THEN 1 ELSE 0 END)"
+    listed = (f"(SELECT string_agg(coalesce(v, 'null'), '; ' ORDER BY v IS NOT NULL, v) "
+              f"FROM (SELECT DISTINCT CAST({col} AS VARCHAR) AS v FROM assessment_tools))")
+    return (f"SELECT '{col}' AS \"column\", '{kind}' AS type, count(*) AS count, count({col}) AS notnull, "
+            f"{full} AS fullness, CAST({distinct} AS BIGINT) AS unique_values_count, "
+            f"CASE WHEN {distinct} <= 10 THEN {listed} ELSE 'too many values to show' END AS unique_values, "
+            f"{lo} AS min_value, {hi} AS max_value FROM assessment_tools")
+
+
+PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join(_profile_sql(c, k) for c, k in TOOL_TYPES)

@@ -62,6 +62,8 @@ CASES = [
     (jobs.stage_practice, documents.EXTRACT_PRACTICE_SQL),
     (jobs.shred_plan_documents, history.SHRED_PLAN_DOCUMENTS_SQL),
     (jobs.duplicate_report, reports.DUPLICATE_REPORT_SQL),
+    (jobs.profile_columns, reports.PROFILE_COLUMNS_SQL),
+    (jobs.csv_export_roundtrip, jobs.CSV_EXPORT_ROUNDTRIP_SQL),
     (jobs.check_constraints, reports.CHECK_CONSTRAINTS_SQL),
     (jobs.completeness_matrix, reports.COMPLETENESS_MATRIX_SQL),
     (jobs.duplicate_course_details, reports.DUPLICATE_COURSE_DETAILS_SQL),
