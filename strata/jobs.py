@@ -31,9 +31,9 @@ def _store(spark: SparkSession, name: str, store: files.TableStore | None) -> fi
     return store if store is not None else files.TableStore(spark, scratch_path(spark, name))
 
 
-def _shredder(spark: SparkSession, folder: str, snapshot_date: str) -> Shredder:
+def _shredder(spark: SparkSession, folder: str, snapshot_date: str, persist_parents: bool = True) -> Shredder:
     chosen = latest_valid_documents(Landed(spark, folder).plan_documents, [snapshot_date])
-    return Shredder(chosen)
+    return Shredder(chosen, persist_parents=persist_parents)
 
 
 # ------------------------------------------------------------------ staging loads
@@ -96,7 +96,7 @@ def stage_courses_by_year(spark, folder, academic_year: str = "2022/2023", store
 
 def stage_practice(spark, folder, snapshot_date: str = LATEST_RUN, store=None):
     """The practice list of the latest run, conformed to the staging practice table and replaced."""
-    practice = _shredder(spark, folder, snapshot_date).table("practice")
+    practice = _shredder(spark, folder, snapshot_date, persist_parents=False).table("practice")
     st = _store(spark, "stage_practice", store)
     return st.write("practice", staging.stage_practice(practice))
 
@@ -263,7 +263,7 @@ def land_plan_documents(spark, folder, snapshot_dates: Sequence[str] | None = No
 
 def _extract(name: str):
     def job(spark, folder, snapshot_date: str = LATEST_RUN):
-        return _shredder(spark, folder, snapshot_date).table(name)
+        return _shredder(spark, folder, snapshot_date, persist_parents=False).table(name)
     job.__name__ = f"extract_{name}"
     job.__doc__ = f"The {name} entity table of one snapshot run."
     return job
@@ -429,7 +429,7 @@ def csv_export_roundtrip(spark, folder, target: str | None = None):
 
 
 def export_plans_jsonl(spark, folder, snapshot_date: str = LATEST_RUN, target: str | None = None):
-    plans = _shredder(spark, folder, snapshot_date).table("academic_plans")
+    plans = _shredder(spark, folder, snapshot_date, persist_parents=False).table("academic_plans")
     path = target or scratch_path(spark, "academic_plans_jsonl")
     files.sink_json(plans, path)
     return files.scan_json_lines(spark, path, plans.schema)

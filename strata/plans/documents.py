@@ -455,11 +455,14 @@ class Shredder:
     """Lazily builds the entity tables of one set of chosen documents, sharing parents.
 
     Parents that several tables read (plans, modules, change blocks, courses)
-    are persisted once, so the documents are parsed once per level.
+    are persisted once, so the documents are parsed once per level. A job
+    that needs one table only sets ``persist_parents=False``: each parent is
+    then read once and caching it would only add work.
     """
 
     chosen: DataFrame
     max_depth: int | None = None
+    persist_parents: bool = True
 
     def __post_init__(self):
         self._cache: dict[str, DataFrame] = {}
@@ -467,7 +470,7 @@ class Shredder:
     def _get(self, key, build, persist=False):
         if key not in self._cache:
             df = build()
-            self._cache[key] = df.persist() if persist else df
+            self._cache[key] = df.persist() if persist and self.persist_parents else df
         return self._cache[key]
 
     @property
