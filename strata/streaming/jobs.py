@@ -16,7 +16,8 @@ from strata.plans.history import history_from_parsed
 from strata.plans.landed import LANDED_SCHEMAS
 from strata.plans.landing import LANDED_COLUMNS, QUARANTINE_COLUMNS, rejection_reason
 from strata.plans.staging import TOOL_COLUMNS
-from strata.sources.files import TableStore, is_file
+from strata.operators.scd import scd_mark_current
+from strata.sources.files import is_file, path_exists
 from strata.streaming.upsert import bucket_of, merge_partitions, replace_batch_partition, run_available
 
 TOOL_BUCKETS = 64
@@ -82,34 +83,63 @@ def stream_tool_upsert(spark: SparkSession, source: str, root: str, checkpoint:
 # ------------------------------------------------------------------ plan history
 
 
-def history_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Land one micro-batch, parse only its winning documents, then rebuild the history from parsed rows.
+HISTORY_BUCKETS = 64
+
+
+def history_batch(batch: DataFrame, batch_id: int, root: str, buckets: int = HISTORY_BUCKETS) -> None:
+    """Land one micro-batch and bring the plan versions of the keys it touched up to date.
 
     ``plan_runs`` keeps the parsed plan row of every (run, fetch key),
-    partitioned by run; a batch re-parses only the keys it touched (a late
-    fetch updates its own run). The history is a function of those rows
-    alone, so rebuilding it is idempotent and independent of arrival order;
-    each rebuild is written as a new table version.
+    partitioned by run; a batch re-parses only the keys it touched. Versions
+    (the history without its status) are partitioned by a hash bucket of the
+    plan id, and only the buckets holding a touched plan, or a plan whose row
+    a new winner replaced, are recomputed. Status is derived when the
+    history is read, so a new run needs no global rewrite. Every step is a
+    keyed overwrite, so a replayed batch changes nothing.
     """
     spark = batch.sparkSession
     batch = batch.persist()
     land_documents_batch(batch, batch_id, root)
-    keys = batch.where(valid_fetch()).select("snapshot_date", "plan_id").distinct()
+    keys = batch.where(valid_fetch()).select("snapshot_date", "plan_id").distinct().persist()
     dates = [r[0] for r in keys.select("snapshot_date").distinct().collect()]
     if dates:
+        runs_path = f"{root}/plan_runs"
+        replaced = None
+        if path_exists(spark, runs_path):
+            replaced = (spark.read.parquet(runs_path).where(F.col("snapshot_date").isin(dates))
+                        .join(keys, ["snapshot_date", "plan_id"], "left_semi").select("id"))
         winners = (spark.read.parquet(f"{root}/documents").where(F.col("snapshot_date").isin(dates))
                    .join(keys, ["snapshot_date", "plan_id"], "left_semi"))
         parsed = parse_plans(winners).select("snapshot_date", "plan_id", *PLAN_COLUMNS,
-                                             F.lit(batch_id).alias("_batch"))
-        merge_partitions(parsed, f"{root}/plan_runs", f"{root}/_staging/plan_runs-{batch_id}",
+                                             F.lit(batch_id).alias("_batch")).persist()
+        touched_ids = parsed.select("id") if replaced is None else parsed.select("id").unionByName(replaced)
+        touched = [r[0] for r in touched_ids.where(F.col("id").isNotNull())
+                   .select(bucket_of(["id"], buckets).alias("b")).distinct().collect()]
+        merge_partitions(parsed, runs_path, f"{root}/_staging/plan_runs-{batch_id}",
                          ["snapshot_date", "plan_id"], [F.col("_batch")], "snapshot_date")
-        rows = spark.read.parquet(f"{root}/plan_runs").drop("_batch")
-        TableStore(spark, f"{root}/tables").write("plans_history", history_from_parsed(rows))
+        parsed.unpersist()
+        if touched:
+            rows = (spark.read.parquet(runs_path).drop("_batch")
+                    .where(F.col("id").isNotNull() & bucket_of(["id"], buckets).isin(touched)))
+            versions = history_from_parsed(rows).drop("status").withColumn("bucket", bucket_of(["id"], buckets))
+            (versions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket").parquet(f"{root}/versions"))
+    keys.unpersist()
     batch.unpersist()
 
 
+def read_plan_history(spark: SparkSession, root: str) -> DataFrame:
+    """The plan history: every version, with ``status`` true on each plan's latest version while the
+    plan is in the latest snapshot run."""
+    runs = spark.read.parquet(f"{root}/plan_runs").where(F.col("id").isNotNull())
+    last_run = runs.select(F.max("snapshot_date")).scalar()
+    live = runs.where(F.col("snapshot_date") == F.lit(last_run)).select("id").distinct()
+    versions = spark.read.parquet(f"{root}/versions").drop("bucket")
+    return scd_mark_current(versions.withColumn("status", F.lit(None).cast("boolean")), ["id"], live)
+
+
 def stream_plan_history(spark: SparkSession, source: str, root: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     stream = read_stream(spark, source, "plan_documents", max_files_per_trigger)
     run_available(stream, lambda df, i: history_batch(df, i, root), checkpoint)
-    return TableStore(spark, f"{root}/tables").read("plans_history")
+    return read_plan_history(spark, root)

@@ -52,3 +52,19 @@ def test_plan_history_stream_places_late_fetches(spark, data_root, name):
     got = streams.stream_plan_history(spark, src, out, f"{out}/_ck", max_files_per_trigger=1)
     expected = jobs.scd_merge_plans(spark, str(folder))
     assert bag(got.collect()) == bag(expected.collect())
+
+
+def test_plan_history_stream_survives_restart(spark, data_root):
+    folder = data_root / "odd"
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    rows = pq.read_table(f"{folder}/plan_documents.parquet")
+    order = list(range(rows.num_rows))[::-1]
+    third = rows.num_rows // 3
+    pq.write_table(rows.take(order[:third]), f"{src}/part-000.parquet")
+    streams.stream_plan_history(spark, src, out, f"{out}/_ck")
+    pq.write_table(rows.take(order[third:2 * third]), f"{src}/part-001.parquet")
+    pq.write_table(rows.take(order[2 * third:]), f"{src}/part-002.parquet")
+    streams.stream_plan_history(spark, src, out, f"{out}/_ck", max_files_per_trigger=1)
+    got = streams.stream_plan_history(spark, src, out, f"{out}/_ck")
+    expected = jobs.scd_merge_plans(spark, str(folder))
+    assert bag(got.collect()) == bag(expected.collect())
