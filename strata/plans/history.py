@@ -31,7 +31,9 @@ PAYLOAD = [c for c in PLAN_COLUMNS if c != "id"]
 def plan_runs(documents: DataFrame, snapshot_dates: Sequence[str] | None = None) -> DataFrame:
     """academic_plans rows of every snapshot run (or the given ones), with ``snapshot_date``."""
     chosen = latest_valid_documents(documents, list(snapshot_dates) if snapshot_dates else None)
-    return plan_rows(chosen).select("snapshot_date", *PLAN_COLUMNS)
+    # One small row per plan and run, read by several branches of each history job: parse the
+    # documents once.
+    return plan_rows(chosen).select("snapshot_date", *PLAN_COLUMNS).persist()
 
 
 def _midnight(c) -> F.Column:
