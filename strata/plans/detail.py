@@ -234,7 +234,7 @@ def dim_course_markup(course_markup: DataFrame) -> DataFrame:
                          json_array_count("outcomes").alias("outcomes_cnt"))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ SQL statements
 # DuckDB SQL over the landed tables, stating what each load returns.
 
 STATUS_LABEL_SQL = ("CASE {c} WHEN 'AC' THEN 'одобрено' WHEN 'AR' THEN 'архив' WHEN 'EX' THEN 'на экспертизе' "

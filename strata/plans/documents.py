@@ -544,7 +544,7 @@ def module_tree_paths(chosen: DataFrame, max_depth: int | None = None) -> DataFr
                       F.col("depth").cast("int").alias("depth"))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ SQL statements
 # DuckDB SQL over the landed tables: the module tree walked with a recursive query.
 
 

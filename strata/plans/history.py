@@ -144,7 +144,7 @@ def entity_histories(documents: DataFrame, match: str = "current") -> dict[str,
     return out
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ SQL statements
 # DuckDB SQL over the landed tables: plan rows of every run, and the histories built from them.
 
 

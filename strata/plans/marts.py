@@ -334,7 +334,7 @@ class MartInputs:
         return self._get("markup", lambda: dim_course_markup(self.landed.course_markup))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ SQL statements
 # DuckDB SQL over the landed tables, stating what each mart and worklist returns.
 
 PLANS_SQL = detail.DIM_PLAN_DESCRIPTIONS_SQL

@@ -200,7 +200,7 @@ def data_dictionary(spark, tables: dict[str, DataFrame]) -> DataFrame:
     return catalog.join(observed, ["table_name", "field"], "left").orderBy("table_name", "position")
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ SQL statements
 # DuckDB SQL over the landed tables, stating what the reports return.
 
 

@@ -142,7 +142,7 @@ __all__ = [
 ]
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ SQL statements
 # DuckDB SQL over the landed tables (registered as views under their names),
 # stating what each load returns; tests compare the loads with them.
 
