@@ -360,3 +360,11 @@ SELECT id, title, discipline_code, prerequisites, outcomes,
 FROM ({sql})
 """.replace("{sql}", sql_latest("course_markup", "id", "fetched_at DESC",
                                 "id title discipline_code prerequisites outcomes fetched_at"))
+
+DIM_STATES_SQL = f"""
+WITH codes AS (SELECT DISTINCT c.status AS code
+               FROM (SELECT unnest({sql_json_list("wp_in_academic_plan", "id title description discipline_code status")})
+                              AS c FROM plan_courses) WHERE c IS NOT NULL),
+s AS (SELECT {STATUS_LABEL_SQL.format(c="code")} AS state_name, min(code) AS cop_state FROM codes GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY state_name NULLS FIRST) AS BIGINT) AS id, cop_state, state_name FROM s
+"""

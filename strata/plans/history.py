@@ -275,3 +275,5 @@ def _entity_sql(name: str) -> str:
 
 SHRED_PLAN_DOCUMENTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS rows FROM ({_entity_sql(name)})" for name in ENTITY_TABLES)
+
+LOAD_ENTITY_FOLDER_SQL = f"SELECT table_name, true AS found, rows FROM ({SHRED_PLAN_DOCUMENTS_SQL})"

@@ -18,6 +18,7 @@ CASES = [
     (jobs.stage_courses_by_year, staging.STAGE_COURSES_BY_YEAR_SQL),
     (jobs.dim_editors, detail.DIM_EDITORS_SQL),
     (jobs.dim_units, detail.DIM_UNITS_SQL),
+    (jobs.dim_states, detail.DIM_STATES_SQL),
     (jobs.dim_plans_scd, detail.DIM_PLANS_SCD_SQL),
     (jobs.dim_courses_scd, detail.DIM_COURSES_SCD_SQL),
     (jobs.bridge_plan_editor, detail.BRIDGE_PLAN_EDITOR_SQL),
@@ -61,6 +62,7 @@ CASES = [
     (jobs.stability_report, history.STABILITY_REPORT_SQL),
     (jobs.stage_practice, documents.EXTRACT_PRACTICE_SQL),
     (jobs.shred_plan_documents, history.SHRED_PLAN_DOCUMENTS_SQL),
+    (jobs.load_entity_folder, history.LOAD_ENTITY_FOLDER_SQL),
     (jobs.duplicate_report, reports.DUPLICATE_REPORT_SQL),
     (jobs.profile_columns, reports.PROFILE_COLUMNS_SQL),
     (jobs.csv_export_roundtrip, jobs.CSV_EXPORT_ROUNDTRIP_SQL),
