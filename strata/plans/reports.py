@@ -275,19 +275,40 @@ TOOL_TYPES = [("id", "bigint"), ("type", "string"), ("name", "string"), ("descri
               ("wp_id", "bigint"), ("page", "int"), ("fetched_at", "timestamp")]
 
 
-def _profile_sql(col: str, kind: str) -> str:
+def _profile_sql(col: str, kind: str, table: str = "assessment_tools") -> str:
     ranged = kind in ("int", "bigint") or kind.startswith("decimal")
     lo = f"CAST(min({col}) AS VARCHAR)" if ranged else "CAST(NULL AS VARCHAR)"
     hi = f"CAST(max({col}) AS VARCHAR)" if ranged else "CAST(NULL AS VARCHAR)"
     full = ("CASE WHEN count(*) = 0 THEN NULL ELSE "
             f"CAST((20000 * count({col}) + count(*)) // (2 * count(*)) AS DOUBLE) / 10000 END")
     distinct = f"count(DISTINCT {col}) + max(CASE WHEN {col} IS NULL THEN 1 ELSE 0 END)"
+    text = f"CAST({col} AS TIMESTAMP)" if kind == "timestamp" else col
     listed = (f"(SELECT string_agg(coalesce(v, 'null'), '; ' ORDER BY v IS NOT NULL, v) "
-              f"FROM (SELECT DISTINCT CAST({col} AS VARCHAR) AS v FROM assessment_tools))")
+              f"FROM (SELECT DISTINCT CAST({text} AS VARCHAR) AS v FROM {table}))")
     return (f"SELECT '{col}' AS \"column\", '{kind}' AS type, count(*) AS count, count({col}) AS notnull, "
             f"{full} AS fullness, CAST({distinct} AS BIGINT) AS unique_values_count, "
             f"CASE WHEN {distinct} <= 10 THEN {listed} ELSE 'too many values to show' END AS unique_values, "
-            f"{lo} AS min_value, {hi} AS max_value FROM assessment_tools")
+            f"{lo} AS min_value, {hi} AS max_value FROM {table}")
 
 
 PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join(_profile_sql(c, k) for c, k in TOOL_TYPES)
+
+
+def _declared_columns(ddl: str) -> list[tuple[str, str]]:
+    """(name, type) pairs of a DDL column list; commas inside a type's parentheses are not separators."""
+    import re
+
+    return [tuple(part.strip().split(" ", 1)) for part in re.split(r",\s*(?![^()]*\))", ddl)]
+
+
+def _profile_tables_sql() -> str:
+    from strata.plans.landed import LANDED_SCHEMAS
+
+    parts = []
+    for table, ddl in LANDED_SCHEMAS.items():
+        for col, kind in _declared_columns(ddl):
+            parts.append(f"SELECT '{table}' AS table_name, * FROM ({_profile_sql(col, kind, table)})")
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_TABLES_SQL = _profile_tables_sql()

@@ -65,6 +65,7 @@ CASES = [
     (jobs.load_entity_folder, history.LOAD_ENTITY_FOLDER_SQL),
     (jobs.duplicate_report, reports.DUPLICATE_REPORT_SQL),
     (jobs.profile_columns, reports.PROFILE_COLUMNS_SQL),
+    (jobs.profile_tables, reports.PROFILE_TABLES_SQL),
     (jobs.csv_export_roundtrip, jobs.CSV_EXPORT_ROUNDTRIP_SQL),
     (jobs.check_constraints, reports.CHECK_CONSTRAINTS_SQL),
     (jobs.completeness_matrix, reports.COMPLETENESS_MATRIX_SQL),
