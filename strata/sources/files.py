@@ -218,7 +218,7 @@ class TableStore:
         self.root = root.rstrip("/")
         ensure_dir(self.root)
 
-    def _versions(self, name: str) -> list[int]:
+    def _versions(self, name: str, complete_only: bool = True) -> list[int]:
         folder = f"{self.root}/{name}"
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(folder)
@@ -228,7 +228,7 @@ class TableStore:
         out = []
         for st in fs.listStatus(hpath):
             m = re.fullmatch(r"v=(\d+)", st.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            if m and (not complete_only or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))):
                 out.append(int(m.group(1)))
         return sorted(out)
 
@@ -249,7 +249,8 @@ class TableStore:
         return self.read(name) if self.exists(name) else None
 
     def write(self, name: str, df: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
-        versions = self._versions(name)
+        # Number past every folder, complete or not: a write that died half-way is never reused or read.
+        versions = self._versions(name, complete_only=False)
         nxt = (versions[-1] + 1) if versions else 1
         target = f"{self.root}/{name}/v={nxt}"
         writer = df.write.mode("errorifexists")

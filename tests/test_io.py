@@ -84,3 +84,12 @@ def test_table_store_never_overwrites_a_read_table(spark):
     v1 = store.write("t", spark.createDataFrame([(1, "a")], "id int, v string"))
     v2 = store.write("t", v1.withColumn("v", F.lit("b")))
     assert [r.v for r in v2.collect()] == ["b"] and store.path("t").endswith("v=2")
+
+
+def test_table_store_skips_a_half_written_version(spark, tmp_path):
+    store = files.TableStore(spark, str(tmp_path / "store"))
+    store.write("t", spark.createDataFrame([(1,)], "id int"))
+    (tmp_path / "store" / "t" / "v=2").mkdir()  # a write that stopped before committing
+    assert store.path("t").endswith("v=1")
+    store.write("t", spark.createDataFrame([(2,)], "id int"))
+    assert store.path("t").endswith("v=3") and [r.id for r in store.read("t").collect()] == [2]
