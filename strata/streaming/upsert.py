@@ -41,12 +41,15 @@ def merge_partitions(batch: DataFrame, target: str, staging: str, keys: Sequence
     touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not touched:
         return
-    merged = batch
-    if path_exists(spark, target):
-        existing = spark.read.schema(batch.schema).parquet(target).where(F.col(partition_col).isin(touched))
-        merged = existing.unionByName(batch)
-    merged = pick_per_key(merged, list(keys), list(order), latest=True)
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    # A replay of a batch whose merge was already staged reuses it: the overwrite below may have
+    # removed a partition before its replacement landed, so the target alone is no longer complete.
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        merged = batch
+        if path_exists(spark, target):
+            existing = spark.read.schema(batch.schema).parquet(target).where(F.col(partition_col).isin(touched))
+            merged = existing.unionByName(batch)
+        merged = pick_per_key(merged, list(keys), list(order), latest=True)
+        merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     (spark.read.parquet(staging).select(*batch.columns).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target))
     _delete_own(spark, staging)
