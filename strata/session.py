@@ -74,6 +74,9 @@ def ensure_dir(path: str) -> None:
         os.makedirs(local_dir(path), exist_ok=True)
 
 
+_SHIPPED: set[str] = set()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (data sources, ``mapInPandas``).
 
@@ -82,7 +85,7 @@ def ship_package(spark: SparkSession) -> None:
     session and added with ``addPyFile``.
     """
     sc = spark.sparkContext
-    if not sc.master.startswith("local") or sc.getConf().get("spark.strata.shipped", "") == "1":
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
         return
     import zipfile
 
@@ -98,4 +101,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, n)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(target)
-    sc._conf.set("spark.strata.shipped", "1")
+    _SHIPPED.add(sc.applicationId)
