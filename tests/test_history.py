@@ -126,3 +126,18 @@ def test_entity_history_as_of_agrees_with_plan_view(spark, data_root):
     assert bag(plans.collect()) == bag(view.collect())
     modules = jobs.entity_history_as_of(spark, folder, "modules", at)
     assert modules.groupBy("id").count().where("count > 1").count() == 0
+
+
+def test_all_table_histories_agree_with_plan_history(spark, data_root):
+    from strata.plans.documents import HISTORY_KEYS
+    from strata.plans.history import entity_histories
+    from strata.plans.landed import Landed
+
+    folder = str(data_root / "sf0.01")
+    tables = entity_histories(Landed(spark, folder).plan_documents)
+    assert bag(tables["academic_plans"].collect()) == bag(jobs.scd_merge_plans(spark, folder).collect())
+    for name, hist in tables.items():
+        keys = HISTORY_KEYS[name]
+        assert hist.groupBy(*keys).agg(F.count_if("status").alias("n")).where("n > 1").count() == 0, name
+    latest_modules = tables["modules"].where("status").drop("effective_date", "status")
+    assert latest_modules.exceptAll(jobs.extract_modules(spark, folder)).count() == 0
