@@ -70,3 +70,13 @@ def test_dictionary_metadata_survives_parquet(spark, data_root, tmp_path):
     blocks.write.parquet(str(tmp_path / "blocks"))
     meta = spark.read.parquet(str(tmp_path / "blocks")).schema["name"].metadata
     assert meta["table"] == "blocks" and meta["description"]
+
+
+def test_clear_table_against_pandas(spark, data_root):
+    folder = data_root / "odd"
+    pdf = pq.read_table(f"{folder}/plan_descriptions.parquet").to_pandas()
+    pdf = pdf.drop(columns=["disciplines_blocks", "fetched_at"]).replace("None", None)
+    pdf = pdf.dropna(axis=1, how="all").dropna(axis=0, how="all")
+    got = jobs.clear_table(spark, str(folder))
+    assert got.columns == list(pdf.columns)
+    assert got.count() == len(pdf)
