@@ -68,3 +68,18 @@ def test_plan_history_stream_survives_restart(spark, data_root):
     got = streams.stream_plan_history(spark, src, out, f"{out}/_ck")
     expected = jobs.scd_merge_plans(spark, str(folder))
     assert bag(got.collect()) == bag(expected.collect())
+
+
+def test_replayed_batch_changes_nothing(spark, data_root):
+    from strata.plans.landed import Landed
+
+    out = tempfile.mkdtemp(prefix="out-")
+    docs = Landed(spark, str(data_root / "odd")).plan_documents
+    first, second = docs.randomSplit([0.5, 0.5], seed=7)
+    streams.land_documents_batch(first, 0, out)
+    streams.land_documents_batch(second, 1, out)
+    once = bag(spark.read.parquet(f"{out}/documents").collect())
+    streams.land_documents_batch(second, 1, out)
+    assert bag(spark.read.parquet(f"{out}/documents").collect()) == once
+    expected = jobs.land_plan_documents(spark, str(data_root / "odd"))
+    assert bag(spark.read.parquet(f"{out}/documents").select(*expected.columns).collect()) == bag(expected.collect())
