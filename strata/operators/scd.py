@@ -77,12 +77,17 @@ def scd_merge(history: DataFrame, snapshot: DataFrame, keys: Sequence[str], as_o
 
     New keys and changed payloads gain a version dated ``as_of``; unchanged
     rows keep their date; keys missing from the snapshot keep their rows,
-    all with ``status = false``. Merging the same snapshot twice changes
+    all with ``status = false``. An ``as_of`` older than the newest version
+    is refused, since the new versions would sort before existing ones. Merging the same snapshot twice changes
     nothing. Columns new in the snapshot are carried and compared (absent in
     old versions, they read as null there).
     """
     if match not in ("current", "history"):
         raise ValueError("match must be 'current' or 'history'")
+    if not isinstance(as_of, Column):
+        newest = history.select((F.max(time_col) > _ts(as_of)).alias("_older")).first()["_older"]
+        if newest:
+            raise ValueError(f"as_of {as_of} is older than the newest version in the history")
     keys = list(keys)
     payload = payload_columns(snapshot, keys, time_col, status_col)
     hist = history

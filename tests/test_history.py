@@ -1,5 +1,6 @@
 """Type-2 history laws on small snapshots built here, and the plan history over the real runs."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import bag
@@ -141,3 +142,9 @@ def test_all_table_histories_agree_with_plan_history(spark, data_root):
         assert hist.groupBy(*keys).agg(F.count_if("status").alias("n")).where("n > 1").count() == 0, name
     latest_modules = tables["modules"].where("status").drop("effective_date", "status")
     assert latest_modules.exceptAll(jobs.extract_modules(spark, folder)).count() == 0
+
+
+def test_merge_refuses_an_older_time(spark):
+    hist = merged(spark, RUNS, "current")
+    with pytest.raises(ValueError):
+        scd_merge(hist, snap(spark, RUNS[0][1]), ["id"], "2023-02-15")
