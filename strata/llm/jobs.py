@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import curriculum, fingerprints, main_text, near_copies, packing, resample, toxicity, vector_file
+from strata.llm import (
+    curriculum,
+    fingerprints,
+    main_text,
+    near_copies,
+    ngram_model,
+    packing,
+    repeated_phrases,
+    resample,
+    toxicity,
+    vector_file,
+)
 
 
 #: The model of good text is counted over at most so many labelled documents; their ids alone are broadcast.
@@ -74,3 +85,19 @@ def select_quality(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of every document."""
     return near_copies.near_copy_groups(_read(spark, folder, "documents"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a word-pair model trained on nine tenths of them."""
+    docs = _read(spark, folder, "documents")
+    model = ngram_model.train(docs.where(remainder("doc_id", 10) != 0))
+    return ngram_model.score_texts(docs, model).select(
+        "doc_id", (remainder("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def remove_repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat an earlier one, and a digest of the words that stay."""
+    done = repeated_phrases.remove_repeats(_read(spark, folder, "documents"))
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return done.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

@@ -210,10 +210,13 @@ def near_copy_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     Documents are linked if their shared shingles are at least ``percent`` % of
     all shingles of both; component_id is the smallest doc_id that links lead
     to, and only that document is kept. Null and empty texts, and those of
-    white space alone, have no shingles and stay by themselves. Rows with equal
-    doc_id count as one document that has all their links.
+    white space alone, have no shingles and stay by themselves, as do rows
+    without a doc_id. Rows with equal doc_id count as one document that has all
+    their links.
     """
     work_root(docs.sparkSession)
+    nameless = docs.where("doc_id is null")
+    docs = docs.where("doc_id is not null")
     described = describe_sets(docs).checkpoint()
     key = ["n_shingles", "key_a", "key_b"]
     classes = described.where("n_shingles > 0").groupBy(*key).agg(
@@ -224,4 +227,5 @@ def near_copy_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         *key, F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", "doc_id")
     return described.drop("sketch").join(found, key, "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+        "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
+    ).union(describe_sets(nameless).select("doc_id", "n_shingles", "doc_id", F.lit(True)))

@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 # Seed words in English, German, French and Spanish. A star ends a stem.
 INSULT = "idiot* moron* stupid* scum loser* pathetic worthless disgusting trash clown dummkopf trottel arschloch crétin* connard* imbécile* estúpid* imbécil* idiota*"
@@ -216,16 +217,14 @@ def fit_labelled(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROW
     return fit(texts[1], texts[0], *(counts.get(k, 0) / max(1, len(texts[k])) for k in (1, 0)))
 
 
-def score_documents(docs: DataFrame, model: Model, *keep: str) -> DataFrame:
-    """The columns to keep and toxicity (0 to 1) of every row; a null text scores as an empty one."""
-    columns = docs.select(*keep).schema
+def score_documents(docs: DataFrame, model: Model, *keep: str, result: str = "toxicity") -> DataFrame:
+    """The columns to keep and, as ``result``, the toxicity (0 to 1) of every row; a null text scores as an empty one."""
+    sent = docs.select(*(f"`{c}`" for c in keep), *["text"] * ("text" not in keep))
+    kept = StructType([f for f in sent.schema if f.name in keep])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = pa.array([model.score(t or "") for t in batch.column(0).to_pylist()], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], scores], names=[*columns.names, "toxicity"])
+            scores = pa.array([model.score(t or "") for t in batch.column("text").to_pylist()], pa.float64())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept.names), scores], names=[*kept.names, result])
 
-    from pyspark.sql.types import DoubleType, StructType
-
-    return docs.select(F.col("text").alias("_text"), *keep).mapInArrow(
-        score, StructType([*columns.fields]).add("toxicity", DoubleType()))
+    return sent.mapInArrow(score, StructType([*kept.fields]).add(result, DoubleType()))
