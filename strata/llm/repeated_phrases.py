@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from strata.llm.text import hash_parts, hash_spans, hash_words, is_space, span_starts, text_bytes
+from strata.llm.text import hash_parts, hash_spans, hash_words, span_starts, text_bytes
 
 WINDOW = 13
 #: Bytes of text in a block: its automaton takes some 30 times as much at most.
@@ -87,7 +87,13 @@ def _find_earlier(shard: pa.Table) -> pa.Table:
                      "earlier": pa.array([np.packbits(earlier[a:b]).tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())})
 
 
-def compile_phrases(texts: list[list[str]], marks: list[tuple[np.ndarray, np.ndarray]], length: int):
+def spoken(text: bytes) -> tuple[str, np.ndarray]:
+    """The words with one space around each, a character per byte, and where each space is."""
+    line = b" %b " % b" ".join(text.split())
+    return line.decode("latin-1"), np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
+
+
+def compile_phrases(lines: list[tuple[str, np.ndarray]], marks: list[tuple[np.ndarray, np.ndarray]], length: int):
     """An automaton of the phrases that cover all marked windows; each knows the first document that has it.
 
     ``marks`` gives, per text, the numbers of its marked windows and their first
@@ -96,14 +102,11 @@ def compile_phrases(texts: list[list[str]], marks: list[tuple[np.ndarray, np.nda
     import ahocorasick
 
     automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY)
-    for words, (at, first) in zip(texts, marks, strict=True):
-        if not len(at):
-            continue
-        ends = np.flatnonzero(np.append(np.diff(at) != 1, True))
+    for (line, spaces), (at, first) in zip(lines, marks, strict=True):
         start = 0
-        for end in ends.tolist():
+        for end in np.flatnonzero(np.diff(at, append=-1) != 1).tolist():
             for i in {*range(start, end, length), end}:
-                phrase = f" {' '.join(words[at[i]: at[i] + length])} "
+                phrase = line[spaces[at[i]]: spaces[at[i] + length] + 1]
                 automaton.add_word(phrase, (int(first[i]), len(phrase)))
             start = end + 1
     automaton.make_automaton()
@@ -124,41 +127,36 @@ def _remove(block: pa.Table, replies: pa.Table, length: int, shards: int) -> pa.
     repeated = holder < ids[own]
     cuts = np.searchsorted(own, np.arange(len(texts) + 1))
     number = np.arange(len(own)) - cuts[own]  # of the window in its text
+    marks = [(number[a:b][repeated[a:b]], holder[a:b][repeated[a:b]]) for a, b in zip(cuts, cuts[1:], strict=False)]
     raw, bounds = text_bytes(texts)
-    words = [t.split() for t in (raw[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False))]
-    marked = [(number[a:b][repeated[a:b]], holder[a:b][repeated[a:b]]) for a, b in zip(cuts, cuts[1:], strict=False)]
+    data = [raw[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
     kept, removed = texts.to_pylist(), np.zeros(len(texts), np.int64)
+    lines = list(map(spoken, data))
     if repeated.any():
-        spoken = [[w.decode() for w in t] for t in words]
-        automaton = compile_phrases(spoken, marked, length)
-        for i, own_words in enumerate(spoken):
-            if len(own_words) < length:
-                continue
-            starts = np.cumsum([1, *(len(w) + 1 for w in own_words)])
-            change = np.zeros(len(own_words) + 1, np.int64)
-            for end, (holder_id, size) in automaton.iter(f" {' '.join(own_words)} "):
-                if holder_id < ids[i]:
-                    at = int(np.searchsorted(starts, end - size + 2))
-                    change[at] += 1
-                    change[at + length] -= 1
-            gone = np.cumsum(change[:-1]) > 0
-            if gone.any():
+        automaton = compile_phrases(lines, marks, length)
+        for i, (line, spaces) in enumerate(lines):
+            change = np.zeros(len(spaces), np.int64)
+            ends = [(end, size) for end, (holder_id, size) in automaton.iter(line) if holder_id < ids[i]]
+            if ends:
+                at = np.searchsorted(spaces, [end - size + 1 for end, size in ends])
+                np.add.at(change, at, 1)
+                np.add.at(change, at + length, -1)
+                gone = np.cumsum(change[:-1]) > 0
                 removed[i] = gone.sum()
-                kept[i] = _without(kept[i], gone)
+                kept[i] = _without(data[i], gone)
+    n_words = np.array([len(line.strip()) and len(spaces) - 1 for line, spaces in lines], np.int64)
     return block.drop_columns(["_block", "_text", "_id"]).append_column("_kept", pa.array(kept, pa.string())).append_column(
-        "n_words", pa.array([len(w) for w in words], pa.int64())).append_column("n_removed", pa.array(removed))
+        "n_words", pa.array(n_words)).append_column("n_removed", pa.array(removed))
 
 
-def _without(text: str, gone: np.ndarray) -> str:
+def _without(text: bytes, gone: np.ndarray) -> str:
     """The text without some of its words; each word that stays keeps the white space before it."""
-    raw = np.frombuffer(text.encode(), np.uint8)
+    raw = np.frombuffer(text, np.uint8)
     _, starts, _ = hash_parts(raw, np.array([0, len(raw)]))
-    ends = np.append(starts[1:], len(raw))
-    filled = np.array([not is_space(raw[a:b]).all() for a, b in zip(starts, ends, strict=True)])
-    keep = np.ones(len(starts), bool)
-    keep[np.flatnonzero(filled)[gone]] = False
-    data = raw.tobytes()
-    return b"".join(data[a:b] for a, b in zip(starts[keep].tolist(), ends[keep].tolist(), strict=True)).decode().strip(" \t\n\v\f\r")
+    keep = np.append(~gone, [False] * (len(starts) - len(gone)))  # white space at the end is a part without a word
+    turns = np.flatnonzero(np.diff(keep, prepend=False, append=False))
+    edges = np.append(starts, len(raw))[turns].tolist()
+    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)).decode().strip(" \t\n\v\f\r")
 
 
 def remove_repeats(docs: DataFrame, length: int = WINDOW) -> DataFrame:
