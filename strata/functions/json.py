@@ -33,8 +33,9 @@ def to_int(c) -> Column:
 
 
 def json_is_object(c) -> Column:
-    """True when the text parses as a JSON object (truncated text does not)."""
-    return F.coalesce(F.json_object_keys(_col(c)).isNotNull(), F.lit(False))
+    """True when the text is one JSON object: not if it is cut off, nor if anything but white space follows it."""
+    alone = F.json_array_length(F.concat(F.lit("["), _col(c), F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(_col(c)).isNotNull() & alone, F.lit(False))
 
 
 def parse_json_array(c, element: T.DataType) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata.operators import quality
 from strata.operators.relational import clear_table as _clear_table
 from strata.operators.relational import duplicate_rows, sample_rows, union_by_name
-from strata.plans import detail, history, landing, marts, reports, staging
+from strata.plans import detail, field_rules, history, landing, marts, reports, staging
 from strata.plans.documents import ENTITY_TABLES, Shredder, latest_valid_documents, module_tree_paths as _paths
 from strata.plans.landed import Landed
 from strata.session import scratch_path
@@ -395,6 +395,12 @@ def data_dictionary(spark, folder, snapshot_date: str = LATEST_RUN):
     return reports.data_dictionary(spark, tables)
 
 
+def check_entity_rules(spark, folder, snapshot_date: str = LATEST_RUN):
+    """Rows of the entity tables that break the declared field rules; the two knowledge-link tables have none."""
+    sh = _shredder(spark, folder, snapshot_date)
+    return field_rules.check_entity_rules({n: sh.table(n) for n in ENTITY_TABLES if not n.startswith("zuns_")})
+
+
 def check_constraints(spark, folder):
     return reports.check_constraints(Landed(spark, folder))
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.session import work_root
+from strata.session import settle
 
 
 def explode_columns(df: DataFrame, columns: Sequence[str], with_position: bool = False) -> DataFrame:
@@ -33,22 +33,6 @@ def explode_columns(df: DataFrame, columns: Sequence[str], with_position: bool =
     return out
 
 
-def flatten_structs(df: DataFrame, sep: str = ".") -> DataFrame:
-    """Struct columns become columns with dotted names, recursively; lists stay."""
-
-    def walk(prefix: str, path: str, dtype: T.DataType):
-        if isinstance(dtype, T.StructType):
-            for f in dtype.fields:
-                yield from walk(f"{prefix}{sep}{f.name}" if prefix else f.name, f"{path}.`{f.name}`", f.dataType)
-        else:
-            yield F.col(path).alias(prefix)
-
-    cols = []
-    for f in df.schema.fields:
-        cols.extend(walk(f.name, f"`{f.name}`", f.dataType))
-    return df.select(*cols)
-
-
 def entity_id(c: Column, id_field: str = "id") -> Column:
     """The id of a nested object (null when the object is null or has no id); see :func:`entity_ids` for lists."""
     return c.getField(id_field)
@@ -87,7 +71,7 @@ def json_unnest_zip(df: DataFrame, left: str, left_element: T.StructType, right:
 def walk_tree(roots: DataFrame, children: Callable[[], Column],
               child_columns: Callable[[Column, Column], dict[str, Column]],
               keep_child: Callable[[Column], Column] | None = None, steps_per_pass: int = 8,
-              max_depth: int | None = None, passes_per_checkpoint: int = 2) -> DataFrame:
+              max_depth: int | None = None) -> DataFrame:
     """Breadth-first walk of a recursive structure; returns every node at every depth.
 
     ``roots`` are the depth-0 nodes. ``children()`` is the column holding a
@@ -97,13 +81,11 @@ def walk_tree(roots: DataFrame, children: Callable[[], Column],
     Each step is one ``posexplode`` in which a frontier node emits itself
     plus its children, so ``steps_per_pass`` levels run as one linear,
     pipelined plan and a whole pass is a single job (no per-level union or
-    recomputation). A pass is persisted and, every ``passes_per_checkpoint``
-    passes, written with ``checkpoint()`` to the checkpoint folder, which
+    recomputation). Each pass is written to the shared work folder, which
     bounds lineage for very deep trees. The walk stops when no frontier node
     has children; there is no silent depth cap - ``max_depth`` raises
     instead of truncating.
     """
-    work_root(roots.sparkSession)
     cols = roots.columns
     elem_type = roots.select(children().alias("_c")).schema["_c"].dataType.elementType
     empty = F.array().cast(T.ArrayType(elem_type))
@@ -124,17 +106,13 @@ def walk_tree(roots: DataFrame, children: Callable[[], Column],
     current = roots.select(*cols, F.lit(True).alias("_frontier"), F.lit(False).alias("_seed"))
     outputs = []
     depth = 0
-    passes = 0
     while True:
         df = current
         for _ in range(steps_per_pass):
             df = step(df)
         depth += steps_per_pass
-        passes += 1
-        df = df.persist()
+        df = settle(df)
         open_nodes = df.agg(F.count_if(F.col("_frontier") & (F.size(children()) > 0)).alias("n")).first()["n"]
-        if passes % passes_per_checkpoint == 0:
-            df = df.checkpoint(eager=True)
         outputs.append(df.where(~F.col("_seed")).select(*cols))
         if not open_nodes:
             break

@@ -46,11 +46,6 @@ def project_columns(df: DataFrame, keep: Sequence[str] | None = None, drop: Iter
     return out
 
 
-def select_prefixed(df: DataFrame, prefix: str) -> DataFrame:
-    """Columns named ``<prefix>...``, with the prefix stripped."""
-    return df.select(*[F.col(f"`{c}`").alias(c[len(prefix):]) for c in df.columns if c.startswith(prefix)])
-
-
 def null_tokens(df: DataFrame, tokens: Sequence[str] = ("None",), columns: Sequence[str] | None = None) -> DataFrame:
     """Turn placeholder strings (``'None'`` by default) into SQL null in text columns."""
     text_cols = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
@@ -58,19 +53,6 @@ def null_tokens(df: DataFrame, tokens: Sequence[str] = ("None",), columns: Seque
     return df.withColumns({c: F.when(~F.col(c).isin(*tokens), F.col(c)) for c in targets})
 
 
-def fill_unknown_key(df: DataFrame, columns: Sequence[str], unknown: int = -1) -> DataFrame:
-    """Null foreign keys become ``unknown`` (-1), cast to bigint (through double for ``'1.0'``)."""
-    return df.withColumns({
-        c: F.coalesce(F.col(c).cast("double").cast("bigint"), F.lit(unknown).cast("bigint")) for c in columns
-    })
-
-
-def filter_empty_json_array(df: DataFrame, column: str, empty: bool = True) -> DataFrame:
-    """Rows whose JSON array text is empty (``empty=True``) or non-empty; null is neither."""
-    n = F.json_array_length(F.col(column))
-    return df.where(n == 0) if empty else df.where(n > 0)
-
-
 def clear_table(df: DataFrame, unused_columns: Iterable[str] = ()) -> DataFrame:
     """Drop named columns, then columns null in every row, then rows null in every column.
 
@@ -184,14 +166,8 @@ def union_by_name(*dfs: DataFrame) -> DataFrame:
     return out
 
 
-def except_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct keys present in ``old`` but not in ``new``."""
-    keys = _names(keys)
-    return old.select(*keys).distinct().join(new.select(*keys).distinct(), keys, "left_anti")
-
-
 def not_in(df: DataFrame, column: str, subquery: DataFrame, sub_column: str) -> DataFrame:
-    """SQL ``x NOT IN (subquery)``: a null in the subquery empties the result; a null x is dropped.
+    """SQL ``x NOT IN (subquery)``: a null in the subquery empties the result; a null x is dropped unless it is empty.
 
     Planned as a hash anti join on the non-null values plus a scalar
     "subquery has a null" flag, rather than Spark's null-aware anti join,
@@ -200,13 +176,9 @@ def not_in(df: DataFrame, column: str, subquery: DataFrame, sub_column: str) ->
     """
     sub = subquery.select(F.col(sub_column).alias("_v"))
     has_null = sub.select(F.coalesce(F.max(F.col("_v").isNull()), F.lit(False))).scalar()
+    is_empty = sub.select(F.count("*") == 0).scalar()
     kept = df.join(sub.where(F.col("_v").isNotNull()).distinct(), F.col(column) == F.col("_v"), "left_anti")
-    return kept.where(F.col(column).isNotNull() & ~has_null)
-
-
-def join_left_null_safe(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
-    """pandas-style left merge in which null keys match each other."""
-    return left.join(right, left[left_on].eqNullSafe(right[right_on]), "left")
+    return kept.where(is_empty | (F.col(column).isNotNull() & ~has_null))
 
 
 def left_join_skew_safe(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:

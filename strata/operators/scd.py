@@ -45,70 +45,71 @@ def scd_init(df: DataFrame, as_of, time_col: str = TIME_COL, status_col: str = S
     return df.withColumns({time_col: _ts(as_of), status_col: F.lit(True)})
 
 
-def scd_stamp_new(df: DataFrame, as_of, time_col: str = TIME_COL) -> DataFrame:
-    """Fill only the null effective dates with ``as_of``."""
-    return df.withColumn(time_col, F.coalesce(F.col(time_col), _ts(as_of)))
+def _same_key(keys: Sequence[str]) -> Column:
+    """Keys equal those of a table whose keys are renamed by ``_keyed``; a null key equals a null key."""
+    return all_true([F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys])
+
+
+def _keyed(keys: Sequence[str]) -> list[Column]:
+    return [F.col(k).alias(f"_key_{k}") for k in keys]
 
 
 def scd_mark_current(history: DataFrame, keys: Sequence[str], live_keys: DataFrame | None,
                      time_col: str = TIME_COL, status_col: str = STATUS_COL) -> DataFrame:
     """``status`` is true on each key's latest version, and false on every version of a key not live.
 
-    The latest date per key is an aggregate joined back (combined map-side,
-    so a key with many versions is not gathered into one window task).
+    The latest version per key is an aggregate joined back (combined map-side,
+    so a key with many versions is not gathered into one window task). Of
+    versions with one date, one is current. A null is a key like any other.
     ``live_keys=None`` treats every key as live.
     """
     keys = list(keys)
     cols = [c for c in history.columns if c != status_col]
-    latest = history.groupBy(*keys).agg(F.max(time_col).alias("_latest"))
-    out = history.select(*cols).join(latest, keys, "inner")
+    order = F.struct(F.col(time_col), F.xxhash64(*[F.col(c) for c in cols]))
+    latest = history.groupBy(*_keyed(keys)).agg(F.max(order).alias("_latest"))
+    out = history.select(*cols, order.alias("_order")).join(latest, _same_key(keys)).select(*cols, "_order", "_latest")
+    live = F.lit(True)
     if live_keys is not None:
-        out = out.join(live_keys.select(*keys).distinct().withColumn("_live", F.lit(True)), keys, "left")
-        live = F.coalesce(F.col("_live"), F.lit(False))
-    else:
-        live = F.lit(True)
-    out = out.withColumn(status_col, (F.col(time_col) == F.col("_latest")) & live)
-    return out.select(*cols, status_col)
+        out = out.join(live_keys.select(*_keyed(keys)).distinct().withColumn("_live", F.lit(True)), _same_key(keys), "left")
+        live = F.col("_live").isNotNull()
+    return out.select(*cols, (F.col("_order").eqNullSafe(F.col("_latest")) & live).alias(status_col))
 
 
 def scd_merge(history: DataFrame, snapshot: DataFrame, keys: Sequence[str], as_of, match: str = "current",
               time_col: str = TIME_COL, status_col: str = STATUS_COL) -> DataFrame:
     """Merge a full snapshot (one row per key) into a history; returns the whole new history.
 
-    New keys and changed payloads gain a version dated ``as_of``; unchanged
-    rows keep their date; keys missing from the snapshot keep their rows,
-    all with ``status = false``. An ``as_of`` older than the newest version
-    is refused, since the new versions would sort before existing ones. Merging the same snapshot twice changes
-    nothing. Columns new in the snapshot are carried and compared (absent in
-    old versions, they read as null there).
+    New keys and changed payloads gain a version dated ``as_of``, which takes
+    the place of a version with the same date; unchanged rows keep their date;
+    keys missing from the snapshot keep their rows, all with ``status = false``.
+    An ``as_of`` older than the newest version is refused. Merging the same
+    snapshot twice changes nothing. Columns new in the snapshot are carried and
+    compared (absent in old versions, they read as null there); columns that
+    only the history has stay, and a new version takes them from the last one.
+    ``as_of`` is a time or a column that needs no row, such as a scalar subquery.
     """
     if match not in ("current", "history"):
         raise ValueError("match must be 'current' or 'history'")
-    if not isinstance(as_of, Column):
-        newest = history.select((F.max(time_col) > _ts(as_of)).alias("_older")).first()["_older"]
-        if newest:
-            raise ValueError(f"as_of {as_of} is older than the newest version in the history")
+    if history.select((F.max(time_col) > _ts(as_of)).alias("_older")).first()["_older"]:
+        raise ValueError(f"as_of {as_of} is older than the newest version in the history")
     keys = list(keys)
     payload = payload_columns(snapshot, keys, time_col, status_col)
-    hist = history
-    for c in payload:
-        if c not in hist.columns:
-            hist = hist.withColumn(c, F.lit(None).cast(snapshot.schema[c].dataType))
-    snap_payload = F.struct(*[F.col(c) for c in payload])
+    carried = [c for c in payload_columns(history, keys, time_col, status_col) if c not in payload]
+    hist = history.withColumns({c: F.lit(None).cast(snapshot.schema[c].dataType) for c in payload if c not in history.columns})
+    body = F.struct(*payload)
+    latest = pick_per_key(hist, keys, [F.col(time_col)], latest=True)
+    old = latest.select(*_keyed(keys), body.alias("_old"), F.struct(F.lit(True), *carried).alias("_last"))
+    new_rows = snapshot.select(*keys, *payload).join(old, _same_key(keys), "left")
     if match == "current":
-        latest = pick_per_key(hist, keys, [F.col(time_col)], latest=True)
-        old = latest.select(*keys, F.struct(*[F.col(c) for c in payload]).alias("_old"), F.lit(True).alias("_hit"))
-        cand = snapshot.join(old, keys, "left")
-        new_rows = cand.where(F.col("_hit").isNull() | ~snap_payload.eqNullSafe(F.col("_old")))
-        new_rows = new_rows.select(*keys, *payload)
-    else:
-        old = hist.select(*keys, F.struct(*[F.col(c) for c in payload]).alias("_old"))
-        cond = all_true([snapshot[k] == old[k] for k in keys]) & F.struct(*[snapshot[c] for c in payload]).eqNullSafe(old["_old"])
-        new_rows = snapshot.join(old, cond, "left_anti").select(*keys, *payload)
-    combined = hist.select(*keys, *payload, time_col).unionByName(
-        new_rows.withColumn(time_col, _ts(as_of)))
-    return scd_mark_current(combined.withColumn(status_col, F.lit(None).cast("boolean")), keys,
-                            snapshot.select(*keys), time_col, status_col)
+        new_rows = new_rows.where(F.col("_last").isNull() | ~body.eqNullSafe(F.col("_old")))
+    new_rows = new_rows.select(*keys, *payload, *[F.col("_last")[c].alias(c) for c in carried], _ts(as_of).alias(time_col))
+    if match == "history":
+        seen = hist.select(*_keyed(keys), body.alias("_seen"))
+        new_rows = new_rows.join(seen, _same_key(keys) & body.eqNullSafe(F.col("_seen")), "left_anti")
+    replaced = new_rows.select(*_keyed(keys), F.col(time_col).alias("_at"))
+    kept = hist.join(replaced, _same_key(keys) & (F.col(time_col) == F.col("_at")), "left_anti")
+    combined = kept.select(*keys, *payload, *carried, time_col).unionByName(new_rows)
+    return scd_mark_current(combined, keys, snapshot.select(*keys), time_col, status_col)
 
 
 def scd_from_snapshots(snapshots: DataFrame, keys: Sequence[str], run_col: str, match: str = "current",

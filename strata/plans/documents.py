@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from strata.functions.json import json_is_object, to_int, to_long
 from strata.operators.nested import walk_tree
 from strata.operators.relational import pick_per_key
+from strata.session import settle
 
 S = T.StringType()
 RAW_LIST = T.ArrayType(S)
@@ -470,7 +471,7 @@ class Shredder:
     def _get(self, key, build, persist=False):
         if key not in self._cache:
             df = build()
-            self._cache[key] = df.persist() if persist and self.persist_parents else df
+            self._cache[key] = settle(df) if persist and self.persist_parents else df
         return self._cache[key]
 
     @property

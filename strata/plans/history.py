@@ -24,6 +24,7 @@ from strata.plans.documents import (
     latest_valid_documents,
     plan_rows,
 )
+from strata.session import settle
 
 PAYLOAD = [c for c in PLAN_COLUMNS if c != "id"]
 
@@ -33,7 +34,7 @@ def plan_runs(documents: DataFrame, snapshot_dates: Sequence[str] | None = None)
     chosen = latest_valid_documents(documents, list(snapshot_dates) if snapshot_dates else None)
     # One small row per plan and run, read by several branches of each history job: parse the
     # documents once.
-    return plan_rows(chosen).select("snapshot_date", *PLAN_COLUMNS).persist()
+    return settle(plan_rows(chosen).select("snapshot_date", *PLAN_COLUMNS))
 
 
 def _midnight(c) -> F.Column:
@@ -130,7 +131,7 @@ def entity_histories(documents: DataFrame, match: str = "current") -> dict[str,
     hold two rows for one key, the smallest payload is taken so the result
     is deterministic.
     """
-    chosen = latest_valid_documents(documents).persist()
+    chosen = settle(latest_valid_documents(documents))
     last_run = chosen.select(F.max("snapshot_date")).scalar()
     shredder = Shredder(chosen)
     out = {}

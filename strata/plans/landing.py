@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.json import json_is_object
 from strata.plans.documents import latest_valid_documents
-from strata.sources.files import sink_dated_snapshot
+from strata.sources.files import read_snapshot, sink_dated_snapshot
 
 LANDED_COLUMNS = ["snapshot_date", "plan_id", "fetched_at", "document"]
 QUARANTINE_COLUMNS = ["snapshot_date", "plan_id", "fetched_at", "http_status", "reason"]
@@ -43,15 +43,16 @@ def land_plan_documents(documents: DataFrame, target: str, quarantine: str,
                         snapshot_dates: Sequence[str] | None = None) -> None:
     """Write the chosen document of every (run, plan) under ``target`` and the rejects under ``quarantine``.
 
-    Only the snapshot dates present in the load are replaced.
+    The snapshot dates present in the load are replaced in both, also where no row is left.
     """
     valid = latest_valid_documents(documents, list(snapshot_dates) if snapshot_dates else None)
-    sink_dated_snapshot(valid.select(*LANDED_COLUMNS), target)
-    sink_dated_snapshot(quarantined_fetches(documents, snapshot_dates), quarantine)
+    dates = _runs(documents, snapshot_dates).select("snapshot_date")
+    sink_dated_snapshot(valid.select(*LANDED_COLUMNS), target, dates=dates)
+    sink_dated_snapshot(quarantined_fetches(documents, snapshot_dates), quarantine, dates=dates)
 
 
 def read_landed_documents(spark, target: str, snapshot_dates: Sequence[str] | None = None) -> DataFrame:
-    df = spark.read.parquet(target)
+    df = read_snapshot(spark, target)
     return _runs(df, snapshot_dates).select(*LANDED_COLUMNS)
 
 

@@ -67,11 +67,6 @@ def mart_plan_editors(plans_history: DataFrame, bridge: DataFrame, editors: Data
                       "effective_date", "status", "unit_title", "editor_id", fullname.alias("editor_fullname"))
 
 
-def plan_editors_from_landed(plan_details: DataFrame, unit_courses: DataFrame, as_of) -> DataFrame:
-    return mart_plan_editors(dim_plans_scd(plan_details, as_of=as_of), bridge_plan_editor(plan_details),
-                             dim_editors(plan_details), dim_units(unit_courses))
-
-
 def mart_course_plans(courses_history: DataFrame, units: DataFrame, bridge: DataFrame,
                       plans_history: DataFrame) -> DataFrame:
     """Course versions x implementation versions through the bridge, keeping both unmatched sides."""

@@ -18,6 +18,7 @@ from strata.operators.quality import (
 )
 from strata.operators.relational import sample_rows, union_by_name
 from strata.plans.detail import LIST_COURSE
+from strata.plans.field_rules import is_required
 
 # ------------------------------------------------------------------ profiles
 
@@ -191,7 +192,7 @@ def data_dictionary(spark, tables: dict[str, DataFrame]) -> DataFrame:
         for pos, f in enumerate(df.schema.fields):
             desc = (f.metadata or {}).get("description") or field_description(f.name)
             rows.append((name, TABLE_DESCRIPTIONS.get(name, ""), pos, f.name, f.dataType.simpleString(),
-                         f.name != "id", desc))
+                         not is_required(name, f.name), desc))
     catalog = spark.createDataFrame(rows, CATALOG_SCHEMA)
     observed = union_by_name(*[
         column_stats(df).select(F.lit(name).alias("table_name"), F.col("column").alias("field"),

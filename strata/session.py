@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "strata",
@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
         .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
@@ -56,6 +57,16 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Compute a table that several branches of one job read once, into the shared work folder.
+
+    Unlike a cached table, it is never picked up by a later job that happens to
+    have the same plan over newer data, and it survives lost executors.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the work root for one run of one job."""
     return f"{work_root(spark)}/strata/{name}-{uuid.uuid4().hex[:12]}"
@@ -72,33 +83,3 @@ def local_dir(path: str) -> str:
 def ensure_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_dir(path), exist_ok=True)
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (data sources, ``mapInPandas``).
-
-    On a cluster the package ships with the application (``--py-files`` or an
-    installed wheel). In local mode it is zipped into the work folder once per
-    session and added with ``addPyFile``.
-    """
-    sc = spark.sparkContext
-    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
-        return
-    import zipfile
-
-    import strata
-
-    pkg = os.path.dirname(os.path.abspath(strata.__file__))
-    target = local_dir(scratch_path(spark, "pyfiles")) + ".zip"
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with zipfile.ZipFile(target, "w") as zf:
-        for folder, _, names in os.walk(pkg):
-            for n in names:
-                if n.endswith(".py"):
-                    full = os.path.join(folder, n)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    sc.addPyFile(target)
-    _SHIPPED.add(sc.applicationId)

@@ -114,11 +114,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-# ------------------------------------------------------------------ dated snapshots, append, overwrite
+# ------------------------------------------------------------------ dated snapshots
 
 
-def sink_dated_snapshot(df: DataFrame, path: str, date_col: str = "snapshot_date") -> str:
-    """Write rows partitioned by date, replacing only the dates present in ``df``."""
+def sink_dated_snapshot(df: DataFrame, path: str, date_col: str = "snapshot_date", dates: DataFrame | None = None) -> str:
+    """Write rows partitioned by date, replacing the dates present in ``df`` and those in ``dates``.
+
+    A date that ends up without rows is written as one row of nulls, which
+    ``read_snapshot`` leaves out.
+    """
+    if dates is not None:
+        empty = dates.select(date_col).distinct().join(df.select(date_col).distinct(), date_col, "left_anti")
+        df = df.unionByName(empty, allowMissingColumns=True)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).parquet(path))
     return path
@@ -127,41 +134,10 @@ def sink_dated_snapshot(df: DataFrame, path: str, date_col: str = "snapshot_date
 def read_snapshot(spark: SparkSession, path: str, date: str | None = None, date_col: str = "snapshot_date") -> DataFrame:
     """Read one dated snapshot (partition-pruned), or every date when ``date`` is None."""
     df = spark.read.parquet(path)
+    df = df.where(F.greatest(F.lit(False), *[F.col(c).isNotNull() for c in df.columns if c != date_col]))
     return df.where(F.col(date_col) == F.lit(date).cast("date")) if date else df
 
 
-def sink_append(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> str:
-    (df.select(*columns) if columns else df).write.mode("append").parquet(path)
-    return path
-
-
-def sink_overwrite(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
-# ------------------------------------------------------------------ JDBC
-
-
-def scan_jdbc(spark: SparkSession, url: str, table: str | None = None, query: str | None = None,
-              partition_column: str | None = None, bounds: tuple[int, int] | None = None, partitions: int = 8,
-              properties: dict | None = None) -> DataFrame:
-    """Read a table or a query result over JDBC; with ``partition_column`` the read is split into
-    ``partitions`` range queries between ``bounds`` so executors read in parallel."""
-    reader = spark.read.format("jdbc").option("url", url).options(**(properties or {}))
-    reader = reader.option("query", query) if query else reader.option("dbtable", table)
-    if partition_column and bounds:
-        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(bounds[0]))
-                  .option("upperBound", str(bounds[1])).option("numPartitions", str(partitions)))
-    return reader.load()
-
-
-def sink_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", batch_size: int = 1000,
-              properties: dict | None = None) -> None:
-    """Append to, or replace (``mode='overwrite'``, truncating rather than dropping), a JDBC table."""
-    writer = (df.write.format("jdbc").option("url", url).option("dbtable", table)
-              .option("batchsize", str(batch_size)).option("truncate", "true").options(**(properties or {})))
-    writer.mode(mode).save()
 
 
 # ------------------------------------------------------------------ upsert
@@ -259,7 +235,3 @@ class TableStore:
             writer = writer.partitionBy(*parts)
         writer.parquet(target)
         return self.spark.read.parquet(target)
-
-
-def list_local(path: str) -> list[str]:
-    return sorted(os.listdir(local_dir(path))) if is_local_path(path) else []

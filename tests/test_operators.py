@@ -11,7 +11,6 @@ from strata.operators.relational import (
     clear_table,
     dedupe_keep_first,
     duplicate_rows,
-    fill_unknown_key,
     flag_last_per_key,
     left_join_skew_safe,
     not_in,
@@ -68,10 +67,14 @@ def test_clear_table_drops_named_then_empty(spark):
     assert [tuple(r) for r in out.collect()] == [(1,)]
 
 
-def test_null_tokens_and_unknown_key(spark):
+def test_null_tokens(spark):
     df = spark.createDataFrame([("None", "1.0"), ("x", None)], "t string, k string")
-    out = fill_unknown_key(null_tokens(df), ["k"])
-    assert bag(out.collect()) == bag([(None, 1), ("x", -1)])
+    assert bag(null_tokens(df).collect()) == bag([(None, "1.0"), ("x", None)])
+
+
+def test_null_is_not_in_an_empty_subquery(spark):
+    left = spark.createDataFrame([(None,), (1,)], "x int")
+    assert not_in(left, "x", spark.createDataFrame([], "y int"), "y").count() == 2
 
 
 def test_surrogate_keys_above_existing(spark):
