@@ -83,19 +83,19 @@ class PrefixHashes:
 
 
 def sketch(hashes: PrefixHashes, size: int = SKETCH) -> np.ndarray:
-    """The smallest distinct window hashes, after mixing so that they are a fair sample. Empty for an empty text."""
+    """The smallest hashes of all windows, after mixing so that they are a fair sample. Empty for an empty text.
+
+    A window that occurs again counts again: each occurrence is hashed with its number.
+    """
     if not hashes.length:
         return np.zeros(0, np.uint32)
-    mixed = (hashes.windows() * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
-    if len(mixed) > 8 * size:
-        # repeated windows may fill the front; widen until enough distinct ones are in it
-        take = 4 * size
-        while take < len(mixed):
-            small = np.unique(np.partition(mixed, take)[:take])
-            if len(small) >= size:
-                return small[:size]
-            take *= 8
-    return np.unique(mixed)[:size]
+    found = np.sort(hashes.windows().astype(np.uint32))
+    at = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
+    number = np.arange(len(found), dtype=np.uint64)
+    number -= np.repeat(number[at], np.diff(at, append=len(found)))
+    mixed = (found + (number << np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = ((mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)).astype(np.uint32)
+    return np.unique(np.partition(mixed, size)[:size] if len(mixed) > size else mixed)
 
 
 def likeness(a: np.ndarray, b: np.ndarray, size: int = SKETCH) -> float:
