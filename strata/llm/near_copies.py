@@ -10,13 +10,12 @@ checked on full shingle sets.
 
 Documents with equal sets are joined as one class from the start, so thousands
 of exact copies cost no more than one document. A node or group with more than
-``MOST_TOGETHER`` members is dealt out to several tasks that all hold its
-smallest member.
+``MOST_TOGETHER`` members is compared in parts, see ``links_within``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -96,14 +95,38 @@ def tree_nodes(sketches: np.ndarray, similarity: float, trees: int = TREES, dept
     return path, rows
 
 
-def dealt(members: DataFrame, key: str) -> DataFrame:
-    """Members of groups of two or more, with a part number; a large group has several parts, each with its smallest doc_id."""
-    groups = members.groupBy(key).agg(F.count("*").alias("n"), F.min("doc_id").alias("least")).where("n > 1")
+def links_within(members: DataFrame, key: str, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links (a, b) that ``compare`` finds between members of the same group, for groups of any size.
+
+    ``compare`` takes rows of key, part and doc_id and compares all that share
+    a key and a part. A group of up to ``MOST_TOGETHER`` members is one part. A
+    larger one is first dealt to parts that all hold its smallest member, which
+    joins a tight group in linear work. Members that stay apart from the
+    smallest are then compared with the whole group, block by block, so no two
+    members go uncompared unless links already join them.
+    """
+    groups = members.groupBy(key).agg(F.count("*").alias("n"), F.min("doc_id").alias("least")).where("n > 1").checkpoint()
     parts = F.ceil(F.col("n") / MOST_TOGETHER)
-    own = F.array(F.pmod(F.xxhash64("doc_id", key), parts))
-    return members.join(groups, key).withColumn(
-        "part", F.explode(F.when(F.col("doc_id") == F.col("least"), F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(own))
-    ).drop("n", "least")
+    dealt = members.join(groups, key).withColumn("part", F.explode(
+        F.when(F.col("doc_id") == F.col("least"), F.sequence(F.lit(0).cast("long"), parts - 1))
+        .otherwise(F.array(F.pmod(F.xxhash64("doc_id", key), parts)))))
+    links = compare(dealt.select(key, "part", "doc_id")).distinct().checkpoint()
+    large = groups.where(F.col("n") > MOST_TOGETHER)
+    if large.isEmpty():
+        return links
+    reached = connected(links)
+    apart = (members.join(large, key).join(reached.toDF("least", "home"), "least", "left")
+             .join(reached.toDF("doc_id", "reach"), "doc_id", "left")
+             .where(F.coalesce("reach", "doc_id") != F.coalesce("home", "least")).select(key, "doc_id").checkpoint())
+    half = MOST_TOGETHER // 2
+    blocks = apart.groupBy(key).agg(F.ceil(F.count("*") / half).alias("rows")).join(large, key).select(
+        key, "rows", F.ceil(F.col("n") / half).alias("columns"))
+    row, column = (F.pmod(F.xxhash64("doc_id", key), F.col(c)) for c in ("rows", "columns"))
+    across = apart.join(blocks, key).select(key, "doc_id", F.explode(F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("columns") - 1), lambda c: row * F.col("columns") + c)).alias("part"))
+    down = members.join(blocks, key).select(key, "doc_id", F.explode(F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("rows") - 1), lambda r: r * F.col("columns") + column)).alias("part"))
+    return links.union(compare(across.union(down).distinct().select(key, "part", "doc_id"))).distinct()
 
 
 def linked_roots(n: int, matches) -> np.ndarray:
@@ -157,9 +180,8 @@ def candidate_edges(sketched: DataFrame, similarity: float) -> DataFrame:
             yield _edge_batch(found)
 
     nodes = sketched.select("doc_id", "sketch").mapInArrow(branch, "node long, doc_id long").distinct()
-    together = dealt(nodes, "node").join(sketched.select("doc_id", "sketch"), "doc_id")
-    return together.repartition("node", "part").sortWithinPartitions("node", "part", "doc_id").mapInArrow(
-        compare, "a long, b long").distinct()
+    return links_within(nodes, "node", lambda dealt: dealt.join(sketched.select("doc_id", "sketch"), "doc_id").repartition(
+        "node", "part").sortWithinPartitions("node", "part", "doc_id").mapInArrow(compare, "a long, b long"))
 
 
 class SetComparer:
@@ -199,9 +221,10 @@ def confirmed_edges(docs: DataFrame, groups: DataFrame, percent: int) -> DataFra
                 found.append(_edges(own["doc_id"].to_numpy(), linked_roots(b - a, SetComparer(sets, percent))))
             yield _edge_batch(found)
 
-    members = dealt(groups.withColumnRenamed("id", "doc_id"), "component")
-    return docs.select("doc_id", "text").join(members, "doc_id").repartition("component", "part").sortWithinPartitions(
-        "component", "part", "doc_id").mapInArrow(confirm, "a long, b long")
+    texts = docs.select("doc_id", "text")
+    return links_within(groups.withColumnRenamed("id", "doc_id"), "component", lambda dealt: texts.join(
+        dealt, "doc_id").repartition("component", "part").sortWithinPartitions("component", "part", "doc_id").mapInArrow(
+        confirm, "a long, b long"))
 
 
 def near_copy_groups(docs: DataFrame, percent: int = 85) -> DataFrame:

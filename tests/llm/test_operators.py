@@ -123,6 +123,18 @@ def test_near_copies_equal_brute_force(docs, none, rows):
     assert near_copies.near_copy_groups(none).count() == 0
 
 
+def test_large_groups_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "MOST_TOGETHER", 16)
+    members = spark.range(300).selectExpr("id % 2 as node", "id div 2 as doc_id").where("node = 0 or doc_id < 10")
+
+    def neighbours(dealt):
+        other = dealt.withColumnRenamed("doc_id", "b")
+        return dealt.join(other, ["node", "part"]).where("doc_id = b + 1").selectExpr("doc_id as a", "b")
+
+    links = near_copies.links_within(members, "node", neighbours)
+    assert {(r.a, r.b) for r in links.collect()} == {(i + 1, i) for i in range(149)}
+
+
 def test_similar_sets_meet_in_some_tree():
     rng, met = np.random.default_rng(3), 0
     for _ in range(200):
