@@ -9,6 +9,7 @@ checkpoint folder unless one is given) and return it read back.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,11 +69,12 @@ def stage_plan_descriptions(spark, folder, store=None):
                     staging.stage_plan_descriptions(ld.plan_courses, ld.plan_descriptions, existing))
 
 
-def stage_plan_isu(spark, folder, one_id: int | None = None, store=None):
+def stage_plan_isu(spark, folder, one_id: int | None = None, store=None, load_id: str | None = None):
+    """Append one load of plan descriptions. Running a load again under its ``load_id`` replaces only its own rows."""
     ld = Landed(spark, folder)
     st = _store(spark, "stage_plan_isu", store)
-    existing = st.read_or_none("plan_isu")
-    return st.write("plan_isu", staging.stage_plan_isu(ld.plan_courses, ld.plan_descriptions, one_id, existing))
+    rows = staging.stage_plan_isu(ld.plan_courses, ld.plan_descriptions, one_id)
+    return st.append("plan_isu", rows, load_id or uuid.uuid4().hex).drop("load_id")
 
 
 def stage_markup(spark, folder, store=None):

@@ -181,18 +181,21 @@ def not_in(df: DataFrame, column: str, subquery: DataFrame, sub_column: str) ->
     return kept.where(is_empty | (F.col(column).isNotNull() & ~has_null))
 
 
-def left_join_skew_safe(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+def left_join_skew_safe(left: DataFrame, right: DataFrame, left_key: str, right_key: str, keys: DataFrame) -> DataFrame:
     """``left LEFT JOIN right ON left_key = right_key`` for a right side with hot keys.
 
-    Written as an inner join (which adaptive execution can split on either
-    side when a key holds a large share of the rows) plus the left rows
-    without a match, found against the distinct right keys only. A plain
-    left outer join could only split its left side.
+    ``keys`` has one column with every non-null value that ``left_key`` can
+    take. Each of them that ``right`` lacks, and null, gets one empty row
+    there, so an inner join gives the same rows. Adaptive execution can split
+    that join on either side, a left outer join only on its left.
     """
-    matched = left.join(right, left[left_key] == right[right_key], "inner")
-    keys = right.select(F.col(right_key).alias("_rk")).where(F.col("_rk").isNotNull()).distinct()
-    unmatched = left.join(keys, left[left_key] == keys["_rk"], "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    right = right.where(F.col(right_key).isNotNull()).withColumn("_match", F.col(right_key))
+    key_type = right.schema["_match"].dataType
+    known = keys.select(F.col(keys.columns[0]).cast(key_type).alias("_match")).where("_match is not null").distinct()
+    lacking = known.join(right.select("_match"), "_match", "left_anti")
+    no_key = left.sparkSession.range(1).select(F.lit(None).cast(key_type).alias("_match"))
+    padded = right.unionByName(lacking.union(no_key), allowMissingColumns=True)
+    return left.join(padded, F.col(left_key).eqNullSafe(F.col("_match"))).drop("_match")
 
 
 # ------------------------------------------------------------ sort, sample

@@ -75,7 +75,10 @@ def mart_course_plans(courses_history: DataFrame, units: DataFrame, bridge: Data
     c = c.join(bridge.select(F.col("wp_id").alias("_wp"), "up_id"), F.col("id") == F.col("_wp"), "left")
     p = plans_history.select(F.col("id").alias("_pid"), F.col("title").alias("up_title"), "qualification",
                              F.col("on_check").alias("up_on_check"), F.col("year").alias("up_year"))
-    out = c.join(p, c["up_id"] == p["_pid"], "full")
+    # Courses in no plan match nothing: spread them, as a full join can't be split while it runs.
+    c = c.withColumn("_spread", F.when(F.col("up_id").isNull(), F.pmod(F.xxhash64("id"), F.lit(4096))).otherwise(0))
+    p = p.withColumn("_part", F.when(F.col("_pid").isNull(), 1).otherwise(0).cast("long"))
+    out = c.join(p, (c["up_id"] == p["_pid"]) & (c["_spread"] == p["_part"]), "full")
     return out.select("id", "discipline_code", "wp_title", "wp_status", "unit_id", "wp_description",
                       "effective_date", "status", "unit_title", "up_title", "qualification", "up_on_check",
                       "up_year")
@@ -126,7 +129,7 @@ def mart_office_report(plans: DataFrame, pairs: DataFrame, courses: DataFrame, u
     c = courses.select(F.col("id").alias("_cid"), "discipline_code", "wp_title", "unit_id",
                        F.col("wp_status").alias("state_name"), "wp_description")
     m = markup.select(F.col("discipline_code").cast("string").alias("_mcode"), "prerequisites_cnt", "outcomes_cnt")
-    ed = course_editors.select(F.col("wp_id").alias("_ewp"), "editor_id")
+    ed = editor_counts(course_editors).withColumnRenamed("wp_id", "_ewp")
     j = (p.join(pairs, "up_id", "left")
          .join(c, F.col("wp_id") == F.col("_cid"), "left")
          .join(_unit_titles(unit_courses, "_uid", "unit_title"), F.col("unit_id") == F.col("_uid"), "left")
@@ -135,10 +138,10 @@ def mart_office_report(plans: DataFrame, pairs: DataFrame, courses: DataFrame, u
     link = F.concat(F.lit(link_prefix), F.col("_cid").cast("string"))
     rows = j.select("up_id", "edu_program_name", "discipline_code", "wp_title", "unit_title", "state_name",
                     presence_flag("wp_description").alias("description_flag"), "prerequisites_cnt", "outcomes_cnt",
-                    "editor_id", link.alias("link"))
+                    "_n", link.alias("link"))
     keys = ["up_id", "edu_program_name", "discipline_code", "wp_title", "unit_title", "state_name",
             "description_flag", "prerequisites_cnt", "outcomes_cnt", "link"]
-    out = rows.groupBy(*keys).agg(F.count("editor_id").alias("number_of_editors"))
+    out = rows.groupBy(*keys).agg(F.sum(F.coalesce("_n", F.lit(0))).alias("number_of_editors"))
     return out.select(*keys[:-1], "number_of_editors", "link")
 
 
@@ -185,7 +188,7 @@ def mart_evaluation_tools(plans: DataFrame, levels: DataFrame, pairs: DataFrame,
          .join(ed, F.col("_cid") == F.col("_ewp"), "left")
          .join(m, F.col("discipline_code") == F.col("_mcode"), "left"))
     # One course can hold a large share of all tools: keep that join splittable.
-    j = (left_join_skew_safe(j, t, "_cid", "_twp")
+    j = (left_join_skew_safe(j, t, "_cid", "_twp", courses.select("id"))
          .join(_unit_titles(unit_courses, "_pu", "up_unit"), "_pu", "left")
          .join(_unit_titles(unit_courses, "_cu", "disc_unit"), "_cu", "left"))
     out = j.select("up_id", "edu_program_name", "level_name", "selection_year", "up_unit", "discipline_code",

@@ -75,17 +75,15 @@ def stage_plan_descriptions(plan_courses: DataFrame, plan_descriptions: DataFram
     return fresh if existing is None else upsert_by_key(existing, fresh, ["id"])
 
 
-def stage_plan_isu(plan_courses: DataFrame, plan_descriptions: DataFrame, one_id: int | None = None,
-                   existing: DataFrame | None = None) -> DataFrame:
-    """Every description row of the listed implementations (or of ``one_id``), appended; repeats kept."""
+def stage_plan_isu(plan_courses: DataFrame, plan_descriptions: DataFrame, one_id: int | None = None) -> DataFrame:
+    """Every description row of the listed implementations (or of ``one_id``), to be appended; repeats kept."""
     if one_id is not None:
         rows = plan_descriptions.where(F.col("id") == F.lit(one_id))
     else:
         worklist = listed_isu_ids(plan_courses).where(F.col("ap_isu_id").isNotNull()).select(
             F.col("ap_isu_id").alias("id")).distinct()
         rows = plan_descriptions.join(worklist, "id", "left_semi")
-    fresh = rows.select("id", *DESCRIPTION_COLUMNS, "disciplines_blocks")
-    return fresh if existing is None else existing.unionByName(fresh)
+    return rows.select("id", *DESCRIPTION_COLUMNS, "disciplines_blocks")
 
 
 def stage_markup(course_markup: DataFrame, existing: DataFrame | None = None) -> DataFrame:

@@ -27,6 +27,7 @@ class Step:
     table: str
     layer: str
     build: Callable[["Refresh"], DataFrame]
+    appends: bool = False
 
 
 class Refresh:
@@ -55,6 +56,8 @@ STEPS = [
                                                                          r.landed.plan_details)),
     Step("stg_plan_descriptions", "staging", lambda r: staging.stage_plan_descriptions(
         r.landed.plan_courses, r.landed.plan_descriptions, r.previous("stg_plan_descriptions"))),
+    Step("stg_plan_isu", "staging", lambda r: staging.stage_plan_isu(r.landed.plan_courses, r.landed.plan_descriptions),
+         appends=True),
     Step("stg_markup", "staging", lambda r: staging.stage_markup(r.landed.course_markup, r.previous("stg_markup"))),
     Step("stg_assessment_tools", "staging", lambda r: staging.stage_assessment_tools(
         r.landed.assessment_tools, r.previous("stg_assessment_tools"))),
@@ -118,7 +121,9 @@ def warehouse_refresh(spark: SparkSession, landed: Landed, root: str, run_id: st
         if path_exists(spark, marker):
             df, status = store.read(step.table), "resumed"
         else:
-            df, status = store.write(step.table, step.build(refresh)), "written"
+            built = step.build(refresh)
+            df = store.append(step.table, built, run_id) if step.appends else store.write(step.table, built)
+            status = "written"
             _mark(spark, marker)
         refresh.written[step.table] = df
         report.append(df.agg(F.count(F.lit(1)).alias("rows")).select(

@@ -235,3 +235,13 @@ class TableStore:
             writer = writer.partitionBy(*parts)
         writer.parquet(target)
         return self.spark.read.parquet(target)
+
+    def append(self, name: str, df: DataFrame, load_id: str) -> DataFrame:
+        """Add rows to the current version as the load ``load_id``; other loads' files stay as they are.
+
+        The table gains a column ``load_id``. Repeating a load replaces the rows that it wrote before.
+        """
+        target = self.path(name) or f"{self.root}/{name}/v=1"
+        rows = df.withColumn("load_id", F.lit(f"load-{load_id}"))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(target))
+        return self.spark.read.schema(rows.schema).parquet(target)

@@ -93,3 +93,19 @@ def test_table_store_skips_a_half_written_version(spark, tmp_path):
     assert store.path("t").endswith("v=1")
     store.write("t", spark.createDataFrame([(2,)], "id int"))
     assert store.path("t").endswith("v=3") and [r.id for r in store.read("t").collect()] == [2]
+
+
+def test_appended_loads_leave_earlier_files_alone(spark, data_root):
+    folder, root = str(data_root / "sf0.001"), tempfile.mkdtemp(prefix="append-")
+    store = files.TableStore(spark, root)
+
+    def written():
+        return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns
+                for d, _, names in os.walk(root) for f in names if f.endswith(".parquet")}
+
+    first = bag(jobs.stage_plan_isu(spark, folder, store=store, load_id="1").collect())
+    before = written()
+    both = bag(jobs.stage_plan_isu(spark, folder, store=store, load_id="2").collect())
+    assert first and both == bag([*first.elements(), *first.elements()])
+    assert before.items() <= written().items()
+    assert bag(jobs.stage_plan_isu(spark, folder, store=store, load_id="2").collect()) == both

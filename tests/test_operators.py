@@ -162,4 +162,4 @@ def test_left_join_skew_safe_equals_left_join(spark):
     left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k int, v string")
     right = spark.createDataFrame([(1, "x")] * 50 + [(3, "y"), (None, "z")], "rk int, w string")
     plain = left.join(right, left.k == right.rk, "left")
-    assert bag(left_join_skew_safe(left, right, "k", "rk").select(*plain.columns).collect()) == bag(plain.collect())
+    assert bag(left_join_skew_safe(left, right, "k", "rk", left.select("k")).select(*plain.columns).collect()) == bag(plain.collect())

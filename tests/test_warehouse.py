@@ -12,7 +12,7 @@ def test_refresh_resumes_after_stop(spark, data_root):
     folder = str(data_root / "sf0.01")
     root = tempfile.mkdtemp(prefix="wh-")
     first = jobs.warehouse_refresh(spark, folder, root, "run1", stop_after="dim_units")
-    assert {r.table_name for r in first.collect()} == {s.table for s in STEPS[:11]}
+    assert {r.table_name for r in first.collect()} == {s.table for s in STEPS[:[s.table for s in STEPS].index("dim_units") + 1]}
     resumed = {r.table_name: r.status for r in jobs.warehouse_refresh(spark, folder, root, "run1").collect()}
     assert resumed["dim_units"] == "resumed" and resumed["mart_course_status"] == "written"
     assert len(resumed) == len(STEPS)
