@@ -244,4 +244,7 @@ class TableStore:
         target = self.path(name) or f"{self.root}/{name}/v=1"
         rows = df.withColumn("load_id", F.lit(f"load-{load_id}"))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(target))
+        if not self.exists(name):  # replacing partitions leaves no completion mark
+            mark = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS")
+            mark.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(mark, True).close()
         return self.spark.read.schema(rows.schema).parquet(target)
