@@ -144,17 +144,18 @@ PLAN_COLUMNS = ["id", "ap_isu_id", "educational_profile", "approval_date", "year
                 "discipline_blocks_in_academic_plan_id"]
 
 
-def parse_plans(chosen: DataFrame) -> DataFrame:
+def parse_plans(chosen: DataFrame, *keep: str) -> DataFrame:
     """Typed plan columns of every chosen document (one row per fetch key; ``id`` may be null).
 
     Nested implementations and blocks ride along in ``_impls``/``_blocks`` for
-    the child tables.
+    the child tables, and so do the columns to ``keep``.
     """
     p = F.col("_p")
-    parsed = chosen.select("snapshot_date", "plan_id", F.from_json("document", PLAN).alias("_p"))
+    parsed = chosen.select("snapshot_date", "plan_id", *keep, F.from_json("document", PLAN).alias("_p"))
     typed = parsed.select(
         "snapshot_date",
         "plan_id",
+        *keep,
         to_long(p.id).alias("id"),
         to_long(p.ap_isu_id).alias("ap_isu_id"),
         F.try_element_at(p.educational_profile, F.lit(1)).alias("educational_profile"),

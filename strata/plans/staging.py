@@ -97,11 +97,14 @@ TOOL_COLUMNS = ["id", "type", "name", "description", "check_point", "deadline",
                 "descipline_sections", "evaluation_criteria", "wp_id"]
 
 
+def latest_tool_rows(assessment_tools: DataFrame) -> DataFrame:
+    """Per tool id, the landed row of the latest fetch (ties: the larger page, then the whole row)."""
+    return pick_per_key(assessment_tools, ["id"], [F.col("fetched_at"), F.col("page"), _whole_row(assessment_tools)])
+
+
 def latest_tools(assessment_tools: DataFrame) -> DataFrame:
-    """Per tool id, the row of the latest fetch (ties: the larger page, then the whole row)."""
-    latest = pick_per_key(assessment_tools, ["id"],
-                          [F.col("fetched_at"), F.col("page"), _whole_row(assessment_tools)])
-    return latest.select(*TOOL_COLUMNS)
+    """The current tools: :func:`latest_tool_rows` without page and time."""
+    return latest_tool_rows(assessment_tools).select(*TOOL_COLUMNS)
 
 
 def stage_assessment_tools(assessment_tools: DataFrame, existing: DataFrame | None = None) -> DataFrame:

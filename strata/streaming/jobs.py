@@ -1,9 +1,9 @@
 """Continuous loads: plan fetches landed as they arrive, assessment tools upserted, plan history kept current.
 
-Sources are read with ``readStream`` and a declared schema; every sink is a
-keyed upsert applied per micro-batch (``strata.streaming.upsert``), so the
-final tables do not depend on arrival order, and a stop and restart from the
-checkpoint neither loses nor repeats rows.
+Sources are read with ``readStream`` and a declared schema. Each micro-batch
+only adds its own rows (``strata.streaming.upsert``), and the winning row of a
+key is picked when a table is read. So the result does not depend on arrival
+order, and a stop and restart from the checkpoint neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -11,16 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.documents import PLAN_COLUMNS, parse_plans, valid_fetch
+from strata.operators.relational import pick_per_key
+from strata.plans.documents import PLAN_COLUMNS, parse_plans
 from strata.plans.history import history_from_parsed
 from strata.plans.landed import LANDED_SCHEMAS
 from strata.plans.landing import LANDED_COLUMNS, QUARANTINE_COLUMNS, rejection_reason
-from strata.plans.staging import TOOL_COLUMNS
-from strata.operators.scd import scd_mark_current
-from strata.sources.files import is_file, path_exists
-from strata.streaming.upsert import bucket_of, merge_partitions, replace_batch_partition, run_available
+from strata.plans.staging import latest_tool_rows, latest_tools
+from strata.session import settle
+from strata.sources.files import TableStore, is_file
+from strata.streaming.upsert import AppendedTable, replace_batch_partition, run_available
 
-TOOL_BUCKETS = 64
+DOCUMENTS = "snapshot_date date, plan_id bigint, fetched_at timestamp, document string"
 
 
 def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,15 +42,21 @@ def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trig
 # ------------------------------------------------------------------ document landing
 
 
+def documents_table(spark: SparkSession, root: str) -> AppendedTable:
+    return AppendedTable(TableStore(spark, root), "documents", DOCUMENTS, ["snapshot_date"])
+
+
+def read_landed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The latest valid document of every (run, plan) that has arrived (ties: the greatest text)."""
+    return pick_per_key(documents_table(spark, root).read(), ["snapshot_date", "plan_id"],
+                        [F.col("fetched_at"), F.col("document")]).select(*LANDED_COLUMNS)
+
+
 def land_documents_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Land one micro-batch: valid fetches upserted per (run, plan), rejects quarantined."""
-    batch = batch.persist()
-    valid = batch.where(valid_fetch()).select(*LANDED_COLUMNS)
-    merge_partitions(valid, f"{root}/documents", f"{root}/_staging/documents-{batch_id}",
-                     ["snapshot_date", "plan_id"], [F.col("fetched_at"), F.col("document")], "snapshot_date")
-    rejects = batch.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
-    replace_batch_partition(rejects.select(*QUARANTINE_COLUMNS), f"{root}/quarantine", batch_id)
-    batch.unpersist()
+    """Land one micro-batch: valid fetches are added to the documents, the others quarantined with a reason."""
+    judged = batch.withColumn("reason", rejection_reason())
+    documents_table(batch.sparkSession, root).add(judged.where("reason is null").select(*LANDED_COLUMNS))
+    replace_batch_partition(judged.where("reason is not null").select(*QUARANTINE_COLUMNS), f"{root}/quarantine", batch_id)
 
 
 def stream_document_landing(spark: SparkSession, source: str, root: str, checkpoint: str,
@@ -57,89 +64,88 @@ def stream_document_landing(spark: SparkSession, source: str, root: str, checkpo
     """Land every fetch that has arrived under ``root``; returns the landed documents."""
     stream = read_stream(spark, source, "plan_documents", max_files_per_trigger)
     run_available(stream, lambda df, i: land_documents_batch(df, i, root), checkpoint)
-    return spark.read.parquet(f"{root}/documents").select(*LANDED_COLUMNS)
+    return read_landed_documents(spark, root)
 
 
 # ------------------------------------------------------------------ assessment tools
 
 
-def upsert_tools_batch(batch: DataFrame, batch_id: int, root: str, buckets: int = TOOL_BUCKETS) -> None:
-    """Upsert one micro-batch of tool pages into the bucketed tools table (latest fetch, then page, wins)."""
-    cols = [*TOOL_COLUMNS, "page", "fetched_at"]
-    rows = batch.select(*cols).withColumn("bucket", bucket_of(["id"], buckets))
-    whole = F.struct(*[F.col(c) for c in cols])
-    merge_partitions(rows, f"{root}/tools", f"{root}/_staging/tools-{batch_id}", ["id"],
-                     [F.col("fetched_at"), F.col("page"), whole], "bucket")
+def tools_table(spark: SparkSession, root: str) -> AppendedTable:
+    return AppendedTable(TableStore(spark, root), "tools", LANDED_SCHEMAS["assessment_tools"])
 
 
 def stream_tool_upsert(spark: SparkSession, source: str, root: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply every landed tool page that has arrived; returns the current tools table."""
     stream = read_stream(spark, source, "assessment_tools", max_files_per_trigger)
-    run_available(stream, lambda df, i: upsert_tools_batch(df, i, root), checkpoint)
-    return spark.read.parquet(f"{root}/tools").select(*TOOL_COLUMNS)
+    tools = tools_table(spark, root)
+    run_available(stream, lambda df, _: tools.add(df), checkpoint)
+    return latest_tools(tools.read())
 
 
 # ------------------------------------------------------------------ plan history
 
 
-HISTORY_BUCKETS = 64
+def parsed_fetches(documents: DataFrame) -> DataFrame:
+    """The plan row of every landed fetch, with what decides which fetch wins."""
+    order = ["fetched_at", "text_hash"]
+    return parse_plans(documents.withColumn("text_hash", F.xxhash64("document")), *order).select(
+        "snapshot_date", "plan_id", *order, *PLAN_COLUMNS)
 
 
-def history_batch(batch: DataFrame, batch_id: int, root: str, buckets: int = HISTORY_BUCKETS) -> None:
-    """Land one micro-batch and bring the plan versions of the keys it touched up to date.
+def plan_rows_table(spark: SparkSession, root: str) -> AppendedTable:
+    schema = parsed_fetches(spark.createDataFrame([], DOCUMENTS)).schema
+    return AppendedTable(TableStore(spark, root), "plan_rows", schema, ["snapshot_date"])
 
-    ``plan_runs`` keeps the parsed plan row of every (run, fetch key),
-    partitioned by run; a batch re-parses only the keys it touched. Versions
-    (the history without its status) are partitioned by a hash bucket of the
-    plan id, and only the buckets holding a touched plan, or a plan whose row
-    a new winner replaced, are recomputed. Status is derived when the
-    history is read, so a new run needs no global rewrite. Every step is a
-    keyed overwrite, so a replayed batch changes nothing.
-    """
-    spark = batch.sparkSession
-    batch = batch.persist()
+
+def history_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Land one micro-batch, and add the plan rows of its valid fetches, so that no document is parsed again."""
     land_documents_batch(batch, batch_id, root)
-    keys = batch.where(valid_fetch()).select("snapshot_date", "plan_id").distinct().persist()
-    dates = [r[0] for r in keys.select("snapshot_date").distinct().collect()]
-    if dates:
-        runs_path = f"{root}/plan_runs"
-        replaced = None
-        if path_exists(spark, runs_path):
-            replaced = (spark.read.parquet(runs_path).where(F.col("snapshot_date").isin(dates))
-                        .join(keys, ["snapshot_date", "plan_id"], "left_semi").select("id"))
-        winners = (spark.read.parquet(f"{root}/documents").where(F.col("snapshot_date").isin(dates))
-                   .join(keys, ["snapshot_date", "plan_id"], "left_semi"))
-        parsed = parse_plans(winners).select("snapshot_date", "plan_id", *PLAN_COLUMNS,
-                                             F.lit(batch_id).alias("_batch")).persist()
-        touched_ids = parsed.select("id") if replaced is None else parsed.select("id").unionByName(replaced)
-        touched = [r[0] for r in touched_ids.where(F.col("id").isNotNull())
-                   .select(bucket_of(["id"], buckets).alias("b")).distinct().collect()]
-        merge_partitions(parsed, runs_path, f"{root}/_staging/plan_runs-{batch_id}",
-                         ["snapshot_date", "plan_id"], [F.col("_batch")], "snapshot_date")
-        parsed.unpersist()
-        if touched:
-            rows = (spark.read.parquet(runs_path).drop("_batch")
-                    .where(F.col("id").isNotNull() & bucket_of(["id"], buckets).isin(touched)))
-            versions = history_from_parsed(rows).drop("status").withColumn("bucket", bucket_of(["id"], buckets))
-            (versions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(f"{root}/versions"))
-    keys.unpersist()
-    batch.unpersist()
-
-
-def read_plan_history(spark: SparkSession, root: str) -> DataFrame:
-    """The plan history: every version, with ``status`` true on each plan's latest version while the
-    plan is in the latest snapshot run."""
-    runs = spark.read.parquet(f"{root}/plan_runs").where(F.col("id").isNotNull())
-    last_run = runs.select(F.max("snapshot_date")).scalar()
-    live = runs.where(F.col("snapshot_date") == F.lit(last_run)).select("id").distinct()
-    versions = spark.read.parquet(f"{root}/versions").drop("bucket")
-    return scd_mark_current(versions.withColumn("status", F.lit(None).cast("boolean")), ["id"], live)
+    valid = batch.where(rejection_reason().isNull())
+    plan_rows_table(batch.sparkSession, root).add(parsed_fetches(valid))
+
+
+def winning_plan_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The plan row of the winning fetch of every (run, plan).
+
+    Rows hold a hash of their document, not its text. Where different texts
+    share the latest time, the greatest text wins, and only those are parsed again.
+    """
+    rows = plan_rows_table(spark, root).read()
+    fields = [c for c in rows.columns if c not in ("snapshot_date", "plan_id")]
+    best = settle(rows.groupBy("snapshot_date", "plan_id").agg(
+        F.max(F.struct(*fields)).alias("_row"),
+        F.max(F.struct("fetched_at", F.bitwise_not("text_hash").alias("turned"))).alias("_least")))
+    tied = F.col("_row.text_hash") != F.bitwise_not(F.col("_least.turned"))
+    found = best.where(~tied).select("snapshot_date", "plan_id", "_row.*")
+    again = best.where(tied).select(F.col("snapshot_date").alias("_run"), F.col("plan_id").alias("_plan"))
+    if again.isEmpty():
+        return found
+    same = F.col("snapshot_date").eqNullSafe(F.col("_run")) & F.col("plan_id").eqNullSafe(F.col("_plan"))
+    texts = documents_table(spark, root).read().join(again, same, "left_semi")
+    return found.unionByName(parsed_fetches(pick_per_key(texts, ["snapshot_date", "plan_id"],
+                                                         [F.col("fetched_at"), F.col("document")])))
 
 
 def stream_plan_history(spark: SparkSession, source: str, root: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Land every fetch that has arrived; returns the history of all plans over all snapshot runs."""
     stream = read_stream(spark, source, "plan_documents", max_files_per_trigger)
     run_available(stream, lambda df, i: history_batch(df, i, root), checkpoint)
-    return read_plan_history(spark, root)
+    return history_from_parsed(winning_plan_rows(spark, root))
+
+
+# ------------------------------------------------------------------ compaction
+
+
+def compact(spark: SparkSession, root: str) -> None:
+    """Rewrite the tables that streams keep under ``root`` with the winning row of each key alone.
+
+    Later reads get cheaper; results stay the same. Run it now and then, while no stream writes there.
+    """
+    winners = {plan_rows_table: lambda _: winning_plan_rows(spark, root), tools_table: latest_tool_rows,
+               documents_table: lambda _: read_landed_documents(spark, root)}
+    for table_of, pick in winners.items():
+        table = table_of(spark, root)
+        if table.store.exists(table.name):
+            table.replace(pick(table.read()))

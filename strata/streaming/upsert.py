@@ -1,58 +1,41 @@
-"""Keyed upserts applied from a stream, one micro-batch at a time.
+"""Keyed tables that streams only add to.
 
-Each micro-batch is merged with the partitions of the target it touches:
-``existing ∪ batch`` reduced to one row per key by a latest-wins order, so
-applying the same batch twice (a replay after a restart) changes nothing.
-Only the touched partitions are rewritten (dynamic partition overwrite);
-the merged rows are first materialised in a staging folder, since Spark
-cannot overwrite a path while reading it.
+A micro-batch writes its own rows and nothing else; readers pick the winning
+row of each key. A batch that is replayed after a stop adds rows that are
+there already, which changes no winner. ``AppendedTable.replace`` compacts a
+table to its winners now and then.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from strata.operators.relational import pick_per_key
-from strata.sources.files import path_exists
+from strata.sources.files import TableStore
 
 
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    """A stable hash bucket of the key columns, used to partition keyed tables."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+class AppendedTable:
+    """One table of a store, with a declared schema, so that it can be read before any row has arrived."""
 
+    def __init__(self, store: TableStore, name: str, schema: StructType | str, partition_by: Sequence[str] = ()):
+        self.store, self.name, self.schema, self.partition_by = store, name, schema, list(partition_by)
 
-def _delete_own(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    def add(self, rows: DataFrame) -> None:
+        target = self.store.path(self.name) or f"{self.store.root}/{self.name}/v=1"
+        rows.write.mode("append").partitionBy(*self.partition_by).parquet(target)
 
+    def read(self) -> DataFrame:
+        path = self.store.path(self.name)
+        if path is None:
+            return self.store.spark.createDataFrame([], self.schema)
+        return self.store.spark.read.schema(self.schema).parquet(path)
 
-def merge_partitions(batch: DataFrame, target: str, staging: str, keys: Sequence[str], order: Sequence[Column],
-                     partition_col: str) -> None:
-    """Upsert ``batch`` into the Parquet table at ``target``, partitioned by ``partition_col``.
-
-    The touched partition values are few (snapshot dates or hash buckets, a
-    bounded set), so they are collected to prune the read of the target.
-    """
-    spark = batch.sparkSession
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    # A replay of a batch whose merge was already staged reuses it: the overwrite below may have
-    # removed a partition before its replacement landed, so the target alone is no longer complete.
-    if not path_exists(spark, f"{staging}/_SUCCESS"):
-        merged = batch
-        if path_exists(spark, target):
-            existing = spark.read.schema(batch.schema).parquet(target).where(F.col(partition_col).isin(touched))
-            merged = existing.unionByName(batch)
-        merged = pick_per_key(merged, list(keys), list(order), latest=True)
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    (spark.read.parquet(staging).select(*batch.columns).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target))
-    _delete_own(spark, staging)
+    def replace(self, rows: DataFrame) -> None:
+        """Write ``rows`` as the table's next version. No stream may add to the table meanwhile."""
+        self.store.write(self.name, rows, self.partition_by)
 
 
 def replace_batch_partition(rows: DataFrame, target: str, batch_id: int) -> None:

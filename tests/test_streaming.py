@@ -1,6 +1,7 @@
 """Streams fed in pieces, out of order and across a restart end with the batch results."""
 
 import tempfile
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -78,8 +79,72 @@ def test_replayed_batch_changes_nothing(spark, data_root):
     first, second = docs.randomSplit([0.5, 0.5], seed=7)
     streams.land_documents_batch(first, 0, out)
     streams.land_documents_batch(second, 1, out)
-    once = bag(spark.read.parquet(f"{out}/documents").collect())
+    expected = bag(jobs.land_plan_documents(spark, str(data_root / "odd")).collect())
+    assert bag(streams.read_landed_documents(spark, out).collect()) == expected
     streams.land_documents_batch(second, 1, out)
-    assert bag(spark.read.parquet(f"{out}/documents").collect()) == once
-    expected = jobs.land_plan_documents(spark, str(data_root / "odd"))
-    assert bag(spark.read.parquet(f"{out}/documents").select(*expected.columns).collect()) == bag(expected.collect())
+    assert bag(streams.read_landed_documents(spark, out).collect()) == expected
+
+
+SCHEMA = "plan_id long, snapshot_date string, fetched_at string, http_status int, document string"
+
+
+def write_fetches(spark, path, rows):
+    """Plan fetches made up for the test: (plan_id, run, hour, document)."""
+    table = spark.createDataFrame([(p, run, f"{run} {hour:02}:00:00", 200, doc) for p, run, hour, doc in rows], SCHEMA)
+    table = table.withColumns({"snapshot_date": table.snapshot_date.cast("date"), "fetched_at": table.fetched_at.cast("timestamp")})
+    table.coalesce(1).write.mode("append").parquet(path)
+
+
+FIRST = [(1, "2024-01-01", 1, '{"id": 10, "year": 2020}'), (2, "2024-01-01", 1, '{"id": 20, "year": 2020}'),
+         (3, "2024-01-01", 1, '{"id": 30, "year": 2020}')]
+# Later, plan 1 turns out to have another id, and plan 2 has a second text of the same hour.
+SECOND = [(1, "2024-01-01", 2, '{"id": 11, "year": 2020}'), (2, "2024-01-01", 1, '{"id": 20, "year": 2021}'),
+          (3, "2024-01-02", 1, '{"id": 30, "year": 2022}')]
+HISTORY = [(11, 2020, "2024-01-01", False), (20, 2021, "2024-01-01", False), (30, 2020, "2024-01-01", False),
+           (30, 2022, "2024-01-02", True)]
+
+
+def versions(history):
+    return sorted((r.id, r.year, str(r.effective_date.date()), r.status) for r in history.collect())
+
+
+@pytest.mark.parametrize("stop_after", [0, 1, 2])
+def test_history_is_right_after_a_stop_between_any_writes(spark, monkeypatch, stop_after):
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    write_fetches(spark, src, FIRST)
+    streams.stream_plan_history(spark, src, out, f"{out}/_ck")
+    write_fetches(spark, src, SECOND)
+    done = []
+
+    def stopping(write):
+        def step(*args):
+            if len(done) == stop_after:
+                raise RuntimeError("stopped for the test")
+            write(*args)
+            done.append(write)
+        return step
+
+    with monkeypatch.context() as patch:
+        patch.setattr(streams.AppendedTable, "add", stopping(streams.AppendedTable.add))
+        patch.setattr(streams, "replace_batch_partition", stopping(streams.replace_batch_partition))
+        with pytest.raises(Exception, match="stopped for the test"):
+            streams.stream_plan_history(spark, src, out, f"{out}/_ck")
+    assert versions(streams.stream_plan_history(spark, src, out, f"{out}/_ck")) == HISTORY
+
+
+def test_batches_leave_earlier_files_alone_and_compaction_keeps_results(spark):
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+
+    def files():
+        return {p: p.stat().st_mtime_ns for p in Path(out).glob("*/v=*/**/*.parquet")}
+
+    write_fetches(spark, src, FIRST)
+    streams.stream_plan_history(spark, src, out, f"{out}/_ck")
+    before = files()
+    write_fetches(spark, src, SECOND)
+    streams.stream_plan_history(spark, src, out, f"{out}/_ck")
+    assert before and before.items() < files().items()
+    streams.compact(spark, out)
+    assert streams.documents_table(spark, out).read().count() == 4
+    write_fetches(spark, src, [(2, "2024-01-01", 1, '{"id": 20, "year": 1999}')])
+    assert versions(streams.stream_plan_history(spark, src, out, f"{out}/_ck")) == HISTORY
