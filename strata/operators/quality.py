@@ -69,12 +69,14 @@ def unpivot_text(df: DataFrame) -> DataFrame:
 def distinct_values(df: DataFrame, max_listed: int = 10) -> DataFrame:
     """Per column: distinct values (null counting as one) and, when there are at most ``max_listed``,
     the sorted values joined by ``'; '`` with null written ``null`` and first."""
-    values = unpivot_text(df).groupBy("column", "value").agg(F.lit(1).alias("_one"))
-    counts = values.groupBy("column").agg(F.count(F.lit(1)).alias("unique_values_count"))
+    # Two hashes stand for each text, so that long texts are not shuffled just to be counted.
+    text = unpivot_text(df)
+    hashes = text.select("column", F.xxhash64("value").alias("_a"), F.xxhash64(F.lit(1), "value").alias("_b")).distinct()
+    counts = hashes.groupBy("column").agg(F.count(F.lit(1)).alias("unique_values_count"))
     # One row per column of the input: bounded by the schema, safe to broadcast.
     small = F.broadcast(counts.where(F.col("unique_values_count") <= max_listed).select("column"))
     entry = F.struct(F.col("value").isNotNull().alias("_has"), F.coalesce("value", F.lit("")).alias("_v"))
-    listed = (values.join(small, "column", "left_semi").groupBy("column")
+    listed = (text.join(small, "column", "left_semi").distinct().groupBy("column")
               .agg(F.array_sort(F.collect_list(entry)).alias("_vals")))
     listed = listed.select("column", F.array_join(
         F.transform("_vals", lambda e: F.when(e["_has"], e["_v"]).otherwise(F.lit("null"))), "; ")
