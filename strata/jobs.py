@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from strata.operators import quality
 from strata.operators.relational import clear_table as _clear_table
 from strata.operators.relational import duplicate_rows, sample_rows, union_by_name
-from strata.plans import detail, field_rules, history, landing, marts, reports, staging
+from strata.plans import detail, documents, field_rules, history, landing, marts, reports, staging
 from strata.plans.documents import ENTITY_TABLES, Shredder, latest_valid_documents, module_tree_paths as _paths
-from strata.plans.landed import Landed
+from strata.plans.landed import LIST_RESPONSES, Landed
 from strata.session import scratch_path
 from strata.sources import files
 
@@ -96,6 +96,12 @@ def stage_courses_by_year(spark, folder, academic_year: str = "2022/2023", store
                                                                      academic_year))
 
 
+def stage_work_programs(spark, folder, store=None):
+    st = _store(spark, "work_programs", store)
+    responses = spark.read.schema(LIST_RESPONSES).parquet(f"{folder}/list_responses.parquet")
+    return st.write("work_programs", staging.stage_work_programs(responses))
+
+
 def stage_practice(spark, folder, snapshot_date: str = LATEST_RUN, store=None):
     """The practice list of the latest run, conformed to the staging practice table and replaced."""
     practice = _shredder(spark, folder, snapshot_date, persist_parents=False).table("practice")
@@ -286,6 +292,22 @@ extract_zuns_for_wp = _extract("zuns_for_wp")
 extract_zuns_in_wp = _extract("zuns_in_wp")
 
 
+def extract_all_implementations(spark, folder, snapshot_date: str = LATEST_RUN):
+    """Every implementation of every plan of one snapshot run."""
+    return documents.extract_all_implementations(_shredder(spark, folder, snapshot_date, persist_parents=False).plans)
+
+
+def plan_curriculum(spark, folder, snapshot_date: str = LATEST_RUN):
+    """Where each plan of one snapshot run lists its courses, practices and final examinations."""
+    return documents.plan_curriculum(latest_valid_documents(Landed(spark, folder).plan_documents, [snapshot_date]))
+
+
+def prerequisite_coverage(spark, folder, snapshot_date: str = LATEST_RUN):
+    """Whether each plan teaches what its courses require in an earlier semester."""
+    markup = staging.stage_markup(Landed(spark, folder).course_markup)
+    return marts.prerequisite_coverage(plan_curriculum(spark, folder, snapshot_date), markup)
+
+
 def shred_plan_documents(spark, folder, snapshot_date: str = LATEST_RUN, store=None):
     """All thirteen entity tables of one run written to the store; returns (table_name, rows) per table."""
     sh = _shredder(spark, folder, snapshot_date)
@@ -403,6 +425,10 @@ def check_entity_rules(spark, folder, snapshot_date: str = LATEST_RUN):
     return field_rules.check_entity_rules({n: sh.table(n) for n in ENTITY_TABLES if not n.startswith("zuns_")})
 
 
+def unmatched_keys(spark, folder):
+    return reports.unmatched_keys(Landed(spark, folder))
+
+
 def check_constraints(spark, folder):
     return reports.check_constraints(Landed(spark, folder))
 

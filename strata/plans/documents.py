@@ -207,15 +207,10 @@ IMPLEMENTATION_COLUMNS = ["id", "year", "qualification", "title", "plan_type", "
                           "editors_id", "structural_unit_id"]
 
 
-def extract_implementations(plans: DataFrame) -> DataFrame:
-    """Each plan's first implementation, one row per field of study (or one with a null field)."""
+def _implementation_fields(field_of_study: Column) -> list[Column]:
+    """The columns of an implementation ``_i``."""
     i = F.col("_i")
-    first = _first_implementations(plans)
-    rows = first.select(
-        "snapshot_date", "plan_id", "_i",
-        F.explode_outer(F.when(F.size(i.field_of_study) > 0, i.field_of_study)).alias("_f"))
-    return rows.select(
-        "snapshot_date",
+    return [
         to_long(i.id).alias("id"),
         to_int(i.year).alias("year"),
         i.qualification.alias("qualification"),
@@ -226,10 +221,27 @@ def extract_implementations(plans: DataFrame) -> DataFrame:
         _bool(i.military_department).alias("military_department"),
         i.university_partner.alias("university_partner"),
         to_long(i.ap_isu_id).alias("ap_isu_id"),
-        to_long(F.col("_f.id")).alias("field_of_study_id"),
+        field_of_study.alias("field_of_study_id"),
         ids_of(i.editors).alias("editors_id"),
         to_long(i.structural_unit.getField("id")).alias("structural_unit_id"),
-    )
+    ]
+
+
+def extract_implementations(plans: DataFrame) -> DataFrame:
+    """Each plan's first implementation, one row per field of study (or one with a null field)."""
+    i = F.col("_i")
+    first = _first_implementations(plans)
+    rows = first.select(
+        "snapshot_date", "plan_id", "_i",
+        F.explode_outer(F.when(F.size(i.field_of_study) > 0, i.field_of_study)).alias("_f"))
+    return rows.select("snapshot_date", *_implementation_fields(to_long(F.col("_f.id"))))
+
+
+def extract_all_implementations(plans: DataFrame) -> DataFrame:
+    """Every implementation of every plan, by its place in the plan's list; those without an id are left out."""
+    rows = plans.select(F.col("id").alias("plan_id"), F.posexplode("_impls").alias("position", "_i"))
+    return rows.where(to_long(F.col("_i.id")).isNotNull()).select(
+        "plan_id", "position", *_implementation_fields(ids_of(F.col("_i.field_of_study"))))
 
 
 def extract_fields_of_study(plans: DataFrame) -> DataFrame:
@@ -287,7 +299,7 @@ def module_occurrences(blocks: DataFrame, schema: T.StructType = MODULE, max_dep
     """Every module object under the given blocks, at every depth.
 
     ``blocks`` needs ``plan_id``, ``block_id``, ``block_pos`` and ``_modules``
-    (raw JSON list). Rows: plan_id, block_id, depth, position (block index
+    (raw JSON list); ``block_id`` may be of any type. Rows: plan_id, block_id, depth, position (block index
     down to the object), module_id, parent_id, root_id and the parsed ``_m``.
     """
     def is_object(raw: Column) -> Column:
@@ -531,21 +543,56 @@ def shred_documents(chosen: DataFrame, max_depth: int | None = None) -> dict[str
     return Shredder(chosen, max_depth).tables()
 
 
+def document_blocks(chosen: DataFrame) -> DataFrame:
+    """Every block of the chosen documents; ``block_id`` holds its id and name."""
+    block = T.StructType(_text("id", "name") + [T.StructField("modules_in_discipline_block", RAW_LIST)])
+    plan = T.StructType([T.StructField("discipline_blocks_in_academic_plan", T.ArrayType(block))])
+    rows = chosen.select("snapshot_date", "plan_id", F.posexplode(
+        F.from_json("document", plan).getField("discipline_blocks_in_academic_plan")).alias("block_pos", "_b"))
+    return rows.where(F.col("_b").isNotNull()).select(
+        "snapshot_date", "plan_id", F.struct(to_long(F.col("_b.id")).alias("id"), F.col("_b.name").alias("name")).alias("block_id"),
+        "block_pos", F.col("_b.modules_in_discipline_block").alias("_modules"))
+
+
 def module_tree_paths(chosen: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Every module occurrence of the chosen documents with its depth, parent, root and position."""
-    blocks = (chosen.select("snapshot_date", "plan_id", F.from_json("document", T.StructType([
-        T.StructField("discipline_blocks_in_academic_plan", T.ArrayType(T.StructType(
-            _text("id") + [T.StructField("modules_in_discipline_block", RAW_LIST)])))])).alias("_p"))
-        .select("snapshot_date", "plan_id",
-                F.posexplode("_p.discipline_blocks_in_academic_plan").alias("block_pos", "_b"))
-        .where(F.col("_b").isNotNull())
-        .select("snapshot_date", "plan_id", to_long(F.col("_b.id")).alias("block_id"), F.col("block_pos").cast("int"),
-                F.col("_b.modules_in_discipline_block").alias("_modules")))
-    occ = module_occurrences(blocks, MODULE_LINKS, max_depth=max_depth)
-    return occ.select("plan_id", "position", "block_id", "module_id", "parent_id", "root_id",
+    occ = module_occurrences(document_blocks(chosen), MODULE_LINKS, max_depth=max_depth)
+    return occ.select("plan_id", "position", F.col("block_id.id").alias("block_id"), "module_id", "parent_id", "root_id",
                       F.col("depth").cast("int").alias("depth"))
 
 
+_ITEMS = T.ArrayType(T.StructType(_text("id", "discipline_code", "title")))
+TAUGHT_BLOCK = T.StructType(
+    _text("change_type", "credit_units") + [T.StructField("semester_start", RAW_LIST)]
+    + [T.StructField(name, _ITEMS) for name in ("work_program", "practice", "gia")])
+
+
+def plan_curriculum(chosen: DataFrame, max_depth: int | None = None) -> DataFrame:
+    """Every course, practice and final examination in the chosen documents, with its block, module and semesters.
+
+    One row per place where a plan lists it: ``position`` leads from the block
+    down to the module, then to the change block and the item.
+    """
+    occ = module_occurrences(document_blocks(chosen), MODULE, max_depth=max_depth)
+    rows = occ.select("plan_id", "position", "block_id", "module_id", F.col("_m.name").alias("module_name"),
+                      F.posexplode("_m.change_blocks_of_work_programs_in_modules").alias("_at", "_raw"))
+    c = F.from_json("_raw", TAUGHT_BLOCK)
+
+    def items(kind: str, field: str) -> Column:
+        return F.transform(F.col("_c")[field], lambda x, i: F.struct(
+            F.lit(kind).alias("kind"), i.alias("_item"), x.isNotNull().alias("_there"), to_long(x["id"]).alias("item_id"),
+            to_long(x["discipline_code"]).alias("discipline_code"), x["title"].alias("title")))
+
+    lists = F.array(items("course", "work_program"), items("practice", "practice"), items("gia", "gia"))
+    listed = rows.select("*", c.alias("_c")).select("*", F.inline(F.flatten(F.array_compact(lists)))).where("_there")
+    return listed.select(
+        "plan_id", "kind", F.concat("position", F.array("_at", "_item")).alias("position"),
+        F.col("block_id.id").alias("block_id"), F.col("block_id.name").alias("block_name"), "module_id", "module_name",
+        F.col("_c.change_type").alias("change_type"),
+        F.transform("_c.semester_start", lambda x: to_int(x)).alias("semester_start"),
+        F.col("_c.credit_units").alias("credit_units"), "item_id", "discipline_code", "title")
+
+
 # ------------------------------------------------------------------ SQL statements
 # DuckDB SQL over the landed tables: the module tree walked with a recursive query.
 

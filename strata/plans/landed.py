@@ -39,6 +39,9 @@ LANDED_SCHEMAS: dict[str, str] = {
 
 LANDED_TABLES = tuple(LANDED_SCHEMAS)
 
+#: Raw responses of the paged endpoints, before anything is landed from them.
+LIST_RESPONSES = "response_id bigint, endpoint string, page int, http_status int, fetched_at timestamp, body string"
+
 
 def landed_schema(name: str) -> T.StructType:
     return T.StructType.fromDDL(LANDED_SCHEMAS[name])

@@ -10,7 +10,7 @@ assessment tools).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,8 +38,9 @@ from strata.plans.staging import (
     sql_json_list,
     stage_courses_by_year,
 )
+from strata.session import settle
 
-DEFAULT_LINK_PREFIX = "/work-program/"
+DEFAULT_LINK_PREFIX = "work-program/"
 
 
 def _unit_titles(unit_courses: DataFrame, id_alias: str, title_alias: str) -> DataFrame:
@@ -135,7 +136,7 @@ def mart_office_report(plans: DataFrame, pairs: DataFrame, courses: DataFrame, u
          .join(_unit_titles(unit_courses, "_uid", "unit_title"), F.col("unit_id") == F.col("_uid"), "left")
          .join(ed, F.col("_cid") == F.col("_ewp"), "left")
          .join(m, F.col("discipline_code") == F.col("_mcode"), "left"))
-    link = F.concat(F.lit(link_prefix), F.col("_cid").cast("string"))
+    link = F.concat(F.lit(link_prefix), F.col("wp_id").cast("string"))
     rows = j.select("up_id", "edu_program_name", "discipline_code", "wp_title", "unit_title", "state_name",
                     presence_flag("wp_description").alias("description_flag"), "prerequisites_cnt", "outcomes_cnt",
                     "_n", link.alias("link"))
@@ -272,6 +273,33 @@ def worklist_markup_refresh(markup: DataFrame, plans: DataFrame, pairs: DataFram
     return sort_rows(codes, ["discipline_code"], [True])
 
 
+MARKED_ITEMS = "array<struct<item: struct<id: string>>>"
+
+
+def marked_items(markup: DataFrame, field: str) -> DataFrame:
+    """(course_id, item_id): the distinct items that a course's markup lists as prerequisites or outcomes."""
+    items = F.from_json(field, MARKED_ITEMS)["item"]["id"]
+    rows = markup.select(F.col("id").alias("course_id"), F.explode(items).alias("_id"))
+    return rows.select("course_id", to_long("_id").alias("item_id")).where("item_id is not null").distinct()
+
+
+def prerequisite_coverage(curriculum: DataFrame, markup: DataFrame) -> DataFrame:
+    """Per plan, course and prerequisite: when another course of the plan first teaches it, and if that is early enough."""
+    courses = curriculum.where("kind = 'course' and item_id is not null").groupBy(
+        "plan_id", F.col("item_id").alias("course_id")).agg(F.min(F.array_min("semester_start")).alias("semester"))
+    courses = settle(courses.where("semester is not null"))
+    # The two earliest courses that teach an item suffice: one of them is another course.
+    earliest = Window.partitionBy("plan_id", "item_id").orderBy("semester", "course_id")
+    taught = courses.join(marked_items(markup, "outcomes"), "course_id").withColumn(
+        "_n", F.row_number().over(earliest)).where("_n <= 2").groupBy("plan_id", "item_id").agg(
+        F.min_by("course_id", "_n").alias("_first"), F.min("semester").alias("_early"),
+        F.max(F.when(F.col("_n") == 2, F.col("semester"))).alias("_next"))
+    needed = courses.join(marked_items(markup, "prerequisites"), "course_id").join(taught, ["plan_id", "item_id"], "left")
+    taught_in = F.when(F.col("_first") == F.col("course_id"), F.col("_next")).otherwise(F.col("_early"))
+    return needed.select("plan_id", "course_id", "item_id", "semester", taught_in.alias("taught_in"),
+                         F.coalesce(taught_in < F.col("semester"), F.lit(False)).alias("covered"))
+
+
 LIST_IMPLEMENTATION = T.ArrayType(T.StructType([T.StructField("id", T.StringType()),
                                                 T.StructField("ap_isu_id", T.StringType())]))
 
@@ -383,7 +411,7 @@ t AS (SELECT p.id AS up_id, p.edu_program_name, c.discipline_code, c.wp_title, u
              c.wp_status AS state_name,
              CAST(CASE WHEN c.wp_description IS NULL THEN 0 ELSE 1 END AS INTEGER) AS description_flag,
              m.prerequisites_cnt, m.outcomes_cnt, ce.editor_id,
-             '{DEFAULT_LINK_PREFIX}' || CAST(c.id AS VARCHAR) AS link
+             '{DEFAULT_LINK_PREFIX}' || CAST(pr.wp_id AS VARCHAR) AS link
       FROM p LEFT JOIN pr ON pr.up_id = p.id LEFT JOIN c ON c.id = pr.wp_id
       LEFT JOIN unit_courses uc ON uc.id = c.unit_id LEFT JOIN course_editors ce ON ce.wp_id = c.id
       LEFT JOIN m ON CAST(m.discipline_code AS VARCHAR) = c.discipline_code

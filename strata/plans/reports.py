@@ -50,6 +50,42 @@ ON_CHECK_VALUES = ("in_work", "on_check", "verified")
 STATUS_CODES = ("WK", "AC", "RE", "EX", "AR")
 
 
+#: Keys that refer to another landed table.
+REFERENCES = [
+    ("plan_details.id", "plan_courses.id"),
+    ("year_courses.request_plan_id", "plan_courses.id"),
+    ("year_courses.ap_isu_id", "plan_descriptions.id"),
+    ("course_markup.id", "course_details.id"),
+    ("assessment_tools.wp_id", "course_details.id"),
+    ("course_editors.wp_id", "course_details.id"),
+    ("online_courses.discipline_code", "course_markup.discipline_code"),
+    ("plan_descriptions.training_period", "levels.training_period"),
+]
+
+
+def unmatched_keys(landed) -> DataFrame:
+    """Per reference between landed tables: rows with a key, and rows and distinct keys that match nothing."""
+    found = []
+    for child, parent in REFERENCES:
+        (rows, key), (others, other_key) = child.split("."), parent.split(".")
+        # Counted before the join, so that a key with many rows is one row there.
+        keys = landed.table(rows).groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_n")).where("_key is not null")
+        known = landed.table(others).select(F.col(other_key).alias("_key"), F.lit(True).alias("_known")).distinct()
+        lost = F.col("_known").isNull()
+        found.append(keys.join(known, "_key", "left").agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("filled_rows"),
+            F.coalesce(F.sum(F.when(lost, F.col("_n"))), F.lit(0)).alias("unmatched_rows"),
+            F.count_if(lost).alias("unmatched_values")).select(F.lit(child).alias("child"), F.lit(parent).alias("parent"), "*"))
+    return union_by_name(*found)
+
+
+UNMATCHED_KEYS_SQL = " UNION ALL ".join(f"""
+SELECT '{child}' AS child, '{parent}' AS parent, count(k) AS filled_rows, count(k) FILTER (NOT known) AS unmatched_rows,
+       count(DISTINCT k) FILTER (NOT known) AS unmatched_values
+FROM (SELECT {child} AS k, EXISTS (SELECT 1 FROM {parent.split(".")[0]} p WHERE p.{parent.split(".")[1]} = {child}) AS known
+      FROM {child.split(".")[0]})""" for child, parent in REFERENCES)
+
+
 def check_constraints(landed) -> DataFrame:
     """Violations of the declared uniqueness, length, enumeration and bound rules, one row per rule."""
     details = landed.plan_details

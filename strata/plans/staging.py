@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.json import to_long
+from strata.functions.json import json_is_object, to_long
 from strata.operators.relational import group_collect, pick_per_key
 from strata.sources.files import conform_schema, upsert_by_key
 
@@ -112,6 +112,21 @@ def stage_assessment_tools(assessment_tools: DataFrame, existing: DataFrame | No
     return fresh if existing is None else upsert_by_key(existing, fresh, ["id"])
 
 
+def response_items(list_responses: DataFrame, endpoint: str) -> DataFrame:
+    """(item, fetched_at): every result, as JSON text, in the complete responses of one paged endpoint."""
+    complete = (F.col("endpoint") == endpoint) & (F.col("http_status") == 200) & json_is_object("body")
+    return list_responses.where(complete).select(
+        F.explode(F.from_json("body", "results array<string>")["results"]).alias("item"), "fetched_at")
+
+
+def stage_work_programs(list_responses: DataFrame) -> DataFrame:
+    """The plan list from raw responses, its two arrays kept as compact JSON text."""
+    arrays = ("academic_plan_in_field_of_study", "wp_in_academic_plan")
+    return response_items(list_responses, "academic_plan").select(
+        to_long(F.get_json_object("item", "$.id")).alias("id"),
+        *[F.get_json_object("item", f"$.{name}").alias(name) for name in arrays], F.col("fetched_at").alias("update_ts"))
+
+
 PRACTICE_STAGE = (
     "id bigint, discipline_code bigint, title string, year int, authors string, language string, "
     "qualification string, kind_of_practice string, format_practice string, ze_v_sem string, "

@@ -38,6 +38,7 @@ CASES = [
     (jobs.worklist_markup_refresh, marts.WORKLIST_MARKUP_REFRESH_SQL),
     (jobs.worklist_active_plans, marts.WORKLIST_ACTIVE_PLANS_SQL),
     (jobs.worklist_isu_ids, marts.WORKLIST_ISU_IDS_SQL),
+    (jobs.unmatched_keys, reports.UNMATCHED_KEYS_SQL),
     (jobs.land_plan_documents, landing.LAND_PLAN_DOCUMENTS_SQL),
     (jobs.extract_plans, history.EXTRACT_PLANS_SQL),
     (jobs.extract_blocks, documents.EXTRACT_BLOCKS_SQL),
