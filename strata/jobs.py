@@ -96,17 +96,18 @@ def stage_courses_by_year(spark, folder, academic_year: str = "2022/2023", store
                                                                      academic_year))
 
 
+def _list_responses(spark, folder):
+    return spark.read.schema(LIST_RESPONSES).parquet(f"{folder}/list_responses.parquet")
+
+
 def stage_work_programs(spark, folder, store=None):
-    st = _store(spark, "work_programs", store)
-    responses = spark.read.schema(LIST_RESPONSES).parquet(f"{folder}/list_responses.parquet")
-    return st.write("work_programs", staging.stage_work_programs(responses))
+    st = _store(spark, "stage_work_programs", store)
+    return st.write("work_programs", staging.stage_work_programs(_list_responses(spark, folder)))
 
 
-def stage_practice(spark, folder, snapshot_date: str = LATEST_RUN, store=None):
-    """The practice list of the latest run, conformed to the staging practice table and replaced."""
-    practice = _shredder(spark, folder, snapshot_date, persist_parents=False).table("practice")
+def stage_practice(spark, folder, store=None):
     st = _store(spark, "stage_practice", store)
-    return st.write("practice", staging.stage_practice(practice))
+    return st.write("practice", staging.stage_practice(_list_responses(spark, folder)))
 
 
 # ------------------------------------------------------------------ detail layer

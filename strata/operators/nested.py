@@ -33,18 +33,6 @@ def explode_columns(df: DataFrame, columns: Sequence[str], with_position: bool =
     return out
 
 
-def entity_id(c: Column, id_field: str = "id") -> Column:
-    """The id of a nested object (null when the object is null or has no id); see :func:`entity_ids` for lists."""
-    return c.getField(id_field)
-
-
-def entity_ids(c: Column, id_field: str = "id", cast: str = "bigint") -> Column:
-    """List of objects -> list of their ids, in order; null when empty, null, or any id is missing."""
-    ids = F.transform(c, lambda x: x.getField(id_field).cast(cast))
-    ok = (F.size(c) > 0) & F.forall(c, lambda x: x.isNotNull() & x.getField(id_field).isNotNull())
-    return F.when(c.isNotNull() & ok, ids)
-
-
 def json_unnest(df: DataFrame, column: str, element: T.StructType, keep: Sequence[str] | None = None) -> DataFrame:
     """One row per element of a JSON array text (``json_array_elements``).
 

@@ -118,11 +118,6 @@ def flag_last_per_key(df: DataFrame, keys: Sequence[str], order: Column | str, f
     return out.select(*[tagged[f"`{c}`"] for c in df.columns], flagged)
 
 
-def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Distinct rows (or distinct values of ``columns``)."""
-    return (df.select(*columns) if columns else df).distinct()
-
-
 # ------------------------------------------------------------ duplicates, keys
 
 

@@ -538,11 +538,6 @@ class Shredder:
         return {name: self.table(name, with_run) for name in ENTITY_TABLES}
 
 
-def shred_documents(chosen: DataFrame, max_depth: int | None = None) -> dict[str, DataFrame]:
-    """All thirteen entity tables of the chosen documents of one snapshot run."""
-    return Shredder(chosen, max_depth).tables()
-
-
 def document_blocks(chosen: DataFrame) -> DataFrame:
     """Every block of the chosen documents; ``block_id`` holds its id and name."""
     block = T.StructType(_text("id", "name") + [T.StructField("modules_in_discipline_block", RAW_LIST)])

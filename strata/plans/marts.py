@@ -21,11 +21,9 @@ from strata.operators.relational import left_join_skew_safe, not_in, sort_rows
 from strata.plans import detail
 from strata.plans.detail import (
     bridge_course_plan,
-    bridge_plan_editor,
     course_plan_pairs,
     dim_course_markup,
     dim_courses_scd,
-    dim_editors,
     dim_plan_descriptions,
     dim_plans_scd,
     dim_units,

@@ -127,15 +127,22 @@ def stage_work_programs(list_responses: DataFrame) -> DataFrame:
         *[F.get_json_object("item", f"$.{name}").alias(name) for name in arrays], F.col("fetched_at").alias("update_ts"))
 
 
-PRACTICE_STAGE = (
-    "id bigint, discipline_code bigint, title string, year int, authors string, language string, "
-    "qualification string, kind_of_practice string, format_practice string, ze_v_sem string, "
-    "evaluation_tools_v_sem string")
+#: The columns of the staged practice list; all but the id are text.
+PRACTICE_FIELDS = """
+id discipline_code title year authors op_leader language qualification kind_of_practice type_of_practice
+way_of_doing_practice format_practice features_content_and_internship features_internship
+additional_reporting_materials form_of_certification_tools passed_great_mark passed_good_mark
+passed_satisfactorily_mark not_passed_mark evaluation_tools_current_control prac_isu_id ze_v_sem
+evaluation_tools_v_sem number_of_semesters practice_base structural_unit editors bibliographic_reference
+prerequisites outcomes
+""".split()
 
 
-def stage_practice(practice: DataFrame) -> DataFrame:
-    """The practice list conformed to the staging practice table (declared columns and types)."""
-    return conform_schema(practice, PRACTICE_STAGE)
+def stage_practice(list_responses: DataFrame) -> DataFrame:
+    """The practice list from raw responses; nested values stay JSON text, as sent."""
+    sent = F.from_json("item", ", ".join(f"{name} string" for name in PRACTICE_FIELDS))
+    rows = response_items(list_responses, "practice").select(sent.alias("_p")).select("_p.*")
+    return conform_schema(rows, ", ".join(["id bigint", *(f"{name} string" for name in PRACTICE_FIELDS[1:])]))
 
 
 def stage_courses_by_year(year_courses: DataFrame, academic_year: str = "2022/2023") -> DataFrame:
@@ -154,7 +161,8 @@ def stage_courses_by_year(year_courses: DataFrame, academic_year: str = "2022/20
 __all__ = [
     "stage_course_lists", "stage_unit_courses", "stage_course_detail", "stage_plan_detail",
     "stage_plan_descriptions", "stage_plan_isu", "stage_markup", "stage_assessment_tools",
-    "stage_courses_by_year", "stage_practice", "listed_isu_ids", "current_plan_details", "latest_tools", "group_collect",
+    "stage_courses_by_year", "stage_practice", "stage_work_programs",
+    "listed_isu_ids", "current_plan_details", "latest_tools", "group_collect",
 ]
 
 

@@ -7,7 +7,6 @@ current one, so a failure mid-write leaves the previous version intact.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterable, Sequence
 
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.session import ensure_dir, is_local_path, local_dir
+from strata.session import ensure_dir
 
 # ------------------------------------------------------------------ CSV
 
@@ -138,8 +137,6 @@ def read_snapshot(spark: SparkSession, path: str, date: str | None = None, date_
     return df.where(F.col(date_col) == F.lit(date).cast("date")) if date else df
 
 
-
-
 # ------------------------------------------------------------------ upsert
 
 

@@ -85,3 +85,25 @@ def test_work_programs_keep_arrays_as_compact_text(spark):
             (4, "academic_plan", 3, 500, NOON, body), (5, "academic_plan", 4, 200, NOON, None)]
     got = staging.stage_work_programs(spark.createDataFrame(rows, LIST_RESPONSES)).collect()
     assert sorted(map(tuple, got)) == [(1, "[]", '[{"title":"Ж Ж","id":"2","x":null}]', NOON), (3, None, None, NOON)]
+
+
+def test_practices_are_staged_as_text(spark):
+    body = '{"results": [{"id": 4, "year": 2021, "editors": [{"id":1}], "title": null, "more": 1}, {"id": "5"}]}'
+    rows = [(1, "practice", 1, 200, NOON, body), (2, "practice", 2, 200, NOON, body[:-3]), (3, "academic_plan", 1, 200, NOON, body)]
+    got = staging.stage_practice(spark.createDataFrame(rows, LIST_RESPONSES))
+    assert got.columns == staging.PRACTICE_FIELDS
+    assert sorted((r.id, r.year, r.editors, r.title) for r in got.collect()) == [(4, "2021", '[{"id":1}]', None), (5, None, None, None)]
+
+
+def test_office_report_keeps_plans_and_courses_without_details(spark):
+    plans = spark.createDataFrame([(1, "P", 2022), (2, "Q", 2022), (3, "R", 2021)], "id long, edu_program_name string, selection_year int")
+    pairs = spark.createDataFrame([(10, 1), (11, 1), (10, 3)], "wp_id long, up_id long")
+    courses = spark.createDataFrame([(10, "77", "C", 5, "s", "d")],
+                                    "id long, discipline_code string, wp_title string, unit_id long, wp_status string, wp_description string")
+    editors = spark.createDataFrame([(10, 1), (10, 1), (10, None)], "wp_id long, editor_id long")
+    units = spark.createDataFrame([(5, "U", None)], "id long, title string, work_programs string")
+    markup = spark.createDataFrame([(77, 2, 0)], "discipline_code long, prerequisites_cnt int, outcomes_cnt int")
+    got = marts.mart_office_report(plans, pairs, courses, units, editors, markup, link_prefix="/x/").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([
+        (1, "P", "77", "C", "U", "s", 1, 2, 0, 2, "/x/10"), (1, "P", None, None, None, None, 0, None, None, 0, "/x/11"),
+        (2, "Q", None, None, None, None, 0, None, None, 0, None)], key=str)

@@ -61,7 +61,6 @@ CASES = [
     (jobs.scd_key_history, history.SCD_KEY_HISTORY_SQL),
     (jobs.snapshot_diff_plans, history.SNAPSHOT_DIFF_PLANS_SQL),
     (jobs.stability_report, history.STABILITY_REPORT_SQL),
-    (jobs.stage_practice, documents.EXTRACT_PRACTICE_SQL),
     (jobs.shred_plan_documents, history.SHRED_PLAN_DOCUMENTS_SQL),
     (jobs.load_entity_folder, history.LOAD_ENTITY_FOLDER_SQL),
     (jobs.duplicate_report, reports.DUPLICATE_REPORT_SQL),
