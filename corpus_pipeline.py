@@ -24,8 +24,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest id. Rows without an id stay."""
-    copies = near_copies.near_copy_groups(docs).where("not kept").select("doc_id").distinct()
+    """One document of each group of near copies (80 % of shingles shared), that with the smallest id. Rows without an id stay."""
+    copies = near_copies.near_copy_groups(docs, percent=80).where("not kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -3,6 +3,7 @@
 import tempfile
 
 import corpus_pipeline
+from tests.llm.conftest import SCHEMA, words
 
 
 def test_every_stage_takes_odd_rows_and_acts(spark, docs, none):
@@ -22,3 +23,10 @@ def test_every_stage_takes_odd_rows_and_acts(spark, docs, none):
     assert left[2] == left[1] and left[3] < left[2] and left[4] == left[3]
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, none, folder).count() == 0
+
+
+def test_near_copies_that_share_four_fifths_are_dropped(spark):
+    text = words(1, 120).split()
+    edited = text[:109] + words(2, 11).split()  # shares 105 of 127 shingles
+    table = spark.createDataFrame([(i, " ".join(t), "en", "a", 1, None) for i, t in enumerate([text, edited, words(3, 120).split()])], SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, table, "").collect()} == {0, 2}
