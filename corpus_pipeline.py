@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import curriculum, near_copies, packing, repeated_phrases, toxicity
+from strata.llm.groups import number_rows, row_key
 from strata.llm.jobs import tokenizer_file
 from strata.session import scratch_path
 
@@ -37,10 +38,10 @@ def drop_repeated_phrases(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix takes them, in training order. One that its source's target cuts is taken whole."""
-    plan = curriculum.plan_curriculum(docs).groupBy("doc_id").agg(
-        F.first("position").alias("first"), F.first("repeat_position").alias("again"))
-    turns = plan.select(F.col("doc_id").alias("_id"), F.explode(F.array_compact(F.array("first", "again"))).alias("_turn"))
-    return docs.join(turns, docs["doc_id"].eqNullSafe(turns["_id"])).orderBy("_turn", "_id").select(docs.columns)
+    plan = curriculum.plan_curriculum(docs.withColumn("_row", row_key(docs)), row="_row")
+    turns = plan.groupBy("_row").agg(F.collect_list(F.array_compact(F.array("position", "repeat_position"))).alias("_turns"))
+    return number_rows(docs).join(turns, "_row").withColumn("_turn", F.explode(F.element_at("_turns", F.col("_copy")))).orderBy(
+        "_turn", "doc_id", "_row").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -68,7 +68,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, total_s
 
 
 def plan_curriculum(docs: DataFrame, weights: Sequence[float] = WEIGHTS, schedules: Sequence[Sequence[float]] = SCHEDULES,
-                    total_share: float = 1.5, seed: int = 17) -> DataFrame:
+                    total_share: float = 1.5, seed: int = 17, row: str | None = None) -> DataFrame:
     """How much of each document the mix takes, and when. One row per document, in training order.
 
     Reads doc_id, source and text. Within a source, documents follow each other
@@ -77,13 +77,17 @@ def plan_curriculum(docs: DataFrame, weights: Sequence[float] = WEIGHTS, schedul
     inside a document if need be, at its target. Returns doc_id, source, size,
     source_size, target, taken, position and repeat_position; the positions are
     null for a pass that doesn't reach the document. A null text has size 0, a
-    null source is a source of its own, and repeated rows each count.
+    null source is a source of its own, and repeated rows each count. ``row``
+    names a column that tells apart rows with equal or missing doc_id: it is
+    returned as well, and settles their order.
     """
     spark = docs.sparkSession
     work_root(spark)
+    own = [row] if row else []
+    nameless = [F.when(F.col("doc_id").isNull(), F.col(c)) for c in own]
     sized = docs.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
+        F.xxhash64(F.lit(seed), "doc_id", *nameless).alias("draw"), *own,
     ).checkpoint()
     targets = source_targets(sized, weights, total_share)
     spread = sized.join(targets, sized.source.eqNullSafe(targets.source)).drop(targets.source).withColumn(
@@ -92,7 +96,7 @@ def plan_curriculum(docs: DataFrame, weights: Sequence[float] = WEIGHTS, schedul
     ranges = ranges.select(
         F.col("source").alias("of"), F.col("range").alias("at"),
         (F.sum("held").over(Window.partitionBy("source").orderBy("range")) - F.col("held")).alias("before"))
-    within = Window.partitionBy("source", "range").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source", "range").orderBy("draw", "doc_id", "size", *own).rowsBetween(Window.unboundedPreceding, 0)
     placed = spread.withColumn("upto", F.sum("size").over(within) - F.col("size")).join(
         ranges, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("at"))
     ).withColumn("start", F.col("before") + F.col("upto"))
@@ -110,5 +114,5 @@ def plan_curriculum(docs: DataFrame, weights: Sequence[float] = WEIGHTS, schedul
     first, again = F.col("start"), F.col("start") + F.col("source_size")
     return placed.select(
         "doc_id", "source", "size", "source_size", "target", (taken(first) + taken(again)).cast("long").alias("taken"),
-        position(first).alias("position"), position(again).alias("repeat_position"),
+        position(first).alias("position"), position(again).alias("repeat_position"), *own,
     ).orderBy(F.col("position").asc_nulls_last(), "doc_id")

@@ -1,4 +1,4 @@
-"""Helpers for rows that belong together: whole groups within a task, and connected components."""
+"""Helpers for rows that belong together: whole groups within a task, equal rows, and connected components."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.session import work_root
@@ -42,6 +42,17 @@ def whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tupl
         yield table, bounds(table)
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A number that follows from all of a row's values, so that only equal rows share it."""
+    values = [F.col(f"`{c}`") for c in docs.columns]
+    return F.xxhash64(F.array(*(v.isNull() for v in values)), *values)
+
+
+def number_rows(docs: DataFrame) -> DataFrame:
+    """The same rows with their key as _row, and as _copy a number from 1 on among equal rows."""
+    return docs.withColumn("_row", row_key(docs)).withColumn("_copy", F.row_number().over(Window.partitionBy("_row").orderBy("_row")))
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """The smallest id that each id of an edge list (a, b) is connected with: id, component.
 

@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline on odd rows, one after the other."""
 
 import tempfile
+from collections import Counter
 
 import corpus_pipeline
 from tests.llm.conftest import SCHEMA, words
@@ -30,3 +31,11 @@ def test_near_copies_that_share_four_fifths_are_dropped(spark):
     edited = text[:109] + words(2, 11).split()  # shares 105 of 127 shingles
     table = spark.createDataFrame([(i, " ".join(t), "en", "a", 1, None) for i, t in enumerate([text, edited, words(3, 120).split()])], SCHEMA)
     assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, table, "").collect()} == {0, 2}
+
+
+def test_every_row_gets_its_own_turns_in_the_mix(spark):
+    texts = [*(words(i, 20) for i in range(12)), "", words(3, 20)]
+    table = spark.createDataFrame([(7 if i % 3 == 0 else None, t, "en", "a", 1, None) for i, t in enumerate(texts)], SCHEMA)
+    taken = Counter(r.text for r in corpus_pipeline.mix_sources(spark, table, "").collect())
+    assert set(taken) == set(texts) - {""} and sum(taken.values()) == 20  # half as many words again as there are
+    assert all(texts.count(t) <= n <= 2 * texts.count(t) for t, n in taken.items())
