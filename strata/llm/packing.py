@@ -10,6 +10,7 @@ rows as they stream by and hold a bounded number of waiting examples.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -48,7 +49,8 @@ class WordwiseTokenizer:
 
     BPE never joins a word with the white space after it, so a text can be cut
     there and encoded in parts. ``path`` is a rank file as tiktoken reads it.
-    Strings of special tokens count as plain text.
+    The JSON file of the same name lists the tokens added to the vocabulary;
+    where a text holds one, it is cut there and gets that token's id.
     """
 
     WORDS_KEPT = 2_000_000
@@ -58,10 +60,12 @@ class WordwiseTokenizer:
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode_text = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks,
-                                             special_tokens={}).encode_ordinary
-        self.token_bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
-        self.token_bytes[list(ranks.values())] = [len(token) for token in ranks]
+        with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+        lengths = {i: len(token) for token, i in ranks.items()} | {i: len(token.encode()) for token, i in added.items()}
+        self.token_bytes = np.zeros(max(lengths) + 1, dtype=np.int64)
+        self.token_bytes[list(lengths)] = list(lengths.values())
         self._forget()
 
     def _forget(self) -> None:
@@ -70,7 +74,7 @@ class WordwiseTokenizer:
         self.flat = np.zeros(0, dtype="<u4")
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.encode_text(text), dtype="<u4")
+        return np.array(self.encoding.encode(text, allowed_special="all"), dtype="<u4")
 
     def _learn(self, words: np.ndarray, raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> None:
         """Encode new words. Those that open with white space can't run into each other: one call encodes them all.

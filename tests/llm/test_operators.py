@@ -64,6 +64,19 @@ def test_packing_places_every_token_once(docs, none, rows):
     assert packing.pack_documents(none, tokenizer_file()).count() == 0
 
 
+def test_added_tokens_in_texts_keep_their_id():
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made up for the test: texts that hold the end mark at odd places.
+    texts = ["a<|endoftext|>b", "<|endoftext|>", "one  <|endoftext|>  two <|endoftext|><|endoftext|>\n\nthree <|endoftext|> ",
+             "plain <|endoftext| > text", "\u00a0 wide<|endoftext|>\u00a0 space", None]
+    for some in (texts, texts[:4]):
+        ids = [np.frombuffer(x, "<u4").tolist() for x in packing.WordwiseTokenizer(tokenizer_file()).encode(pa.array(some))]
+        assert ids == [whole.encode(t or "", add_special_tokens=False).ids for t in some]
+    assert ids[0] == [64, 50256, 65]
+
+
 def test_packing_respects_all_limits():
     packer = packing.Packer(packing.Limits(tokens=100, segments=3, loss_tokens=40), 0)
     for i in range(60):
