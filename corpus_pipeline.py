@@ -25,9 +25,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies (80 % of shingles shared), that with the smallest id. Rows without an id stay."""
-    copies = near_copies.near_copy_groups(docs, percent=80).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies (80 % of shingles shared), that with the smallest id.
+
+    Rows are told apart by all their values, so copies with equal or missing ids go as well. Texts without words stay.
+    """
+    keyed = docs.withColumn("_row", row_key(docs))
+    groups = near_copies.near_copy_groups(keyed.select(F.col("_row").alias("doc_id"), "text"), percent=80)
+    named = groups.withColumnRenamed("doc_id", "_row").join(keyed.select("_row", "doc_id").distinct(), "_row")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row", "n_shingles")).alias("_first"))
+    return number_rows(docs).join(first.select("_first._row", "_first.n_shingles"), "_row").where(
+        "_copy = 1 or n_shingles = 0").select(docs.columns)
 
 
 def drop_repeated_phrases(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

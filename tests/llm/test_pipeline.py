@@ -39,3 +39,11 @@ def test_every_row_gets_its_own_turns_in_the_mix(spark):
     taken = Counter(r.text for r in corpus_pipeline.mix_sources(spark, table, "").collect())
     assert set(taken) == set(texts) - {""} and sum(taken.values()) == 20  # half as many words again as there are
     assert all(texts.count(t) <= n <= 2 * texts.count(t) for t, n in taken.items())
+
+
+def test_copies_with_equal_or_missing_ids_are_dropped(spark):
+    a, b, c = (words(i, 120) for i in range(3))
+    texts = [(5, a), (5, a), (5, a + " end"), (None, b), (None, b), (None, b + " end"), (None, c), (9, c), (None, ""), (None, "")]
+    table = spark.createDataFrame([(i, t, "en", "a", 1, None) for i, t in texts], SCHEMA)
+    kept = Counter((r.doc_id, r.text.removesuffix(" end")) for r in corpus_pipeline.drop_near_copies(spark, table, "").collect())
+    assert kept == {(5, a): 1, (None, b): 1, (9, c): 1, (None, ""): 2}
