@@ -88,7 +88,7 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_language(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's log10 probability under a word-pair model trained on nine tenths of them."""
+    """Every document's log10 probability under a model of word triples trained on nine tenths of them."""
     docs = _read(spark, folder, "documents")
     model = ngram_model.train(docs.where(remainder("doc_id", 10) != 0))
     return ngram_model.score_texts(docs, model).select(

@@ -1,8 +1,9 @@
-"""An interpolated modified Kneser-Ney language model of word pairs.
+"""An interpolated modified Kneser-Ney language model of word n-grams.
 
-Spark counts the pairs. Each shard of the counts is stored once, in the shared
-work folder, as sorted arrays of hashes; the workers that score texts map these
-files into memory and look words up by binary search.
+Spark counts the longest n-grams. Each shorter length is counted from the one
+above it, by how many different words stand before. Each shard of the counts is
+stored once, in the shared work folder, as sorted arrays of hashes; the workers
+that score texts map these files into memory and look words up by binary search.
 
 Words are known by 48 bits of their hash. A text is its words and an end mark,
 so probabilities add up to one over whole texts.
@@ -14,7 +15,7 @@ import math
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,8 +29,8 @@ from strata.llm.text import hash_words, in_pieces, mix
 from strata.session import scratch_path
 
 END, START = np.uint64(1), np.uint64(2)
-#: Bytes of text whose pairs are counted together before they are sent, and that make up a shard.
-BYTES_TOGETHER = 24_000_000
+#: Bytes of text whose n-grams are counted together before they are sent, and that make up a shard.
+BYTES_TOGETHER = 12_000_000
 
 
 def short(words: np.ndarray) -> bytes:
@@ -44,24 +45,117 @@ def long(data: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words and end marks of all texts, what stands before each (or START), and the n + 1 bounds of the texts."""
+def tokens(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The n-gram that ends at each word and end mark, and the n + 1 bounds of the texts.
+
+    An n-gram is a row over several arrays: the words before, nearest first
+    (START where the text has none), and the word itself.
+    """
     words, bounds = hash_words(texts, fold=True)
     bounds = bounds + np.arange(len(bounds))
     out = np.empty(bounds[-1], dtype=np.uint64)
     ends = np.zeros(len(out), dtype=bool)
     ends[bounds[1:] - 1] = True
     out[ends], out[~ends] = END, words >> np.uint64(16)
-    before = np.empty_like(out)
-    before[1:] = out[:-1]
-    before[bounds[:-1]] = START
-    return out, before, bounds
+    grams, before = [], out
+    for _ in range(order - 1):
+        before = np.concatenate([[START], before[:-1]]) if len(out) else out
+        before[bounds[:-1]] = START
+        grams.append(before)
+    return [*grams, out], bounds
 
 
 def pair_key(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
+def gram_keys(grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The key of the words before the last one, and that of the whole n-gram."""
+    context = mix(grams[0])
+    for words in grams[1:-1]:
+        context = pair_key(context, words)
+    return context, pair_key(context, grams[-1]) if len(grams) > 1 else context
+
+
+def home(nearest: np.ndarray, contexts: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each context: near others that end in the same word, but a frequent word has several shards."""
+    return ((nearest + contexts % np.uint64(1 + shards // 16)) % np.uint64(shards)).astype(np.int64)
+
+
+def merged(grams: list[np.ndarray], *counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Keys of the distinct n-grams in order, the n-grams, and the sum of each count."""
+    keys = gram_keys(grams)[1]
+    order = np.argsort(keys)
+    keys = keys[order]
+    at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[at], [g[order[at]] for g in grams], [np.add.reduceat(c[order], at) for c in counts]
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as their lowest bytes, then the next ones: small numbers compress well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    """The inverse of ``_planes``."""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def pack_grams(grams: list[np.ndarray], counts: list[np.ndarray]) -> bytes:
+    """N-grams in few bytes.
+
+    A word that stays the same from row to row is written once, as its rank
+    among the words of its place; counts of 1 are left out.
+    """
+    new, parts = np.arange(len(grams[0])) == 0, []
+    for words in grams:
+        new[1:] |= words[1:] != words[:-1]
+        distinct, each, times = np.unique(words[new], return_inverse=True, return_counts=True)
+        order = np.argsort(-times, kind="stable")
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        # words in a row of their own need no ranks
+        parts += [np.packbits(new).tobytes(), *((short(words[new]), b"") if len(distinct) == len(each) else (
+            short(distinct[order]), _planes(rank[each])))]
+    for count in counts:
+        parts += [np.packbits(count != 1).tobytes(), _planes(np.minimum(count[count != 1], 2**32 - 1)), b""]
+    data = b"".join([np.array([len(new), *map(len, parts)], "<i8").tobytes(), *parts])
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpack_grams(data: bytes, order: int) -> list[np.ndarray]:
+    """The inverse of ``pack_grams``: the arrays of words, then two of counts."""
+    data = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    n, *sizes = np.frombuffer(data, "<i8", 3 * order + 7).tolist()
+    ends = np.cumsum([8 * (3 * order + 7), *sizes]).tolist()
+    parts, out = [data[a:b] for a, b in zip(ends, ends[1:], strict=False)], []
+    for i in range(order + 2):
+        marks, values, ranks = parts[3 * i: 3 * i + 3]
+        marked = np.unpackbits(np.frombuffer(marks, np.uint8), count=n).astype(bool)
+        if i < order:
+            words = long(values)
+            out.append((words[_numbers(ranks)] if ranks else words)[np.cumsum(marked) - 1])
+        else:
+            out.append(np.ones(n, np.int64))
+            out[-1][marked] = _numbers(values)
+    return out
+
+
+def by_home(grams: list[np.ndarray], counts: list[np.ndarray], kinds: list[int], shards: int) -> Iterator[dict]:
+    """One row for each shard that gets some of the n-grams. The first row carries ``kinds``."""
+    contexts = gram_keys(grams)[0]
+    shard = home(grams[0], contexts, shards)
+    order = np.lexsort((contexts, grams[0], shard))
+    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+    for s in np.flatnonzero(np.diff(cuts)).tolist():
+        rows = order[cuts[s]: cuts[s + 1]]
+        yield {"shard": s, "grams": pack_grams([g[rows] for g in grams], [c[rows] for c in counts]), "kinds": kinds}
+        kinds = [0] * len(kinds)
+
+
+SENT = pa.schema([("shard", pa.int32()), ("grams", pa.binary()), ("kinds", pa.list_(pa.int64()))])
+
+
 def grouped_sums(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct keys in order, and the sum of each column over the rows of each key."""
     order = np.argsort(keys)
@@ -85,6 +179,30 @@ class SharedArrays:
             out.write(np.ascontiguousarray(array).data.cast("B") if array.size else b"")
         self.files.move(draft, f"{self.path}/{name}")
 
+    def write_keys(self, name: str, keys: np.ndarray) -> None:
+        """Sorted keys as 32 bits each. The bits before them pick a bucket of some 16 keys, whose bounds are stored."""
+        bits = max(1, (len(keys) // 16).bit_length())
+        buckets = keys >> np.uint64(64 - bits)
+        self.write(name, (keys >> np.uint64(32 - bits)).astype(np.uint32))
+        self.write(f"{name}-at", np.searchsorted(buckets, np.arange(2**bits + 1, dtype=np.uint64)).astype(np.uint32))
+
+    def find_keys(self, name: str, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each key is stored, and where."""
+        stored = self.map(name, np.uint32)
+        if not len(stored):
+            return np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
+        starts = self.map(f"{name}-at", np.uint32)
+        bits = (len(starts) - 1).bit_length() - 1
+        bucket, wanted = (keys >> np.uint64(64 - bits)).astype(np.int64), (keys >> np.uint64(32 - bits)).astype(np.uint32)
+        low, end = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
+        size = end - low
+        while size.any():  # binary search in all buckets at once
+            half = size >> 1
+            right = (size > 0) & (stored[np.minimum(low + half, len(stored) - 1)] < wanted)
+            low, size = np.where(right, low + half + 1, low), np.where(right, size - half - 1, half)
+        at = np.minimum(low, len(stored) - 1)
+        return (low < end) & (stored[at] == wanted), at
+
     def map(self, name: str, kind: type) -> np.ndarray:
         if name not in self.mapped:
             path = f"{self.path}/{name}"
@@ -116,17 +234,21 @@ def _times(counts: np.ndarray) -> list[int]:
     return [int((counts == i).sum()) for i in (1, 2, 3, 4)]
 
 
+#: What is stored of a context: how often it occurs, and after how many n-grams seen once, twice and more often.
+CONTEXT = ("total", "ones", "twos", "more")
+
+
 @dataclass(frozen=True)
 class NgramModel:
     """Where the arrays are, and what was counted."""
 
     folder: str
+    order: int
     shards: int
     tokens: int
     distinct: int
     pairs: int
-    pair_discounts: tuple[float, ...]
-    word_discounts: tuple[float, ...]
+    discounts: tuple[tuple[float, ...], ...]  # of words, pairs, and so on
     word_kinds: tuple[int, ...]
 
     def _arrays(self) -> SharedArrays:
@@ -140,38 +262,42 @@ class NgramModel:
         out = [np.zeros(len(keys), bool), *(np.zeros(len(keys), kind) for _, kind in columns)]
         for s in np.flatnonzero(np.diff(cuts)).tolist():
             rows = order[cuts[s]: cuts[s + 1]]
-            stored = files.map(f"{name}-{s}", np.uint64)
-            if len(stored):
-                at = np.minimum(np.searchsorted(stored, keys[rows]), len(stored) - 1)
-                hit = stored[at] == keys[rows]
-                out[0][rows] = hit
-                for column, (label, kind) in zip(out[1:], columns, strict=True):
+            hit, at = files.find_keys(f"{name}-{s}", keys[rows])
+            out[0][rows] = hit
+            for column, (label, kind) in zip(out[1:], columns, strict=True):
+                if hit.any():
                     column[rows[hit]] = files.map(f"{name}-{label}-{s}", kind)[at[hit]]
         return out
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Per text: tokens, known tokens, and log10 probability under smoothed word frequencies and under the model."""
-        words, before, bounds = tokens(texts)
-        distinct, each = np.unique(words, return_inverse=True)
-        shard = (distinct % np.uint64(self.shards)).astype(np.int64)
+        grams, bounds = tokens(texts, self.order)
+        words = grams[-1]
+        distinct, sample, each = np.unique(mix(words), return_index=True, return_inverse=True)
+        shard = home(words[sample], distinct, self.shards)
         _, count, follows = self._find("word", distinct, shard, ("count", np.uint32), ("follows", np.uint32))
         base = np.log10((count + 0.1) / (self.tokens + 0.1 * (self.distinct + 1)))[each]
-        d = np.array(self.word_discounts)
+        d = np.array(self.discounts[0])
         left = float(d[1:] @ np.array(self.word_kinds)) if self.pairs else 1.0
         lower = ((follows - d[np.minimum(follows, 3)]) + left / (self.distinct + 1)) / max(1, self.pairs)
-        lower = lower[each]
-
-        contexts, at = np.unique(before, return_inverse=True)
-        home = (contexts % np.uint64(self.shards)).astype(np.int64)
-        _, total, ones, twos, more = self._find("context", contexts, home, *((c, np.uint32) for c in ("total", "ones", "twos", "more")))
-        d = np.array(self.pair_discounts)
-        back = np.where(total > 0, (d[1] * ones + d[2] * twos + d[3] * more) / np.maximum(total, 1), 1.0)
-        distinct_pairs, sample, pair = np.unique(pair_key(before, words), return_index=True, return_inverse=True)
-        where = home[at[sample]]
-        once = self._find("once", distinct_pairs, where)[0]
-        _, seen = self._find("often", distinct_pairs, where, ("count", np.uint32))
-        seen = np.where(once, 1, seen)[pair]
-        score = np.log10((seen - d[np.minimum(seen, 3)]) / np.maximum(total[at], 1) + back[at] * lower)
+        chance = lower[each]
+
+        for n in range(2, self.order + 1):
+            before, keys = gram_keys([*grams[: n - 1], words])
+            contexts, sample, at = np.unique(before, return_index=True, return_inverse=True)
+            shard = home(grams[0][sample], contexts, self.shards)
+            lone = self._find(f"lone{n}", contexts, shard)[0]  # seen once
+            _, total, ones, twos, more = self._find(f"context{n}", contexts, shard, *((c, np.uint32) for c in CONTEXT))
+            total, ones = np.where(lone, 1, total), np.where(lone, 1, ones)
+            d = np.array(self.discounts[n - 1])
+            back = np.where(total > 0, (d[1] * ones + d[2] * twos + d[3] * more) / np.maximum(total, 1), 1.0)
+            distinct, sample, each_gram = np.unique(keys, return_index=True, return_inverse=True)
+            where = shard[at[sample]]
+            once = self._find(f"once{n}", distinct, where)[0]
+            _, seen = self._find(f"often{n}", distinct, where, ("count", np.uint32))
+            seen = np.where(once, 1, seen)[each_gram]
+            chance = (seen - d[np.minimum(seen, 3)]) / np.maximum(total[at], 1) + back[at] * chance
+        score = np.log10(chance)
 
         def per_text(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(values, bounds[:-1]) if len(bounds) > 1 else values[:0]
@@ -180,36 +306,30 @@ class NgramModel:
                 "base_score": per_text(base), "score": per_text(score)}
 
 
-def train(docs: DataFrame) -> NgramModel:
-    """Count all texts (null: empty) and store the model. Its size grows with the number of distinct word pairs."""
+def train(docs: DataFrame, order: int = 3) -> NgramModel:
+    """Count all texts (null: empty) and store the model of n-grams of up to ``order`` words (2 or more).
+
+    Its size grows with the number of distinct n-grams.
+    """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     folder = scratch_path(docs.sparkSession, "ngrams")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, math.ceil(size / BYTES_TOGETHER))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Distinct pairs of some texts, by shard of the first word: its successors follow each other."""
+        """Distinct n-grams of some texts, by shard."""
         held, n = [], 0
 
         def send() -> Iterator[pa.RecordBatch]:
-            words, before = (np.concatenate(x) for x in zip(*held, strict=True))
+            grams = [np.concatenate(x) for x in zip(*held, strict=True)]
             held.clear()
-            _, sample, times = np.unique(pair_key(before, words), return_index=True, return_counts=True)
-            words, before = words[sample], before[sample]
-            shard = (before % np.uint64(shards)).astype(np.int64)
-            order = np.lexsort((before, shard))
-            cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-            for s in np.flatnonzero(np.diff(cuts)).tolist():
-                rows = order[cuts[s]: cuts[s + 1]]
-                firsts = before[rows]
-                at = np.flatnonzero(np.concatenate([[True], firsts[1:] != firsts[:-1]]))
-                yield pa.RecordBatch.from_pylist([{
-                    "shard": s, "firsts": short(firsts[at]), "runs": np.diff(at, append=len(rows)).astype("<u4").tobytes(),
-                    "words": short(words[rows]), "times": times[rows].astype("<u4").tobytes()}], schema=pa.schema([
-                        ("shard", pa.int32()), *((c, pa.binary()) for c in ("firsts", "runs", "words", "times"))]))
+            _, grams, (times,) = merged(grams, np.ones(len(grams[0]), np.int64))
+            for row in by_home(grams, [np.ones_like(times), times], [], shards):
+                yield pa.RecordBatch.from_pylist([row], schema=SENT)
 
         for batch in in_pieces(batches, "text"):
-            words, before, _ = tokens(batch.column(0))
-            held.append((words, before))
+            held.append(tokens(batch.column(0), order)[0])
             n += pc.sum(pc.binary_length(batch.column(0))).as_py() or 0
             if n >= BYTES_TOGETHER:
                 yield from send()
@@ -217,63 +337,63 @@ def train(docs: DataFrame) -> NgramModel:
         if held:
             yield from send()
 
-    def store_pairs(table: pa.Table) -> pa.Table:
-        """Store one shard's pairs and contexts; hand on how often, and after how many words, each word occurs."""
-        s, columns = table["shard"][0].as_py(), {c: b"".join(table[c].to_pylist()) for c in table.column_names[1:]}
-        before = np.repeat(long(columns["firsts"]), np.frombuffer(columns["runs"], "<u4"))
-        words, times = long(columns["words"]), np.frombuffer(columns["times"], "<u4").astype(np.int64)
-        keys = pair_key(before, words)
-        order = np.argsort(keys)
-        keys = keys[order]
-        at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        keys, total, before, words = keys[at], np.add.reduceat(times[order], at), before[order][at], words[order][at]
-        files = SharedArrays(folder)
-        files.write(f"once-{s}", keys[total == 1])
-        files.write(f"often-{s}", keys[total > 1])
-        files.write(f"often-count-{s}", np.minimum(total[total > 1], 2**32 - 1).astype(np.uint32))
-        contexts, *sums = grouped_sums(before, total, *((total == i).astype(np.int64) for i in (1, 2)), (total > 2).astype(np.int64))
-        files.write(f"context-{s}", contexts)
-        for label, values in zip(("total", "ones", "twos", "more"), sums, strict=True):
-            files.write(f"context-{label}-{s}", np.minimum(values, 2**32 - 1).astype(np.uint32))
-        distinct, count, follows = grouped_sums(words, total, np.ones(len(words), np.int64))
-        shard = (distinct % np.uint64(shards)).astype(np.int64)
-        order = np.argsort(shard, kind="stable")
-        cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-        rows = [{"word_shard": t, "words": short(distinct[r]), "count": count[r].astype("<u4").tobytes(),
-                 "follows": follows[r].astype("<u4").tobytes(), "kinds": _times(total) if t == 0 else [0] * 4}
-                for t in range(shards) for r in [order[cuts[t]: cuts[t + 1]]]]
-        return pa.Table.from_pylist(rows, schema=pa.schema([
-            ("word_shard", pa.int32()), ("words", pa.binary()), ("count", pa.binary()), ("follows", pa.binary()), ("kinds", pa.list_(pa.int64()))]))
+    def received(table: pa.Table, n: int) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray], list[int]]:
+        """A shard's distinct n-grams as ``merged`` returns them, and the sum of ``kinds``."""
+        columns = [np.concatenate(c) for c in zip(*(unpack_grams(x, n) for x in table["grams"].to_pylist()), strict=True)]
+        return *merged(columns[:n], *columns[n:]), np.sum(table["kinds"].to_pylist(), axis=0, dtype=np.int64).tolist()
+
+    def storing(n: int) -> Callable[[pa.Table], pa.Table]:
+        def store(table: pa.Table) -> pa.Table:
+            """Store one shard's n-grams and contexts; hand on the n-grams without their first word."""
+            s = table["shard"][0].as_py()
+            keys, grams, (extended, times), kinds = received(table, n)
+            total = times if n == order else extended
+            files = SharedArrays(folder)
+            files.write_keys(f"once{n}-{s}", keys[total == 1])
+            files.write_keys(f"often{n}-{s}", keys[total > 1])
+            files.write(f"often{n}-count-{s}", np.minimum(total[total > 1], 2**32 - 1).astype(np.uint32))
+            contexts, *sums = grouped_sums(
+                gram_keys(grams)[0], total, *((total == i).astype(np.int64) for i in (1, 2)), (total > 2).astype(np.int64))
+            lone = sums[0] == 1
+            files.write_keys(f"lone{n}-{s}", contexts[lone])
+            files.write_keys(f"context{n}-{s}", contexts[~lone])
+            for label, values in zip(CONTEXT, sums, strict=True):
+                files.write(f"context{n}-{label}-{s}", np.minimum(values[~lone], 2**32 - 1).astype(np.uint32))
+            _, shorter, counts = merged([*grams[: n - 2], grams[-1]], np.ones_like(times), times)
+            return pa.Table.from_pylist(list(by_home(shorter, counts, [*kinds, *_times(total)], shards)), schema=SENT)
+
+        return store
 
     def store_words(table: pa.Table) -> pa.Table:
-        t = table["word_shard"][0].as_py()
-        words, count, follows = grouped_sums(long(b"".join(table["words"].to_pylist())), *(
-            np.frombuffer(b"".join(table[c].to_pylist()), "<u4").astype(np.int64) for c in ("count", "follows")))
+        t = table["shard"][0].as_py()
+        words, _, (follows, count), kinds = received(table, 1)
         files = SharedArrays(folder)
-        files.write(f"word-{t}", words)
+        files.write_keys(f"word-{t}", words)
         files.write(f"word-count-{t}", np.minimum(count, 2**32 - 1).astype(np.uint32))
         files.write(f"word-follows-{t}", np.minimum(follows, 2**32 - 1).astype(np.uint32))
         return pa.Table.from_pylist([{"counted": [
-            int(count.sum()), len(words), int(follows.sum()), *np.sum(table["kinds"].to_pylist(), axis=0).tolist(),
-            *_times(follows), int((follows > 2).sum())]}], schema=pa.schema([("counted", pa.list_(pa.int64()))]))
-
-    pairs = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        count, "shard int, firsts binary, runs binary, words binary, times binary")
-    words = pairs.groupBy("shard").applyInArrow(
-        store_pairs, "word_shard int, words binary, count binary, follows binary, kinds array<long>")
-    rows = words.groupBy("word_shard").applyInArrow(store_words, "counted array<long>").collect()
-    total = np.sum([r["counted"] for r in rows], axis=0).tolist() if rows else [0] * 12
+            int(count.sum()), len(words), int(follows.sum()), int((follows > 2).sum()), *kinds, *_times(follows)]}],
+            schema=pa.schema([("counted", pa.list_(pa.int64()))]))
+
+    sent = "shard int, grams binary, kinds array<long>"
+    grams = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(count, sent)
+    for n in range(order, 1, -1):
+        grams = grams.groupBy("shard").applyInArrow(storing(n), sent)
+    rows = grams.groupBy("shard").applyInArrow(store_words, "counted array<long>").collect()
+    total = np.sum([r["counted"] for r in rows], axis=0).tolist() if rows else [0] * (4 + 4 * order)
     files = SharedArrays(folder)  # shards that no word fell into
-    names = {"once": (), "often": ("count",), "context": ("total", "ones", "twos", "more"), "word": ("count", "follows")}
+    names = {"word": ("count", "follows")}
+    for n in range(2, order + 1):
+        names |= {f"once{n}": (), f"often{n}": ("count",), f"lone{n}": (), f"context{n}": CONTEXT}
     files.files.create_dir(files.path, recursive=True)
     there = {os.path.basename(f.path) for f in files.files.get_file_info(fs.FileSelector(files.path))}
     for name, labels in names.items():
         for s in range(shards):
-            for file in (f"{name}-{s}", *(f"{name}-{label}-{s}" for label in labels)):
+            for file in (f"{name}-{s}", f"{name}-{s}-at", *(f"{name}-{label}-{s}" for label in labels)):
                 if file not in there:
                     files.write(file, np.zeros(0, np.uint64))
-    return NgramModel(folder, shards, total[0], total[1], total[2], tuple(discounts(total[3:7])), tuple(discounts(total[7:11])),
-                      (total[7], total[8], total[11]))
+    kinds = [total[i: i + 4] for i in range(4 * order, 0, -4)]  # of words, pairs, and so on
+    return NgramModel(folder, order, shards, *total[:3], tuple(tuple(discounts(k)) for k in kinds), (*kinds[0][:2], total[3]))
 
 
 def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:

@@ -203,33 +203,44 @@ def test_span_hashes_locate_common_extensions():
     assert (a.common_extension(4, b, 0), a.common_extension(0, b, 0), a.common_extension(4, a, 4)) == (11, 0, 17)
 
 
-def test_language_model_equals_brute_force(docs, none, rows):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_equals_brute_force(docs, none, rows, order):
     train = [r for r in rows if r[0] % 5]
-    model = ngram_model.train(docs.where("doc_id % 5 != 0"))
+    model = ngram_model.train(docs.where("doc_id % 5 != 0"), order)
     texts = [[*(w.lower() for w in split(r[1])), None] for r in train]
     count = Counter(w for t in texts for w in t)
-    pairs = Counter(p for t in texts for p in zip([0, *t], t, strict=False))
-    follows, d2, d1 = Counter(w for _, w in pairs), model.pair_discounts, model.word_discounts
+
+    def grams(t):
+        t = [*[0] * (order - 1), *t]
+        return [tuple(t[i: i + order]) for i in range(len(t) - order + 1)]
+
+    seen = {order: Counter(g for t in texts for g in grams(t))}
+    for n in range(order - 1, 0, -1):
+        seen[n] = Counter(g[1:] for g in seen[n + 1])
+    after = {n: defaultdict(list) for n in seen}
+    for n, found in seen.items():
+        for g, k in found.items():
+            after[n][g[:-1]].append(k)
     n, v = sum(count.values()), len(count)
-    left = sum(d1[min(k, 3)] for k in follows.values())
 
-    def chance(before, word):
-        lower = (follows[word] - d1[min(follows[word], 3)] + left / (v + 1)) / len(pairs)
-        after = [k for (b, _), k in pairs.items() if b == before]
-        if not after:
-            return lower
-        seen = pairs[before, word]
-        return (seen - d2[min(seen, 3)]) / sum(after) + sum(d2[min(k, 3)] for k in after) / sum(after) * lower
+    def chance(gram):
+        if not gram:
+            return 1 / (v + 1)
+        d, next_to = model.discounts[len(gram) - 1], after[len(gram)][gram[:-1]]
+        if not next_to:
+            return chance(gram[1:])
+        k = seen[len(gram)][gram]
+        return (k - d[min(k, 3)]) / sum(next_to) + sum(d[min(k, 3)] for k in next_to) / sum(next_to) * chance(gram[1:])
 
-    assert math.isclose(sum(chance(0, w) for w in [*count, "new"]), 1)
+    assert math.isclose(sum(chance((*[0] * (order - 1), w)) for w in [*count, "new"]), 1)
     got = {r.doc_id: r for r in ngram_model.score_texts(docs, model).collect()}
     for doc_id, text, *_ in [r for r in rows if len(r[1] or "") < 700]:
         t = [*(w.lower() for w in split(text)), None]
         r = got[doc_id]
         assert (r.n_tokens, r.n_known) == (len(t), sum(w in count for w in t))
         assert math.isclose(r.base_score, sum(math.log10((count[w] + 0.1) / (n + 0.1 * (v + 1))) for w in t), abs_tol=1e-9)
-        assert math.isclose(r.score, sum(math.log10(chance(b, w)) for b, w in zip([0, *t], t, strict=False)), abs_tol=1e-9)
-    empty = ngram_model.train(none)
+        assert math.isclose(r.score, sum(math.log10(chance(g)) for g in grams(t)), abs_tol=1e-9)
+    empty = ngram_model.train(none, order)
     assert all(math.isfinite(r.score) for r in ngram_model.score_texts(docs, empty).collect())
 
 
