@@ -2,7 +2,8 @@
 
 Each block of text gives points for its length and commas to the elements that
 hold it, discounted by the share of its text that is linked. The best container
-is kept with those siblings that read like part of it.
+is kept with those siblings that read like part of it. Class names only hint at
+what isn't the article: an element that holds most of the text is scored anyway.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: An open element on the left is closed by the start of one on the right.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
-#: Words in a class, id or role that mark what isn't the article.
+#: Words in a class, id or role that hint at what isn't the article.
 ASIDE = set("ad ads advert advertisement adverts adsense banner sponsor sponsored promo promotion sidebar menu nav navbar "
             "navigation breadcrumb breadcrumbs footer header masthead comment comments disqus respond replies cookie cookies "
             "consent gdpr notice notification alert popup modal overlay newsletter subscribe subscription signup login share "
@@ -37,23 +38,22 @@ _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Element:
     """An open or closed element and the blocks of text within it."""
 
-    __slots__ = ("tag", "parent", "skipped", "first", "last", "score", "chars", "linked")
+    __slots__ = ("tag", "parent", "skipped", "aside", "first", "last", "score", "chars", "linked", "plain")
 
-    def __init__(self, tag: str, parent: Element | None, skipped: bool, first: int):
-        self.tag, self.parent, self.skipped, self.first, self.last = tag, parent, skipped, first, first
-        self.score, self.chars, self.linked = 0.0, 0, 0
+    def __init__(self, tag: str, parent: Element | None, skipped: bool, aside: bool, first: int):
+        self.tag, self.parent, self.skipped, self.aside, self.first, self.last = tag, parent, skipped, aside, first, first
+        self.score, self.chars, self.linked, self.plain = 0.0, 0, 0, 0
 
 
 def is_aside(attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether an element's attributes say that it isn't the article, or isn't shown."""
-    for name, value in attrs:
-        if name in ("class", "id", "role"):
-            if any(p.lower() in ASIDE for p in _PARTS.findall(value or "")):
-                return True
-        elif name == "hidden" or name == "aria-hidden" and value == "true" \
-                or name == "style" and re.search(r"display\s*:\s*none", value or ""):
-            return True
-    return False
+    """Whether an element's names hint that it isn't the article."""
+    return any(p.lower() in ASIDE for name, value in attrs if name in ("class", "id", "role") for p in _PARTS.findall(value or ""))
+
+
+def is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether an element's attributes say that it isn't shown."""
+    return any(name == "hidden" or name == "aria-hidden" and value == "true"
+               or name == "style" and re.search(r"display\s*:\s*none", value or "") for name, value in attrs)
 
 
 class PageTree(HTMLParser):
@@ -61,7 +61,7 @@ class PageTree(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.here = self.root = Element("", None, False, 0)
+        self.here = self.root = Element("", None, False, False, 0)
         self.elements, self.blocks = [self.root], []
         self.pieces: list[str] = []
         self.links = self.linked = 0
@@ -69,17 +69,11 @@ class PageTree(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.blocks.append((text, self.here))
-            holder = self.here.parent if self.here.tag in LEAVES and self.here.parent else self.here
             linked = min(self.linked, len(text))
-            points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
-            share, at = 1.0, holder
-            while at is not None and share > 0.2:
-                at.score += points * share
-                share, at = share / 2, at.parent
+            self.blocks.append((text, self.here, linked))
             at = self.here
             while at is not None:
-                at.chars, at.linked, at = at.chars + len(text), at.linked + linked, at.parent
+                at.plain, at = at.plain + len(text) - linked, at.parent
         self.pieces, self.linked = [], 0
 
     def close_element(self, tag: str, within: set[str] | None = None) -> None:
@@ -96,8 +90,9 @@ class PageTree(HTMLParser):
             self.links = 1
         if tag == "br":
             self.pieces.append(" ")
-        aside = bool(attrs) and tag not in ("html", "body", "a") and is_aside(attrs)
-        if tag not in BLOCKS and not aside:
+        named = bool(attrs) and tag not in ("html", "body", "a")
+        aside, hidden = named and is_aside(attrs), named and is_hidden(attrs)
+        if tag not in BLOCKS and not aside and not hidden:
             return
         if tag in VOID:
             if tag == "hr":
@@ -110,10 +105,10 @@ class PageTree(HTMLParser):
             if tag in closers:
                 self.close_element(open_tag, {"ul", "ol", "dl", "table"})
         up = self.here
-        skipped = up.skipped or aside or tag in SKIPPED
-        if skipped and tag in HEADINGS and up.tag == "header" and not aside and self.in_article(up):
+        skipped = up.skipped or hidden or tag in SKIPPED
+        if skipped and tag in HEADINGS and up.tag == "header" and not aside and not hidden and self.in_article(up):
             skipped = False  # the article's own headline
-        self.here = Element(tag, up, skipped, len(self.blocks))
+        self.here = Element(tag, up, skipped, aside, len(self.blocks))
         self.elements.append(self.here)
 
     def handle_endtag(self, tag: str) -> None:
@@ -139,6 +134,38 @@ class PageTree(HTMLParser):
         self.end_block()
         while self.here is not None:
             self.here.last, self.here = len(self.blocks), self.here.parent
+        self.settle_asides()
+        self.score_blocks()
+
+    def settle_asides(self) -> None:
+        """Keep as asides only elements whose names are borne out by the page, and all within them."""
+        hinted: set[Element] = set()
+        for e in self.elements:
+            if e.aside or e.parent in hinted:
+                hinted.add(e)
+        articles = [e for e in self.elements if e.tag in ("article", "main") and e not in hinted]
+        for e in self.elements[1:]:
+            if e.aside and e.tag in ("article", "main"):
+                at = e.parent
+                while at is not None and at.tag != "article":
+                    at = at.parent
+                e.aside = at is not None
+            elif e.aside and 2 * e.plain > self.root.plain:  # unless an article of some length stands beside it
+                e.aside = any(a.plain >= 0.2 * e.plain and (a.last <= e.first or a.first >= e.last) for a in articles)
+            e.aside = e.aside or e.parent.aside
+
+    def score_blocks(self) -> None:
+        for text, here, linked in self.blocks:
+            if here.aside:
+                continue
+            points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
+            share, at = 1.0, here.parent if here.tag in LEAVES and here.parent else here
+            while at is not None and share > 0.2:
+                at.score += points * share
+                share, at = share / 2, at.parent
+            at = here
+            while at is not None:
+                at.chars, at.linked, at = at.chars + len(text), at.linked + linked, at.parent
 
 
 def main_text(html: str) -> str:
@@ -146,7 +173,7 @@ def main_text(html: str) -> str:
     tree = PageTree()
     tree.feed(html)
     tree.finish()
-    if not tree.blocks:
+    if not tree.root.chars:
         return ""
 
     def merit(e: Element) -> float:
@@ -163,7 +190,7 @@ def main_text(html: str) -> str:
         kept = [e for e in tree.elements if e is best or e.parent is best.parent and e.chars and (
             merit(e) >= least or e.tag in LEAVES and e.linked < 0.25 * e.chars)]
     menus = [e for e in tree.elements if e.tag in ("ul", "ol") and e.chars and e.linked > 0.9 * e.chars]
-    dropped = {i for e in menus for i in range(e.first, e.last)}
+    dropped = {i for e in menus for i in range(e.first, e.last)} | {i for i, b in enumerate(tree.blocks) if b[1].aside}
     chosen = sorted({i for e in kept for i in range(e.first, e.last)} - dropped)
     return " ".join(tree.blocks[i][0] for i in chosen)
 

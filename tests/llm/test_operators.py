@@ -281,6 +281,19 @@ def test_pages_keep_the_article_alone(spark):
     assert got == [(1, want, len(want)), (2, "", 0), (3, "", 0), (4, "", 0), (4, "Loose text", 10)]
 
 
+@pytest.mark.parametrize("holder", ['div class="content has-sidebar"', 'article class="post social"', 'main id="search-page"'])
+def test_names_alone_do_not_hide_the_article(holder):
+    body = "<p>The first block, which is long enough, goes on.</p><p>The second one, too, has some words.</p>"
+    page = (f'<body><div class="menu"><p>Home, about</p></div><{holder}>{body}<div class="ad"><p>Buy, now</p></div></{holder.split()[0]}>'
+            '<div class="comments"><article><p>A reader, writes.</p></article></div>')
+    assert main_text.main_text(page) == "The first block, which is long enough, goes on. The second one, too, has some words."
+
+
+def test_long_comments_beside_an_article_stay_out():
+    page = "<article><p>A short, but whole, article.</p></article><div class=comments><p>Readers, write, more, than, the, author, did.</p></div>"
+    assert main_text.main_text(page) == "A short, but whole, article."
+
+
 def test_resampling_prefers_text_like_the_target(spark, docs, none):
     rows = [(i, "good plain words in a row " * 5 if i % 2 else "BAD!! WORDS!! HERE!! " * 5) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
