@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import bag
+from comparing import bag
 from strata import jobs
 from strata.plans.documents import Shredder, latest_valid_documents, module_tree_paths
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import bag
+from comparing import bag
 from strata import jobs
 from strata.operators.scd import scd_as_of, scd_from_snapshots, scd_init, scd_merge
 

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import bag
+from comparing import bag
 from strata import jobs
 from strata.plans import staging
 from strata.plans.landed import Landed

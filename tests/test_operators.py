@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import bag
+from comparing import bag
 from strata.functions.json import to_long
 from strata.functions.scalar import concat_nulls_as_empty, ratio_half_up
 from strata.operators.nested import explode_columns, json_unnest, json_unnest_zip

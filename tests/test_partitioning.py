@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import bag
+from comparing import bag
 from strata import jobs
 
 

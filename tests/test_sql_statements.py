@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import bag, duck_rows
+from comparing import bag, duck_rows
 from strata import jobs
 from strata.plans import detail, documents, history, landing, marts, reports, staging
 

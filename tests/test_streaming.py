@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import bag
+from comparing import bag
 from strata import jobs
 from strata.streaming import jobs as streams
 

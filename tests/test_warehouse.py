@@ -2,7 +2,7 @@
 
 import tempfile
 
-from conftest import bag
+from comparing import bag
 from strata import jobs
 from strata.plans.warehouse import STEPS
 from strata.sources.files import TableStore
