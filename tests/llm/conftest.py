@@ -1,15 +1,7 @@
 """Made-up documents with the odd cases that every operator must take."""
 
-import random
-
 import pytest
-
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, toxicity string"
-
-
-def words(seed: int, n: int) -> str:
-    rng = random.Random(seed)
-    return " ".join("".join(rng.choices("abcdeé", k=rng.randint(2, 6))) for _ in range(n))
+from odd_documents import SCHEMA, words
 
 
 @pytest.fixture(scope="session")
@@ -24,7 +16,7 @@ def rows() -> list[tuple]:
 
 @pytest.fixture(scope="session")
 def docs(spark, rows):
-    return spark.createDataFrame(rows, SCHEMA).repartition(3).cache()
+    return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
 
 @pytest.fixture(scope="session")

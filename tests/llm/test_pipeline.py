@@ -3,8 +3,9 @@
 import tempfile
 from collections import Counter
 
+from odd_documents import SCHEMA, words
+
 import corpus_pipeline
-from tests.llm.conftest import SCHEMA, words
 
 
 def test_every_stage_takes_odd_rows_and_acts(spark, docs, none):

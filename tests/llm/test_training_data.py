@@ -245,7 +245,7 @@ def test_language_model_equals_brute_force(docs, none, rows, order):
 
 
 def test_toxicity_is_learned_for_held_out_texts(spark, docs, none):
-    from tests.llm.conftest import words
+    from odd_documents import words
 
     # Insults made up for the test: the stem zorp with any ending.
     texts = [(i, words(i, 60) + (f" zorp{words(i, 1)} x zorp{words(-i, 1)}" if i % 4 == 0 else "")) for i in range(1000, 1400)]
