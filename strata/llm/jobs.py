@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (
+    credentials,
     curriculum,
     fingerprints,
     main_text,
+    manifest,
     near_copies,
     ngram_model,
     packing,
@@ -18,6 +20,7 @@ from strata.llm import (
     resample,
     toxicity,
     vector_file,
+    whitening,
 )
 
 
@@ -101,3 +104,47 @@ def remove_repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
     done = repeated_phrases.remove_repeats(_read(spark, folder, "documents"))
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return done.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def verify_documents(docs: DataFrame) -> DataFrame:
+    """Prove every document's place in a hash tree by language, and whether ``received_text`` is still its text."""
+    record = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    hashed = docs.withColumn("leaf", manifest.record_hash(*record, F.col("text"))).withColumn("received", F.when(
+        F.col("text").eqNullSafe(F.col("received_text")), F.col("leaf")).otherwise(manifest.record_hash(*record, F.col("received_text"))))
+    return manifest.prove_records(hashed, "lang", "doc_id", "leaf", "received").select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root", "proof_sha256", "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 32 uncorrelated components of variance one for every vector, fitted on all of them."""
+    parts = F.transform(vector_file.whole_components(F.col("embedding"), 64), lambda x: x + 1_000_000)
+    vectors = _read(spark, folder, "embeddings").select("vec_id", parts.alias("x"))
+    model = whitening.fit_whitening(vectors, "x")
+    kept = min(32, len(model.sums))
+    explained = model.variances[:kept] / (model.total_variance or float("nan"))
+    n, sums = F.lit(model.count).cast("long"), F.lit([int(s) for s in model.sums]).cast("array<long>")
+    # null where the number is too large for a long
+    distances = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(distances, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    return whitening.whiten(vectors, "x", model, kept).select(
+        "vec_id", n.alias("n"), deviation.alias("deviation"),
+        F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened",
+        F.nanvl(F.get(F.lit(explained.tolist()).cast("array<double>"), F.col("at")), F.lit(None)).alias("explained"),
+        F.lit(whitening.identity_error(vectors, "x", model, kept)).cast("double").alias("identity_error"))
+
+
+def scan_credentials(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds credentials, and how many of each known form."""
+    found = credentials.find_credentials(_read(spark, folder, "documents"), "doc_id")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select("doc_id", *(of(kind) for kind in credentials.KNOWN), F.sha2(listed(known), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
