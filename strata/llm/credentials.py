@@ -95,13 +95,15 @@ def draw_strings(pairs: np.ndarray, rows: int, length: int, seed: int) -> np.nda
 
 def reference_scores(pairs: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """For each alphabet and length the sorted scores of ordinary strings, and the score that one random string in 1000 exceeds."""
-    ordinary, limits = [], []
-    for i, letters in enumerate(ALPHABETS):
-        size = len(letters)
-        for counts, out in ((pairs.get(i, np.zeros((size, size))), ordinary), (np.zeros((size, size)), limits)):
-            strings = draw_strings(counts, DRAWS, int(LENGTHS[-1]), i)
-            out.append([np.sort(battery(strings[:, :n], size)) for n in LENGTHS])
-    return np.array(ordinary), np.quantile(np.array(limits), 0.999, axis=2)
+
+    def scores(strings: np.ndarray, size: int) -> list[np.ndarray]:
+        return [np.sort(battery(strings[:, :n], size)) for n in LENGTHS]
+
+    sizes, longest = [len(letters) for letters in ALPHABETS], int(LENGTHS[-1])
+    limits = {size: np.quantile(scores(np.random.default_rng(size).integers(0, size, (DRAWS, longest)), size), 0.999, axis=1)
+              for size in set(sizes)}
+    ordinary = [scores(draw_strings(pairs.get(i, np.zeros((size, size))), DRAWS, longest, i), size) for i, size in enumerate(sizes)]
+    return np.array(ordinary), np.array([limits[size] for size in sizes])
 
 
 def long_runs(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
