@@ -129,7 +129,7 @@ def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     deviation = F.aggregate(distances, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
     # the deviation is worked out once for each vector, before its components become rows
     return whitening.whiten(vectors, "x", model, kept).select("vec_id", deviation.alias("deviation"), "whitened").select(
-        "vec_id", n.alias("n"), "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", n.alias("n"), "deviation", F.posexplode_outer("whitened").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened",
         F.nanvl(F.get(F.lit(explained.tolist()).cast("array<double>"), F.col("at")), F.lit(None)).alias("explained"),
         F.lit(whitening.identity_error(vectors, "x", model, kept)).cast("double").alias("identity_error"))

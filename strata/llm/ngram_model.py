@@ -1,9 +1,11 @@
 """An interpolated modified Kneser-Ney language model of word n-grams.
 
-Spark counts the longest n-grams. Each shorter length is counted from the one
-above it, by how many different words stand before. Each shard of the counts is
-stored once, in the shared work folder, as sorted arrays of hashes; the workers
-that score texts map these files into memory and look words up by binary search.
+Spark first counts the words and numbers them, frequent ones first. Then it counts
+the longest n-grams of these numbers, which cross the network in few bytes. Each
+shorter length is counted from the one above it, by how many different words
+stand before. Each shard of the counts is stored once, in the shared work folder,
+as sorted arrays of hashes; the workers that score texts map these files into
+memory and look words up by binary search.
 
 Words are known by 48 bits of their hash. A text is its words and an end mark,
 so probabilities add up to one over whole texts.
@@ -22,138 +24,109 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.text import hash_words, in_pieces, mix
 from strata.session import scratch_path
 
-END, START = np.uint64(1), np.uint64(2)
+#: The end mark among the hashes of words. Words have numbers from 1 on.
+END = np.uint64(1)
+START, UNKNOWN = 0, 2**62
 #: Bytes of text whose n-grams are counted together before they are sent, and that make up a shard.
 BYTES_TOGETHER = 12_000_000
 
 
-def short(words: np.ndarray) -> bytes:
-    """48-bit numbers as six bytes each."""
-    return words.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+def pack(*columns: np.ndarray) -> bytes:
+    """Columns of whole numbers in few bytes. The first one is in ascending order."""
+    columns = [np.diff(columns[0], prepend=columns[0].dtype.type(0)), *columns[1:]]
+    widths = [(int(c.max(initial=0)).bit_length() + 7) // 8 for c in columns]
+    # all lowest bytes, then the next ones: small numbers compress well
+    planes = [c.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :w].T.tobytes() for c, w in zip(columns, widths, strict=True)]
+    data = b"".join([np.array([len(columns[0]), *widths], "<i8").tobytes(), *planes])
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
-def long(data: bytes) -> np.ndarray:
-    """The inverse of ``short``."""
-    out = np.zeros((len(data) // 6, 8), np.uint8)
-    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
-    return out.view("<u8").ravel()
+def unpack(data: bytes, columns: int) -> list[np.ndarray]:
+    """The inverse of ``pack``."""
+    data = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    n, *widths = np.frombuffer(data, "<i8", columns + 1).tolist()
+    out, at = [], 8 * (columns + 1)
+    for width in widths:
+        column = np.zeros((n, 8), np.uint8)
+        column[:, :width] = np.frombuffer(data, np.uint8, n * width, at).reshape(width, n).T
+        out.append(column.view("<i8").ravel())
+        at += n * width
+    return [np.cumsum(out[0]), *out[1:]]
 
 
-def tokens(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The n-gram that ends at each word and end mark, and the n + 1 bounds of the texts.
+def received(packed: pa.ChunkedArray, columns: int) -> list[np.ndarray]:
+    """The columns of all packed parts together."""
+    return [np.concatenate(c) for c in zip(*(unpack(x, columns) for x in packed.to_pylist()), strict=True)]
 
-    An n-gram is a row over several arrays: the words before, nearest first
-    (START where the text has none), and the word itself.
-    """
+
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word and end mark, and the n + 1 bounds of the texts."""
     words, bounds = hash_words(texts, fold=True)
     bounds = bounds + np.arange(len(bounds))
     out = np.empty(bounds[-1], dtype=np.uint64)
     ends = np.zeros(len(out), dtype=bool)
     ends[bounds[1:] - 1] = True
     out[ends], out[~ends] = END, words >> np.uint64(16)
-    grams, before = [], out
+    return out, bounds
+
+
+def ngrams(words: np.ndarray, bounds: np.ndarray, order: int) -> list[np.ndarray]:
+    """The n-gram that ends at each token: the words before, nearest first (START where the text has none), and the word."""
+    grams, before = [], words
     for _ in range(order - 1):
-        before = np.concatenate([[START], before[:-1]]) if len(out) else out
+        before = np.concatenate([[START], before[:-1]]) if len(words) else words
         before[bounds[:-1]] = START
         grams.append(before)
-    return [*grams, out], bounds
-
-
-def pair_key(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + words)
+    return [*grams, words]
 
 
 def gram_keys(grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The key of the words before the last one, and that of the whole n-gram."""
-    context = mix(grams[0])
+    context = mix(grams[0].astype(np.uint64))
     for words in grams[1:-1]:
-        context = pair_key(context, words)
-    return context, pair_key(context, grams[-1]) if len(grams) > 1 else context
+        context = mix(context * np.uint64(0x9E3779B97F4A7C15) + words.astype(np.uint64))
+    return context, mix(context * np.uint64(0x9E3779B97F4A7C15) + grams[-1].astype(np.uint64))
 
 
 def home(nearest: np.ndarray, contexts: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each context: near others that end in the same word, but a frequent word has several shards."""
-    return ((nearest + contexts % np.uint64(1 + shards // 16)) % np.uint64(shards)).astype(np.int64)
-
-
-def merged(grams: list[np.ndarray], *counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-    """Keys of the distinct n-grams in order, the n-grams, and the sum of each count."""
-    keys = gram_keys(grams)[1]
-    order = np.argsort(keys)
-    keys = keys[order]
-    at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[at], [g[order[at]] for g in grams], [np.add.reduceat(c[order], at) for c in counts]
-
-
-def _planes(numbers: np.ndarray) -> bytes:
-    """32-bit numbers as their lowest bytes, then the next ones: small numbers compress well."""
-    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-
-
-def _numbers(planes: bytes) -> np.ndarray:
-    """The inverse of ``_planes``."""
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
-
+    return (nearest + (contexts % np.uint64(1 + shards // 16)).astype(np.int64)) % shards
 
-def pack_grams(grams: list[np.ndarray], counts: list[np.ndarray]) -> bytes:
-    """N-grams in few bytes.
 
-    A word that stays the same from row to row is written once, as its rank
-    among the words of its place; counts of 1 are left out.
-    """
-    new, parts = np.arange(len(grams[0])) == 0, []
-    for words in grams:
-        new[1:] |= words[1:] != words[:-1]
-        distinct, each, times = np.unique(words[new], return_inverse=True, return_counts=True)
-        order = np.argsort(-times, kind="stable")
-        rank = np.empty_like(order)
-        rank[order] = np.arange(len(order))
-        # words in a row of their own need no ranks
-        parts += [np.packbits(new).tobytes(), *((short(words[new]), b"") if len(distinct) == len(each) else (
-            short(distinct[order]), _planes(rank[each])))]
-    for count in counts:
-        parts += [np.packbits(count != 1).tobytes(), _planes(np.minimum(count[count != 1], 2**32 - 1)), b""]
-    data = b"".join([np.array([len(new), *map(len, parts)], "<i8").tobytes(), *parts])
-    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+def distinct_grams(grams: list[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct n-grams in order, and the sum of the counts of each."""
+    order = np.lexsort((*grams[:0:-1], grams[0]))
+    grams = [g[order] for g in grams]
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([g[1:] != g[:-1] for g in grams], axis=0)
+    at = np.flatnonzero(new)
+    return [g[at] for g in grams], np.add.reduceat(counts[order], at) if len(at) else counts[:0]
 
 
-def unpack_grams(data: bytes, order: int) -> list[np.ndarray]:
-    """The inverse of ``pack_grams``: the arrays of words, then two of counts."""
-    data = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
-    n, *sizes = np.frombuffer(data, "<i8", 3 * order + 7).tolist()
-    ends = np.cumsum([8 * (3 * order + 7), *sizes]).tolist()
-    parts, out = [data[a:b] for a, b in zip(ends, ends[1:], strict=False)], []
-    for i in range(order + 2):
-        marks, values, ranks = parts[3 * i: 3 * i + 3]
-        marked = np.unpackbits(np.frombuffer(marks, np.uint8), count=n).astype(bool)
-        if i < order:
-            words = long(values)
-            out.append((words[_numbers(ranks)] if ranks else words)[np.cumsum(marked) - 1])
-        else:
-            out.append(np.ones(n, np.int64))
-            out[-1][marked] = _numbers(values)
-    return out
-
-
-def by_home(grams: list[np.ndarray], counts: list[np.ndarray], kinds: list[int], shards: int) -> Iterator[dict]:
-    """One row for each shard that gets some of the n-grams. The first row carries ``kinds``."""
-    contexts = gram_keys(grams)[0]
-    shard = home(grams[0], contexts, shards)
-    order = np.lexsort((contexts, grams[0], shard))
-    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-    for s in np.flatnonzero(np.diff(cuts)).tolist():
-        rows = order[cuts[s]: cuts[s + 1]]
-        yield {"shard": s, "grams": pack_grams([g[rows] for g in grams], [c[rows] for c in counts]), "kinds": kinds}
+def by_shard(shard: np.ndarray, columns: list[np.ndarray], kinds: list[int]) -> Iterator[dict]:
+    """One packed row for each shard that gets some of the rows. The first row carries ``kinds``."""
+    order = np.argsort(shard, kind="stable")
+    shards, cuts = np.unique(shard[order], return_index=True)
+    for s, rows in zip(shards.tolist(), np.split(order, cuts[1:]), strict=True) if len(order) else ():
+        yield {"shard": s, "grams": pack(*(c[rows] for c in columns)), "kinds": kinds}
         kinds = [0] * len(kinds)
 
 
 SENT = pa.schema([("shard", pa.int32()), ("grams", pa.binary()), ("kinds", pa.list_(pa.int64()))])
+_SENT = "shard int, grams binary, kinds array<long>"
+
+
+def every_shard(sent: DataFrame, shards: int, columns: int, kinds: int) -> DataFrame:
+    """The same rows and an empty one for each shard, so that each stores its files."""
+    nothing = pack(*[np.zeros(0, np.int64)] * columns)
+    return sent.union(sent.sparkSession.range(shards).select(
+        F.col("id").cast("int"), F.lit(nothing), F.array_repeat(F.lit(0).cast("long"), kinds)))
 
 
 def grouped_sums(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -168,7 +141,8 @@ class SharedArrays:
     """Arrays in files that all workers reach. Files outside a mounted file system are copied before they are mapped."""
 
     def __init__(self, folder: str):
-        self.files, self.path = fs.FileSystem.from_uri(folder) if ":" in folder else (fs.LocalFileSystem(), folder)
+        self.files, self.path = (fs.LocalFileSystem(), folder.removeprefix("file:")) if folder.startswith(("file:", "/")) else (
+            fs.FileSystem.from_uri(folder))
         self.mapped: dict[str, np.ndarray] = {}
 
     def write(self, name: str, array: np.ndarray) -> None:
@@ -203,6 +177,28 @@ class SharedArrays:
         at = np.minimum(low, len(stored) - 1)
         return (low < end) & (stored[at] == wanted), at
 
+    def write_numbers(self, name: str, numbers: np.ndarray) -> None:
+        """Whole numbers in as many bytes as the largest needs."""
+        self.write(name, numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))))
+
+    def numbers(self, name: str, length: int) -> np.ndarray:
+        """The inverse of ``write_numbers``; ``length`` says how many there are."""
+        data = self.map(name, np.uint8)
+        return data.view(f"<u{len(data) // length}") if length else data
+
+    def find(self, name: str, keys: np.ndarray, shard: np.ndarray, *columns: str) -> list[np.ndarray]:
+        """For each key whether it is stored and its columns (0 if not). Keys are looked up in order, shard by shard."""
+        order = np.lexsort((keys, shard))
+        shards, cuts = np.unique(shard[order], return_index=True)
+        out = [np.zeros(len(keys), bool), *(np.zeros(len(keys), np.int64) for _ in columns)]
+        for s, rows in zip(shards.tolist(), np.split(order, cuts[1:]), strict=True) if len(order) else ():
+            hit, at = self.find_keys(f"{name}-{s}", keys[rows])
+            out[0][rows] = hit
+            for column, label in zip(out[1:], columns, strict=True):
+                if hit.any():
+                    column[rows[hit]] = self.numbers(f"{name}-{label}-{s}", len(self.map(f"{name}-{s}", np.uint32)))[at[hit]]
+        return out
+
     def map(self, name: str, kind: type) -> np.ndarray:
         if name not in self.mapped:
             path = f"{self.path}/{name}"
@@ -221,6 +217,16 @@ class SharedArrays:
 _OPEN: dict[str, SharedArrays] = {}
 
 
+def shared_arrays(folder: str) -> SharedArrays:
+    return _OPEN.setdefault(folder, SharedArrays(folder))
+
+
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The folder with the scheme of the file system that Spark takes it to be on."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def discounts(n: list[int]) -> np.ndarray:
     """Modified Kneser-Ney discounts for counts 0, 1, 2 and 3 or more, from how many n-grams occur 1 to 4 times."""
     if min(n) < 1 or n[0] + 2 * n[1] == 0:
@@ -234,67 +240,108 @@ def _times(counts: np.ndarray) -> list[int]:
     return [int((counts == i).sum()) for i in (1, 2, 3, 4)]
 
 
-#: What is stored of a context: how often it occurs, and after how many n-grams seen once, twice and more often.
-CONTEXT = ("total", "ones", "twos", "more")
+def together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The texts of a one-column table, about BYTES_TOGETHER at a time."""
+    held, n = [], 0
+    for batch in in_pieces(batches, "text"):
+        held.append(batch.column(0))
+        n += pc.sum(pc.binary_length(batch.column(0))).as_py() or 0
+        if n >= BYTES_TOGETHER:
+            yield pa.concat_arrays(held)
+            held, n = [], 0
+    if held:
+        yield pa.concat_arrays(held)
 
 
 @dataclass(frozen=True)
-class NgramModel:
-    """Where the arrays are, and what was counted."""
+class Vocabulary:
+    """Where the words are, how many tokens were counted, and how many distinct ones."""
 
     folder: str
-    order: int
     shards: int
     tokens: int
     distinct: int
+
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each word (UNKNOWN if it was not counted) and how often it was counted."""
+        known, rank, count = shared_arrays(self.folder).find(
+            "word", mix(words), (words % np.uint64(self.shards)).astype(np.int64), "rank", "count")
+        return np.where(known, 1 + rank * self.shards + (words % np.uint64(self.shards)).astype(np.int64), UNKNOWN), count
+
+
+def count_words(texts: DataFrame, folder: str, shards: int) -> Vocabulary:
+    """Count all words and end marks, and number them within each shard, the most frequent first."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in together(batches):
+            words, times = np.unique(tokens(some)[0], return_counts=True)
+            for row in by_shard((words % np.uint64(shards)).astype(np.int64), [words.astype(np.int64), times], []):
+                yield pa.RecordBatch.from_pylist([row], schema=SENT)
+
+    def store(table: pa.Table) -> pa.Table:
+        s = table["shard"][0].as_py()
+        words, times = received(table["grams"], 2)
+        keys, times = grouped_sums(mix(words.astype(np.uint64)), times)
+        rank = np.empty(len(keys), np.int64)
+        rank[np.lexsort((keys, -times))] = np.arange(len(keys))
+        files = SharedArrays(folder)
+        files.write_keys(f"word-{s}", keys)
+        files.write_numbers(f"word-rank-{s}", rank)
+        files.write_numbers(f"word-count-{s}", times)
+        return pa.Table.from_pydict({"tokens": [int(times.sum())], "words": [len(keys)]})
+
+    sent = every_shard(texts.mapInArrow(count, _SENT), shards, 2, 0)
+    total = sent.groupBy("shard").applyInArrow(store, "tokens long, words long").agg(F.sum("tokens"), F.sum("words")).first()
+    return Vocabulary(folder, shards, *total)
+
+
+#: What is stored of a context: how often it occurs, and after how many n-grams seen once, twice and more often.
+CONTEXT = ("total", "ones", "twos", "more")
+
+
+@dataclass(frozen=True)
+class NgramModel:
+    """The words, and what was counted of n-grams."""
+
+    vocabulary: Vocabulary
+    order: int
     pairs: int
     discounts: tuple[tuple[float, ...], ...]  # of words, pairs, and so on
     word_kinds: tuple[int, ...]
 
-    def _arrays(self) -> SharedArrays:
-        return _OPEN.setdefault(self.folder, SharedArrays(self.folder))
-
-    def _find(self, name: str, keys: np.ndarray, shard: np.ndarray, *columns: tuple[str, type]) -> list[np.ndarray]:
-        """For each key whether it is stored and its columns (0 if not). Keys are looked up in order, shard by shard."""
-        files = self._arrays()
-        order = np.lexsort((keys, shard))
-        cuts = np.searchsorted(shard[order], np.arange(self.shards + 1))
-        out = [np.zeros(len(keys), bool), *(np.zeros(len(keys), kind) for _, kind in columns)]
-        for s in np.flatnonzero(np.diff(cuts)).tolist():
-            rows = order[cuts[s]: cuts[s + 1]]
-            hit, at = files.find_keys(f"{name}-{s}", keys[rows])
-            out[0][rows] = hit
-            for column, (label, kind) in zip(out[1:], columns, strict=True):
-                if hit.any():
-                    column[rows[hit]] = files.map(f"{name}-{label}-{s}", kind)[at[hit]]
-        return out
+    @property
+    def tokens(self) -> int:
+        return self.vocabulary.tokens
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Per text: tokens, known tokens, and log10 probability under smoothed word frequencies and under the model."""
-        grams, bounds = tokens(texts, self.order)
-        words = grams[-1]
-        distinct, sample, each = np.unique(mix(words), return_index=True, return_inverse=True)
-        shard = home(words[sample], distinct, self.shards)
-        _, count, follows = self._find("word", distinct, shard, ("count", np.uint32), ("follows", np.uint32))
-        base = np.log10((count + 0.1) / (self.tokens + 0.1 * (self.distinct + 1)))[each]
+        words, bounds = tokens(texts)
+        files, shards = shared_arrays(self.vocabulary.folder), self.vocabulary.shards
+        distinct, each = np.unique(words, return_inverse=True)
+        numbers, count = self.vocabulary.find(distinct)
+        base = np.log10((count + 0.1) / (self.tokens + 0.1 * (self.vocabulary.distinct + 1)))[each]
+        follows = np.zeros(len(distinct), np.int64)
+        known = np.flatnonzero(count)
+        follows[known] = files.find("follows", mix(numbers[known].astype(np.uint64)), (numbers[known] - 1) % shards, "count")[1]
         d = np.array(self.discounts[0])
         left = float(d[1:] @ np.array(self.word_kinds)) if self.pairs else 1.0
-        lower = ((follows - d[np.minimum(follows, 3)]) + left / (self.distinct + 1)) / max(1, self.pairs)
+        lower = ((follows - d[np.minimum(follows, 3)]) + left / (self.vocabulary.distinct + 1)) / max(1, self.pairs)
         chance = lower[each]
 
+        grams = ngrams(numbers[each], bounds, self.order)
         for n in range(2, self.order + 1):
-            before, keys = gram_keys([*grams[: n - 1], words])
+            before, keys = gram_keys([*grams[: n - 1], grams[-1]])
             contexts, sample, at = np.unique(before, return_index=True, return_inverse=True)
-            shard = home(grams[0][sample], contexts, self.shards)
-            lone = self._find(f"lone{n}", contexts, shard)[0]  # seen once
-            _, total, ones, twos, more = self._find(f"context{n}", contexts, shard, *((c, np.uint32) for c in CONTEXT))
+            shard = home(grams[0][sample], contexts, shards)
+            lone = files.find(f"lone{n}", contexts, shard)[0]  # seen once
+            _, total, ones, twos, more = files.find(f"context{n}", contexts, shard, *CONTEXT)
             total, ones = np.where(lone, 1, total), np.where(lone, 1, ones)
             d = np.array(self.discounts[n - 1])
             back = np.where(total > 0, (d[1] * ones + d[2] * twos + d[3] * more) / np.maximum(total, 1), 1.0)
             distinct, sample, each_gram = np.unique(keys, return_index=True, return_inverse=True)
             where = shard[at[sample]]
-            once = self._find(f"once{n}", distinct, where)[0]
-            _, seen = self._find(f"often{n}", distinct, where, ("count", np.uint32))
+            once = files.find(f"once{n}", distinct, where)[0]
+            _, seen = files.find(f"often{n}", distinct, where, "count")
             seen = np.where(once, 1, seen)[each_gram]
             chance = (seen - d[np.minimum(seen, 3)]) / np.maximum(total[at], 1) + back[at] * chance
         score = np.log10(chance)
@@ -309,91 +356,71 @@ class NgramModel:
 def train(docs: DataFrame, order: int = 3) -> NgramModel:
     """Count all texts (null: empty) and store the model of n-grams of up to ``order`` words (2 or more).
 
-    Its size grows with the number of distinct n-grams.
+    Repeated rows count as often as they occur. The model's size grows with the
+    number of distinct n-grams.
     """
     if order < 2:
         raise ValueError("order must be 2 or more")
-    folder = scratch_path(docs.sparkSession, "ngrams")
+    folder = qualified(docs.sparkSession, scratch_path(docs.sparkSession, "ngrams"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, math.ceil(size / BYTES_TOGETHER))
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    vocabulary = count_words(texts, folder, shards)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Distinct n-grams of some texts, by shard."""
-        held, n = [], 0
-
-        def send() -> Iterator[pa.RecordBatch]:
-            grams = [np.concatenate(x) for x in zip(*held, strict=True)]
-            held.clear()
-            _, grams, (times,) = merged(grams, np.ones(len(grams[0]), np.int64))
-            for row in by_home(grams, [np.ones_like(times), times], [], shards):
+        for some in together(batches):
+            words, bounds = tokens(some)
+            distinct, each = np.unique(words, return_inverse=True)
+            grams = ngrams(vocabulary.find(distinct)[0][each], bounds, order)
+            grams, times = distinct_grams(grams, np.ones(len(words), np.int64))
+            for row in by_shard(home(grams[0], gram_keys(grams)[0], shards), [*grams, times], []):
                 yield pa.RecordBatch.from_pylist([row], schema=SENT)
 
-        for batch in in_pieces(batches, "text"):
-            held.append(tokens(batch.column(0), order)[0])
-            n += pc.sum(pc.binary_length(batch.column(0))).as_py() or 0
-            if n >= BYTES_TOGETHER:
-                yield from send()
-                n = 0
-        if held:
-            yield from send()
-
-    def received(table: pa.Table, n: int) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray], list[int]]:
-        """A shard's distinct n-grams as ``merged`` returns them, and the sum of ``kinds``."""
-        columns = [np.concatenate(c) for c in zip(*(unpack_grams(x, n) for x in table["grams"].to_pylist()), strict=True)]
-        return *merged(columns[:n], *columns[n:]), np.sum(table["kinds"].to_pylist(), axis=0, dtype=np.int64).tolist()
-
     def storing(n: int) -> Callable[[pa.Table], pa.Table]:
         def store(table: pa.Table) -> pa.Table:
             """Store one shard's n-grams and contexts; hand on the n-grams without their first word."""
-            s = table["shard"][0].as_py()
-            keys, grams, (extended, times), kinds = received(table, n)
-            total = times if n == order else extended
-            files = SharedArrays(folder)
-            files.write_keys(f"once{n}-{s}", keys[total == 1])
-            files.write_keys(f"often{n}-{s}", keys[total > 1])
-            files.write(f"often{n}-count-{s}", np.minimum(total[total > 1], 2**32 - 1).astype(np.uint32))
+            s, kinds = table["shard"][0].as_py(), np.sum(table["kinds"].to_pylist(), axis=0, dtype=np.int64).tolist()
+            *grams, total = received(table["grams"], n + 1)
+            grams, total = distinct_grams(grams, total)
+            contexts, keys = gram_keys(grams)
+            files, order = SharedArrays(folder), np.argsort(keys)
+            once = total[order] == 1
+            files.write_keys(f"once{n}-{s}", keys[order[once]])
+            files.write_keys(f"often{n}-{s}", keys[order[~once]])
+            files.write_numbers(f"often{n}-count-{s}", total[order[~once]])
             contexts, *sums = grouped_sums(
-                gram_keys(grams)[0], total, *((total == i).astype(np.int64) for i in (1, 2)), (total > 2).astype(np.int64))
+                contexts, total, *((total == i).astype(np.int64) for i in (1, 2)), (total > 2).astype(np.int64))
             lone = sums[0] == 1
             files.write_keys(f"lone{n}-{s}", contexts[lone])
             files.write_keys(f"context{n}-{s}", contexts[~lone])
             for label, values in zip(CONTEXT, sums, strict=True):
-                files.write(f"context{n}-{label}-{s}", np.minimum(values[~lone], 2**32 - 1).astype(np.uint32))
-            _, shorter, counts = merged([*grams[: n - 2], grams[-1]], np.ones_like(times), times)
-            return pa.Table.from_pylist(list(by_home(shorter, counts, [*kinds, *_times(total)], shards)), schema=SENT)
+                files.write_numbers(f"context{n}-{label}-{s}", values[~lone])
+            shorter, before = distinct_grams([*grams[: n - 2], grams[-1]], np.ones_like(total))
+            shard = home(shorter[0], gram_keys(shorter)[0], shards) if n > 2 else (shorter[0] - 1) % shards
+            rows = list(by_shard(shard, [*shorter, before], [*kinds, *_times(total)]))
+            return pa.Table.from_pylist(rows, schema=SENT)
 
         return store
 
     def store_words(table: pa.Table) -> pa.Table:
-        t = table["shard"][0].as_py()
-        words, _, (follows, count), kinds = received(table, 1)
+        """Store after how many different words each word of a shard stands."""
+        s, kinds = table["shard"][0].as_py(), np.sum(table["kinds"].to_pylist(), axis=0, dtype=np.int64).tolist()
+        words, follows = received(table["grams"], 2)
+        keys, follows = grouped_sums(mix(words.astype(np.uint64)), follows)
         files = SharedArrays(folder)
-        files.write_keys(f"word-{t}", words)
-        files.write(f"word-count-{t}", np.minimum(count, 2**32 - 1).astype(np.uint32))
-        files.write(f"word-follows-{t}", np.minimum(follows, 2**32 - 1).astype(np.uint32))
-        return pa.Table.from_pylist([{"counted": [
-            int(count.sum()), len(words), int(follows.sum()), int((follows > 2).sum()), *kinds, *_times(follows)]}],
-            schema=pa.schema([("counted", pa.list_(pa.int64()))]))
-
-    sent = "shard int, grams binary, kinds array<long>"
-    grams = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(count, sent)
+        files.write_keys(f"follows-{s}", keys)
+        files.write_numbers(f"follows-count-{s}", follows)
+        return pa.Table.from_pylist([{"counted": [int(follows.sum()), int((follows > 2).sum()), *kinds, *_times(follows)]}],
+                                    schema=pa.schema([("counted", pa.list_(pa.int64()))]))
+
+    grams = texts.mapInArrow(count, _SENT)
     for n in range(order, 1, -1):
-        grams = grams.groupBy("shard").applyInArrow(storing(n), sent)
-    rows = grams.groupBy("shard").applyInArrow(store_words, "counted array<long>").collect()
-    total = np.sum([r["counted"] for r in rows], axis=0).tolist() if rows else [0] * (4 + 4 * order)
-    files = SharedArrays(folder)  # shards that no word fell into
-    names = {"word": ("count", "follows")}
-    for n in range(2, order + 1):
-        names |= {f"once{n}": (), f"often{n}": ("count",), f"lone{n}": (), f"context{n}": CONTEXT}
-    files.files.create_dir(files.path, recursive=True)
-    there = {os.path.basename(f.path) for f in files.files.get_file_info(fs.FileSelector(files.path))}
-    for name, labels in names.items():
-        for s in range(shards):
-            for file in (f"{name}-{s}", f"{name}-{s}-at", *(f"{name}-{label}-{s}" for label in labels)):
-                if file not in there:
-                    files.write(file, np.zeros(0, np.uint64))
-    kinds = [total[i: i + 4] for i in range(4 * order, 0, -4)]  # of words, pairs, and so on
-    return NgramModel(folder, order, shards, *total[:3], tuple(tuple(discounts(k)) for k in kinds), (*kinds[0][:2], total[3]))
+        grams = every_shard(grams, shards, n + 1, 4 * (order - n)).groupBy("shard").applyInArrow(storing(n), _SENT)
+    rows = every_shard(grams, shards, 2, 4 * (order - 1)).groupBy("shard").applyInArrow(store_words, "counted array<long>")
+    total = [r[0] for r in rows.select(F.posexplode("counted")).groupBy("pos").agg(F.sum("col").alias("sum")).orderBy("pos").select("sum").collect()]
+    kinds = [total[i: i + 4] for i in range(4 * order - 2, 0, -4)]  # of words, pairs, and so on
+    return NgramModel(vocabulary, order, total[0], tuple(tuple(discounts(k)) for k in kinds), (*kinds[0][:2], total[1]))
 
 
 def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:

@@ -308,3 +308,15 @@ def test_kth_largest_is_exact(spark, k):
     values = np.random.default_rng(1).lognormal(0, 4, 1000).tolist()
     table = spark.createDataFrame([(v,) for v in values], "v double")
     assert resample.kth_largest(table, "v", k) == (None if k == 1000 else sorted(values)[-k])
+
+
+def test_counts_beyond_32_bits_are_kept(tmp_path):
+    counts = np.array([1, 2**40, 2**33 + 1, 7])
+    grams = np.array([3, 3, 9, 2**45])
+    assert [c.tolist() for c in ngram_model.unpack(ngram_model.pack(grams, counts), 2)] == [grams.tolist(), counts.tolist()]
+    files = ngram_model.SharedArrays(str(tmp_path))
+    keys = np.sort(np.random.default_rng(0).integers(0, 2**64, 4, np.uint64))
+    files.write_keys("some-0", keys)
+    files.write_numbers("some-count-0", counts)
+    found, values = files.find("some", keys[::-1].copy(), np.zeros(4, np.int64), "count")
+    assert found.all() and values.tolist() == counts[::-1].tolist()
