@@ -111,7 +111,7 @@ def distinct_grams(grams: list[np.ndarray], counts: np.ndarray) -> tuple[list[np
 
 def by_shard(shard: np.ndarray, columns: list[np.ndarray], kinds: list[int]) -> Iterator[dict]:
     """One packed row for each shard that gets some of the rows. The first row carries ``kinds``."""
-    order = np.argsort(shard, kind="stable")
+    order = shard_order(shard)
     shards, cuts = np.unique(shard[order], return_index=True)
     for s, rows in zip(shards.tolist(), np.split(order, cuts[1:]), strict=True) if len(order) else ():
         yield {"shard": s, "grams": pack(*(c[rows] for c in columns)), "kinds": kinds}
@@ -137,6 +137,11 @@ def grouped_sums(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ..
     return keys[at], *(np.add.reduceat(c[order], at) if len(at) else c[:0] for c in columns)
 
 
+def shard_order(shard: np.ndarray) -> np.ndarray:
+    """Rows by shard, otherwise in the order they are in. Small numbers sort much faster."""
+    return np.argsort(shard.astype(np.min_scalar_type(int(shard.max(initial=0)))), kind="stable")
+
+
 class SharedArrays:
     """Arrays in files that all workers reach. Files outside a mounted file system are copied before they are mapped."""
 
@@ -187,8 +192,8 @@ class SharedArrays:
         return data.view(f"<u{len(data) // length}") if length else data
 
     def find(self, name: str, keys: np.ndarray, shard: np.ndarray, *columns: str) -> list[np.ndarray]:
-        """For each key whether it is stored and its columns (0 if not). Keys are looked up in order, shard by shard."""
-        order = np.lexsort((keys, shard))
+        """For each key whether it is stored and its columns (0 if not). Ascending keys are looked up in the order they are stored in."""
+        order = shard_order(shard)
         shards, cuts = np.unique(shard[order], return_index=True)
         out = [np.zeros(len(keys), bool), *(np.zeros(len(keys), np.int64) for _ in columns)]
         for s, rows in zip(shards.tolist(), np.split(order, cuts[1:]), strict=True) if len(order) else ():
@@ -334,15 +339,17 @@ class NgramModel:
             contexts, sample, at = np.unique(before, return_index=True, return_inverse=True)
             shard = home(grams[0][sample], contexts, shards)
             lone = files.find(f"lone{n}", contexts, shard)[0]  # seen once
-            _, total, ones, twos, more = files.find(f"context{n}", contexts, shard, *CONTEXT)
-            total, ones = np.where(lone, 1, total), np.where(lone, 1, ones)
+            total, ones, twos, more = lone.astype(np.int64), lone.astype(np.int64), *np.zeros((2, len(lone)), np.int64)
+            rest = np.flatnonzero(~lone)
+            total[rest], ones[rest], twos[rest], more[rest] = files.find(f"context{n}", contexts[rest], shard[rest], *CONTEXT)[1:]
             d = np.array(self.discounts[n - 1])
             back = np.where(total > 0, (d[1] * ones + d[2] * twos + d[3] * more) / np.maximum(total, 1), 1.0)
-            distinct, sample, each_gram = np.unique(keys, return_index=True, return_inverse=True)
-            where = shard[at[sample]]
-            once = files.find(f"once{n}", distinct, where)[0]
-            _, seen = files.find(f"often{n}", distinct, where, "count")
-            seen = np.where(once, 1, seen)[each_gram]
+            seen, order = np.zeros(len(keys), np.int64), np.argsort(keys)
+            order = order[total[at[order]] > 0]  # others can't have been seen
+            once = files.find(f"once{n}", keys[order], shard[at[order]])[0]
+            seen[order[once]] = 1
+            order = order[~once]
+            seen[order] = files.find(f"often{n}", keys[order], shard[at[order]], "count")[1]
             chance = (seen - d[np.minimum(seen, 3)]) / np.maximum(total[at], 1) + back[at] * chance
         score = np.log10(chance)
 
