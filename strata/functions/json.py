@@ -34,7 +34,11 @@ def to_int(c) -> Column:
 
 def json_is_object(c) -> Column:
     """True when the text is one JSON object: not if it is cut off, nor if anything but white space follows it."""
-    alone = F.json_array_length(F.concat(F.lit("["), _col(c), F.lit("]"))) == 1
+    def elements(after: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), _col(c), F.lit(after)))
+
+    # the second count finds a bracket in the text that ends the list early
+    alone = (elements("]") == 1) & (elements(",0]") == 2)
     return F.coalesce(F.json_object_keys(_col(c)).isNotNull() & alone, F.lit(False))
 
 

@@ -1,14 +1,16 @@
 """Operators for nested and recursive data.
 
-Documents arrive as JSON text. They are parsed with declared schemas; a
+Documents arrive as JSON text. They are parsed with declared schemas. A
 recursive list (a module's ``childs``) cannot be a recursive ``StructType``,
-so it is parsed as ``array<string>`` of raw JSON and walked one level at a
-time with ``posexplode`` until a level comes out empty.
+so several levels are declared at once, the lists of the deepest as raw JSON.
+The levels are walked with ``posexplode``; only what lies deeper than the
+declared ones is parsed again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,59 +58,52 @@ def json_unnest_zip(df: DataFrame, left: str, left_element: T.StructType, right:
     return df.select(*keep, F.inline(F.arrays_zip(a.alias(left), b.alias(right))))
 
 
-def walk_tree(roots: DataFrame, children: Callable[[], Column],
-              child_columns: Callable[[Column, Column], dict[str, Column]],
-              keep_child: Callable[[Column], Column] | None = None, steps_per_pass: int = 8,
-              max_depth: int | None = None) -> DataFrame:
-    """Breadth-first walk of a recursive structure; returns every node at every depth.
+def tree_type(fields: Sequence[T.StructField], children: str, levels: int = 8) -> T.StructType:
+    """The type of a tree's node that declares ``levels`` levels; the lists of children of the last one stay raw JSON."""
+    below = T.ArrayType(T.StringType())
+    for _ in range(levels):
+        node = T.StructType([*fields, T.StructField(children, below)])
+        below = T.ArrayType(node)
+    return node
 
-    ``roots`` are the depth-0 nodes. ``children()`` is the column holding a
-    node's child list; ``child_columns(child, pos)`` gives, for every column
-    of ``roots``, its value for one child element (``pos`` is 0-based).
 
-    Each step is one ``posexplode`` in which a frontier node emits itself
-    plus its children, so ``steps_per_pass`` levels run as one linear,
-    pipelined plan and a whole pass is a single job (no per-level union or
-    recomputation). Each pass is written to the shared work folder, which
-    bounds lineage for very deep trees. The walk stops when no frontier node
-    has children; there is no silent depth cap - ``max_depth`` raises
-    instead of truncating.
+def walk_tree(roots: DataFrame, children: str, child_columns: Callable[[Column, Column, T.StructType], dict[str, Column]],
+              node: T.StructType, max_depth: int | None = None) -> DataFrame:
+    """Breadth-first walk of a recursive structure; returns every node at every depth, without its list of children.
+
+    ``roots`` are the nodes at depth 0, whose column ``children`` holds a list of nodes of a ``tree_type``, here
+    ``node``. ``child_columns(child, position, type)`` gives all other columns for one child (``position`` is 0-based).
+
+    In each step a node emits itself and its children, so all declared levels run as one pipelined plan, and a
+    list that has been emitted is carried no further. After that the result goes to the shared work folder. Nodes
+    that still have children, as raw JSON, are parsed and walked on. There is no silent limit to the depth:
+    ``max_depth`` raises instead of leaving nodes out.
     """
-    cols = roots.columns
-    elem_type = roots.select(children().alias("_c")).schema["_c"].dataType.elementType
-    empty = F.array().cast(T.ArrayType(elem_type))
-
-    def step(df: DataFrame) -> DataFrame:
-        items = F.concat(F.array(F.lit(None).cast(elem_type)),
-                         F.coalesce(F.when(F.col("_frontier"), children()), empty))
-        ex = df.select(*cols, "_frontier", "_seed", F.posexplode(items).alias("_cpos", "_child"))
-        is_self = F.col("_cpos") == 0
-        ok = F.col("_child").isNotNull()
-        if keep_child is not None:
-            ok = ok & keep_child(F.col("_child"))
-        ex = ex.where(is_self | ok)
-        values = child_columns(F.col("_child"), F.col("_cpos") - 1)
-        return ex.select(*[F.when(is_self, F.col(c)).otherwise(values[c]).alias(c) for c in cols],
-                         (~is_self).alias("_frontier"), (is_self & F.col("_seed")).alias("_seed"))
-
-    current = roots.select(*cols, F.lit(True).alias("_frontier"), F.lit(False).alias("_seed"))
-    outputs = []
-    depth = 0
+    columns = [c for c in roots.columns if c != children]
+
+    def step(df: DataFrame, with_self: bool = True) -> DataFrame:
+        child_type = df.schema[children].dataType.elementType
+        items = F.coalesce(F.col(children), F.array().cast(T.ArrayType(child_type)))
+        if with_self:
+            items = F.concat(F.array(F.lit(None).cast(child_type)), items)
+        at = F.col("_at") - int(with_self)
+        rows = df.select(*columns, F.posexplode(items).alias("_at", "_child")).where((at < 0) | F.col("_child").isNotNull())
+        values = child_columns(F.col("_child"), at, child_type)
+        return rows.select(*[F.when(at < 0, F.col(c)).otherwise(values[c]).alias(c) for c in columns],
+                           F.col("_child")[children].alias(children))
+
+    out, current, depth = [], roots, 0
     while True:
-        df = current
-        for _ in range(steps_per_pass):
-            df = step(df)
-        depth += steps_per_pass
-        df = settle(df)
-        open_nodes = df.agg(F.count_if(F.col("_frontier") & (F.size(children()) > 0)).alias("n")).first()["n"]
-        outputs.append(df.where(~F.col("_seed")).select(*cols))
-        if not open_nodes:
+        current, depth = step(current, with_self=not out), depth + 1
+        while isinstance(current.schema[children].dataType.elementType, T.StructType):
+            current, depth = step(current), depth + 1
+        current = settle(current)
+        out.append(current.select(*columns))
+        current = current.where(F.exists(children, lambda raw: raw.startswith("{")))
+        if current.isEmpty():
             break
         if max_depth is not None and depth >= max_depth:
             raise ValueError(f"tree deeper than max_depth={max_depth}")
-        current = df.where(F.col("_frontier")).select(*cols, F.lit(True).alias("_frontier"),
-                                                      F.lit(True).alias("_seed"))
-    out = outputs[0]
-    for o in outputs[1:]:
-        out = out.unionByName(o)
-    return out
+        current = current.withColumn(children, F.transform(
+            children, lambda raw: F.when(raw.startswith("{"), F.from_json(raw, node))))
+    return reduce(DataFrame.unionByName, out)

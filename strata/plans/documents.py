@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.json import json_is_object, to_int, to_long
-from strata.operators.nested import walk_tree
+from strata.operators.nested import tree_type, walk_tree
 from strata.operators.relational import pick_per_key
 from strata.session import settle
 
@@ -52,10 +52,10 @@ PLAN = T.StructType(
             "can_edit", "can_validate", "was_send_to_isu", "rating")
     + [T.StructField("academic_plan_in_field_of_study", T.ArrayType(IMPLEMENTATION)),
        T.StructField("discipline_blocks_in_academic_plan", T.ArrayType(BLOCK))])
-MODULE = T.StructType(
-    _text("id", "name", "type", "selection_rule", "selection_parametr", "laboriousness")
-    + [T.StructField("childs", RAW_LIST), T.StructField("change_blocks_of_work_programs_in_modules", RAW_LIST)])
-MODULE_LINKS = T.StructType(_text("id") + [T.StructField("childs", RAW_LIST)])
+# What is read of a module beside its ``childs``, which are modules again.
+MODULE = (_text("id", "name", "type", "selection_rule", "selection_parametr", "laboriousness")
+          + [T.StructField("change_blocks_of_work_programs_in_modules", RAW_LIST)])
+MODULE_LINKS = _text("id")
 ZUN_IN_WP = T.StructType(_text("id") + [T.StructField("items", RAW_LIST)] + _text("masterylevel"))
 ZUNS_FOR_WP = T.StructType(_text("id", "indicator") + [T.StructField("zun_in_wp", T.ArrayType(ZUN_IN_WP))])
 WORK_PROGRAM = T.StructType(
@@ -295,26 +295,31 @@ def extract_blocks(plans: DataFrame) -> DataFrame:
     return block_rows(plans).select("id", "name", "laboriousness", "modules_in_discipline_block_id")
 
 
-def module_occurrences(blocks: DataFrame, schema: T.StructType = MODULE, max_depth: int | None = None) -> DataFrame:
+def module_occurrences(blocks: DataFrame, fields: list[T.StructField] = MODULE, max_depth: int | None = None) -> DataFrame:
     """Every module object under the given blocks, at every depth.
 
     ``blocks`` needs ``plan_id``, ``block_id``, ``block_pos`` and ``_modules``
     (raw JSON list); ``block_id`` may be of any type. Rows: plan_id, block_id, depth, position (block index
-    down to the object), module_id, parent_id, root_id and the parsed ``_m``.
+    down to the object), module_id, parent_id, root_id and ``_m``, the given fields and ``childs_id``.
     """
-    def is_object(raw: Column) -> Column:
-        return raw.startswith("{")
+    node = tree_type(fields, "childs")
+
+    def own(module: Column, kind: T.StructType) -> Column:
+        """A module without what lies below it."""
+        below = module["childs"]
+        ids = ids_of(below) if isinstance(kind["childs"].dataType.elementType, T.StructType) else raw_ids_of(below)
+        return F.struct(*[module[f.name].alias(f.name) for f in fields], ids.alias("childs_id"))
 
     roots = (blocks.select("snapshot_date", "plan_id", "block_id", "block_pos",
                            F.posexplode("_modules").alias("_pos", "_raw"))
-             .where(F.col("_raw").isNotNull() & is_object(F.col("_raw")))
+             .where(F.col("_raw").startswith("{"))
+             .select("*", F.from_json("_raw", node).alias("_root"))
              .select("snapshot_date", "plan_id", "block_id", F.lit(0).alias("depth"),
                      F.array(F.col("block_pos").cast("int"), F.col("_pos").cast("int")).alias("position"),
-                     F.lit(None).cast("bigint").alias("parent_id"),
-                     F.from_json("_raw", schema).alias("_m"))
-             .withColumn("root_id", to_long(F.col("_m.id"))))
+                     F.lit(None).cast("bigint").alias("parent_id"), own(F.col("_root"), node).alias("_m"),
+                     to_long(F.col("_root.id")).alias("root_id"), F.col("_root.childs").alias("childs")))
 
-    def child_columns(child: Column, pos: Column) -> dict[str, Column]:
+    def child_columns(child: Column, pos: Column, kind: T.StructType) -> dict[str, Column]:
         return {
             "snapshot_date": F.col("snapshot_date"),
             "plan_id": F.col("plan_id"),
@@ -322,11 +327,11 @@ def module_occurrences(blocks: DataFrame, schema: T.StructType = MODULE, max_dep
             "depth": F.col("depth") + 1,
             "position": F.concat(F.col("position"), F.array(pos.cast("int"))),
             "parent_id": to_long(F.col("_m.id")),
-            "_m": F.from_json(child, schema),
+            "_m": own(child, kind),
             "root_id": F.col("root_id"),
         }
 
-    occ = walk_tree(roots, lambda: F.col("_m.childs"), child_columns, keep_child=is_object, max_depth=max_depth)
+    occ = walk_tree(roots, "childs", child_columns, node, max_depth=max_depth)
     return occ.withColumn("module_id", to_long(F.col("_m.id")))
 
 
@@ -338,7 +343,7 @@ def module_rows(blocks_kept: DataFrame, max_depth: int | None = None) -> DataFra
     typed = occ.select(
         "snapshot_date", F.col("module_id").alias("id"), m.getField("name").alias("name"), m.type.alias("type"),
         m.selection_rule.alias("selection_rule"), to_int(m.selection_parametr).alias("selection_parametr"),
-        to_int(m.laboriousness).alias("laboriousness"), raw_ids_of(m.childs).alias("childs_id"),
+        to_int(m.laboriousness).alias("laboriousness"), m.childs_id.alias("childs_id"),
         raw_ids_of(m.change_blocks_of_work_programs_in_modules)
         .alias("change_blocks_of_work_programs_in_modules_id"),
         m.change_blocks_of_work_programs_in_modules.alias("_cbs"),

@@ -38,9 +38,9 @@ def test_a_new_run_shows_in_the_same_session(spark):
 
 
 def test_only_whole_objects_are_valid(spark):
-    texts = ['{"a":1}', ' {"a":[{}]}\n', '{"a":1}x', '{"a":1}{', '{"a":1},{"b":2}', '{"a":', "[1]", None]
+    texts = ['{"a":1}', ' {"a":[{}]}\n', '{"a":1}x', '{"a":1}{', '{"a":1},{"b":2}', '{"a":1}]', '{"a":1}]x', '{"a":1},0]', '{"a":', "[1]", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(json_is_object("t").alias("ok")).collect()
-    assert [r.ok for r in rows] == [True, True, False, False, False, False, False, False]
+    assert [r.ok for r in rows] == [True] * 2 + [False] * 9
 
 
 def test_reloading_a_date_replaces_it_in_both_tables(spark):
