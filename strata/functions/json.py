@@ -32,6 +32,11 @@ def to_int(c) -> Column:
     return F.when(s.rlike(_INTEGER_TEXT), s.try_cast("int"))
 
 
+def whole_numbers(c) -> Column:
+    """The entries of a text such as ``3, 0, 2``; null where one isn't a whole number. Blank text has none and gives null."""
+    return F.when(F.trim(_col(c)) != "", F.transform(F.split(_col(c), ","), to_int))
+
+
 def json_is_object(c) -> Column:
     """True when the text is one JSON object: not if it is cut off, nor if anything but white space follows it."""
     def elements(after: str) -> Column:

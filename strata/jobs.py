@@ -303,6 +303,37 @@ def plan_curriculum(spark, folder, snapshot_date: str = LATEST_RUN):
     return documents.plan_curriculum(latest_valid_documents(Landed(spark, folder).plan_documents, [snapshot_date]))
 
 
+def semester_load(spark, folder, snapshot_date: str = LATEST_RUN):
+    """How many credit units each plan's courses carry in each semester."""
+    return documents.semester_load(latest_valid_documents(Landed(spark, folder).plan_documents, [snapshot_date]))
+
+
+def document_fields(spark, folder, snapshot_dates: Sequence[str] | None = None):
+    """Every field that the plan documents of each run hold, so that a change of their form shows before loads drop it."""
+    return documents.document_fields(latest_valid_documents(Landed(spark, folder).plan_documents, snapshot_dates))
+
+
+def practice_semesters(spark, folder):
+    """Each practice's credit units and evaluation tools, semester by semester."""
+    return staging.practice_semesters(_list_responses(spark, folder))
+
+
+def flat_plan_details(spark, folder):
+    """Every implementation in the plan details, all fields of nested records as columns."""
+    return staging.flat_plan_details(Landed(spark, folder).plan_details)
+
+
+def saved_documents(spark, folder, target: str | None = None, snapshot_dates: Sequence[str] | None = None):
+    """Valid plan documents saved as JSON files (a hundred plan ids each), read back entry by entry."""
+    path = target or scratch_path(spark, "saved_documents")
+    chosen = latest_valid_documents(Landed(spark, folder).plan_documents, snapshot_dates)
+    files.sink_json_documents(chosen.withColumn("file_no", F.floor(F.col("plan_id") / 100)), path, "plan_id", "document",
+                              ["snapshot_date", "file_no"])
+    return files.scan_json_documents(spark, path).select(
+        F.col("snapshot_date").cast("date"), F.col("file_no").cast("bigint"), "position",
+        F.col("key").cast("bigint").alias("plan_id"), "document")
+
+
 def prerequisite_coverage(spark, folder, snapshot_date: str = LATEST_RUN):
     """Whether each plan teaches what its courses require in an earlier semester."""
     markup = staging.stage_markup(Landed(spark, folder).course_markup)

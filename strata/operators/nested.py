@@ -9,8 +9,10 @@ declared ones is parsed again.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,16 +48,53 @@ def json_unnest(df: DataFrame, column: str, element: T.StructType, keep: Sequenc
     return df.select(*keep, F.inline(parsed))
 
 
-def json_unnest_zip(df: DataFrame, left: str, left_element: T.StructType, right: str,
-                    right_element: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """Pair two JSON arrays of one row by position; the shorter is padded with null.
+def unnest_zip(df: DataFrame, left: Column, right: Column, names: tuple[str, str], keep: Sequence[str] = (),
+               position: str = "position") -> DataFrame:
+    """Pair two lists of one row by position, from 0; the shorter is padded with null, and a null list is empty.
 
-    Each side is coalesced to an empty array first, since a null side would
-    null the whole zip.
+    A row whose lists are both empty gives no row.
     """
-    a = F.coalesce(F.from_json(F.col(left), T.ArrayType(left_element)), F.array().cast(T.ArrayType(left_element)))
-    b = F.coalesce(F.from_json(F.col(right), T.ArrayType(right_element)), F.array().cast(T.ArrayType(right_element)))
-    return df.select(*keep, F.inline(F.arrays_zip(a.alias(left), b.alias(right))))
+    kinds = df.select(left.alias("a"), right.alias("b")).schema
+    # one null list would make the whole zip null
+    sides = [F.coalesce(c, F.array().cast(k.dataType)).alias(n) for c, k, n in zip((left, right), kinds, names, strict=True)]
+    return df.select(*keep, F.posexplode(F.arrays_zip(*sides)).alias(position, "_pair")).select(*keep, position, "_pair.*")
+
+
+def json_unnest_zip(df: DataFrame, left: str, left_element: T.DataType, right: str,
+                    right_element: T.DataType, keep: Sequence[str] = ()) -> DataFrame:
+    """Pair two JSON arrays of one row by position, as ``unnest_zip`` does; text that is no array counts as null."""
+    return unnest_zip(df, F.from_json(left, T.ArrayType(left_element)), F.from_json(right, T.ArrayType(right_element)),
+                      (left, right), keep).drop("position")
+
+
+def json_type(df: DataFrame, column: str) -> T.DataType:
+    """The type that holds every value of a JSON text column, found in the data.
+
+    Fields whose values differ in type, or are always null, become text. Text that isn't JSON doesn't count.
+    """
+    found = df.select(F.schema_of_variant_agg(F.try_parse_json(column))).first()[0]
+    return T.DataType.fromDDL(re.sub(r"\b(VOID|VARIANT)(?=[,>]|$)", "STRING", re.sub(r"\bOBJECT(?=<)", "STRUCT", found)))
+
+
+def flatten_structs(df: DataFrame, separator: str = ".") -> DataFrame:
+    """Every field of every nested record as a column of its own, named by its path; lists stay as they are.
+
+    Where two paths give the same name, the later ones get a number: ``a.b``, ``a.b_2``. A null record has null fields.
+    """
+    columns, taken = [], set()
+
+    def walk(value: Column, kind: T.DataType, path: str) -> None:
+        if isinstance(kind, T.StructType) and len(kind):
+            for field in kind:
+                walk(value[field.name], field.dataType, f"{path}{separator}{field.name}")
+            return
+        name = next(n for n in chain([path], (f"{path}_{i}" for i in count(2))) if n.lower() not in taken)
+        taken.add(name.lower())
+        columns.append(value.alias(name))
+
+    for field in df.schema:
+        walk(F.col(f"`{field.name}`"), field.dataType, field.name)
+    return df.select(*columns)
 
 
 def tree_type(fields: Sequence[T.StructField], children: str, levels: int = 8) -> T.StructType:

@@ -13,13 +13,17 @@ value nulls one field instead of the whole document.
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.json import json_is_object, to_int, to_long
+from strata.functions.json import json_is_object, to_int, to_long, whole_numbers
 from strata.operators.nested import tree_type, walk_tree
 from strata.operators.relational import pick_per_key
 from strata.session import settle
@@ -561,18 +565,14 @@ def module_tree_paths(chosen: DataFrame, max_depth: int | None = None) -> DataFr
                       F.col("depth").cast("int").alias("depth"))
 
 
-_ITEMS = T.ArrayType(T.StructType(_text("id", "discipline_code", "title")))
+_ITEMS = T.ArrayType(T.StructType(_text("id", "discipline_code", "title", "ze_v_sem")))
 TAUGHT_BLOCK = T.StructType(
     _text("change_type", "credit_units") + [T.StructField("semester_start", RAW_LIST)]
     + [T.StructField(name, _ITEMS) for name in ("work_program", "practice", "gia")])
 
 
-def plan_curriculum(chosen: DataFrame, max_depth: int | None = None) -> DataFrame:
-    """Every course, practice and final examination in the chosen documents, with its block, module and semesters.
-
-    One row per place where a plan lists it: ``position`` leads from the block
-    down to the module, then to the change block and the item.
-    """
+def curriculum_items(chosen: DataFrame, max_depth: int | None = None) -> DataFrame:
+    """The rows of ``plan_curriculum``, with the credit units by semester as the service sent them (``ze_v_sem``)."""
     occ = module_occurrences(document_blocks(chosen), MODULE, max_depth=max_depth)
     rows = occ.select("plan_id", "position", "block_id", "module_id", F.col("_m.name").alias("module_name"),
                       F.posexplode("_m.change_blocks_of_work_programs_in_modules").alias("_at", "_raw"))
@@ -581,7 +581,7 @@ def plan_curriculum(chosen: DataFrame, max_depth: int | None = None) -> DataFram
     def items(kind: str, field: str) -> Column:
         return F.transform(F.col("_c")[field], lambda x, i: F.struct(
             F.lit(kind).alias("kind"), i.alias("_item"), x.isNotNull().alias("_there"), to_long(x["id"]).alias("item_id"),
-            to_long(x["discipline_code"]).alias("discipline_code"), x["title"].alias("title")))
+            to_long(x["discipline_code"]).alias("discipline_code"), x["title"].alias("title"), x["ze_v_sem"].alias("ze_v_sem")))
 
     lists = F.array(items("course", "work_program"), items("practice", "practice"), items("gia", "gia"))
     listed = rows.select("*", c.alias("_c")).select("*", F.inline(F.flatten(F.array_compact(lists)))).where("_there")
@@ -590,7 +590,70 @@ def plan_curriculum(chosen: DataFrame, max_depth: int | None = None) -> DataFram
         F.col("block_id.id").alias("block_id"), F.col("block_id.name").alias("block_name"), "module_id", "module_name",
         F.col("_c.change_type").alias("change_type"),
         F.transform("_c.semester_start", lambda x: to_int(x)).alias("semester_start"),
-        F.col("_c.credit_units").alias("credit_units"), "item_id", "discipline_code", "title")
+        F.col("_c.credit_units").alias("credit_units"), "item_id", "discipline_code", "title", "ze_v_sem")
+
+
+def plan_curriculum(chosen: DataFrame, max_depth: int | None = None) -> DataFrame:
+    """Every course, practice and final examination in the chosen documents, with its block, module and semesters.
+
+    One row per place where a plan lists it: ``position`` leads from the block
+    down to the module, then to the change block and the item.
+    """
+    return curriculum_items(chosen, max_depth).drop("ze_v_sem")
+
+
+def semester_load(chosen: DataFrame) -> DataFrame:
+    """The credit units that each plan's courses carry in each semester, required and elective apart.
+
+    A course counts once per plan, where the plan lists it earliest. Its first entry of credit units belongs to that
+    semester, the next to the one after; an entry that is no number counts as 0 and keeps its place.
+    """
+    items = curriculum_items(chosen).where("kind = 'course' and item_id is not null").withColumn("_start", F.array_min("semester_start"))
+    first = pick_per_key(items.where(F.col("_start").isNotNull()).select(
+        "plan_id", "item_id", "position", "_start", "change_type", "ze_v_sem"), ["plan_id", "item_id"],
+        [F.col("_start"), F.col("position")], latest=False)
+    entries = first.select("plan_id", "_start", F.coalesce(F.col("change_type") == "Required", F.lit(False)).alias("_required"),
+                           F.posexplode(whole_numbers("ze_v_sem")).alias("_at", "_entry"))
+    units = F.coalesce("_entry", F.lit(0)).cast("bigint")
+    return entries.groupBy("plan_id", (F.col("_start") + F.col("_at")).alias("semester")).agg(
+        F.count("*").alias("courses"), F.sum(F.when(F.col("_required"), units).otherwise(0)).alias("required_units"),
+        F.sum(F.when(F.col("_required"), 0).otherwise(units)).alias("elective_units"))
+
+
+def _fields(value: object, path: tuple = ()) -> Iterator[tuple[tuple, str]]:
+    """The path and type of every value in a parsed document."""
+    for step, inner in value.items() if isinstance(value, dict) else (("[]", x) for x in value):
+        kind = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}.get(type(inner), "number")
+        yield (*path, step), kind
+        if isinstance(inner, (dict, list)):
+            yield from _fields(inner, (*path, step))
+
+
+def document_fields(chosen: DataFrame) -> DataFrame:
+    """Every field that occurs in the documents of each run, at any depth, with its types and how often it occurs.
+
+    A path lists the keys that lead to a value, and ``[]`` for any element of a list. Each task first adds up
+    its own documents.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict = {}
+        for batch in batches:
+            for run, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                for field, n in Counter(_fields(json.loads(text))).items():
+                    seen = found.setdefault((run, *field), [0, 0])
+                    seen[0] += n
+                    seen[1] += 1
+        rows = [(run, list(path), kind, *n) for (run, path, kind), n in found.items()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows, strict=True), sent, strict=True)]
+                                         if rows else [pa.array([], t.type) for t in sent], schema=sent)
+
+    sent = pa.schema([("snapshot_date", pa.date32()), ("path", pa.list_(pa.string())), ("type", pa.string()),
+                      ("occurrences", pa.int64()), ("documents", pa.int64())])
+    rows = chosen.select("snapshot_date", "document").mapInArrow(
+        count, "snapshot_date date, path array<string>, type string, occurrences long, documents long")
+    return rows.groupBy("snapshot_date", "path", "type").agg(
+        F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
 
 
 # ------------------------------------------------------------------ SQL statements

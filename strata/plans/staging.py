@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.json import json_is_object, to_long
+from strata.functions.json import json_is_object, to_int, to_long, whole_numbers
+from strata.operators.nested import flatten_structs, json_type, unnest_zip
 from strata.operators.relational import group_collect, pick_per_key
 from strata.sources.files import conform_schema, upsert_by_key
 
@@ -112,10 +113,13 @@ def stage_assessment_tools(assessment_tools: DataFrame, existing: DataFrame | No
     return fresh if existing is None else upsert_by_key(existing, fresh, ["id"])
 
 
+def complete_responses(list_responses: DataFrame, endpoint: str) -> DataFrame:
+    return list_responses.where((F.col("endpoint") == endpoint) & (F.col("http_status") == 200) & json_is_object("body"))
+
+
 def response_items(list_responses: DataFrame, endpoint: str) -> DataFrame:
     """(item, fetched_at): every result, as JSON text, in the complete responses of one paged endpoint."""
-    complete = (F.col("endpoint") == endpoint) & (F.col("http_status") == 200) & json_is_object("body")
-    return list_responses.where(complete).select(
+    return complete_responses(list_responses, endpoint).select(
         F.explode(F.from_json("body", "results array<string>")["results"]).alias("item"), "fetched_at")
 
 
@@ -145,6 +149,36 @@ def stage_practice(list_responses: DataFrame) -> DataFrame:
     return conform_schema(rows, ", ".join(["id bigint", *(f"{name} string" for name in PRACTICE_FIELDS[1:])]))
 
 
+def practice_semesters(list_responses: DataFrame) -> DataFrame:
+    """Each practice by semester, from 1: its credit units beside its evaluation tools, as last sent.
+
+    Both are lists by semester and are paired by position. Where one ends first, or is missing, its column is null.
+    """
+    rows = complete_responses(list_responses, "practice").select(
+        "fetched_at", "response_id", F.posexplode(F.from_json("body", "results array<string>")["results"]).alias("_at", "_item"))
+    sent = rows.select("*", to_long(F.get_json_object("_item", "$.id")).alias("id")).where(F.col("id").isNotNull())
+    latest = pick_per_key(sent, ["id"], [F.col("fetched_at"), F.col("response_id"), F.col("_at")]).select(
+        "id", F.from_json("_item", "ze_v_sem string, evaluation_tools_v_sem array<array<string>>").alias("_p"))
+    rows = unnest_zip(latest, whole_numbers("_p.ze_v_sem"),
+                      F.transform("_p.evaluation_tools_v_sem", lambda x: F.transform(x, to_int)),
+                      ("credit_units", "evaluation_tools"), ["id"])
+    return rows.select("id", (F.col("position") + 1).alias("semester"), "credit_units", "evaluation_tools")
+
+
+def flat_plan_details(plan_details: DataFrame) -> DataFrame:
+    """Every implementation in the plan details as one flat row, with all fields that the service sends.
+
+    Fields of nested records get dotted names (``structural_unit.id``); lists stay lists. A field that the service
+    adds shows up as a new column.
+    """
+    column = "academic_plan_in_field_of_study"
+    kind = json_type(plan_details, column)
+    if not isinstance(kind, T.ArrayType) or not isinstance(kind.elementType, T.StructType):  # no implementation at all
+        kind = T.ArrayType(T.StructType([T.StructField("id", T.LongType())]))
+    rows = plan_details.select(F.col("id").alias("plan_id"), "fetched_at", F.explode(F.from_json(column, kind)).alias("implementation"))
+    return flatten_structs(rows)
+
+
 def stage_courses_by_year(year_courses: DataFrame, academic_year: str = "2022/2023") -> DataFrame:
     """Per (implementation, second-system id, title), the list of course texts for one academic year.
 

@@ -66,15 +66,32 @@ def scan_json_lines(spark: SparkSession, path: str, schema: T.StructType | str)
             .option("mode", "FAILFAST").json(path))
 
 
+def sink_json_documents(df: DataFrame, path: str, key: str, document: str, by: Sequence[str] = (), mode: str = "overwrite") -> str:
+    """Write JSON objects into files that hold one ``{key: document}`` object each, in ascending order of the key.
+
+    ``by`` names the columns that tell the files apart. Each file is put together in one task, so choose them such
+    that a file stays small.
+    """
+    listed = F.to_json(F.array(F.col(key).cast("string")))  # quotes the key, within brackets
+    entry = F.concat(F.substr(listed, F.lit(2), F.length(listed) - 2), F.lit(":"), F.col(document))
+    files = df.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct(F.col(key), entry.alias("entry")))).alias("_all"))
+    text = F.array_join(F.transform("_all", lambda e: e["entry"]), ",")
+    writer = files.select(*by, F.concat(F.lit("{"), text, F.lit("}")).alias("value")).write.mode(mode)
+    (writer.partitionBy(*by) if by else writer).text(path)
+    return path
+
+
 def scan_json_documents(spark: SparkSession, path: str, key: str = "key", value: str = "document") -> DataFrame:
-    """Read files holding one ``{id: document}`` object each; values become rows in file order.
+    """Read files holding one ``{id: document}`` object each: one row per entry, with its place in the file.
 
-    Each file is one record (``wholetext``), so a single huge file is read by
-    one task; convert such files once to JSON Lines for parallel reads.
+    Documents are compact JSON text with their keys in the order sent. Columns named by folders (``date=...``)
+    come along. Each file is one record (``wholetext``), so a single huge file is read by
+    one task; write many small ones, as ``sink_json_documents`` does, for parallel reads.
     """
-    raw = spark.read.option("wholetext", "true").text(path).withColumn("_file", F.input_file_name())
-    entries = raw.select("_file", F.posexplode(F.from_json("value", "map<string,string>")).alias("_pos", key, value))
-    return entries.select(key, value, F.col("_pos").alias("position"), "_file")
+    raw = spark.read.text(path, wholetext=True).withColumn("_file", F.input_file_name())
+    named = [F.col(f"`{c}`") for c in raw.columns if c != "value"]
+    return raw.select(F.posexplode(F.from_json("value", "map<string,string>")).alias("position", key, value), *named).select(
+        key, value, "position", *named)
 
 
 # ------------------------------------------------------------------ folders of tables
