@@ -49,8 +49,17 @@ def row_key(docs: DataFrame) -> Column:
 
 
 def number_rows(docs: DataFrame) -> DataFrame:
-    """The same rows with their key as _row, and as _copy a number from 1 on among equal rows."""
-    return docs.withColumn("_row", row_key(docs)).withColumn("_copy", F.row_number().over(Window.partitionBy("_row").orderBy("_row")))
+    """Each row whole as _doc, its key as _row, and as _copy a number from 1 on among equal rows."""
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    return docs.select(whole.alias("_doc"), row_key(docs).alias("_row")).withColumn(
+        "_copy", F.row_number().over(Window.partitionBy("_row").orderBy("_row")))
+
+
+def unused_name(docs: DataFrame, name: str) -> str:
+    """The name with as many underscores before it as it takes to differ from all columns."""
+    while name.lower() in [c.lower() for c in docs.columns]:
+        name = f"_{name}"
+    return name
 
 
 def connected(edges: DataFrame) -> DataFrame:

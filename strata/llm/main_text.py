@@ -9,6 +9,7 @@ what isn't the article: an element that holds most of the text is scored anyway.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -38,11 +39,16 @@ _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Element:
     """An open or closed element and the blocks of text within it."""
 
-    __slots__ = ("tag", "parent", "skipped", "aside", "first", "last", "score", "chars", "linked", "plain")
+    __slots__ = ("tag", "parent", "skipped", "aside", "first", "last", "score", "chars", "linked")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool, aside: bool, first: int):
         self.tag, self.parent, self.skipped, self.aside, self.first, self.last = tag, parent, skipped, aside, first, first
-        self.score, self.chars, self.linked, self.plain = 0.0, 0, 0, 0
+        self.score, self.chars, self.linked = 0.0, 0, 0
+
+    @property
+    def plain(self) -> int:
+        """Characters outside links."""
+        return self.chars - self.linked
 
 
 def is_aside(attrs: list[tuple[str, str | None]]) -> bool:
@@ -65,24 +71,27 @@ class PageTree(HTMLParser):
         self.elements, self.blocks = [self.root], []
         self.pieces: list[str] = []
         self.links = self.linked = 0
+        self.open: Counter[str] = Counter()  # open elements by tag
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
             linked = min(self.linked, len(text))
             self.blocks.append((text, self.here, linked))
-            at = self.here
-            while at is not None:
-                at.plain, at = at.plain + len(text) - linked, at.parent
+            self.here.chars += len(text)
+            self.here.linked += linked
         self.pieces, self.linked = [], 0
 
     def close_element(self, tag: str, within: set[str] | None = None) -> None:
         """Close the nearest open element of this kind, with all in it, unless one of ``within`` comes first."""
+        if not self.open[tag]:
+            return
         at = self.here
         while at.parent is not None and at.tag != tag and not (within and at.tag in within):
             at = at.parent
         if at.tag == tag and at.parent is not None:
             while self.here is not at.parent:
+                self.open[self.here.tag] -= 1
                 self.here.last, self.here = len(self.blocks), self.here.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -110,6 +119,7 @@ class PageTree(HTMLParser):
             skipped = False  # the article's own headline
         self.here = Element(tag, up, skipped, aside, len(self.blocks))
         self.elements.append(self.here)
+        self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -134,6 +144,9 @@ class PageTree(HTMLParser):
         self.end_block()
         while self.here is not None:
             self.here.last, self.here = len(self.blocks), self.here.parent
+        for e in reversed(self.elements[1:]):  # an element comes after its parent
+            e.parent.chars += e.chars
+            e.parent.linked += e.linked
         self.settle_asides()
         self.score_blocks()
 
@@ -155,17 +168,22 @@ class PageTree(HTMLParser):
             e.aside = e.aside or e.parent.aside
 
     def score_blocks(self) -> None:
+        """Pass points for each block to the elements around it. From here on, text in asides doesn't count."""
+        for e in self.elements:
+            e.chars = e.linked = 0
         for text, here, linked in self.blocks:
             if here.aside:
                 continue
+            here.chars += len(text)
+            here.linked += linked
             points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
             share, at = 1.0, here.parent if here.tag in LEAVES and here.parent else here
             while at is not None and share > 0.2:
                 at.score += points * share
                 share, at = share / 2, at.parent
-            at = here
-            while at is not None:
-                at.chars, at.linked, at = at.chars + len(text), at.linked + linked, at.parent
+        for e in reversed(self.elements[1:]):
+            e.parent.chars += e.chars
+            e.parent.linked += e.linked
 
 
 def main_text(html: str) -> str:
@@ -196,7 +214,7 @@ def main_text(html: str) -> str:
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
-    """page_id, url, text and n_chars of every page. A null page has an empty text."""
+    """page_id, url, text and n_chars of every page, also of repeated rows. A null page has an empty text."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -184,14 +184,14 @@ class Packer:
                     self.waiting[k] = (doc_id, ids, prompt, start)
                     rest = len(ids) // 4 - start
                     needs[k] = (rest, 1, self._loss(prompt, start, rest))
-            if not left and room[0] >= 1:
-                self._emit_last(pieces)
+            if not left and room[0] >= 1 or 32 * room[0] > self.limits.tokens:  # out of examples, or too many segments
+                self._emit_unpadded(pieces)
             else:
                 self._emit(pieces)
         self.waiting = [w for w, a in zip(self.waiting, alive, strict=True) if a]
 
-    def _emit_last(self, pieces: list[tuple]) -> None:
-        """Lay the last tokens out in sequences whose lengths are powers of two, which need no padding."""
+    def _emit_unpadded(self, pieces: list[tuple]) -> None:
+        """Lay tokens that don't fill a sequence out in sequences whose lengths are powers of two, which need no padding."""
         left = sum(p[4] for p in pieces)
         while left:
             size = room = 1 << (left.bit_length() - 1)

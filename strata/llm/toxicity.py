@@ -139,7 +139,7 @@ class Model:
             start = end - length + 1
             if start < done or (start and text[start - 1].isalpha()):
                 continue
-            opens = max((m.end() for m in CLAUSE_END.finditer(text, max(done, start - 400), start)), default=max(done, start - 400))
+            opens = max((m.end() for m in CLAUSE_END.finditer(text, done, start)), default=done)
             stop = CLAUSE_END.search(text, end)
             done = stop.end() if stop else len(text)
             state = (0, 0, 0)
@@ -218,13 +218,15 @@ def fit_labelled(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROW
 
 
 def score_documents(docs: DataFrame, model: Model, *keep: str, result: str = "toxicity") -> DataFrame:
-    """The columns to keep and, as ``result``, the toxicity (0 to 1) of every row; a null text scores as an empty one."""
-    sent = docs.select(*(f"`{c}`" for c in keep), *["text"] * ("text" not in keep))
-    kept = StructType([f for f in sent.schema if f.name in keep])
+    """The columns to keep and, as ``result``, the toxicity (0 to 1) of every row, also of repeated ones; a null text scores as an empty one."""
+    columns = [*keep, *["text"] * ("text" not in keep)]
+    sent = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = pa.array([model.score(t or "") for t in batch.column("text").to_pylist()], pa.float64())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept.names), scores], names=[*kept.names, result])
+            texts = batch.column(0).field(columns.index("text")).to_pylist()
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([model.score(t or "") for t in texts], pa.float64())],
+                                             names=["row", "score"])
 
-    return sent.mapInArrow(score, StructType([*kept.fields]).add(result, DoubleType()))
+    scored = sent.mapInArrow(score, StructType([sent.schema["row"]]).add("score", DoubleType()))
+    return scored.select(*(F.col(f"row.`{c}`") for c in keep), F.col("score").alias(result))

@@ -36,6 +36,9 @@ def _pack(table: pa.Table, with_cells: bool) -> pa.Table:
     dim, n = table["dim"][0].as_py(), table.num_rows
     ids = table["vec_id"].to_numpy()
     exact = table["parts"].combine_chunks().flatten().to_numpy().reshape(n, dim) if n else np.zeros((0, dim), np.int64)
+    if len(np.unique(ids)) < n:  # equal rows are all in one block, and count once
+        rows = np.unique(np.hstack([ids[:, None], exact]), axis=0)
+        ids, exact = np.ascontiguousarray(rows[:, 0]), np.ascontiguousarray(rows[:, 1:])
     low = exact.min(axis=0)
     step = np.maximum(1, -(-(exact.max(axis=0) - low + 1) // CELLS))
     cells = ((exact - low) // step).astype(np.uint8) if with_cells else np.zeros(0, np.uint8)
@@ -78,7 +81,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     Both tables have vec_id and parts, an array of whole numbers. Vectors are
     compared if they have as many components, and a query isn't compared with
     its own vec_id. Equal scores go to the smaller vec_id. Rows whose parts are
-    null take no part. Inner products must fit 64 bits.
+    null take no part, and repeated rows count once. An empty table gives no
+    rows. Inner products must fit 64 bits.
     """
     work_root(vectors.sparkSession)
     vectors = vectors.where("vec_id is not null and parts is not null")

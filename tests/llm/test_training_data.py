@@ -320,3 +320,43 @@ def test_counts_beyond_32_bits_are_kept(tmp_path):
     files.write_numbers("some-count-0", counts)
     found, values = files.find("some", keys[::-1].copy(), np.zeros(4, np.int64), "count")
     assert found.all() and values.tolist() == counts[::-1].tolist()
+
+
+def test_short_texts_leave_little_padding():
+    packer = packing.Packer(packing.Limits(), 0)
+    for i in range(20_000):
+        packer.add(i, np.array([5, 6, 1], "<u4").tobytes())
+    packer.finish()
+    held = Counter()
+    for _, _, length, _, _, sequence, *_ in packer.rows:
+        held[sequence] += length
+    padding = sum(0 if n & (n - 1) == 0 else 2048 - n for n in held.values())
+    assert sum(held.values()) == 60_000 and padding < 0.04 * 60_000
+    assert max(Counter(r[5] for r in packer.rows).values()) <= packing.Limits().segments
+
+
+def test_a_long_word_doesnt_end_a_clause():
+    # Made up for the test.
+    model = toxicity.Model()
+    assert {model.weight(f"you {'x' * n} idiot") for n in (3, 50, 500, 5000)} == {model.weight("you are idiot")}
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    import time
+
+    def seconds(depth: int) -> float:
+        start = time.process_time()
+        text = main_text.main_text("<div><p>one, two, three, four</p>" * depth + "</div>" * depth)
+        assert text.count("four") >= 1
+        return time.process_time() - start
+
+    seconds(500)
+    assert seconds(16_000) < 40 * seconds(1_000)
+
+
+def test_repeated_vectors_count_once(spark, none):
+    rows = [(1, [3, 0]), (1, [3, 0]), (2, [2, 0]), (2, [2, 0]), (2, [2, 0]), (3, [1, 5])]
+    table = spark.createDataFrame(rows, "vec_id long, parts array<long>").repartition(3)
+    found = vector_file.top_inner_products(table, table.where("vec_id = 1"), k=2).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, 2, 6), (1, 2, 3, 3)]
+    assert vector_file.top_inner_products(table.where("vec_id > 5"), table, k=2).count() == 0
