@@ -59,7 +59,7 @@ def remainder(doc_id: str, parts: int) -> Column:
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's toxicity, learned from the labels of four fifths of them."""
+    """Every document's toxicity, learned from the labels of four fifths of them. ``held_out`` is null without a doc_id."""
     docs, labels = _read(spark, folder, "documents"), _read(spark, folder, "labels")
     model = toxicity.fit_labelled(docs, labels.where(remainder("doc_id", 5) != 0))
     return toxicity.score_documents(docs, model, "doc_id").select(
@@ -91,7 +91,10 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_language(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's log10 probability under a model of word triples trained on nine tenths of them."""
+    """Every document's log10 probability under a model of word triples trained on nine tenths of them.
+
+    Documents without a doc_id are scored but not learned from; their ``held_out`` is null.
+    """
     docs = _read(spark, folder, "documents")
     model = ngram_model.train(docs.where(remainder("doc_id", 10) != 0))
     return ngram_model.score_texts(docs, model).select(
