@@ -395,13 +395,14 @@ def stability_report(spark, folder):
     return history.stability_report(Landed(spark, folder).plan_documents)
 
 
-def plan_history_merge(spark, folder, store=None):
-    """History of all thirteen entity tables over every run; returns per-table version counts."""
+def plan_history_merge(spark, folder, store=None, since=None):
+    """History of all thirteen entity tables over every run; returns per-table version counts.
+
+    A store that holds the histories already gains the runs after its last one, or after ``since``.
+    """
     st = _store(spark, "plan_history_merge", store)
-    tables = history.entity_histories(Landed(spark, folder).plan_documents)
     counts = []
-    for name, df in tables.items():
-        written = st.write(name, df)
+    for name, written in history.merge_new_runs(Landed(spark, folder).plan_documents, st, since=since).items():
         counts.append(written.agg(F.count(F.lit(1)).alias("versions"),
                                   F.count_if(F.col("status")).alias("current_rows"))
                       .select(F.lit(name).alias("table_name"), "versions", "current_rows"))

@@ -146,6 +146,22 @@ def scd_from_snapshots(snapshots: DataFrame, keys: Sequence[str], run_col: str,
                             time_col, status_col)
 
 
+def scd_extend(history: DataFrame, snapshots: DataFrame, keys: Sequence[str], run_col: str, since, match: str = "current",
+               time_col: str = TIME_COL, status_col: str = STATUS_COL, last_run=None) -> DataFrame:
+    """Add the snapshot runs after ``since`` to a history that already covers the runs up to it.
+
+    Equal to :func:`scd_from_snapshots` over all runs, without reading the earlier ones: each version stands for
+    the run that brought it. Versions dated after ``since`` are left by a merge that stopped half-way, or are
+    outdated by documents that came late; they are built anew.
+    """
+    earlier = history.where(F.col(time_col) <= _ts(since)).drop(status_col).withColumnRenamed(time_col, run_col)
+    later = snapshots.withColumn(run_col, F.col(run_col).cast("timestamp")).where(F.col(run_col) > _ts(since))
+    if last_run is None:
+        last_run = later.select(F.max(run_col)).scalar()
+    runs = earlier.unionByName(later, allowMissingColumns=True)
+    return scd_from_snapshots(runs, keys, run_col, match, time_col, status_col, last_run)
+
+
 def scd_key_history(history: DataFrame, key: str, ids: Sequence) -> DataFrame:
     """Every version of the listed keys; repeats in the list count once, null matches nothing."""
     wanted = sorted({i for i in ids if i is not None})

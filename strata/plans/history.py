@@ -9,12 +9,13 @@ joins; nothing is looped per run on the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.relational import pick_per_key
-from strata.operators.scd import scd_as_of, scd_from_snapshots, scd_init, scd_key_history
+from strata.operators.scd import scd_as_of, scd_extend, scd_from_snapshots, scd_init, scd_key_history
 from strata.plans.documents import (
     ENTITY_TABLES,
     HISTORY_KEYS,
@@ -23,8 +24,10 @@ from strata.plans.documents import (
     first_plan_per_id,
     latest_valid_documents,
     plan_rows,
+    valid_fetch,
 )
 from strata.session import settle
+from strata.sources.files import TableStore
 
 PAYLOAD = [c for c in PLAN_COLUMNS if c != "id"]
 
@@ -122,14 +125,16 @@ def stability_report(documents: DataFrame) -> DataFrame:
     return out.where(F.col("changes") > 0)
 
 
-def entity_histories(documents: DataFrame, match: str = "current") -> dict[str, DataFrame]:
+def entity_histories(documents: DataFrame, match: str = "current", earlier: dict[str, DataFrame] | None = None,
+                     since=None) -> dict[str, DataFrame]:
     """Type-2 history of all thirteen entity tables over every snapshot run, from one shred pass.
 
     The chosen documents of all runs are shredded together (every entity row
     keeps its ``snapshot_date``), then each table's runs are merged by key.
     An implementation is keyed by (id, field of study); should a run still
     hold two rows for one key, the smallest payload is taken so the result
-    is deterministic.
+    is deterministic. With ``earlier`` histories that cover the runs up to
+    ``since``, ``documents`` need only hold the runs after it.
     """
     chosen = settle(latest_valid_documents(documents))
     last_run = chosen.select(F.max("snapshot_date")).scalar()
@@ -141,7 +146,36 @@ def entity_histories(documents: DataFrame, match: str = "current") -> dict[str,
         payload = [c for c in runs.columns if c not in set(keys) | {"snapshot_date"}]
         if name == "academic_plans_in_field_of_study":
             runs = pick_per_key(runs, ["snapshot_date", *keys], [F.struct(*payload)], latest=False)
-        out[name] = scd_from_snapshots(runs, keys, "snapshot_date", match=match, last_run=last_run)
+        if earlier is None:
+            out[name] = scd_from_snapshots(runs, keys, "snapshot_date", match=match, last_run=last_run)
+        else:
+            out[name] = scd_extend(earlier[name], runs, keys, "snapshot_date", since, match, last_run=last_run)
+    return out
+
+
+MERGED_RUNS = "merged_runs"
+
+
+def merge_new_runs(documents: DataFrame, store: TableStore, match: str = "current", since=None) -> dict[str, DataFrame]:
+    """Bring the stored histories of all entity tables up to the latest run; returns them read back.
+
+    Only documents of runs after the last merged one are read and shredded. The store notes that run once every
+    table is written, so a merge that stopped half-way is done again and gives the same tables. Documents that
+    arrive late for a merged run are taken in by naming an earlier ``since``, the last run to leave as it is.
+    """
+    merged = store.read_or_none(MERGED_RUNS)
+    if merged is not None:
+        last = merged.first()["last_run"]
+        since = last if since is None else min(last, date.fromisoformat(str(since)))
+        documents = documents.where(F.col("snapshot_date") > F.lit(since))
+    newest = documents.where(valid_fetch()).agg(F.max("snapshot_date").alias("last_run"))
+    newest = settle(newest.where(F.col("last_run").isNotNull()))
+    if merged is not None and newest.isEmpty():
+        return {name: store.read(name) for name in ENTITY_TABLES}
+    earlier = None if merged is None else {name: store.read(name) for name in ENTITY_TABLES}
+    out = {name: store.write(name, df) for name, df in entity_histories(documents, match, earlier, since).items()}
+    if not newest.isEmpty():
+        store.write(MERGED_RUNS, newest)
     return out
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from comparing import bag
 from strata import jobs
-from strata.operators.scd import scd_as_of, scd_from_snapshots, scd_init, scd_merge
+from strata.operators.scd import scd_as_of, scd_extend, scd_from_snapshots, scd_init, scd_merge
+from strata.sources.files import TableStore
 
 SCHEMA = "id int, v string, n array<int>"
 
@@ -148,3 +149,32 @@ def test_merge_refuses_an_older_time(spark):
     hist = merged(spark, RUNS, "current")
     with pytest.raises(ValueError):
         scd_merge(hist, snap(spark, RUNS[0][1]), ["id"], "2023-02-15")
+
+
+@pytest.mark.parametrize("match", ["current", "history"])
+def test_adding_later_runs_equals_building_anew(spark, match):
+    rows = spark.createDataFrame([(day, *r) for day, rs in RUNS for r in rs], "d string, " + SCHEMA).withColumn("d", F.to_date("d"))
+    whole = versions(scd_from_snapshots(rows, ["id"], "d", match=match))
+    for since in ("2023-01-01", "2023-02-01"):
+        start = scd_from_snapshots(rows.where(F.col("d") <= since), ["id"], "d", match=match)
+        later = rows.where(F.col("d") > since)
+        more = scd_extend(start, later, ["id"], "d", since, match)
+        assert versions(more) == whole
+        assert versions(scd_extend(more, later, ["id"], "d", since, match)) == whole  # as after a stop
+
+
+def test_a_merge_reads_only_new_runs(spark, data_root, tmp_path):
+    from strata.plans.history import entity_histories, merge_new_runs
+    from strata.plans.landed import Landed
+
+    docs = Landed(spark, str(data_root / "sf0.001")).plan_documents
+    days = sorted(r.snapshot_date for r in docs.select("snapshot_date").distinct().collect())
+    store = TableStore(spark, str(tmp_path / "store"))
+    merge_new_runs(docs.where(F.col("snapshot_date") < days[-1]), store)
+    newest = docs.where(F.col("snapshot_date") == days[-1])
+    got = merge_new_runs(newest, store)  # the earlier documents are not there to be read
+    for name, whole in entity_histories(docs).items():
+        assert bag(got[name].collect()) == bag(whole.collect()), name
+    path = store.path("modules")
+    merge_new_runs(docs, store)
+    assert store.path("modules") == path  # no new run, nothing written
