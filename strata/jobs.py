@@ -64,9 +64,8 @@ def stage_plan_detail(spark, folder, min_plan_id: int = 7290, store=None):
 def stage_plan_descriptions(spark, folder, store=None):
     ld = Landed(spark, folder)
     st = _store(spark, "stage_plan_descriptions", store)
-    existing = st.read_or_none("plan_descriptions")
-    return st.write("plan_descriptions",
-                    staging.stage_plan_descriptions(ld.plan_courses, ld.plan_descriptions, existing))
+    rows = staging.stage_plan_descriptions(ld.plan_courses, ld.plan_descriptions)
+    return files.BucketedTable(st, "plan_descriptions", ["id"]).upsert(rows)
 
 
 def stage_plan_isu(spark, folder, one_id: int | None = None, store=None, load_id: str | None = None):
@@ -79,15 +78,13 @@ def stage_plan_isu(spark, folder, one_id: int | None = None, store=None, load_id
 
 def stage_markup(spark, folder, store=None):
     st = _store(spark, "stage_markup", store)
-    existing = st.read_or_none("markup")
-    return st.write("markup", staging.stage_markup(Landed(spark, folder).course_markup, existing))
+    return files.BucketedTable(st, "markup", ["id"]).upsert(staging.stage_markup(Landed(spark, folder).course_markup))
 
 
 def stage_assessment_tools(spark, folder, store=None):
     st = _store(spark, "stage_assessment_tools", store)
-    existing = st.read_or_none("assessment_tools")
-    return st.write("assessment_tools", staging.stage_assessment_tools(Landed(spark, folder).assessment_tools,
-                                                                       existing))
+    rows = staging.stage_assessment_tools(Landed(spark, folder).assessment_tools)
+    return files.BucketedTable(st, "assessment_tools", ["id"]).upsert(rows)
 
 
 def stage_courses_by_year(spark, folder, academic_year: str = "2022/2023", store=None):

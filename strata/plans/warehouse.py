@@ -4,8 +4,10 @@ Each step writes one table as a new version in a :class:`TableStore` and then
 records a marker for the run. Running the same ``run_id`` again after a stop
 skips the steps already marked and reads their tables back, so a refresh
 resumes instead of starting over; a half-written version is never marked, so
-it is never read. Histories and upserted tables merge into their previous
-version, which stays intact until the new one is complete.
+it is never read. The marker names the version, so a resumed run reads its own
+tables even if another run has written newer ones. Histories merge into their
+previous version, which stays intact until the new one is complete; upserted
+tables write only the buckets that change.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from strata.operators.relational import union_by_name
 from strata.plans import detail, marts, staging
 from strata.plans.landed import Landed
-from strata.sources.files import TableStore, path_exists
+from strata.sources.files import BucketedTable, TableStore
 
 
 @dataclass
@@ -28,6 +30,7 @@ class Step:
     layer: str
     build: Callable[["Refresh"], DataFrame]
     appends: bool = False
+    upserts_by: tuple[str, ...] = ()
 
 
 class Refresh:
@@ -55,12 +58,12 @@ STEPS = [
     Step("stg_plan_detail", "staging", lambda r: staging.stage_plan_detail(r.landed.plan_courses,
                                                                          r.landed.plan_details)),
     Step("stg_plan_descriptions", "staging", lambda r: staging.stage_plan_descriptions(
-        r.landed.plan_courses, r.landed.plan_descriptions, r.previous("stg_plan_descriptions"))),
+        r.landed.plan_courses, r.landed.plan_descriptions), upserts_by=("id",)),
     Step("stg_plan_isu", "staging", lambda r: staging.stage_plan_isu(r.landed.plan_courses, r.landed.plan_descriptions),
          appends=True),
-    Step("stg_markup", "staging", lambda r: staging.stage_markup(r.landed.course_markup, r.previous("stg_markup"))),
-    Step("stg_assessment_tools", "staging", lambda r: staging.stage_assessment_tools(
-        r.landed.assessment_tools, r.previous("stg_assessment_tools"))),
+    Step("stg_markup", "staging", lambda r: staging.stage_markup(r.landed.course_markup), upserts_by=("id",)),
+    Step("stg_assessment_tools", "staging", lambda r: staging.stage_assessment_tools(r.landed.assessment_tools),
+         upserts_by=("id",)),
     Step("stg_course_detail", "staging", lambda r: staging.stage_course_detail(r.landed.course_details)),
     Step("stg_courses_by_year", "staging", lambda r: staging.stage_courses_by_year(r.landed.year_courses)),
     Step("dim_editors", "dimension", lambda r: detail.dim_editors(r.landed.plan_details, r.previous("dim_editors"))),
@@ -96,10 +99,6 @@ STEPS = [
 ]
 
 
-def _marker(root: str, run_id: str, table: str) -> str:
-    return f"{root}/_runs/{run_id}/{table}"
-
-
 def _mark(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -117,14 +116,20 @@ def warehouse_refresh(spark: SparkSession, landed: Landed, root: str, run_id: st
     refresh = Refresh(spark, landed, store, as_of)
     report = []
     for step in STEPS:
-        marker = _marker(root, run_id, step.table)
-        if path_exists(spark, marker):
-            df, status = store.read(step.table), "resumed"
+        marker = f"_runs/{run_id}/{step.table}"
+        done = store.versions(marker, complete_only=False)
+        keyed = BucketedTable(store, step.table, step.upserts_by) if step.upserts_by else None
+        if done:
+            df = keyed.read(step.build(refresh), done[-1]) if keyed else store.read(step.table, done[-1])
+            status = "resumed"
         else:
             built = step.build(refresh)
-            df = store.append(step.table, built, run_id) if step.appends else store.write(step.table, built)
+            if keyed:
+                df = keyed.upsert(built)
+            else:
+                df = store.append(step.table, built, run_id) if step.appends else store.write(step.table, built)
             status = "written"
-            _mark(spark, marker)
+            _mark(spark, f"{store.root}/{marker}/v={store.versions(step.table)[-1]}")
         refresh.written[step.table] = df
         report.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(step.layer).alias("layer"), F.lit(step.table).alias("table_name"), F.lit(status).alias("status"),

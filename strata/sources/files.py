@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.session import ensure_dir
+from strata.session import ensure_dir, settle
 
 # ------------------------------------------------------------------ CSV
 
@@ -208,7 +208,7 @@ class TableStore:
         self.root = root.rstrip("/")
         ensure_dir(self.root)
 
-    def _versions(self, name: str, complete_only: bool = True) -> list[int]:
+    def versions(self, name: str, complete_only: bool = True) -> list[int]:
         folder = f"{self.root}/{name}"
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(folder)
@@ -223,14 +223,15 @@ class TableStore:
         return sorted(out)
 
     def exists(self, name: str) -> bool:
-        return bool(self._versions(name))
+        return bool(self.versions(name))
 
     def path(self, name: str) -> str | None:
-        v = self._versions(name)
+        v = self.versions(name)
         return f"{self.root}/{name}/v={v[-1]}" if v else None
 
-    def read(self, name: str) -> DataFrame:
-        p = self.path(name)
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """The latest complete version, or the one numbered ``version``."""
+        p = self.path(name) if version is None else f"{self.root}/{name}/v={version}"
         if p is None:
             raise FileNotFoundError(f"table {name} has no complete version under {self.root}")
         return self.spark.read.parquet(p)
@@ -240,7 +241,7 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
         # Number past every folder, complete or not: a write that died half-way is never reused or read.
-        versions = self._versions(name, complete_only=False)
+        versions = self.versions(name, complete_only=False)
         nxt = (versions[-1] + 1) if versions else 1
         target = f"{self.root}/{name}/v={nxt}"
         writer = df.write.mode("errorifexists")
@@ -248,7 +249,7 @@ class TableStore:
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(target)
-        return self.spark.read.parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
 
     def append(self, name: str, df: DataFrame, load_id: str) -> DataFrame:
         """Add rows to the current version as the load ``load_id``; other loads' files stay as they are.
@@ -262,3 +263,64 @@ class TableStore:
             mark = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS")
             mark.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(mark, True).close()
         return self.spark.read.schema(rows.schema).parquet(target)
+
+
+class BucketedTable:
+    """A keyed table of a store whose loads write only the hash buckets that they change.
+
+    Each version holds whole buckets, and a reader takes every bucket from the newest version that has it. So a small
+    load into a large table costs a few buckets, and a load that fails leaves the table as it was. One task writes a
+    bucket: choose ``buckets`` so that each stays within a few files' size. The number is fixed with the first load.
+    """
+
+    def __init__(self, store: TableStore, name: str, keys: Sequence[str], buckets: int = 64):
+        self.store, self.name, self.keys, self.buckets = store, name, list(keys), buckets
+        self.column = f"bucket_of_{buckets}"
+
+    def bucket_paths(self, version: int | None = None) -> dict[int, str]:
+        """The folder that holds each bucket now, or held it at ``version``."""
+        jvm, conf = self.store.spark.sparkContext._jvm, self.store.spark.sparkContext._jsc.hadoopConfiguration()
+        found: dict[int, str] = {}
+        for v in reversed(self.store.versions(self.name)):
+            if version is not None and v > version:
+                continue
+            folder = jvm.org.apache.hadoop.fs.Path(f"{self.store.root}/{self.name}/v={v}")
+            for entry in folder.getFileSystem(conf).listStatus(folder):
+                label = entry.getPath().getName()
+                if label.startswith(f"{self.column}="):
+                    found.setdefault(int(label.split("=")[1]), f"{self.store.root}/{self.name}/v={v}/{label}")
+                elif not label.startswith(("_", ".")):
+                    raise ValueError(f"table {self.name} is not kept in {self.buckets} buckets")
+            if len(found) == self.buckets:
+                break
+        return found
+
+    def _read(self, paths: Iterable[str], like: DataFrame) -> DataFrame:
+        paths = list(paths)
+        if not paths:
+            return like.limit(0)
+        return self.store.spark.read.option("mergeSchema", "true").parquet(*paths)
+
+    def read(self, like: DataFrame, version: int | None = None) -> DataFrame:
+        """All rows; a table without any has the columns of ``like``."""
+        return self._read(self.bucket_paths(version).values(), like)
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert new keys and replace known ones (see :func:`upsert_by_key`); returns the table read back.
+
+        Rows that the table holds already change nothing, so a repeated load writes no bucket.
+        """
+        paths = self.bucket_paths()
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        fresh = rows
+        if paths:
+            known = self._read(paths.values(), rows)
+            if set(rows.columns) <= set(known.columns):
+                fresh = rows.subtract(known.select(*rows.columns))
+        fresh = settle(fresh)
+        touched = [r[0] for r in fresh.select(bucket).distinct().collect()]  # at most one row for each bucket
+        if touched or not self.store.exists(self.name):
+            old = [paths[b] for b in touched if b in paths]
+            merged = upsert_by_key(self._read(old, fresh), fresh, self.keys) if old else fresh
+            self.store.write(self.name, merged.withColumn(self.column, bucket).repartition(self.column), [self.column])
+        return self.read(rows)

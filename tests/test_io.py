@@ -4,6 +4,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from comparing import bag
@@ -109,3 +110,33 @@ def test_appended_loads_leave_earlier_files_alone(spark, data_root):
     assert first and both == bag([*first.elements(), *first.elements()])
     assert before.items() <= written().items()
     assert bag(jobs.stage_plan_isu(spark, folder, store=store, load_id="2").collect()) == both
+
+
+def test_a_small_load_writes_only_its_buckets(spark, tmp_path):
+    table = files.BucketedTable(files.TableStore(spark, str(tmp_path)), "t", ["id"], buckets=16)
+
+    def rows(pairs):
+        return spark.createDataFrame(pairs, "id int, v string")
+
+    assert table.upsert(rows([])).count() == 0
+    everything = {i: "a" for i in range(500)} | {None: None}
+    table.upsert(rows(list(everything.items())))
+    before = table.bucket_paths()
+    got = table.upsert(rows([(3, "b"), (900, None), (4, "a")]))
+    assert {r.id: r.v for r in got.collect()} == everything | {3: "b", 900: None} and got.count() == 502
+    after = table.bucket_paths()
+    assert len(before) == 16 and 1 <= sum(before[b] != after[b] for b in before) <= 2
+    table.upsert(rows([(3, "b"), (900, None), (None, None)]))
+    assert table.bucket_paths() == after  # a repeated load writes nothing
+    assert {r.id: r.v for r in table.read(got, version=2).collect()} == everything
+    with pytest.raises(ValueError):
+        files.BucketedTable(table.store, "t", ["id"], buckets=8).bucket_paths()
+
+
+def test_staged_tables_keep_rows_that_a_load_lacks(spark, data_root, tmp_path):
+    store = files.TableStore(spark, str(tmp_path))
+    small = jobs.stage_markup(spark, str(data_root / "sf0.001"), store=store)
+    first = {r.id: tuple(r) for r in small.collect()}
+    second = {r.id: tuple(r) for r in staging.stage_markup(Landed(spark, str(data_root / "odd")).course_markup).collect()}
+    both = jobs.stage_markup(spark, str(data_root / "odd"), store=store)
+    assert {r.id: tuple(r) for r in both.collect()} == first | second

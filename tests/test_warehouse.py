@@ -34,3 +34,14 @@ def test_second_day_merges_histories(spark, data_root):
     assert hist.where("effective_date > '2024-01-01'").count() == 0
     states = store.read("dim_states")
     assert states.select("state_name").distinct().count() == states.count()
+
+
+def test_a_resumed_run_reads_its_own_tables(spark, data_root, tmp_path):
+    def counts(folder, run):
+        report = jobs.warehouse_refresh(spark, str(data_root / folder), str(tmp_path), run, stop_after="stg_markup")
+        return {r.table_name: (r.status, r.rows) for r in report.collect() if r.table_name != "stg_plan_isu"}
+
+    first = counts("sf0.001", "monday")
+    other = counts("odd", "tuesday")
+    assert {t: n for t, (_, n) in first.items()} != {t: n for t, (_, n) in other.items()}
+    assert counts("sf0.001", "monday") == {t: ("resumed", n) for t, (_, n) in first.items()}
