@@ -12,6 +12,7 @@ from strata.functions.json import (
 from strata.functions.labels import STATUS_LABELS, DEFAULT_STATUS_LABEL, status_label
 from strata.functions.scalar import (
     concat_nulls_as_empty,
+    date_stamp,
     join_values,
     presence_flag,
     ratio_half_up,
@@ -29,6 +30,7 @@ __all__ = [
     "DEFAULT_STATUS_LABEL",
     "status_label",
     "concat_nulls_as_empty",
+    "date_stamp",
     "join_values",
     "presence_flag",
     "ratio_half_up",

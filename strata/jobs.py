@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.json import json_encode
+from strata.functions.scalar import TIME_STAMP, date_stamp
 from strata.operators import quality
 from strata.operators.relational import clear_table as _clear_table
 from strata.operators.relational import duplicate_rows, sample_rows, union_by_name
@@ -373,6 +375,22 @@ def history_as_of(spark, folder, at: str = "2023-10-15 00:00:00"):
     return history.history_as_of(Landed(spark, folder).plan_documents, at)
 
 
+def dated_history_files(spark, folder, target: str | None = None, snapshot_dates: Sequence[str] | None = None):
+    """The plan history after each run (or the given ones), saved as CSV files named by the run's date and read back.
+
+    Saving a run again replaces its files only.
+    """
+    path = target or scratch_path(spark, "dated_history_files")
+    rows = history.history_after_each_run(Landed(spark, folder).plan_documents, snapshot_dates)
+    times = [c for c, t in rows.dtypes if t == "timestamp"]
+    lists = [c for c, t in rows.dtypes if t.startswith("array")]
+    text = rows.withColumns({c: date_stamp(c, TIME_STAMP) for c in times} | {c: json_encode(c) for c in lists})
+    name = F.concat(F.lit("academic_plans_"), date_stamp("snapshot_date"))
+    saved = text.withColumn("file_name", name).drop("snapshot_date")
+    files.sink_csv(saved, path, by=["file_name"])
+    return files.scan_csv(spark, path, saved.schema).select("file_name", "id", "effective_date", "status")
+
+
 def scd_key_history(spark, folder, ids: Sequence | DataFrame | None = None):
     """Versions of the chosen plans; by default every plan that has more than one version."""
     docs = Landed(spark, folder).plan_documents
@@ -504,8 +522,6 @@ def load_entity_folder(spark, folder, snapshot_date: str = LATEST_RUN, target: s
 
     Returns one row per known table: whether it was found and how many rows it holds.
     """
-    from strata.functions.json import json_encode
-
     sh = _shredder(spark, folder, snapshot_date)
     root = target or scratch_path(spark, "entity_csv")
     schemas = {}

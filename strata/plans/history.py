@@ -74,6 +74,25 @@ def history_as_of(documents: DataFrame, at: str) -> DataFrame:
     return out.select(*PLAN_COLUMNS, "effective_date", F.coalesce(F.col("_m"), F.lit(False)).alias("active"))
 
 
+def history_after_each_run(documents: DataFrame, snapshot_dates: Sequence[str] | None = None) -> DataFrame:
+    """The plan history as it stood after every snapshot run (or the given ones), told apart by ``snapshot_date``.
+
+    A version counts from its own run on. It is current in a run that has the plan, until the next version.
+    """
+    runs = plan_runs(documents)
+    dates = runs.agg(F.sort_array(F.collect_set("snapshot_date"))).scalar()  # one date for each run
+    history = scd_from_snapshots(runs, ["id"], "snapshot_date").drop("status")
+    following = F.lead("effective_date").over(Window.partitionBy("id").orderBy("effective_date"))
+    seen = history.withColumns({"_next": following, "_dates": dates}).withColumn(
+        "snapshot_date", F.explode(F.filter("_dates", lambda d: d.cast("timestamp") >= F.col("effective_date"))))
+    if snapshot_dates is not None:
+        seen = seen.where(F.col("snapshot_date").isin([F.lit(d).cast("date") for d in snapshot_dates]))
+    listed = runs.select("snapshot_date", "id", F.lit(True).alias("_listed"))
+    newest = F.col("_next").isNull() | (F.col("_next") > F.col("snapshot_date").cast("timestamp"))
+    return seen.join(listed, ["snapshot_date", "id"], "left").select(
+        "snapshot_date", *PLAN_COLUMNS, "effective_date", (newest & F.col("_listed").isNotNull()).alias("status"))
+
+
 def plan_key_history(documents: DataFrame, ids: Sequence) -> DataFrame:
     return scd_key_history(plan_history(documents), "id", ids)
 

@@ -31,15 +31,17 @@ CSV_WRITE_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 
 
-def sink_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def sink_csv(df: DataFrame, path: str, mode: str = "overwrite", by: Sequence[str] = ()) -> str:
     """Write headed CSV without an index column; values are quoted where needed and never trimmed.
 
-    Lists and structs have no CSV form, so encode them to JSON text first.
+    Lists and structs have no CSV form, so encode them to JSON text first. ``by`` names columns that give each of
+    their values a folder; overwriting then replaces only the folders that ``df`` has rows for.
     """
     nested = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType))]
     if nested:
         raise ValueError(f"encode nested columns to JSON text before writing CSV: {nested}")
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    writer = df.write.mode(mode).options(**CSV_WRITE_OPTIONS)
+    (writer.option("partitionOverwriteMode", "dynamic").partitionBy(*by) if by else writer).csv(path)
     return path
 
 

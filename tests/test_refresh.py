@@ -8,6 +8,7 @@ import pytest
 
 from strata import jobs
 from strata.functions.json import json_is_object
+from strata.functions.scalar import TIME_STAMP, date_stamp
 from strata.operators.scd import scd_init, scd_merge
 from strata.plans.field_rules import check_entity_rules
 from strata.plans.landing import land_plan_documents, read_landed_documents
@@ -93,3 +94,29 @@ def test_rules_count_missing_and_disallowed_values(spark):
         ("fields_of_study", "number", "allowed"): 1, ("fields_of_study", "qualification", "allowed"): 1,
         ("academic_plans_in_field_of_study", "id", "required"): 0, ("academic_plans_in_field_of_study", "year", "required"): 1,
         ("academic_plans_in_field_of_study", "year", "allowed"): 1}
+
+
+def test_history_files_show_each_run_as_it_stood(spark, tmp_path):
+    rows = [fetch(1, 5, plan(1, 2020)), fetch(2, 5, plan(2, 2020)), fetch(2, 6, plan(2, 2021)),
+            fetch(1, 7, plan(1, 2020)), fetch(2, 7, plan(2, 2021))]
+    spark.createDataFrame(rows, FETCH).write.parquet(f"{tmp_path}/plan_documents.parquet")
+
+    def saved(**chosen):
+        out = jobs.dated_history_files(spark, str(tmp_path), target=f"{tmp_path}/files", **chosen).collect()
+        return sorted((r.file_name[-10:], r.id, r.effective_date, r.status) for r in out)
+
+    a, b = "2023-09-05 00:00:00", "2023-09-06 00:00:00"
+    expected = [("05_09_2023", 1, a, True), ("05_09_2023", 2, a, True),
+                ("06_09_2023", 1, a, False), ("06_09_2023", 2, a, False), ("06_09_2023", 2, b, True),
+                ("07_09_2023", 1, a, True), ("07_09_2023", 2, a, False), ("07_09_2023", 2, b, True)]
+    assert saved() == expected
+    files = {p: p.stat().st_mtime_ns for p in (tmp_path / "files").rglob("*.csv")}
+    assert saved(snapshot_dates=["2023-09-06"]) == expected
+    kept = [p for p in files if p.exists() and p.stat().st_mtime_ns == files[p]]
+    assert {p.parent.name[-10:] for p in files} - {p.parent.name[-10:] for p in kept} == {"06_09_2023"}
+
+
+def test_date_stamps_cross_a_month(spark):
+    row = spark.sql("SELECT DATE'2024-03-01' AS d, TIMESTAMP'2024-03-01 07:05:09' AS t").select(
+        date_stamp("d"), date_stamp("d", minus_days=1), date_stamp("t", TIME_STAMP, 2)).first()
+    assert tuple(row) == ("01_03_2024", "29_02_2024", "2024-02-28 07:05:09")
