@@ -35,6 +35,8 @@ END = np.uint64(1)
 START, UNKNOWN = 0, 2**62
 #: Bytes of text whose n-grams are counted together before they are sent, and that make up a shard.
 BYTES_TOGETHER = 12_000_000
+#: Files that a process maps at a time. Linux allows 65,530 mappings.
+MAPPED_FILES = 50_000
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -206,24 +208,38 @@ class SharedArrays:
 
     def map(self, name: str, kind: type) -> np.ndarray:
         if name not in self.mapped:
+            if len(self.mapped) >= MAPPED_FILES:
+                del self.mapped[next(iter(self.mapped))]
             path = f"{self.path}/{name}"
             if isinstance(self.files, fs.LocalFileSystem):
-                self.mapped[name] = np.memmap(path, kind, "r") if os.path.getsize(path) else np.zeros(0, kind)
+                self.mapped[name] = mapped_array(path, kind)
             else:
-                copy = tempfile.TemporaryFile()  # has no name, so nothing is left behind
-                with self.files.open_input_stream(path) as source:
-                    while data := source.read(1 << 24):
-                        copy.write(data)
-                copy.flush()
-                self.mapped[name] = np.memmap(copy, kind, "r") if copy.tell() else np.zeros(0, kind)
+                with tempfile.NamedTemporaryFile() as copy:  # what is mapped stays when the name is gone
+                    with self.files.open_input_stream(path) as source:
+                        while data := source.read(1 << 24):
+                            copy.write(data)
+                    copy.flush()
+                    self.mapped[name] = mapped_array(copy.name, kind)
         return self.mapped[name]
 
 
+def mapped_array(path: str, kind: type) -> np.ndarray:
+    """The numbers in a file, mapped into memory. The file is closed again: a large model has more files than a process may keep open."""
+    if not os.path.getsize(path):
+        return np.zeros(0, kind)
+    with pa.memory_map(path) as file:
+        return np.frombuffer(file.read_buffer(), kind)
+
+
 _OPEN: dict[str, SharedArrays] = {}
 
 
 def shared_arrays(folder: str) -> SharedArrays:
-    return _OPEN.setdefault(folder, SharedArrays(folder))
+    """The arrays of a folder. Those of the folder used before are let go, as a worker may live through many models."""
+    if folder not in _OPEN:
+        _OPEN.clear()
+        _OPEN[folder] = SharedArrays(folder)
+    return _OPEN[folder]
 
 
 def qualified(spark: SparkSession, folder: str) -> str:

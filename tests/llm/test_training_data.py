@@ -322,6 +322,22 @@ def test_counts_beyond_32_bits_are_kept(tmp_path):
     assert found.all() and values.tolist() == counts[::-1].tolist()
 
 
+def test_a_model_may_have_more_files_than_a_process_may_open(tmp_path):
+    import os
+    import resource
+
+    files = ngram_model.SharedArrays(str(tmp_path))
+    for i in range(200):
+        files.write(f"part-{i}", np.array([i, i + 1]))
+    limits = resource.getrlimit(resource.RLIMIT_NOFILE)
+    resource.setrlimit(resource.RLIMIT_NOFILE, (max(map(int, os.listdir("/proc/self/fd"))) + 50, limits[1]))
+    try:
+        parts = [files.map(f"part-{i}", np.int64) for i in range(200)]
+    finally:
+        resource.setrlimit(resource.RLIMIT_NOFILE, limits)
+    assert [p.tolist() for p in parts] == [[i, i + 1] for i in range(200)]
+
+
 def test_short_texts_leave_little_padding():
     packer = packing.Packer(packing.Limits(), 0)
     for i in range(20_000):
