@@ -30,6 +30,17 @@ def whole_components(vector: Column, scale: int = 256) -> Column:
     return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long")))
 
 
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """The same whole numbers in as few bytes as hold all of them."""
+    low, high = int(numbers.min(initial=0)), int(numbers.max(initial=0))
+    return numbers.astype(next(t for t in ("<i1", "<i2", "<i4", "<i8") if np.iinfo(t).min <= low and high <= np.iinfo(t).max))
+
+
+def _vectors(data: bytes, rows: int, dim: int) -> np.ndarray:
+    """The inverse of ``narrowed`` for a block of vectors."""
+    return np.frombuffer(data, f"<i{len(data) // (rows * dim) if data else 8}").reshape(rows, dim)
+
+
 def _pack(table: pa.Table, with_cells: bool) -> pa.Table:
     """One block of vectors as one row."""
     table = table.combine_chunks()
@@ -42,7 +53,7 @@ def _pack(table: pa.Table, with_cells: bool) -> pa.Table:
     low = exact.min(axis=0)
     step = np.maximum(1, -(-(exact.max(axis=0) - low + 1) // CELLS))
     cells = ((exact - low) // step).astype(np.uint8) if with_cells else np.zeros(0, np.uint8)
-    row = {"dim": dim, "block": table["block"][0].as_py(), "ids": ids.tobytes(), "exact": exact.tobytes(),
+    row = {"dim": dim, "block": table["block"][0].as_py(), "ids": ids.tobytes(), "exact": narrowed(exact).tobytes(),
            "low": low.tobytes(), "step": step.tobytes(), "cells": cells.tobytes()}
     return pa.Table.from_pylist([row], schema=pa.schema([
         ("dim", pa.int32()), ("block", pa.int64()), *[(c, pa.binary()) for c in ("ids", "exact", "low", "step", "cells")]]))
@@ -89,19 +100,27 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     queries = queries.where("vec_id is not null and parts is not null")
     file, blocks = approximation_file(vectors, ROWS_A_BLOCK)
     asked, _ = approximation_file(queries, QUERIES_A_BLOCK, with_cells=False)
-    # every block of queries visits every block of vectors
-    visits = asked.select("dim", F.col("ids").alias("query_ids"), F.col("exact").alias("query_exact"),
-                          F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
+    # Every block of queries visits every block of vectors. It comes after that block in the same partition,
+    # so neither is copied into a joined row or broadcast.
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    visits = asked.withColumn("block", every).withColumn("visits", F.lit(True))
+    rows = file.withColumn("visits", F.lit(False)).unionByName(visits).repartition("dim", "block").sortWithinPartitions(
+        "dim", "block", "visits")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here = None
         for batch in batches:
             for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
-                dim = row["dim"]
-                ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
-                exact = np.frombuffer(row["exact"], np.int64).reshape(len(ids), dim)
-                asked = np.frombuffer(row["query_exact"], np.int64).reshape(len(query_ids), dim)
-                low, step = np.frombuffer(row["low"], np.int64), np.frombuffer(row["step"], np.int64)
-                cells = np.frombuffer(row["cells"], np.uint8).reshape(len(ids), dim).astype(np.float64)
+                dim, block_ids = row["dim"], np.frombuffer(row["ids"], np.int64)
+                block = _vectors(row["exact"], len(block_ids), dim)
+                if not row["visits"]:
+                    here, ids, exact = (dim, row["block"]), block_ids, block
+                    low, step = np.frombuffer(row["low"], np.int64), np.frombuffer(row["step"], np.int64)
+                    cells = np.frombuffer(row["cells"], np.uint8).reshape(len(ids), dim).astype(np.float64)
+                    continue
+                if here != (dim, row["block"]):
+                    continue  # no vector of this block has as many components
+                query_ids, asked = block_ids, block.astype(np.int64)
                 found: list[tuple[int, int, int]] = []
                 for at in range(0, len(asked), 256):
                     part = asked[at: at + 256].astype(np.float64)
@@ -118,7 +137,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
                 columns = zip(*found, strict=True) if found else [[]] * 3
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
 
-    near = file.join(visits, ["dim", "block"]).mapInArrow(search, "query_id long, vec_id long, score long")
+    near = rows.mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

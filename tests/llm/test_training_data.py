@@ -376,3 +376,17 @@ def test_repeated_vectors_count_once(spark, none):
     found = vector_file.top_inner_products(table, table.where("vec_id = 1"), k=2).collect()
     assert sorted(tuple(r) for r in found) == [(1, 1, 2, 6), (1, 2, 3, 3)]
     assert vector_file.top_inner_products(table.where("vec_id > 5"), table, k=2).count() == 0
+
+
+def test_queries_are_not_broadcast_with_each_block_of_vectors(spark, monkeypatch, capsys):
+    monkeypatch.setattr(vector_file, "ROWS_A_BLOCK", 50)
+    monkeypatch.setattr(vector_file, "QUERIES_A_BLOCK", 20)
+    table = spark.range(400).selectExpr("id vec_id", "array(id % 7 - 3, 1000 * (id % 11), -70000 * (id % 2)) parts")
+    found = vector_file.top_inner_products(table, table.where("vec_id % 4 = 0"), k=3)
+    rows = {r.vec_id: np.array(r.parts) for r in table.collect()}
+    want = [(q, n + 1, i, -s) for q in range(0, 400, 4)
+            for n, (s, i) in enumerate(sorted((-int(rows[q] @ v), i) for i, v in rows.items() if i != q)[:3])]
+    assert sorted(tuple(r) for r in found.collect()) == want
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Broadcast" not in plan
