@@ -30,3 +30,22 @@ def test_repeats_of_tools_are_made_after_all_joins(spark, capsys):
     mart.explain()
     last_steps = capsys.readouterr().out.split("Exchange")[0]
     assert "explode(array_repeat" in last_steps and "Join" not in last_steps
+
+
+def test_markup_with_equal_counts_is_joined_once(spark, capsys):
+    import re
+
+    made = spark.createDataFrame
+    report = marts.mart_office_report(
+        plans=made([(1, "Physics", 2022)], "id long, edu_program_name string, selection_year int"),
+        pairs=made([(10, 1), (11, 1)], "wp_id long, up_id long"),
+        courses=made([(10, "500", "Optics", 7, "в работе", "text"), (11, "501", "Waves", 8, "архив", None)],
+                     "id long, discipline_code string, wp_title string, unit_id long, wp_status string, wp_description string"),
+        unit_courses=made([(7, "Faculty")], "id long, title string"),
+        course_editors=made([(10, 1), (10, 2), (10, None), (11, 1)], "wp_id long, editor_id long"),
+        markup=made([(500, 1, 2)] * 300 + [(500, 0, 2)], "discipline_code long, prerequisites_cnt int, outcomes_cnt int"))
+    got = {(r.wp_title, r.prerequisites_cnt, r.outcomes_cnt): r.number_of_editors for r in report.collect()}
+    assert got == {("Optics", 1, 2): 600, ("Optics", 0, 2): 2, ("Waves", None, None): 1}
+    capsys.readouterr()
+    report.explain()
+    assert re.search(r"keys=\[\w+#\d+, prerequisites_cnt#\d+, outcomes_cnt#\d+\]", capsys.readouterr().out)
